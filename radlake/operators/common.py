@@ -1,0 +1,64 @@
+"""Joins, size checks and argument checks that the other operators share."""
+
+from __future__ import annotations
+
+import functools
+import operator
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from radlake.functions.sql import identifier
+
+# A million keys of two 64-character ids take some 200 MB on each executor.
+BROADCAST_KEY_LIMIT = 1_000_000
+SETTINGS_ROW_LIMIT = 10_000
+
+
+def require_columns(table: DataFrame, columns: Iterable[str]) -> None:
+    """Fail with a clear message unless ``table`` has all of ``columns``."""
+    missing = [column for column in columns if column not in table.columns]
+    if missing:
+        raise ValueError(f"Unknown columns {missing}; the table has {table.columns}")
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of ``conditions``; true if there are none."""
+    return functools.reduce(operator.and_, conditions, F.lit(True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of ``conditions``; false if there are none."""
+    return functools.reduce(operator.or_, conditions, F.lit(False))
+
+
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join on equal ``keys``, in which null equals null.
+
+    Spark picks the strategy from measured sizes, and splits hot keys of ``left``
+    over several tasks when it has to shuffle.
+    """
+    others = {key: f"_other_{key}" for key in keys}
+    equal = " AND ".join(f"{identifier(key)} <=> {identifier(to)}" for key, to in others.items())
+    return left.join(right.withColumnsRenamed(others), F.expr(equal), how).drop(*others.values())
+
+
+def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` occur in ``wanted``, which should be cheap to read twice.
+
+    Up to ``BROADCAST_KEY_LIMIT`` keys are broadcast, so that ``rows`` is filtered
+    where it lies. Beyond that, both sides are shuffled.
+    """
+    wanted = wanted.select(*keys)
+    if wanted.count() <= BROADCAST_KEY_LIMIT:
+        wanted = F.broadcast(wanted)
+    return join_on(rows, wanted, keys, "left_semi")
+
+
+def settings_rows(table: DataFrame, what: str) -> list[Row]:
+    """All rows of a hand-kept table that is to become an expression; refuses a large one."""
+    rows = table.take(SETTINGS_ROW_LIMIT + 1)
+    if len(rows) > SETTINGS_ROW_LIMIT:
+        raise ValueError(f"The {what} table has over {SETTINGS_ROW_LIMIT} rows; is it the right one?")
+    return rows
