@@ -9,23 +9,21 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, VariantType
 
-from radlake.functions.sql import identifier, let, literal
+from radlake.functions import json_text
+from radlake.functions.sql import identifier, literal
 from radlake.functions.values import READERS
 
 DECODED = "_tags"
 
 _TAG_ID = re.compile("[0-9A-F]{8}")
 _ALL_TAGS = "map<string, struct<vr: string, Value: array<string>, BulkDataURI: string>>"
-_STRICT_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'misfit')"
-)
+_SPELLING_MATTERS = ("raw", "text", "date", "time", "datetime")
 
 TagPath = tuple[str, ...]
 
@@ -111,10 +109,6 @@ def _struct_type(types: dict[str, str]) -> str:
     return "struct<" + ", ".join(f"`{tag}`: {kind}" for tag, kind in types.items()) + ">"
 
 
-def _sole_value(values: str) -> str:
-    return let("listed", values, "IF(size(listed) = 2, listed[0], NULL)")
-
-
 @dataclass(frozen=True)
 class Payload:
     """A payload column and how it is stored.
@@ -139,32 +133,49 @@ class Payload:
             )
         return cls(name, isinstance(stored, VariantType))
 
-    def tags_for(self, fields: Iterable[Field]) -> str:
+    def tags_for(self, fields: Sequence[Field]) -> str:
         """A struct of only the tags that ``fields`` read; the rest is skipped undecoded."""
         types = _tag_types(path for field in fields for path in field.paths)
-        if not self.is_variant:
-            return self._decode(_struct_type(types))
-        # One path per tag lets Spark read only those parts of a shredded column.
-        tags = (
-            f"try_variant_get({self._column}, '$.{tag}', '{kind}') AS `{tag}`"
-            for tag, kind in types.items()
-        )
-        return f"struct({', '.join(tags)})"
+        if self.is_variant:
+            # One path per tag lets Spark read only those parts of a shredded column.
+            tags = (
+                f"try_variant_get({self._column}, '$.{tag}', '{kind}') AS `{tag}`"
+                for tag, kind in types.items()
+            )
+            return f"struct({', '.join(tags)})"
+        texts = [
+            field.but(kind="raw", every_item=False).value(json_text.PARSED)
+            for field in fields
+            if field.kind in _SPELLING_MATTERS
+        ]
+        shape = _struct_type(types)
+        doubtful = json_text.may_be_respelled(self._column, texts)
+        quickly = json_text.parse_quickly(self._column, shape, unless=doubtful)
+        carefully = json_text.parse_leniently(json_text.quote_numbers(self._column), shape)
+        return f"coalesce({quickly}, {carefully})"
 
     def all_tags(self) -> str:
         """A map from every top-level key to its vr, elements as text and bulk address."""
-        return self._decode(_ALL_TAGS)
+        return self._decode(_ALL_TAGS, json_text.quote_numbers(self._column))
+
+    def tag_texts(self) -> str:
+        """A map from every top-level key to a map of its parts, with a ``Value`` list as JSON text.
+
+        Unlike ``all_tags``, this shows the JSON type of each element.
+        """
+        without_text_values = json_text.rewrite(self.text(), r'"Value"(?=\s*:\s*")', '"Text"')
+        return json_text.parse(without_text_values, "map<string, map<string, string>>")
 
     def keys(self) -> str:
         """The top-level keys, as written."""
-        return f"map_keys({self._decode('map<string, struct<>>')})"
+        return f"map_keys({self._decode('map<string, struct<>>', self._column)})"
 
     def variant(self) -> str:
         """The payload as a VARIANT."""
         if self.is_variant:
             return self._column
-        values = f"try_variant_get(try_parse_json({self._enclosed}), '$.body', 'array<variant>')"
-        return rf"IF({self._column} RLIKE r'^\s*\{{', {_sole_value(values)}, NULL)"
+        parsed = json_text.parse_leniently(self._column, "variant")
+        return rf"IF({self._column} RLIKE r'^\s*\{{', {parsed}, NULL)"
 
     def text(self) -> str:
         """The payload as JSON text, valid or not."""
@@ -190,21 +201,7 @@ class Payload:
     def _column(self) -> str:
         return identifier(self.name)
 
-    @property
-    def _enclosed(self) -> str:
-        # Spark's JSON parsers ignore whatever follows the first value. In a list with a
-        # closing element, trailing text becomes a syntax error or a wrong length.
-        return f"""concat('{{"body":[', {self._column}, ',null]}}')"""
-
-    def _decode(self, shape: str) -> str:
+    def _decode(self, shape: str, text: str) -> str:
         if self.is_variant:
             return f"try_variant_get({self._column}, '$', '{shape}')"
-        # from_json is fast, but treats a tag of the wrong shape and broken JSON alike.
-        # The few rows it flags are read again as VARIANT, which tells the two apart.
-        schema = f"body array<{shape}>, misfit string"
-        reread = f"try_variant_get(try_parse_json(parsed.misfit), '$.body', 'array<{shape}>')"
-        return let(
-            "parsed",
-            f"from_json({self._enclosed}, '{schema}', {_STRICT_JSON})",
-            _sole_value(f"IF(parsed.misfit IS NULL, parsed.body, {reread})"),
-        )
+        return json_text.parse(text, shape)

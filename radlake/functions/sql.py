@@ -43,8 +43,3 @@ def first_match(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") ->
     """The result of the first (condition, result) pair whose condition holds."""
     arms = " ".join(f"WHEN {condition} THEN {result}" for condition, result in branches)
     return f"CASE {arms} ELSE {otherwise} END" if arms else otherwise
-
-
-def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``, which is evaluated only once."""
-    return f"transform(array({value}), {name} -> {body})[0]"

@@ -1,35 +1,104 @@
-"""Walking the nested sequences of one payload, inside its row."""
+"""Flattening the nested sequences of one payload into a list.
+
+Nesting has no fixed depth, which Spark's expressions cannot follow, so these two
+walks are the library's only Python on executors. They run on Arrow batches, and
+only for rows that have sequences; all reading, typing and counting stays in Spark.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import sys
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+# Sent along with each task, so that executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _parse(text: str | None) -> object:
+    try:
+        return json.loads(text or "", parse_float=str, parse_int=str, parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return None
+
+
+def _elements(item: object, key: str) -> list:
+    tag = item.get(key) if isinstance(item, dict) else None
+    elements = tag.get("Value") if isinstance(tag, dict) else None
+    return elements if isinstance(elements, list) else []
+
+
+def _text_at(item: object, path: Sequence[str]) -> str | None:
+    for key in path:
+        item = next(iter(_elements(item, key)), None)
+    return item if isinstance(item, str) else None
 
-_SHORTEST_LEVEL = len('{"":{"Value":[]}}')
 
+def _as_rows(walk: Callable[..., list[tuple]], row: Mapping[str, pa.DataType], tree: Column) -> Column:
+    rows = pa.list_(pa.struct(row))
 
-def walk(roots: Column, children: Callable[[Column], Column], json_length: Column) -> Column:
-    """The nodes of ``roots`` and all their descendants, level by level.
+    def flatten_trees(batch):
+        return pa.array([walk(value.as_py()) for value in batch], rows)
 
-    A tree lies within one row, so it is unfolded there, with no join and no
-    job per level. Depth is not limited: each level takes up some characters of
-    the JSON text, so ``json_length`` proves how many steps are enough.
+    return F.arrow_udf(flatten_trees, from_arrow_type(rows))(tree)
+
+
+def nested_paths(payload: Column) -> Column:
+    """The keys inside all sequences of a JSON text, as a list of (path, depth, occurrences)."""
+
+    def walk(text: str | None) -> list[tuple]:
+        counts = Counter()
+        pending = [((), _parse(text))]
+        while pending:
+            above, item = pending.pop()
+            for key, tag in item.items() if isinstance(item, dict) else ():
+                if above:
+                    counts[*above, key] += 1
+                if isinstance(tag, dict) and tag.get("vr") == "SQ":
+                    pending += [((*above, key), inner) for inner in _elements(item, key)]
+        return [("/".join(keys).encode(errors="replace"), len(keys), n) for keys, n in counts.items()]
+
+    row = {"path": pa.string(), "depth": pa.int32(), "occurrences": pa.int64()}
+    return _as_rows(walk, row, payload)
+
+
+def outline(items: Column, children: str, parts: Mapping[str, Sequence[str]]) -> Column:
+    """A tree of items as a list in document order, each item before its children.
 
     Args:
-        roots: An array of nodes.
-        children: Maps a node to the array of its children, or to null for none.
-        json_length: The length of the text that the tree was parsed from.
+        items: The outermost items, as a list of JSON texts.
+        children: The sequence in which an item holds further items.
+        parts: The texts to read from each item, by name and path of tags.
+
+    Returns:
+        For each item its ``parts`` and its number of ``descendants``, which are
+        the entries that follow it directly.
     """
 
-    def descend(state: Column, _step: Column) -> Column:
-        below = F.flatten(F.array_compact(F.transform(state["level"], children)))
-        deeper = F.struct(
-            below.alias("level"), F.concat(state["seen"], state["level"]).alias("seen")
-        )
-        return F.when(F.size(state["level"]) > 0, deeper).otherwise(state)
+    def walk(texts: list[str] | None) -> list[tuple]:
+        entries = []
+
+        def visit(item: object) -> None:
+            place = len(entries)
+            entries.append(None)
+            for child in _elements(item, children):
+                visit(child)
+            read = (_text_at(item, path) for path in parts.values())
+            entries[place] = (*read, len(entries) - place - 1)
+
+        for text in texts or ():
+            visit(_parse(text))
+        return entries
 
-    steps = F.sequence(F.lit(0), (json_length / _SHORTEST_LEVEL).cast("int"))
-    start = F.struct(roots.alias("level"), F.slice(roots, 1, 0).alias("seen"))
-    return F.aggregate(steps, start, descend, lambda state: state["seen"])
+    return _as_rows(walk, {**dict.fromkeys(parts, pa.string()), "descendants": pa.int32()}, items)

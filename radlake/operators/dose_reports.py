@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radlake.fields import BY_NAME, INSTANCE, SERIES, STUDY, named
@@ -16,12 +16,13 @@ from radlake.functions.exclusions import has_label
 from radlake.functions.normalize import DOSE_REGIONS, body_region, vendor
 from radlake.functions.payload import Field
 from radlake.functions.sql import first_match, is_in, literal
-from radlake.functions.trees import walk
+from radlake.functions.trees import outline
 from radlake.functions.values import as_double, as_text
-from radlake.operators.extract import evaluate_once, with_fields
+from radlake.operators.extract import with_fields
 from radlake.operators.percentiles import exact_percentiles, percentile_names
-from radlake.operators.privacy import age_band, coarsen_dates
+from radlake.operators.privacy import age_band, coarsen_dates, cut_dates
 from radlake.operators.versions import current_fields
+from radlake.sources.scratch import materialize
 
 # Storage classes of structured reports, by the inventory column that counts them.
 XRAY_DOSE_CLASS = "1.2.840.10008.5.1.4.1.1.88.67"
@@ -58,46 +59,24 @@ _IS_REPORT = f"modality = 'SR' AND sop_class_uid = '{XRAY_DOSE_CLASS}'"
 _EVENT_COLUMNS = (*MEASURE_CODES, "phantom_type")
 
 
-def _content_nodes(items: Column, position: Column) -> Column:
-    """VARIANT content items as nodes. Their positions sort in document order."""
-
-    def node(item: Column, place: Column) -> Column:
-        parts = (
-            F.try_variant_get(item, f"$.{sequence}.Value[0].{tag}.Value[0]", "string").alias(name)
-            for name, (sequence, tag) in _ITEM_PARTS.items()
-        )
-        children = F.try_variant_get(item, f"$.{CONTENT}.Value", "array<variant>")
-        return F.struct(
-            F.array_append(position, place).alias("position"), *parts, children.alias("items")
-        )
-
-    return F.transform(items, node)
-
-
-def _content_tree(items: str) -> Column:
-    """The content items in the column ``items`` and all below them, in no particular order."""
-    roots = _content_nodes(F.col(items), F.array().cast("array<int>"))
-    return walk(roots, lambda n: _content_nodes(n["items"], n["position"]), F.col("json_length"))
-
-
-def _coded(nodes: str, code: str) -> str:
-    """The nodes with a DCM code, in document order."""
-    coded = f"filter({nodes}, n -> trim(n.code) = '{code}' AND trim(n.scheme) = 'DCM')"
-    order = "int(a.position > b.position) - int(a.position < b.position)"
-    return f"array_sort({coded}, (a, b) -> {order})"
+def _is_coded(code: str) -> str:
+    return f"trim(item.code) = '{code}' AND trim(item.scheme) = 'DCM'"
 
 
 def _explode_events(reports: DataFrame) -> DataFrame:
     """Replace the ``content`` of each report by one row per event. Needs no shuffle."""
+
+    def first_below(code: str) -> str:
+        return f"get(filter(below, item -> {_is_coded(code)}), 0)"
+
     kept = [column for column in reports.columns if column != "content"]
-    sized = reports.withColumn("json_length", F.octet_length(F.array_join("content", "")))
-    texts = (f"get({_coded('below', c)}, 0).number AS {name}" for name, c in MEASURE_CODES.items())
+    subtree = f"IF({_is_coded(EVENT_CODE)}, slice(items, place + 2, item.descendants), NULL)"
+    events = f"array_compact(transform(items, (item, place) -> {subtree}))"
+    numbers = (f"{first_below(code)}.number AS {name}" for name, code in MEASURE_CODES.items())
     return (
-        evaluate_once(sized, "items", "transform(content, item -> try_parse_json(item))")
-        .withColumn("nodes", _content_tree("items"))
-        .selectExpr("*", f"posexplode({_coded('nodes', EVENT_CODE)}) AS (event_idx, event)")
-        .select(*kept, "event_idx", F.explode(F.array(_content_tree("event.items"))).alias("below"))
-        .selectExpr("*", *texts, f"get({_coded('below', PHANTOM_CODE)}, 0).meaning AS phantom")
+        reports.withColumn("items", outline(F.col("content"), CONTENT, _ITEM_PARTS))
+        .selectExpr(*kept, f"posexplode({events}) AS (event_idx, below)")
+        .selectExpr("*", *numbers, f"{first_below(PHANTOM_CODE)}.meaning AS phantom")
         .selectExpr(
             *kept,
             "event_idx",
@@ -190,7 +169,7 @@ def registry_records(raw: DataFrame) -> DataFrame:
     problems = ", ".join(f"IF({test}, NULL, '{name}')" for name, test in needs.items())
     region = body_region(vocabulary=DOSE_REGIONS)
     return (
-        coarsen_dates(dose_events(raw, fields))
+        coarsen_dates(materialize(cut_dates(dose_events(raw, fields), "'month'"), "events"))
         .select(
             STUDY,
             INSTANCE,

@@ -85,38 +85,32 @@ def find_payload_column(table: DataFrame, table_name: str = "the table") -> str:
 
 
 def _typed_tags(raw: DataFrame) -> DataFrame:
-    """One row per top-level key as written, with its first element as JSON and that one's kind."""
-    shape = "map<string, struct<vr: string, Value: array<variant>, BulkDataURI: string>>"
-    tags = f"try_variant_get({Payload.of(raw, PAYLOAD).variant()}, '$', '{shape}')"
+    """One row per top-level key as written, with its ``elements`` as JSON and the first one's kind."""
     kind = first_match(
         [
-            ("first_json IS NULL", "IF(is_bulk, 'bulk', 'empty')"),
+            ("elements IS NULL", "IF(is_bulk, 'bulk', 'empty')"),
             *(
-                (f"startswith(first_json, {literal(opener)})", literal(name))
+                (f"startswith(elements, {literal('[' + opener)})", literal(name))
                 for opener, name in _KIND_OF_OPENER.items()
             ),
         ],
         otherwise="'number'",
     )
     return (
-        raw.selectExpr(f"explode({tags}) AS (tag_key, tag)")
-        .selectExpr(
-            "tag_key",
-            "tag.vr",
-            "tag.BulkDataURI IS NOT NULL AS is_bulk",
-            "coalesce(array_size(tag.Value), 0) AS elements",
-            "to_json(get(tag.Value, 0)) AS first_json",
-        )
+        raw.selectExpr(f"explode({Payload.of(raw, PAYLOAD).tag_texts()}) AS (tag_key, tag)")
+        .selectExpr("tag_key", "tag.vr", "tag.BulkDataURI IS NOT NULL AS is_bulk", "tag.Value AS json")
+        .withColumn("elements", F.expr("IF(startswith(json, '[') AND json != '[]', json, NULL)"))
         .withColumn("value_kind", F.expr(kind))
     )
 
 
 def schema_report(raw: DataFrame) -> DataFrame:
     """Every way in which a top-level key is encoded: by vr and the kind of its first element."""
+    length = "IF(contains(elements, ','), json_array_length(elements), int(elements IS NOT NULL))"
     return (
         _typed_tags(raw)
         .groupBy("tag_key", "vr", "value_kind")
-        .agg(F.count("*").alias("row_count"), F.max("elements").alias("max_elements"))
+        .agg(F.count("*").alias("row_count"), F.expr(f"max({length}) AS max_elements"))
     )
 
 
@@ -127,12 +121,16 @@ def _approx_distinct(text: str) -> Column:
 
 def approx_tag_cardinality(raw: DataFrame) -> DataFrame:
     """Per tag, the number of string and number values and an estimate of the distinct ones."""
-    unquoted = "IF(value_kind = 'string', substr(first_json, 2, length(first_json) - 2), first_json)"
+    first = r"""CASE
+        WHEN NOT startswith(elements, '["') THEN btrim(substring_index(elements, ',', 1), '[]')
+        WHEN contains(elements, '\\') THEN get_json_object(elements, '$[0]')
+        ELSE substring_index(substring_index(elements, '"', 2), '"', -1)
+    END"""
     return (
         _typed_tags(raw)
         .where("value_kind IN ('string', 'number')")
         .groupBy(F.upper("tag_key").alias("tag_id"))
-        .agg(F.count("*").alias("value_count"), _approx_distinct(unquoted).alias("approx_distinct"))
+        .agg(F.count("*").alias("value_count"), _approx_distinct(first).alias("approx_distinct"))
     )
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radlake.fields import INSTANCE, PAYLOAD, SERIES_KEY
 from radlake.functions.payload import Field, Payload
-from radlake.functions.trees import walk
+from radlake.functions.trees import nested_paths
 from radlake.operators.common import join_on
-from radlake.operators.extract import evaluate_once, mentioning, with_fields
+from radlake.operators.extract import mentioning, with_fields
 from radlake.operators.versions import current_fields
 from radlake.sources.scratch import materialize
 
@@ -33,38 +33,16 @@ def referenced_studies(raw: DataFrame) -> DataFrame:
     )
 
 
-def _tags_of(item: Column, path: Column) -> Column:
-    """The tags of an item (a map), each as a node whose path extends ``path``."""
-    return F.transform(
-        F.map_entries(item),
-        lambda tag: F.struct(
-            F.array_append(path, F.upper(tag["key"])).alias("path"), tag["value"].alias("tag")
-        ),
-    )
-
-
-def _tags_below(node: Column) -> Column:
-    items = F.try_variant_get(node["tag"], "$.Value", "array<map<string, variant>>")
-    tags = F.transform(F.array_compact(items), lambda item: _tags_of(item, node["path"]))
-    return F.when(F.try_variant_get(node["tag"], "$.vr", "string") == "SQ", F.flatten(tags))
-
-
 def nested_tag_inventory(raw: DataFrame) -> DataFrame:
     """Every path to a tag inside sequences, at any depth, and how often it occurs."""
-    payload = Payload.of(raw, PAYLOAD)
-    sequences = f"""map_filter(
-        try_variant_get({payload.variant()}, '$', 'map<string, variant>'),
-        (key, tag) -> try_variant_get(tag, '$.vr', 'string') <=> 'SQ')"""
-    roots = _tags_of(F.col("sequences"), F.array().cast("array<string>"))
-    nodes = walk(roots, _tags_below, F.octet_length(F.expr(payload.text())))
+    paths = nested_paths(F.expr(Payload.of(raw, PAYLOAD).text()))
     return (
-        evaluate_once(mentioning(raw, "SQ"), "sequences", sequences)
-        .select(INSTANCE, F.explode(nodes["path"]).alias("path"))
-        .where("size(path) > 1")
-        .groupBy(F.array_join("path", "/").alias("tag_path"))
+        mentioning(raw, "SQ")
+        .select(INSTANCE, F.inline(paths))
+        .groupBy(F.upper("path").alias("tag_path"))
         .agg(
-            F.max(F.size("path")).alias("nesting_depth"),
-            F.count("*").alias("occurrences"),
+            F.max("depth").alias("nesting_depth"),
+            F.sum("occurrences").alias("occurrences"),
             F.count_distinct(INSTANCE).alias("instance_count"),
         )
     )

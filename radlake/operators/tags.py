@@ -20,6 +20,7 @@ from radlake.fields import (
     SERIES_KEY_FIELDS,
     named,
 )
+from radlake.functions.json_text import unquote_numbers
 from radlake.functions.numbers import percent
 from radlake.functions.payload import DECODED, Field, Payload
 from radlake.functions.sql import identifier, is_in, literal, qualified
@@ -65,7 +66,7 @@ def long_view_sql(raw_table: str, payload: Payload, lookup_table: str) -> str:
                coalesce(entry.tag_keyword, tag_id) AS tag_keyword,
                coalesce(entry.tag_name, {literal(UNKNOWN_TAG_NAME)}) AS tag_name,
                pick.vr,
-               IF({is_in("tag_id", _IDENTIFIER_TAGS)}, NULL, pick.value) AS value
+               IF({is_in("tag_id", _IDENTIFIER_TAGS)}, NULL, {unquote_numbers("pick.value")}) AS value
         FROM picks LEFT JOIN entries USING (tag_id)
     """
 

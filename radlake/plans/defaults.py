@@ -2,6 +2,7 @@
 
 RAW_TABLE = "raw.instances"
 STREAMED_RAW_TABLE = "raw.streamed_instances"
+VARIANT_RAW_TABLE = "raw.variant_instances"
 MERGED_RAW_TABLE = "raw.current_instances"
 DROPPED_LINES_TABLE = "raw.dropped_lines"
 TAG_VIEW = "raw.series_tags"
@@ -10,6 +11,7 @@ SERIES_TABLE = "curated.series"
 LIVE_SERIES_TABLE = "curated.series_live"
 DOSE_EVENTS_TABLE = "curated.dose_events"
 PRIVATE_VALUES_TABLE = "curated.private_values"
+ANALYST_EXPORT_TABLE = "curated.analyst_export"
 
 EXPECTATIONS_TABLE = "monitoring.series_expectations"
 DAILY_INGEST_TABLE = "monitoring.daily_ingest"

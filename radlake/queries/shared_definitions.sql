@@ -164,9 +164,10 @@ rolled_up AS NOT MATERIALIZED (
     SELECT scope, study_uid, series_uid, count(*) AS instance_count,
            max(_ingestion_timestamp) AS _last_ingestion_timestamp,
            arg_min(
-               COLUMNS(* EXCLUDE (scope, study_uid, series_uid)),
-               (sop_instance_uid, COLUMNS(* EXCLUDE (scope, study_uid, series_uid)))
-           )
+               COLUMNS(* EXCLUDE (scope, study_uid, series_uid, image_type)),
+               (sop_instance_uid, COLUMNS(* EXCLUDE (scope, study_uid, series_uid, image_type)))
+           ),
+           arg_min(image_type, (sop_instance_uid, [(e IS NOT NULL, e) FOR e IN image_type])) AS image_type
     FROM (
         SELECT unnest(['raw', 'both']) AS scope, * FROM instances
         UNION ALL BY NAME
@@ -349,7 +350,14 @@ classified_archive AS (
 configured_volumes AS (
     SELECT s.slice_thickness, c.*
     FROM classified_archive AS s
-    JOIN manufacturer_config AS c
+    JOIN (
+        SELECT * REPLACE (
+            if(isfinite(threshold_value), threshold_value, NULL) AS threshold_value,
+            if(isfinite(slice_category_thin), slice_category_thin, NULL) AS slice_category_thin,
+            if(isfinite(slice_category_std), slice_category_std, NULL) AS slice_category_std
+        )
+        FROM manufacturer_config
+    ) AS c
         ON c.modality = s.modality AND upper(s.manufacturer) LIKE upper(c.manufacturer_pattern)
     WHERE series_type = 'volumetric' AND slice_thickness IS NOT NULL AND parameter_name = 'slice_thickness'
     QUALIFY 1 = row_number() OVER (

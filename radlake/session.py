@@ -16,6 +16,10 @@ RUNTIME_DEFAULTS = {
     "spark.sql.variant.inferShreddingSchema": "false",
     # Placeholder ids and factory-default station names make very hot join keys.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Reading 30 fields generates a method that is too long for the JVM to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One sketch per tag fits in memory; by default the 129th would start a sort of all rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
 STARTUP_DEFAULTS = {

@@ -1,16 +1,22 @@
-"""Comparing results, and reading the test tables with DuckDB."""
+"""Comparing results, reading the test tables with DuckDB, and stopping jobs midway."""
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import math
 import os
+from collections.abc import Iterator
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from radlake.sources import files
+
 
 def data_dir(scale: str) -> str:
     """The folder of one size of the test tables, such as ``sf0.01``."""
@@ -21,8 +27,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with a view for each table in ``folder``."""
     connection = duckdb.connect()
     for table in Path(folder).glob("*.parquet"):
-        files = table / "*.parquet" if table.is_dir() else table
-        connection.read_parquet(str(files)).create_view(table.stem)
+        parts = table / "*.parquet" if table.is_dir() else table
+        connection.read_parquet(str(parts)).create_view(table.stem)
     return connection
 
 
@@ -68,3 +74,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = _as_table(actual), _as_table(expected)
     assert actual.column_names == expected.column_names
     assert_rows(actual, rows_of(expected))
+
+
+@contextlib.contextmanager
+def stopped_before_commit() -> Iterator[None]:
+    """Expect the job in the block to be stopped with its data written but not yet committed."""
+    with mock.patch.object(files, "create_marker", side_effect=RuntimeError("stopped for the test")):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
