@@ -62,7 +62,7 @@ class CohortCriteria:
     def members(self, series: DataFrame) -> DataFrame:
         """The series that meet the criteria, with full dates: for use inside a job only."""
         require_columns(series, (column for column, _, _ in self.parameters))
-        return select_series(series, self.modalities, *self.study_dates).where(all_of(self._tests()))
+        return select_series(series, self.modalities, *self.study_dates, where=all_of(self._tests()))
 
     def _tests(self) -> Iterator[Column]:
         yield from (compare(*test) for test in self.parameters)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from radlake.functions.exclusions import scout_free
 from radlake.functions.numbers import percent
 from radlake.operators.common import require_columns
-from radlake.operators.selection import Modalities, select_series, with_groupings
+from radlake.operators.selection import Modalities, null_non_finite, select_series, with_groupings
 
 
 def column_coverage(
@@ -19,7 +19,7 @@ def column_coverage(
     """Per group and column, the series with and without a value. Scouts count."""
     require_columns(series, columns)
     return (
-        with_groupings(series, by)
+        with_groupings(null_non_finite(series), by)
         .groupBy(*by)
         .agg(F.count("*").alias("total_series"), *(F.count(c).alias(c) for c in columns))
         .unpivot([*by, "total_series"], list(columns), "column_name", "with_value")

@@ -18,6 +18,7 @@ from radlake.functions.normalize import DOSE_REGIONS, body_region
 from radlake.functions.numbers import percent
 from radlake.functions.sql import first_match, literal
 from radlake.operators.parameters import distribution
+from radlake.operators.selection import select_series
 
 # Illustrative adult CTDIvol reference levels in mGy. Each site should pass its own.
 ADULT_LEVELS = {"HEAD": 60.0, "CHEST": 14.0, "ABDOMEN": 25.0, "ABDOMEN_PELVIS": 25.0}
@@ -26,7 +27,7 @@ ADULT_AGE = 18
 
 def ct_doses(series: DataFrame) -> DataFrame:
     """The scout-free CT rows that have a dose, with their ``region``."""
-    dosed = series.where(F.expr("modality = 'CT' AND ctdi_vol IS NOT NULL") & scout_free())
+    dosed = select_series(series, "CT", where=F.isnotnull("ctdi_vol") & scout_free())
     return dosed.withColumn("region", body_region(vocabulary=DOSE_REGIONS))
 
 
@@ -40,8 +41,8 @@ def with_levels(series: DataFrame, levels: Mapping[str, float] = ADULT_LEVELS) -
 def doses_above(series: DataFrame, region: str, level: float) -> DataFrame:
     """The series of one region whose dose exceeds ``level``, highest first."""
     return (
-        ct_doses(series)
-        .where((F.col("ctdi_vol") > level) & (F.col("region") == region))
+        ct_doses(series.where(F.col("ctdi_vol") > level))
+        .where(F.col("region") == region)
         .selectExpr(
             *SERIES_KEY,
             "region AS body_part_normalized",

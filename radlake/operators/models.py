@@ -39,7 +39,7 @@ Point = Sequence[float]
 
 def _positive(series: DataFrame, modality: str, columns: Sequence[str]) -> DataFrame:
     all_positive = F.expr(" AND ".join(f"{column} > 0" for column in columns))
-    return select_series(series, modality).where(all_positive & scout_free())
+    return select_series(series, modality, where=all_positive & scout_free())
 
 
 def least_squares(rows: DataFrame, target: Column, predictors: Sequence[Column]) -> Column:

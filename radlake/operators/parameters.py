@@ -13,11 +13,11 @@ from radlake.fields import SERIES_KEY
 from radlake.functions.exclusions import DERIVED_LABELS, SCOUT_LABELS, free_of, scout_free
 from radlake.functions.numbers import TOLERANCE, Threshold, compare
 from radlake.functions.periods import period_start
-from radlake.functions.sql import first_match, is_in, literal
+from radlake.functions.sql import first_match, identifier, is_in, literal
 from radlake.operators.common import any_of, join_on, require_columns
 from radlake.operators.percentiles import exact_percentiles, percentile_names
 from radlake.operators.rules import RuleSet
-from radlake.operators.selection import Modalities, select_series, with_groupings
+from radlake.operators.selection import Modalities, null_non_finite, select_series, with_groupings
 
 # The modalities on which each parameter has a meaning.
 APPLICABLE_MODALITIES = {
@@ -41,10 +41,15 @@ class Criterion(NamedTuple):
     threshold: Threshold
 
 
+def _measured(series: DataFrame, modalities: Modalities, parameter: str) -> DataFrame:
+    require_columns(series, [parameter])
+    return select_series(series, modalities, where=scout_free() & F.isnotnull(parameter))
+
+
 def _parameter_rows(series: DataFrame, keep: Sequence[str], parameters: Sequence[str]) -> DataFrame:
     """One row of ``parameter_name`` and ``value`` for each filled parameter of a series."""
     require_columns(series, [*keep, *parameters])
-    stacked = series.unpivot(list(keep), list(parameters), "parameter_name", "value")
+    stacked = null_non_finite(series).unpivot(list(keep), list(parameters), "parameter_name", "value")
     return stacked.where("value IS NOT NULL")
 
 
@@ -63,7 +68,7 @@ def threshold_filter(series: DataFrame, criteria: Sequence[Criterion]) -> DataFr
         for c in criteria
     )
     met = F.array_compact(F.array(*map(F.when, tests, findings)))
-    qualifying = series.where(scout_free() & any_of(tests))
+    qualifying = select_series(series, where=scout_free() & any_of(tests))
     return qualifying.select(*SERIES_KEY, "modality", "manufacturer", F.inline(met))
 
 
@@ -78,8 +83,7 @@ def distribution(
 
     ``by`` takes ``vendor``, ``region`` and any column, such as ``station_name``.
     """
-    require_columns(series, [parameter])
-    measured = select_series(series, modalities).where(scout_free() & F.isnotnull(parameter))
+    measured = _measured(series, modalities, parameter)
     names = percentile_names(fractions)
     spread = exact_percentiles(with_groupings(measured, by), by, parameter, names)
     return spread.select(*by, F.col("row_count").alias("series_count"), *names)
@@ -117,11 +121,10 @@ def trend(
     """
     require_columns(series, parameters)
     names = percentile_names(fractions)
-    values = (
-        select_series(series, modalities, since)
-        .where(scout_free())
-        .withColumn("period_start", period_start("study_date", grain))
-        .unpivot("period_start", list(parameters), "parameter_name", "value")
+    pairs = ", ".join(f"{literal(name)}, double({identifier(name)})" for name in parameters)
+    values = select_series(series, modalities, since, where=scout_free()).select(
+        period_start("study_date", grain).alias("period_start"),
+        F.expr(f"explode(map({pairs})) AS (parameter_name, value)"),
     )
     side_by_side = (
         F.max(F.when(F.col("parameter_name") == parameter, F.col(name))).alias(f"{name}_{label}")
@@ -142,13 +145,9 @@ def high_outliers(
 
     Peers share the station and the body part, trimmed and upper-cased.
     """
-    require_columns(series, [parameter])
     peers = ["station_name", "body_part"]
-    measured = (
-        select_series(series, modalities)
-        .where(scout_free() & F.isnotnull(parameter))
-        .withColumn("body_part", F.expr("upper(trim(body_part_examined))"))
-    )
+    body_part = F.expr("upper(trim(body_part_examined))")
+    measured = _measured(series, modalities, parameter).withColumn("body_part", body_part)
     fences = exact_percentiles(measured, peers, parameter, {"p25": 0.25, "p75": 0.75}).selectExpr(
         *peers,
         f"p75 + {literal(float(reach))} * (p75 - p25) AS upper_fence",
@@ -168,11 +167,11 @@ def protocol_deviations(
     protocol = F.expr("upper(trim(protocol_name))")
     band_key = ["protocol", "modality", "parameter_name"]
     limits = ["target_value", "allowed_deviation"]
-    distinct_bands = bands.withColumn("protocol", protocol).select(*band_key, *limits).distinct()
+    bands = null_non_finite(bands).withColumn("protocol", protocol).select(*band_key, *limits)
     checked = series.where(scout_free()).withColumn("protocol", protocol)
     return (
         _parameter_rows(checked, [*SERIES_KEY, "station_name", "protocol", "modality"], parameters)
-        .join(distinct_bands, band_key)
+        .join(bands.distinct(), band_key)
         .where(F.expr("abs(value - target_value) - allowed_deviation") > TOLERANCE)
         .selectExpr(*SERIES_KEY, "parameter_name", *limits, "station_name", "value AS actual_value")
     )
@@ -213,7 +212,8 @@ def exclusion_impact(series: DataFrame, rules: RuleSet) -> DataFrame:
         for name in keeps
     )
     return (
-        series.withColumns(keeps)
+        null_non_finite(series)
+        .withColumns(keeps)
         .groupBy("modality")
         .agg(F.expr(f"array({outcomes}) AS outcomes"))
         .select("modality", F.inline("outcomes"))
@@ -223,5 +223,6 @@ def exclusion_impact(series: DataFrame, rules: RuleSet) -> DataFrame:
 def value_counts(series: DataFrame, column: str, limit: int) -> DataFrame:
     """The ``limit`` most frequent non-null values of a column; ties go to the smaller value."""
     require_columns(series, [column])
-    counts = series.dropna(subset=column).groupBy(column).agg(F.count("*").alias("series_count"))
+    filled = null_non_finite(series.select(column)).dropna()
+    counts = filled.groupBy(column).agg(F.count("*").alias("series_count"))
     return counts.orderBy(F.desc("series_count"), column).limit(limit)

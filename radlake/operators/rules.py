@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from radlake.functions.sql import first_match, fits, is_in, literal
-from radlake.functions.values import DECIMAL_NUMBER, WHOLE_NUMBER
+from radlake.functions.values import DECIMAL_NUMBER, WHOLE_NUMBER, finite
 from radlake.operators.common import settings_rows
 
 UNCLASSIFIED = "other"
@@ -30,7 +30,7 @@ def _few_and_thick(limits: str) -> str | None:
     if not numbers or not all(map(math.isfinite, numbers)):
         return None
     count, thickness = map(literal, numbers)
-    return f"instance_count <= {count} AND slice_thickness > {thickness}"
+    return f"instance_count <= {count} AND {finite('slice_thickness')} > {thickness}"
 
 
 # For each valid pair of signal source and operator: from the match value to the condition.

@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radlake.functions.normalize import body_region, vendor
-from radlake.functions.sql import is_in
+from radlake.functions.sql import identifier, is_in
+from radlake.functions.values import finite
 from radlake.operators.common import require_columns
 
 Modalities = str | Sequence[str] | None
@@ -18,13 +19,30 @@ Modalities = str | Sequence[str] | None
 DERIVED_GROUPINGS = {"vendor": vendor, "region": body_region}
 
 
+def null_non_finite(table: DataFrame) -> DataFrame:
+    """Turn NaN and infinite doubles into null, which is what they mean in these tables."""
+    doubles = (identifier(name) for name, kind in table.dtypes if kind == "double")
+    cleaned = {column: f"{finite(column)} AS {column}" for column in doubles}
+    return table.selectExpr(*(cleaned.get(column, column) for column in map(identifier, table.columns)))
+
+
 def select_series(
     series: DataFrame,
     modalities: Modalities = None,
     since: dt.date | None = None,
     until: dt.date | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
-    """The series of one or several modalities whose study date is within the bounds, included."""
+    """The series that meet all given conditions, with ``null_non_finite`` applied.
+
+    Args:
+        series: A series table.
+        modalities: One modality or several.
+        since: The first study date.
+        until: The last study date.
+        where: A further test, which a null number must fail. It is also applied to
+            the stored values, so that it reaches the Parquet scan.
+    """
     if modalities is not None:
         listed = [modalities] if isinstance(modalities, str) else modalities
         series = series.where(is_in("modality", listed))
@@ -32,7 +50,9 @@ def select_series(
         series = series.where(F.col("study_date") >= since)
     if until is not None:
         series = series.where(F.col("study_date") <= until)
-    return series
+    if where is None:
+        return null_non_finite(series)
+    return null_non_finite(series.where(where)).where(where)
 
 
 def with_groupings(series: DataFrame, by: Sequence[str]) -> DataFrame:

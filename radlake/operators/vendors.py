@@ -15,7 +15,7 @@ from radlake.functions.sql import first_match, fits, literal
 from radlake.operators.common import any_of, require_columns, settings_rows
 from radlake.operators.percentiles import exact_percentiles
 from radlake.operators.rules import RuleSet
-from radlake.operators.selection import Modalities, select_series
+from radlake.operators.selection import Modalities, null_non_finite, select_series
 
 _SETTING_TYPES = {
     "manufacturer_pattern": "string",
@@ -39,7 +39,7 @@ class VendorConfig:
     """
 
     def __init__(self, table: DataFrame) -> None:
-        usable = table.where("manufacturer_pattern IS NOT NULL")
+        usable = null_non_finite(table).where("manufacturer_pattern IS NOT NULL")
         self.rows = sorted(
             settings_rows(usable, "manufacturer configuration"),
             key=lambda row: (-len(row.manufacturer_pattern), _nulls_last(row, _SETTING_TYPES)),
@@ -89,7 +89,8 @@ def _configured_volumes(
     """The volumetric series that have ``parameter`` and a ``setting`` for it."""
     require_columns(series, [parameter])
     return (
-        series.where(F.isnotnull(parameter) & rules.is_volumetric())
+        select_series(series, where=F.isnotnull(parameter))
+        .where(rules.is_volumetric())
         .withColumn("setting", config.parameter_setting(parameter))
         .where("setting IS NOT NULL")
     )

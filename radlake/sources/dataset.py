@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from radlake.functions.sql import identifier
-from radlake.functions.values import finite
 from radlake.session import apply_defaults
 
 
@@ -14,19 +12,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def null_non_finite(table: DataFrame) -> DataFrame:
-    """Turn NaN and infinite doubles into null, which is what they mean in these tables."""
-    columns = {identifier(name): kind for name, kind in table.dtypes}
-    if "double" not in columns.values():
-        return table
-    return table.selectExpr(
-        *(f"{finite(c)} AS {c}" if kind == "double" else c for c, kind in columns.items())
-    )
-
-
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of the folder, in a session that has the library's defaults."""
-    return null_non_finite(apply_defaults(spark).read.parquet(table_path(data_dir, name)))
+    return apply_defaults(spark).read.parquet(table_path(data_dir, name))
 
 
 def raw_instances(spark: SparkSession, data_dir: str) -> DataFrame:

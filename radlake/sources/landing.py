@@ -53,5 +53,5 @@ def read_attribute_list(spark: SparkSession, path: str) -> DataFrame:
     spellings = {column: (column, *others) for column, others in _ATTRIBUTE_KEYS.items()}
     schema = ", ".join(f"{key} string" for keys in spellings.values() for key in keys)
     entries = spark.read.json(path, schema=schema, multiLine=True, mode="FAILFAST")
-    attributes = entries.select(*(F.coalesce(*keys).alias(c) for c, keys in spellings.items()))
-    return attributes.replace({"true": "Y", "false": "N"}, subset="retired")
+    entries = entries.replace("true", "Y", subset="is_retired")
+    return entries.select(*(F.coalesce(*keys).alias(column) for column, keys in spellings.items()))

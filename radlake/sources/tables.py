@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,8 @@ def table_folder(spark: SparkSession, name: str) -> str:
     if not table.isidentifier():
         raise ValueError(f"{name!r} is not a valid table name")
     ensure_schema(spark, schema)
-    return f"{spark.catalog.getDatabase(schema).locationUri.rstrip('/')}/{table.lower()}"
+    location = unquote(spark.catalog.getDatabase(schema).locationUri)
+    return f"{location.rstrip('/')}/{table.lower()}"
 
 
 def attach_table(spark: SparkSession, name: str, path: str) -> str:

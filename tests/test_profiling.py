@@ -64,7 +64,7 @@ def test_estimates_hold_for_large_counts(spark):
 
 def test_the_sample_consists_of_real_rows(spark, tables, duck):
     listing = "SELECT list(tag_count ORDER BY tag_count) FROM instances WHERE is_object"
-    (counts,) = duck.sql(with_definitions(listing)).fetchone()
+    [(counts,)] = duck.sql(with_definitions(listing)).fetchall()
     sample = tag_richness_sample(spark, tables).first()
     assert sample.sample_size == 200
     assert {sample.min_tags, sample.max_tags} <= set(counts)
