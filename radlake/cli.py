@@ -216,15 +216,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def run(spark: SparkSession, args: Arguments) -> None:
+    """Run a parsed command and print the start of its result, if it has one."""
+    result = args.job(spark, args)
+    if result is not None:
+        result.show(args.show, truncate=60)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, print the start of its result and clear its scratch space."""
+    """Run one command in a session of its own, and clear its scratch space afterwards."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("radlake").setLevel(logging.INFO)
     spark = create_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
     try:
-        result = args.job(spark, args)
-        if result is not None:
-            result.show(args.show, truncate=60)
+        run(spark, args)
     finally:
         scratch.release(spark)

@@ -15,7 +15,7 @@ from radlake.functions.exclusions import scout_free
 from radlake.functions.normalize import mentions
 from radlake.functions.numbers import Threshold, compare
 from radlake.operators.common import all_of, require_columns
-from radlake.operators.privacy import coarsen_dates, screen_columns
+from radlake.operators.privacy import HIGH_AGE, coarsen_dates, cut_dates, screen_columns
 from radlake.operators.selection import Modalities, select_series
 
 COHORT_COLUMNS = (
@@ -92,7 +92,10 @@ def select_cohort(
     if withheld:
         raise ValueError(f"Columns {withheld} may identify patients and cannot be released")
     require_columns(series, columns)
-    return coarsen_dates(criteria.members(series)).select(*columns)
+    members = criteria.members(series)
+    if criteria.age_years and criteria.age_years[1] < HIGH_AGE:
+        return cut_dates(members, "'month'").select(*columns)
+    return coarsen_dates(members).select(*columns)
 
 
 def summarize_cohort(cohort: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:

@@ -33,6 +33,15 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.or_, conditions, F.lit(False))
 
 
+def evaluate_once(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
+    """Add ``value``, a costly column or SQL expression, as the column ``name``.
+
+    A plain projection would be copied into every filter that uses it, and pushed
+    down with it. As the output of a one-row generator it is computed once, here.
+    """
+    return rows.withColumn(name, F.explode(F.array(F.expr(value) if isinstance(value, str) else value)))
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equal ``keys``, in which null equals null.
 

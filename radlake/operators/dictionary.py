@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from radlake.functions.payload import Field
+from radlake.functions.values import KIND_OF_VR
+
 # An aggregate over the lookup rows of one tag id: the smallest keyword, then name, nulls last.
 PREFERRED_ENTRY = "min(struct(tag_keyword, tag_name IS NULL, tag_name))"
 
@@ -46,3 +50,17 @@ def tag_id_of(lookup: DataFrame, keyword: str) -> str | None:
     """The smallest tag id whose dictionary entry has ``keyword``, if there is one."""
     entries = dictionary_entries(lookup).where(F.col("tag_keyword") == keyword)
     return entries.agg(F.min("tag_id")).first()[0]
+
+
+def field_for(lookup: DataFrame, keyword: str) -> Field:
+    """The field that curates the tag with ``keyword``: named in snake case and typed by its vr.
+
+    Times stay text, as in the series table.
+    """
+    entry = find_keywords(lookup, [keyword]).orderBy("tag_id", F.asc_nulls_last("vr")).first()
+    if entry is None:
+        raise ValueError(f"The dictionary has no keyword {keyword!r}")
+    if entry.vr in ("SQ", "PN"):
+        raise ValueError(f"{keyword} holds a sequence or a person's name, which is never curated")
+    name = re.sub("(?<=[a-z0-9])(?=[A-Z])", "_", keyword).lower()
+    return Field(name, entry.tag_id, "text" if entry.vr == "TM" else KIND_OF_VR.get(entry.vr, "text"))

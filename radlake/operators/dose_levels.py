@@ -51,6 +51,8 @@ def doses_above(series: DataFrame, region: str, level: float) -> DataFrame:
             "manufacturer",
             "station_name",
         )
+        # A sort samples its input first; after a shuffle that needs no second scan.
+        .hint("rebalance")
         .orderBy(F.desc("ctdi_vol"), *SERIES_KEY)
     )
 

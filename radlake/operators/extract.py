@@ -21,6 +21,7 @@ from radlake.fields import (
 from radlake.functions.payload import DECODED, Field, Payload
 from radlake.functions.sql import identifier
 from radlake.functions.values import at_time
+from radlake.operators.common import evaluate_once
 
 # Names under which raw tables carry each id, most telling first.
 ID_NAME_VARIANTS = {
@@ -30,15 +31,6 @@ ID_NAME_VARIANTS = {
 }
 
 
-def evaluate_once(rows: DataFrame, name: str, value: str) -> DataFrame:
-    """Add the costly SQL expression ``value`` as column ``name``.
-
-    A plain projection would be copied into every filter that uses it. As the
-    output of a one-row generator it is computed once.
-    """
-    return rows.selectExpr("*", f"explode(array({value})) AS {identifier(name)}")
-
-
 def _add_fields(decoded: DataFrame, fields: Sequence[Field]) -> DataFrame:
     replaced = {field.name for field in fields}
     kept = [identifier(column) for column in decoded.columns if column not in replaced]
@@ -57,14 +49,14 @@ def with_all_tags(raw: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
 
 
 def tag_rows(raw: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
-    """One row per raw row and top-level key.
+    """One row per raw row and top-level key; a row without any keys gives one with a null id.
 
     Next to ``fields`` and the raw columns, a row has the upper-cased ``tag_id``,
     its ``vr``, its first element as untrimmed text (``value``) and ``is_bulk``.
     """
     tags = with_all_tags(raw, fields).drop(PAYLOAD)
     return (
-        tags.selectExpr("*", f"explode({DECODED}) AS (_key, _tag)")
+        tags.selectExpr("*", f"explode_outer({DECODED}) AS (_key, _tag)")
         .selectExpr(
             "*",
             "upper(_key) AS tag_id",

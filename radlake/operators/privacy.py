@@ -15,6 +15,8 @@ from radlake.functions.sql import identifier
 from radlake.operators.common import join_on, require_columns
 from radlake.operators.extract import with_fields
 
+IDENTIFIER_TAGS = tuple(field.path for field in DIRECT_IDENTIFIERS)
+
 # From this age number on, a release that shows ages gives its dates by year only.
 HIGH_AGE = 89
 
@@ -45,6 +47,13 @@ def screen_columns(requested: Sequence[str], allow_free_text: bool = False) -> S
     )
 
 
+def refuse_identifiers(*tag_ids: str | None) -> None:
+    """Fail if one of the tags is a direct identifier, under whatever name it was asked for."""
+    blocked = [tag_id for tag_id in tag_ids if tag_id in IDENTIFIER_TAGS]
+    if blocked:
+        raise ValueError(f"Tags {blocked} are direct identifiers; their values are never shown")
+
+
 def cut_dates(rows: DataFrame, grain: str) -> DataFrame:
     """Cut every date and timestamp column to the first day of the SQL expression ``grain``."""
     dates = [name for name, kind in rows.dtypes if kind in ("date", "timestamp", "timestamp_ntz")]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from radlake.fields import ID_FIELDS, INSTANCE, PAYLOAD, SERIES, STUDY, named
 from radlake.functions.payload import Payload
 from radlake.functions.sql import first_match, identifier, is_in, literal
-from radlake.operators.extract import evaluate_once, with_fields
+from radlake.operators.common import evaluate_once
+from radlake.operators.extract import with_fields
 from radlake.sources.scratch import materialize
 
 # Names that suggest a payload column, most telling first.

@@ -110,11 +110,13 @@ def validate_tag_types(raw: DataFrame, strict: bool = False) -> DataFrame:
     return (
         tag_rows(raw)
         .where(f"value IS NOT NULL AND {is_in('vr', KIND_OF_VR)}")
-        .withColumn("invalid", F.expr(invalid))
+        .groupBy("tag_id", "vr", F.expr(invalid).alias("invalid"))
+        # Counted first, because a minimum of text would have Spark sort all values.
+        .count()
         .groupBy("tag_id", "vr")
         .agg(
-            F.count("*").alias("checked_values"),
-            F.count("invalid").alias("invalid_values"),
+            F.sum("count").alias("checked_values"),
+            F.expr("sum(IF(invalid IS NULL, 0, count)) AS invalid_values"),
             F.min("invalid").alias("first_invalid"),
         )
     )

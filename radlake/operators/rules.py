@@ -83,10 +83,19 @@ class RuleSet:
         """Whether a series is a true stack of slices: no scout, labelled or not, nor a reformat."""
         return self.series_type() == VOLUMETRIC
 
-    def matching_ids(self) -> Column:
-        """The ids of all matching rules, the winner first."""
-        hits = ", ".join(f"IF({rule.condition}, {rule.rule_id}L, NULL)" for rule in self.rules)
-        return F.expr(f"array_compact(CAST(array({hits}) AS array<bigint>))")
+    def winning_id(self) -> Column:
+        """The id of the winning rule; null if no rule matches."""
+        branches = ((rule.condition, literal(rule.rule_id)) for rule in self.rules)
+        return F.expr(f"bigint({first_match(branches)})")
+
+    def match_count(self) -> Column:
+        """The number of matching rules."""
+        return F.expr(" + ".join(f"IF({rule.condition}, 1, 0)" for rule in self.rules) or "0")
+
+    def matches(self) -> Column:
+        """A list with, for each rule, its id if it matches and null if not."""
+        ids = ", ".join(f"IF({rule.condition}, {literal(rule.rule_id)}, NULL)" for rule in self.rules)
+        return F.expr(f"CAST(array({ids}) AS array<bigint>)")
 
 
 def classify(series: DataFrame, rules: RuleSet) -> DataFrame:
@@ -96,12 +105,8 @@ def classify(series: DataFrame, rules: RuleSet) -> DataFrame:
 
 def explain_classification(series: DataFrame, rules: RuleSet) -> DataFrame:
     """Add ``series_type``, the winning ``rule_id`` and the number of ``matched_rules``."""
-    return (
-        classify(series, rules)
-        .withColumn("_ids", rules.matching_ids())
-        .withColumns({"rule_id": F.get("_ids", 0), "matched_rules": F.size("_ids")})
-        .drop("_ids")
-    )
+    details = {"rule_id": rules.winning_id(), "matched_rules": rules.match_count()}
+    return classify(series, rules).withColumns(details)
 
 
 def series_per_type(series: DataFrame, rules: RuleSet) -> DataFrame:
@@ -112,9 +117,10 @@ def series_per_type(series: DataFrame, rules: RuleSet) -> DataFrame:
 def audit_rules(series: DataFrame, rules: RuleSet) -> DataFrame:
     """Every rule with how often it matches and wins, which exposes dead and invalid ones."""
     hits = (
-        series.select(F.posexplode(rules.matching_ids()).alias("place", "rule_id"))
+        series.withColumn("winner", rules.winning_id())
+        .select("winner", F.explode(rules.matches()).alias("rule_id"))
         .groupBy("rule_id")
-        .agg(F.count("*").alias("matched"), F.expr("count_if(place = 0) AS won"))
+        .agg(F.count("*").alias("matched"), F.expr("count_if(rule_id = winner) AS won"))
     )
     return (
         rules.table.join(hits, "rule_id", "left")

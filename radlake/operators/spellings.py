@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from radlake.functions.ages import age_days, age_number, age_unit, age_years
 from radlake.functions.normalize import body_region, vendor
-from radlake.operators.common import join_on
+from radlake.operators.common import evaluate_once, join_on
 
 
 def _spellings(series: DataFrame, *columns: str) -> DataFrame:
@@ -50,18 +50,17 @@ def age_spellings(series: DataFrame) -> DataFrame:
 
 def age_units(series: DataFrame) -> DataFrame:
     """The number of series per age unit; null stands for ages without one and unreadable ages."""
-    return _spellings(series.withColumn("age_unit", age_unit()), "age_unit")
+    return age_spellings(series).groupBy("age_unit").agg(F.sum("series_count").alias("series_count"))
 
 
 def doubtful_spellings(series: DataFrame) -> DataFrame:
     """The spellings that owe their vendor or region to an abbreviation inside a longer word."""
     texts = series.unpivot([], ["manufacturer", "body_part_examined"], "column_name", "spelling")
-    is_maker = F.col("column_name") == "manufacturer"
-    results = {
-        name: F.when(is_maker, vendor("spelling", strict=strict)).otherwise(
-            body_region("spelling", strict=strict)
-        )
-        for name, strict in (("normalized", False), ("whole_word_result", True))
-    }
-    counted = _spellings(texts, "column_name", "spelling")
-    return counted.withColumns(results).where("normalized != whole_word_result")
+
+    def normalized(strict: bool) -> Column:
+        as_vendor = F.when(F.col("column_name") == "manufacturer", vendor("spelling", strict=strict))
+        return as_vendor.otherwise(body_region("spelling", strict=strict))
+
+    counted = _spellings(texts, "column_name", "spelling").withColumn("normalized", normalized(False))
+    compared = evaluate_once(counted, "whole_word_result", normalized(True))
+    return compared.where("normalized != whole_word_result")

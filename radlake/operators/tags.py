@@ -9,33 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from radlake.fields import (
-    DIRECT_IDENTIFIERS,
-    INSTANCE,
-    PAYLOAD,
-    SERIES_KEY,
-    SERIES_KEY_FIELDS,
-    named,
-)
+from radlake.fields import INSTANCE, PAYLOAD, SERIES_KEY, SERIES_KEY_FIELDS, named
 from radlake.functions.json_text import unquote_numbers
 from radlake.functions.numbers import percent
 from radlake.functions.payload import DECODED, Field, Payload
 from radlake.functions.sql import identifier, is_in, literal, qualified
 from radlake.functions.values import READERS
-from radlake.operators.common import all_of, join_on
+from radlake.operators.common import all_of, evaluate_once, join_on
 from radlake.operators.dictionary import PREFERRED_ENTRY, tag_id_of, with_keywords
 from radlake.operators.extract import tag_rows, with_all_tags, with_fields
-from radlake.operators.series import first_pick, first_value, roll_up
+from radlake.operators.privacy import IDENTIFIER_TAGS, refuse_identifiers
+from radlake.operators.series import first_value, roll_up
 
 UNKNOWN_TAG_NAME = "(unknown — possibly private/vendor tag)"
 CODED_AND_NUMERIC_VRS = ("CS", "DS", "IS", "US", "FD", "FL")
 
-_IDENTIFIER_TAGS = [field.path for field in DIRECT_IDENTIFIERS]
-_FILLED_KEYS = f"map_keys(map_filter({DECODED}, (key, tag) -> get(tag.Value, 0) IS NOT NULL))"
-
 
 def long_view_sql(raw_table: str, payload: Payload, lookup_table: str) -> str:
     """The query behind the long view: one row per series and tag, with keyword, name and value.
@@ -66,59 +57,45 @@ def long_view_sql(raw_table: str, payload: Payload, lookup_table: str) -> str:
                coalesce(entry.tag_keyword, tag_id) AS tag_keyword,
                coalesce(entry.tag_name, {literal(UNKNOWN_TAG_NAME)}) AS tag_name,
                pick.vr,
-               IF({is_in("tag_id", _IDENTIFIER_TAGS)}, NULL, {unquote_numbers("pick.value")}) AS value
+               IF({is_in("tag_id", IDENTIFIER_TAGS)}, NULL, {unquote_numbers("pick.value")}) AS value
         FROM picks LEFT JOIN entries USING (tag_id)
     """
 
 
-def _tag_sets(raw: DataFrame) -> DataFrame:
-    """The distinct sets of filled keys in each series, each with its rows' first modality.
-
-    The instances of a series mostly have the same tags, so exploding these
-    sets makes far fewer rows than exploding every instance.
-    """
-    return (
-        with_all_tags(raw, [*SERIES_KEY_FIELDS, *named("modality")])
-        .groupBy(*SERIES_KEY, F.expr(f"{_FILLED_KEYS} AS keys"))
-        .agg(F.expr(f"{first_pick('modality')} AS modality"))
-    )
+def _filled(tag: str) -> Column:
+    """An aggregate for a series' set of filled tags, which does not grow with its instances."""
+    return F.collect_set(F.when(F.isnotnull("value"), F.col(tag))).alias("tags")
 
 
 def tag_inventory(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every tag that has a value somewhere, and the share of all series that have it."""
-    # Each series also counts under a null tag id, which yields the total in the same pass.
+    # Each series also counts under a null key, which yields the total from the same shuffle.
     counts = (
-        _tag_sets(raw)
-        .selectExpr(*SERIES_KEY, "explode(array_append(coalesce(keys, array()), NULL)) AS key")
-        .groupBy(F.upper("key").alias("tag_id"))
-        .agg(F.count_distinct(F.struct(*SERIES_KEY)).alias("series_with_value"))
+        tag_rows(raw, SERIES_KEY_FIELDS)
+        .groupBy(*SERIES_KEY)
+        .agg(_filled("tag_id"))
+        .selectExpr("explode(array_append(tags, NULL)) AS key")
+        .groupBy("key")
+        .agg(F.count("*").alias("series_with_value"))
     )
     all_series = counts.agg(F.max("series_with_value")).scalar()
-    counts = counts.withColumn("coverage_pct", 100.0 * F.col("series_with_value") / all_series)
-    # A generator drops the null id: a filter would be pushed below the shared shuffle.
-    tags = counts.withColumn("tag_id", F.explode(F.array_compact(F.array("tag_id"))))
-    return with_keywords(tags, lookup).select(
-        "tag_id", "tag_keyword", "series_with_value", "coverage_pct"
-    )
+    coverage = (100.0 * F.col("series_with_value") / all_series).alias("coverage_pct")
+    tags = evaluate_once(counts, "tag_id", "key").dropna(subset="tag_id")
+    return with_keywords(tags, lookup).select("tag_id", "tag_keyword", "series_with_value", coverage)
 
 
 def tags_only_on(raw: DataFrame, lookup: DataFrame, modality: str, never_on: str) -> DataFrame:
     """The keywords that series of ``modality`` have and no series of ``never_on`` has."""
-    tags = _tag_sets(raw).selectExpr(*SERIES_KEY, "modality", "explode(keys) AS key")
-    # After the grouping a series has one row per keyword, however many instances it has.
-    series_modality = F.min("modality").over(Window.partitionBy(*SERIES_KEY))["value"]
     return (
-        with_keywords(tags.withColumn("tag_id", F.upper("key")), lookup)
-        .groupBy(*SERIES_KEY, "tag_keyword")
-        .agg(F.min("modality").alias("modality"))
-        .withColumn("modality", series_modality)
+        with_keywords(tag_rows(raw, [*SERIES_KEY_FIELDS, *named("modality")]), lookup)
+        .groupBy(*SERIES_KEY)
+        .agg(_filled("tag_keyword"), first_value("modality"))
+        .where(F.col("modality").isin(modality, never_on))
+        .select("modality", F.explode("tags").alias("tag_keyword"))
         .groupBy("tag_keyword")
-        .agg(
-            F.count_if(F.col("modality") == modality).alias("series_count"),
-            F.count_if(F.col("modality") == never_on).alias("other_count"),
-        )
-        .where("series_count > 0 AND other_count = 0")
-        .drop("other_count")
+        .agg(F.count("*").alias("series_count"), F.bool_or(F.col("modality") == never_on).alias("shared"))
+        .where("NOT shared")
+        .drop("shared")
     )
 
 
@@ -143,16 +120,10 @@ def top_values(
     )
 
 
-def _refuse_identifiers(*tag_ids: str | None) -> None:
-    blocked = [tag_id for tag_id in tag_ids if tag_id in _IDENTIFIER_TAGS]
-    if blocked:
-        raise ValueError(f"Tags {blocked} are direct identifiers; their values are never shown")
-
-
 def values_by_modality(raw: DataFrame, lookup: DataFrame, keyword: str) -> DataFrame:
     """How many series of each modality have each raw value of the tag with ``keyword``."""
     tag_id = tag_id_of(lookup, keyword)
-    _refuse_identifiers(tag_id)
+    refuse_identifiers(tag_id)
     fields = [*SERIES_KEY_FIELDS, *named("modality")]
     if tag_id and len(tag_id) == 8 and tag_id.isdecimal():
         # An id without letters has only one spelling, so the other tags need no decoding.
@@ -182,7 +153,7 @@ def cross_tab(
         where: Tag ids and the exact text that a series must have for each.
         limit: How many combinations to return.
     """
-    _refuse_identifiers(*(field.path for field in fields))
+    refuse_identifiers(*(field.path for field in fields))
     texts = [field.but(kind="raw") for field in fields]
     tests = {Field(f"_tag_{tag_id}", tag_id, "raw"): text for tag_id, text in where.items()}
     names = [field.name for field in fields]

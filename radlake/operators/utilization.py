@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from radlake.fields import STUDY
 from radlake.functions.periods import clock_seconds, day_number, offset_seconds
-from radlake.operators.common import join_on
 from radlake.operators.percentiles import exact_percentiles
 from radlake.operators.selection import Modalities, select_series
 
@@ -83,13 +82,15 @@ def interpatient_gaps(series: DataFrame, modalities: Modalities, same_day: bool
 def station_sites(series: DataFrame, modalities: Modalities) -> DataFrame:
     """The sites and zone offsets seen under each station name. Several make its times suspect."""
     site = F.coalesce("institution_name", F.lit(UNKNOWN_SITE)).alias("institution")
-    offsets = select_series(series, modalities).groupBy("station_name", site, "utc_offset").count()
-    sites = offsets.groupBy("station_name", "institution").agg(
-        F.sum("count").alias("series_count"),
-        F.sort_array(F.collect_set("utc_offset")).alias("utc_offsets"),
+    return (
+        select_series(series, modalities)
+        .groupBy("station_name", site)
+        .agg(
+            F.count("*").alias("series_count"),
+            F.sort_array(F.collect_set("utc_offset")).alias("utc_offsets"),
+        )
+        .withColumn("station_site_count", F.count("*").over(Window.partitionBy("station_name")))
     )
-    stations = sites.groupBy("station_name").agg(F.count("*").alias("station_site_count"))
-    return join_on(sites, stations, ["station_name"])
 
 
 def hourly_starts(series: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from radlake.fields import INGESTED, INSTANCE, PAYLOAD, RAW_COLUMNS, named
 from radlake.functions.payload import Payload
 from radlake.functions.periods import period_start, utc_date
 from radlake.operators import intake
-from radlake.operators.common import having_keys
-from radlake.operators.extract import evaluate_once, standard_layout, with_fields
+from radlake.operators.common import evaluate_once, having_keys
+from radlake.operators.extract import standard_layout, with_fields
 from radlake.operators.quality import raw_table_summary
 from radlake.operators.versions import current_rows
 from radlake.plans import defaults
@@ -110,18 +110,26 @@ def merge_landing(lines: DataFrame, target: str = defaults.MERGED_RAW_TABLE) ->
     screened = intake.screen_lines(lines, "variant" if is_variant else "string")
     loaded = intake.loaded_rows(screened.observe(seen, *intake.line_counts()), F.col("landed_at"))
     with temporary(spark, loaded, "arrivals") as arrivals:
-        stored = table.lookup(arrivals) if table.commits else arrivals.limit(0)
-        rivals = arrivals.withColumn("is_stored", F.lit(False)).unionByName(
-            stored.withColumn("is_stored", F.lit(True))
-        )
-        origin = F.expr("IF(bool_or(is_stored), 'resent', 'new') AS origin")
-        origins = materialize(rivals.groupBy(INSTANCE).agg(origin), "origins")
-        winners = current_rows(rivals, F.desc("is_stored"))
-        table.upsert(winners.where("NOT is_stored").select(*RAW_COLUMNS), "merge")
+        known = table.lookup(arrivals, [INGESTED]) if table.commits else arrivals.limit(0)
+        stored_at = known.selectExpr(INSTANCE, f"{INGESTED} AS stored_at", "true AS is_known")
+        latest = arrivals.groupBy(INSTANCE).agg(F.max(INGESTED).alias("arrived_at"))
+        contests = materialize(latest.join(stored_at, INSTANCE, "left"), "contests")
+        table.upsert(_winning_arrivals(arrivals, contests, table), "merge")
+    origins = contests.selectExpr(INSTANCE, "IF(is_known, 'resent', 'new') AS origin")
     log_line_counts(target, seen.get)
     return Merge(spark.table(target), origins, seen.get)
 
 
+def _winning_arrivals(arrivals: DataFrame, contests: DataFrame, table: UpsertTable) -> DataFrame:
+    """The arrivals to store. Times decide; stored payloads are read only where those are equal."""
+    not_older = contests.where("stored_at IS NULL OR arrived_at >= stored_at")
+    rivals = having_keys(arrivals, not_older, [INSTANCE]).withColumn("is_stored", F.lit(False))
+    tied = contests.where("arrived_at = stored_at")
+    if tied.count():
+        rivals = rivals.unionByName(table.lookup(tied).withColumn("is_stored", F.lit(True)))
+    return current_rows(rivals, F.desc("is_stored")).where("NOT is_stored").select(*RAW_COLUMNS)
+
+
 def migrate_to_variant(
     spark: SparkSession, raw: Source, target: str, quarantine: str, payload_column: str = PAYLOAD
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from radlake.functions.payload import Field
 from radlake.operators import quality
 from radlake.operators.catalog import origin_comment
 from radlake.operators.common import require_columns
+from radlake.operators.privacy import refuse_identifiers
 from radlake.operators.rules import RuleSet, classify
 from radlake.operators.series import roll_up
 from radlake.plans import defaults
@@ -61,6 +62,7 @@ def build_series_table(
     names = [field.name.lower() for field in fields] + [*ID_COLUMNS, "instance_count", "series_type"]
     if taken := sorted({name for name in names if names.count(name) > 1}):
         raise ValueError(f"The series table already has the columns {taken}")
+    refuse_identifiers(*(field.path for field in extra_fields))
 
     series = roll_up(read_raw(spark, raw, payload_column), fields, quality.expectation_failures())
     if rules is not None:

@@ -17,7 +17,7 @@ from radlake.operators.tags import long_view_sql
 from radlake.plans import defaults
 from radlake.sources.landing import read_attribute_list
 from radlake.sources.scratch import temporary
-from radlake.sources.tables import Source, read_table, replace_table, table_folder
+from radlake.sources.tables import Source, ensure_schema, read_table, replace_table, schema_of
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ def publish_tag_view(
     query = long_view_sql(raw_table, Payload.of(raw, payload_column), lookup_table)
     require_columns(raw, [INSTANCE])
     require_columns(read_table(spark, lookup_table), ["tag_id", "tag_keyword", "tag_name"])
-    table_folder(spark, view)
+    ensure_schema(spark, schema_of(spark, view))
     spark.sql(f"CREATE OR REPLACE VIEW {qualified(view)} AS {query}")
     return spark.table(view)
 

@@ -40,6 +40,17 @@ def patient_age_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.age_spellings(archive_series(spark, data_dir))
 
 
+def age_unit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series per age unit, which shows what a filter on years alone would lose."""
+    return spellings.age_units(archive_series(spark, data_dir))
+
+
+def series_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of series of each type."""
+    rule_set = rules.RuleSet(load(spark, data_dir, "series_type_rules"))
+    return rules.series_per_type(archive_series(spark, data_dir), rule_set)
+
+
 def series_type_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' type and the rule that decided it. The series per type are logged."""
     series = archive_series(spark, data_dir)

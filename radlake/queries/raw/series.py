@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from radlake.fields import SERIES_KEY
+from radlake.fields import SERIES_KEY, named
 from radlake.functions.payload import Field
 from radlake.operators import extract
 from radlake.operators.parameters import value_counts
 from radlake.operators.series import LAST_INGESTED
+from radlake.operators.utilization import study_durations
 from radlake.plans.live_series import LiveSeriesTable
 from radlake.plans.series_table import build_series_table
 from radlake.sources.dataset import load, raw_instances
@@ -27,6 +28,12 @@ def acquisition_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.acquisition_timestamps(raw_instances(spark, data_dir))
 
 
+def study_duration_from_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long CT studies take from first to last image, which one time per series understates."""
+    fields = named("modality", "station_name", "study_date", "acquisition_time")
+    return study_durations(extract.with_fields(raw_instances(spark, data_dir), fields), "CT")
+
+
 def series_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated, classified series table, built and read back."""
     return build_series_table(

@@ -17,6 +17,7 @@ from radlake.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _OWN_FOLDER = f"radlake-{uuid.uuid4().hex}"
+_folders_in_use: set[str] = set()
 
 
 @functools.cache
@@ -42,7 +43,9 @@ def run_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the run's folder that nothing has used yet."""
-    return f"{run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    parent = run_folder(spark)
+    _folders_in_use.add(parent)
+    return f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -62,7 +65,8 @@ def temporary(spark: SparkSession, rows: DataFrame, label: str) -> Iterator[Data
 
 def release(spark: SparkSession) -> None:
     """Remove the folder that this process made. Results that still read from it become invalid."""
-    _remove_own(spark, run_folder(spark))
+    while _folders_in_use:
+        _remove_own(spark, _folders_in_use.pop())
 
 
 def _store(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:

@@ -21,14 +21,18 @@ Source = DataFrame | str
 
 def ensure_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
     """Create a schema if it is missing, at ``location`` or else in the warehouse folder."""
-    placed = f" LOCATION {literal(location)}" if location else ""
+    placed = f" LOCATION {literal(files.absolute(spark, location))}" if location else ""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {qualified(schema)}{placed}")
 
 
+def schema_of(spark: SparkSession, name: str) -> str:
+    """The schema in a table's name, or else the session's current one."""
+    return name.rpartition(".")[0] or spark.catalog.currentDatabase()
+
+
 def table_folder(spark: SparkSession, name: str) -> str:
     """The folder for the table ``name``. Its schema is created if missing."""
-    schema, _, table = name.rpartition(".")
-    schema = schema or spark.catalog.currentDatabase()
+    schema, table = schema_of(spark, name), name.rpartition(".")[2]
     if not table.isidentifier():
         raise ValueError(f"{name!r} is not a valid table name")
     ensure_schema(spark, schema)
@@ -36,11 +40,11 @@ def table_folder(spark: SparkSession, name: str) -> str:
     return f"{location.rstrip('/')}/{table.lower()}"
 
 
-def attach_table(spark: SparkSession, name: str, path: str) -> str:
-    """Enter existing Parquet data in the catalog without copying it, and return its name."""
-    table_folder(spark, name)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(name)} USING parquet LOCATION {literal(path)}")
-    return name
+def attach_table(spark: SparkSession, name: str, path: str) -> None:
+    """Enter existing Parquet data in the catalog without copying it."""
+    ensure_schema(spark, schema_of(spark, name))
+    location = literal(files.absolute(spark, path))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(name)} USING parquet LOCATION {location}")
 
 
 def read_table(spark: SparkSession, source: Source) -> DataFrame:

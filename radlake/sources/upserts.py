@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from radlake.functions.sql import identifier, qualified
+from radlake.functions.sql import identifier, is_in, qualified
 from radlake.operators.common import having_keys
 from radlake.sources import files
 from radlake.sources.tables import table_folder
@@ -79,9 +79,21 @@ class UpsertTable:
         """The current rows, with the hidden columns and the ``BATCH`` that wrote each."""
         return self.spark.sql(self._current_sql(self._live()))
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows for the keys in ``wanted``, without reconciling the rest."""
-        stored = self.spark.sql(f"SELECT * FROM {self._scan(self._live())}")
+    def lookup(self, wanted: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """The current rows for the keys in ``wanted``, without reconciling the rest.
+
+        Give ``columns`` to read just those and the keys. Otherwise the keys alone are
+        scanned first, and whole rows are read only from the files that have a match.
+        """
+        stored = self.spark.read.parquet(self._pattern(self._live()))
+        if columns is None:
+            file = F.col("_metadata.file_path")
+            matches = having_keys(stored.select(*self.keys, file), wanted, self.keys)
+            # At most one name per file, which Spark's own listing holds already.
+            touched = [row.file_path for row in matches.select("file_path").distinct().collect()]
+            stored = stored.where(is_in("_metadata.file_path", touched))
+        else:
+            stored = stored.select(*self.keys, *columns, BATCH)
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
         versions = having_keys(stored, wanted, self.keys)
         return versions.withColumn("_place", place).where("_place = 1").drop("_place", BATCH)
@@ -144,13 +156,12 @@ class UpsertTable:
             f" FROM ({self._current_sql(self._live())})"
         )
 
-    def _scan(self, commits: Sequence[Commit]) -> str:
-        folders = ",".join(commit.folder for commit in commits)
-        return "parquet." + identifier(f"{self._batches}/{{{folders}}}")
+    def _pattern(self, commits: Sequence[Commit]) -> str:
+        return f"{self._batches}/{{{','.join(commit.folder for commit in commits)}}}"
 
     def _current_sql(self, commits: Sequence[Commit]) -> str:
         """Only the keys of the later batches are joined, so a large base stays where it is."""
-        stored = f"SELECT * FROM {self._scan(commits)} AS stored"
+        stored = f"SELECT * FROM parquet.{identifier(self._pattern(commits))} AS stored"
         if len(commits) == 1:
             return stored
         keys = [identifier(key) for key in self.keys]
@@ -159,6 +170,6 @@ class UpsertTable:
             {stored}
             LEFT ANTI JOIN (
                 SELECT {", ".join(keys)}, max({BATCH}) AS {BATCH}
-                FROM {self._scan(commits[1:])} GROUP BY ALL
+                FROM parquet.{identifier(self._pattern(commits[1:]))} GROUP BY ALL
             ) AS later ON {same_key} AND stored.{BATCH} < later.{BATCH}
         """

@@ -42,8 +42,9 @@ def start_dose_alerts(
 
     def append_new(batch: DataFrame, number: int) -> None:
         with temporary(spark, batch.distinct(), "alerts") as alerts:
-            raised = table.lookup(alerts) if table.commits else alerts.limit(0)
-            table.upsert(join_on(alerts, raised, _KEY, "left_anti"), f"stream-{number}")
+            if table.commits:
+                alerts = join_on(alerts, table.lookup(alerts, columns=[]), _KEY, "left_anti")
+            table.upsert(alerts, f"stream-{number}")
 
     excess = excess_doses(stream_raw(spark, raw, settings), levels)
     return settings.writer(excess).foreachBatch(append_new).start()

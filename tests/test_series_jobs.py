@@ -7,7 +7,7 @@ import pytest
 from radlake.fields import SERIES_FIELDS
 from radlake.functions.payload import Field
 from radlake.operators import catalog
-from radlake.operators.dictionary import keyword_lookup
+from radlake.operators.dictionary import field_for, keyword_lookup
 from radlake.plans import lakehouse, tag_view
 from radlake.plans.live_series import LiveSeriesTable
 from radlake.plans.series_table import build_series_table
@@ -51,6 +51,15 @@ def test_an_added_tag_becomes_a_documented_column_and_changes_nothing_else(spark
         build_series_table(spark, raw, extra_fields=[volume.but(name="KVP")], **options)
 
 
+def test_a_tag_can_be_curated_by_keyword_unless_it_identifies_someone(spark, tables):
+    lookup = keyword_lookup(load(spark, tables, "tag_attributes"))
+    assert field_for(lookup, "ContrastBolusVolume") == Field("contrast_bolus_volume", "00181041", "double")
+    with pytest.raises(ValueError, match="no keyword"):
+        field_for(lookup, "contrastbolusvolume")
+    with pytest.raises(ValueError, match="direct identifiers"):
+        build_series_table(spark, raw_table(spark), extra_fields=[field_for(lookup, "PatientID")])
+
+
 def test_refreshes_end_equal_to_a_rebuild_through_stops_and_repeats(spark, workspace, rules):
     name = workspace.table("live")
     stored = [instance("i5", **THICK_CT, protocol_name="later"), instance("x", "untouched")]

@@ -25,6 +25,8 @@ def test_upserts_replace_by_key_and_write_only_the_changes(spark, workspace):
     assert_rows(spark.table(table.name), [("a", 1), ("", 1), (None, 2), ("b", 3)])
     assert_rows(table.lookup(pairs(spark, (None, 0), ("b", 0), ("c", 0))), [(None, 2), ("b", 3)])
     assert spark.read.parquet(f"{table.folder}/batches/*").count() == 6
+    assert_rows(table.lookup(pairs(spark, ("c", 0))), [])
+    assert_rows(table.lookup(pairs(spark, ("b", 0)), columns=[]), [("b",)])
 
 
 def test_a_batch_that_was_never_committed_is_not_part_of_the_table(spark, workspace):
@@ -82,6 +84,14 @@ def test_a_table_is_found_again_without_its_catalog_entry(spark, tmp_path):
         UpsertTable(spark, "relocated.numbers", ["id"])
 
 
+def test_upserts_work_in_a_folder_with_unusual_characters(spark, tmp_path):
+    ensure_schema(spark, "unusual", str(tmp_path / "é 50%"))
+    table = UpsertTable(spark, "unusual.pairs", ["key"])
+    for value in (1, 2):
+        table.upsert(pairs(spark, ("a", value)))
+    assert_rows(table.lookup(spark.table(table.name)), [("a", 2)])
+
+
 def test_scratch_results_go_to_the_shared_folder(spark):
     with scratch.temporary(spark, spark.range(3), "numbers") as stored:
         paths = [Path(uri.removeprefix("file://")) for uri in stored.inputFiles()]
