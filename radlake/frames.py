@@ -1,4 +1,4 @@
-"""Joins, size checks and argument checks that the other operators share."""
+"""Joins, size checks and argument checks on DataFrames that the whole library shares."""
 
 from __future__ import annotations
 
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from radlake.functions.sql import identifier
 
-# A million keys of two 64-character ids take some 200 MB on each executor.
-BROADCAST_KEY_LIMIT = 1_000_000
+# A million rows of two 64-character ids take some 200 MB on each executor.
+BROADCAST_ROW_LIMIT = 1_000_000
 SETTINGS_ROW_LIMIT = 10_000
 
 
@@ -53,16 +53,17 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(others), F.expr(equal), how).drop(*others.values())
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count narrow rows and mark them for broadcast, unless they exceed ``BROADCAST_ROW_LIMIT``."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROW_LIMIT else rows
+
+
 def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` occur in ``wanted``, which should be cheap to read twice.
 
-    Up to ``BROADCAST_KEY_LIMIT`` keys are broadcast, so that ``rows`` is filtered
-    where it lies. Beyond that, both sides are shuffled.
+    With few keys, ``rows`` is filtered where it lies. With many, both sides are shuffled.
     """
-    wanted = wanted.select(*keys)
-    if wanted.count() <= BROADCAST_KEY_LIMIT:
-        wanted = F.broadcast(wanted)
-    return join_on(rows, wanted, keys, "left_semi")
+    return join_on(rows, broadcast_if_small(wanted.select(*keys)), keys, "left_semi")
 
 
 def settings_rows(table: DataFrame, what: str) -> list[Row]:

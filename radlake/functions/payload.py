@@ -2,7 +2,7 @@
 
 A payload maps tag ids to ``{"vr": ..., "Value": [...]}``. It is decoded once
 per row, either into a struct of just the tags that a job needs or into a map
-of all tags. A ``Field`` reads a typed value from either.
+of all tags. A ``Field`` describes a typed value to read from either.
 """
 
 from __future__ import annotations
@@ -58,8 +58,8 @@ class Field:
     def __post_init__(self) -> None:
         if self.kind not in (*READERS, "list"):
             raise ValueError(f"Unknown type {self.kind!r}; expected one of {[*READERS, 'list']}")
-        if len(self.paths[0]) == 1 and self.every_item:
-            raise ValueError(f"every_item needs a path through a sequence; got {self.path!r}")
+        if (len(self.paths[0]) == 1 or self.fallback) and self.every_item:
+            raise ValueError("every_item needs a path through a sequence, and no fallback")
 
     @property
     def paths(self) -> list[TagPath]:
@@ -70,25 +70,17 @@ class Field:
         """A copy with some attributes changed."""
         return replace(self, **changes)
 
-    def value(self, tags: str = DECODED) -> str:
-        """SQL for this field's value, given the decoded payload ``tags``."""
-        if self.every_item:
-            sequence, *inner = self.paths[0]
-            return f"transform({tags}['{sequence}'].Value, item -> {self._read('item', inner)})"
-        return f"coalesce({', '.join(self._read(tags, path) for path in self.paths)})"
 
-    def column(self, tags: str = DECODED) -> str:
-        """``value`` under the field's name, for a select list."""
-        return f"{self.value(tags)} AS {identifier(self.name)}"
+def _elements_at(tags: str, path: TagPath) -> str:
+    """The ``Value`` list at ``path`` in decoded tags, going through first items."""
+    for sequence in path[:-1]:
+        tags = f"get({tags}['{sequence}'].Value, 0)"
+    return f"{tags}['{path[-1]}'].Value"
 
-    def _read(self, tags: str, path: Iterable[str]) -> str:
-        *sequences, tag = path
-        for sequence in sequences:
-            tags = f"get({tags}['{sequence}'].Value, 0)"
-        elements = f"{tags}['{tag}'].Value"
-        if self.kind == "list":
-            return elements
-        return READERS[self.kind](f"get({elements}, {self.element:d})")
+
+def _typed(field: Field, tags: str, path: TagPath) -> str:
+    elements = _elements_at(tags, path)
+    return elements if field.kind == "list" else READERS[field.kind](f"get({elements}, {field.element:d})")
 
 
 def _tag_types(paths: Iterable[TagPath]) -> dict[str, str]:
@@ -144,8 +136,9 @@ class Payload:
             )
             return f"struct({', '.join(tags)})"
         texts = [
-            field.but(kind="raw", every_item=False).value(json_text.PARSED)
+            f"get({_elements_at(json_text.PARSED, path)}, 0)"
             for field in fields
+            for path in field.paths
             if field.kind in _SPELLING_MATTERS
         ]
         shape = _struct_type(types)
@@ -166,6 +159,18 @@ class Payload:
         without_text_values = json_text.rewrite(self.text(), r'"Value"(?=\s*:\s*")', '"Text"')
         return json_text.parse(without_text_values, "map<string, map<string, string>>")
 
+    def read(self, field: Field) -> str:
+        """A field's value, from the column ``DECODED`` made by ``tags_for`` or ``all_tags``."""
+        if field.every_item:
+            (path,) = field.paths
+            items = _elements_at(DECODED, path[:1])
+            return f"transform({items}, item -> {_typed(field, 'item', path[1:])})"
+        values = [_typed(field, DECODED, path) for path in field.paths]
+        if field.kind == "text":
+            tests = (self._is_no_text(path, field.element) for path in field.paths)
+            values = [f"IF({test}, NULL, {value})" for test, value in zip(tests, values)]
+        return f"coalesce({', '.join(values)})"
+
     def keys(self) -> str:
         """The top-level keys, as written."""
         return f"map_keys({self._decode('map<string, struct<>>', self._column)})"
@@ -192,15 +197,24 @@ class Payload:
         tests = (f"contains({self._column}, {literal(word)})" for word in (*words, "\\u"))
         return f"({' OR '.join(tests)})"
 
-    def has_key(self, tag: str, tags: str = DECODED) -> str:
-        """Whether the top-level key ``tag``, which ``tags`` covers, is there with any content."""
+    def has_key(self, tag: str) -> str:
+        """Whether the top-level key ``tag``, which ``DECODED`` covers, is there with any content."""
         listed = f"coalesce(array_contains({self.keys()}, '{tag}'), false)"
-        return f"({tags}['{tag}'] IS NOT NULL OR ({self.may_mention(tag)} AND {listed}))"
+        return f"({DECODED}['{tag}'] IS NOT NULL OR ({self.may_mention(tag)} AND {listed}))"
 
     @property
     def _column(self) -> str:
         return identifier(self.name)
 
+    def _is_no_text(self, path: TagPath, element: int) -> str:
+        """Whether an element is an object, list or boolean. Only one that looks so is checked."""
+        text = f"get({_elements_at(DECODED, path)}, {element})"
+        looks = f"ascii({text}) IN (ascii('{{'), ascii('[')) OR {text} IN ('true', 'false')"
+        whole = self._column if self.is_variant else f"try_parse_json({self._column})"
+        found = f"try_variant_get({whole}, '$.{'.Value[0].'.join(path)}.Value[{element}]')"
+        # Not AND: Spark would share the second parse between fields and run it on every row.
+        return f"IF({looks}, schema_of_variant({found}) != 'STRING', false)"
+
     def _decode(self, shape: str, text: str) -> str:
         if self.is_variant:
             return f"try_variant_get({self._column}, '$', '{shape}')"

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radlake.fields import SERIES_KEY, STUDY
+from radlake.frames import all_of, require_columns
 from radlake.functions.ages import age_days, age_unit, age_years
 from radlake.functions.exclusions import scout_free
 from radlake.functions.normalize import mentions
 from radlake.functions.numbers import Threshold, compare
-from radlake.operators.common import all_of, require_columns
 from radlake.operators.privacy import HIGH_AGE, coarsen_dates, cut_dates, screen_columns
 from radlake.operators.selection import Modalities, select_series
 

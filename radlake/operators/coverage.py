@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from radlake.frames import require_columns
 from radlake.functions.exclusions import scout_free
 from radlake.functions.numbers import percent
-from radlake.operators.common import require_columns
 from radlake.operators.selection import Modalities, null_non_finite, select_series, with_groupings
 
 

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from radlake.frames import broadcast_if_small
 from radlake.functions.payload import Field
 from radlake.functions.values import KIND_OF_VR
 
@@ -36,7 +37,7 @@ def dictionary_entries(lookup: DataFrame) -> DataFrame:
 
 def with_keywords(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add each ``tag_id``'s ``tag_keyword``; a tag without an entry goes by its id."""
-    named = rows.join(dictionary_entries(lookup).drop("tag_name"), "tag_id", "left")
+    named = rows.join(broadcast_if_small(dictionary_entries(lookup).drop("tag_name")), "tag_id", "left")
     return named.withColumn("tag_keyword", F.coalesce("tag_keyword", "tag_id"))
 
 

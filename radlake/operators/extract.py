@@ -18,10 +18,10 @@ from radlake.fields import (
     STUDY,
     UNTRIMMED_ID_FIELDS,
 )
+from radlake.frames import evaluate_once
 from radlake.functions.payload import DECODED, Field, Payload
 from radlake.functions.sql import identifier
 from radlake.functions.values import at_time
-from radlake.operators.common import evaluate_once
 
 # Names under which raw tables carry each id, most telling first.
 ID_NAME_VARIANTS = {
@@ -31,21 +31,28 @@ ID_NAME_VARIANTS = {
 }
 
 
-def _add_fields(decoded: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    replaced = {field.name for field in fields}
-    kept = [identifier(column) for column in decoded.columns if column not in replaced]
-    return decoded.selectExpr(*kept, *(field.column() for field in fields))
+def _add_fields(raw: DataFrame, payload: Payload, tags: str, fields: Sequence[Field]) -> DataFrame:
+    replaced = {DECODED, *(field.name for field in fields)}
+    kept = (identifier(column) for column in raw.columns if column not in replaced)
+    values = (f"{payload.read(field)} AS {identifier(field.name)}" for field in fields)
+    return evaluate_once(raw, DECODED, tags).selectExpr(*kept, DECODED, *values)
 
 
 def with_fields(raw: DataFrame, fields: Sequence[Field], payload: str = PAYLOAD) -> DataFrame:
     """Add ``fields`` as columns, replacing any of the same name, and their tags as ``DECODED``."""
-    tags = Payload.of(raw, payload).tags_for(fields)
-    return _add_fields(evaluate_once(raw, DECODED, tags), fields)
+    stored = Payload.of(raw, payload)
+    return _add_fields(raw, stored, stored.tags_for(fields), fields)
 
 
 def with_all_tags(raw: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
     """Like ``with_fields`` for top-level fields, with ``DECODED`` as a map of all tags."""
-    return _add_fields(evaluate_once(raw, DECODED, Payload.of(raw, PAYLOAD).all_tags()), fields)
+    stored = Payload.of(raw, PAYLOAD)
+    return _add_fields(raw, stored, stored.all_tags(), fields)
+
+
+def with_tag_count(raw: DataFrame) -> DataFrame:
+    """Add ``tag_count``, the number of top-level keys; null if the payload is no JSON object."""
+    return evaluate_once(raw, "tag_count", f"array_size({Payload.of(raw, PAYLOAD).keys()})")
 
 
 def tag_rows(raw: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radlake.fields import ID_COLUMNS, INGESTED, INSTANCE, PAYLOAD, UNTRIMMED_ID_FIELDS
+from radlake.frames import evaluate_once
 from radlake.functions.payload import DECODED, Payload
 from radlake.functions.sql import first_match
-from radlake.operators.common import evaluate_once
 from radlake.operators.extract import with_fields
 from radlake.sources.landing import LANDED_SUFFIX
 

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radlake.fields import SERIES_KEY
+from radlake.frames import join_on
 from radlake.functions.exclusions import has_label, scout_free
 from radlake.functions.normalize import mentions
 from radlake.functions.sql import literal
-from radlake.operators.common import join_on
 from radlake.operators.selection import select_series
 from radlake.sources.scratch import materialize
 

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radlake.fields import SERIES_KEY
+from radlake.frames import any_of, broadcast_if_small, join_on, require_columns
 from radlake.functions.exclusions import DERIVED_LABELS, SCOUT_LABELS, free_of, scout_free
 from radlake.functions.numbers import TOLERANCE, Threshold, compare
 from radlake.functions.periods import period_start
 from radlake.functions.sql import first_match, identifier, is_in, literal
-from radlake.operators.common import any_of, join_on, require_columns
 from radlake.operators.percentiles import exact_percentiles, percentile_names
 from radlake.operators.rules import RuleSet
 from radlake.operators.selection import Modalities, null_non_finite, select_series, with_groupings
+from radlake.sources.scratch import materialize
 
 # The modalities on which each parameter has a meaning.
 APPLICABLE_MODALITIES = {
@@ -154,7 +155,7 @@ def high_outliers(
         "row_count AS group_size",
     )
     return (
-        join_on(measured, fences, peers)
+        join_on(measured, materialize(fences, "fences"), peers)
         .where(F.col(parameter) - F.col("upper_fence") > TOLERANCE)
         .select(*SERIES_KEY, "station_name", parameter, "upper_fence", "group_size")
     )
@@ -171,7 +172,7 @@ def protocol_deviations(
     checked = series.where(scout_free()).withColumn("protocol", protocol)
     return (
         _parameter_rows(checked, [*SERIES_KEY, "station_name", "protocol", "modality"], parameters)
-        .join(bands.distinct(), band_key)
+        .join(broadcast_if_small(bands.distinct()), band_key)
         .where(F.expr("abs(value - target_value) - allowed_deviation") > TOLERANCE)
         .selectExpr(*SERIES_KEY, "parameter_name", *limits, "station_name", "value AS actual_value")
     )

@@ -12,8 +12,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from radlake.frames import join_on
 from radlake.functions.sql import identifier, literal
-from radlake.operators.common import join_on
 
 # Rises with the value, by 1,024 steps per doubling: a bin is 0.07% wide whatever the
 # unit, and the number of bins is bounded by the range of a double, not by the rows.

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from radlake.fields import DIRECT_IDENTIFIERS, FREE_TEXT, named
+from radlake.frames import join_on, require_columns
 from radlake.functions.ages import DAYS_PER_UNIT, age_days, age_number, age_years
 from radlake.functions.periods import period_start
 from radlake.functions.sql import identifier
-from radlake.operators.common import join_on, require_columns
 from radlake.operators.extract import with_fields
+from radlake.sources.scratch import materialize
 
 IDENTIFIER_TAGS = tuple(field.path for field in DIRECT_IDENTIFIERS)
 
@@ -69,7 +70,7 @@ def coarsen_dates(rows: DataFrame, cohort_by: Sequence[str] = ()) -> DataFrame:
     """
     grain = F.when(F.max(age_number()) >= HIGH_AGE, "year").otherwise("month").alias("date_grain")
     if cohort_by:
-        graded = join_on(rows, rows.groupBy(*cohort_by).agg(grain), cohort_by)
+        graded = join_on(rows, materialize(rows.groupBy(*cohort_by).agg(grain), "grains"), cohort_by)
     else:
         graded = rows.withColumn("date_grain", rows.agg(grain).scalar())
     return cut_dates(graded, "date_grain")

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radlake.fields import ID_FIELDS, INSTANCE, PAYLOAD, SERIES, STUDY, named
+from radlake.frames import evaluate_once
 from radlake.functions.payload import Payload
 from radlake.functions.sql import first_match, identifier, is_in, literal
-from radlake.operators.common import evaluate_once
-from radlake.operators.extract import with_fields
+from radlake.operators.extract import with_fields, with_tag_count
 from radlake.sources.scratch import materialize
 
 # Names that suggest a payload column, most telling first.
@@ -156,18 +156,16 @@ def tag_richness(raw: DataFrame, sample_size: int = 200, seed: int = 0) -> DataF
     """
     if sample_size < 1:
         raise ValueError(f"The sample size must be positive; got {sample_size}")
-    keys = Payload.of(raw, PAYLOAD).keys()
     fraction = 4 * sample_size / max(raw.count(), 1)
     while True:
-        drawn = evaluate_once(raw.sample(min(fraction, 1.0), seed), "keys", keys)
-        counts = drawn.where("keys IS NOT NULL").selectExpr("size(keys) AS tags")
-        sample = materialize(counts.orderBy(F.rand(seed + 1)).limit(sample_size), "sample")
+        drawn = with_tag_count(raw.sample(min(fraction, 1.0), seed)).select("tag_count").dropna()
+        sample = materialize(drawn.orderBy(F.rand(seed + 1)).limit(sample_size), "sample")
         if fraction >= 1 or sample.count() == sample_size:
             break
         fraction *= 16
     return sample.selectExpr(
         "count(*) AS sample_size",
-        "min(tags) AS min_tags",
-        "max(tags) AS max_tags",
-        "avg(tags) AS avg_tags",
+        "min(tag_count) AS min_tags",
+        "max(tag_count) AS max_tags",
+        "avg(tag_count) AS avg_tags",
     )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from radlake.fields import SERIES, SERIES_KEY, STUDY, UNTRIMMED_ID_FIELDS, named
+from radlake.fields import INSTANCE, SERIES, SERIES_KEY, STUDY, UNTRIMMED_ID_FIELDS, named
 from radlake.functions.exclusions import has_label
 from radlake.functions.sql import first_match, is_in
 from radlake.functions.values import KIND_OF_VR, READERS
-from radlake.operators.extract import tag_rows, with_fields
+from radlake.operators.extract import tag_rows, with_fields, with_tag_count
 from radlake.operators.series import series_instances
 
 # Each warn-only expectation and the field that it expects to be constant within a series.
@@ -36,6 +36,12 @@ def raw_table_summary(raw: DataFrame) -> DataFrame:
     )
 
 
+def read_back(raw: DataFrame) -> DataFrame:
+    """Each row's number of tags and one field of each type, to see that a load kept them intact."""
+    names = ("modality", "study_date", "slice_thickness", "rows_px", "image_type")
+    return with_fields(with_tag_count(raw), named(*names)).select(INSTANCE, *names, "tag_count")
+
+
 def id_divergence(raw: DataFrame) -> DataFrame:
     """For each kind of id, the rows whose payload gives another id than the column, or none."""
     kinds = dict(zip(("study", "series", "sop"), UNTRIMMED_ID_FIELDS))

@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from radlake.frames import settings_rows
 from radlake.functions.sql import first_match, fits, is_in, literal
 from radlake.functions.values import DECIMAL_NUMBER, WHOLE_NUMBER, finite
-from radlake.operators.common import settings_rows
 
 UNCLASSIFIED = "other"
 VOLUMETRIC = "volumetric"

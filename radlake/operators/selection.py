@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from radlake.frames import require_columns
 from radlake.functions.normalize import body_region, vendor
 from radlake.functions.sql import identifier, is_in
 from radlake.functions.values import finite
-from radlake.operators.common import require_columns
 
 Modalities = str | Sequence[str] | None
 

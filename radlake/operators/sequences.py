@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radlake.fields import INSTANCE, PAYLOAD, SERIES_KEY
+from radlake.frames import join_on
 from radlake.functions.payload import Field, Payload
 from radlake.functions.trees import nested_paths
-from radlake.operators.common import join_on
 from radlake.operators.extract import mentioning, with_fields
 from radlake.operators.versions import current_fields
 from radlake.sources.scratch import materialize

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from radlake.frames import evaluate_once, join_on
 from radlake.functions.ages import age_days, age_number, age_unit, age_years
 from radlake.functions.normalize import body_region, vendor
-from radlake.operators.common import evaluate_once, join_on
 
 
 def _spellings(series: DataFrame, *columns: str) -> DataFrame:

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from radlake.fields import INSTANCE, PAYLOAD, SERIES_KEY, SERIES_KEY_FIELDS, named
+from radlake.frames import all_of, evaluate_once, join_on
 from radlake.functions.json_text import unquote_numbers
 from radlake.functions.numbers import percent
 from radlake.functions.payload import DECODED, Field, Payload
 from radlake.functions.sql import identifier, is_in, literal, qualified
 from radlake.functions.values import READERS
-from radlake.operators.common import all_of, evaluate_once, join_on
 from radlake.operators.dictionary import PREFERRED_ENTRY, tag_id_of, with_keywords
 from radlake.operators.extract import tag_rows, with_all_tags, with_fields
 from radlake.operators.privacy import IDENTIFIER_TAGS, refuse_identifiers
@@ -34,14 +34,12 @@ def long_view_sql(raw_table: str, payload: Payload, lookup_table: str) -> str:
     It is SQL text so that it can be stored as a view. Direct identifiers keep
     their row but not their value.
     """
-    study, series = (field.value() for field in SERIES_KEY_FIELDS)
+    study, series = (payload.read(field) for field in SERIES_KEY_FIELDS)
     return f"""
         WITH instances AS (
             SELECT {study} AS study_uid, {series} AS series_uid, {INSTANCE}, {DECODED}
-            FROM (
-                SELECT {INSTANCE}, explode(array({payload.all_tags()})) AS {DECODED}
-                FROM {qualified(raw_table)}
-            )
+            FROM {qualified(raw_table)}
+            LATERAL VIEW explode(array({payload.all_tags()})) AS {DECODED}
         ), elements AS (
             SELECT study_uid, series_uid, {INSTANCE},
                    upper(key) AS tag_id, tag.vr, get(tag.Value, 0) AS value

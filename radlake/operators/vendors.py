@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from radlake.fields import SERIES_KEY
+from radlake.frames import any_of, require_columns, settings_rows
 from radlake.functions.exclusions import scout_free
 from radlake.functions.normalize import mentions, vendor
 from radlake.functions.numbers import percent
 from radlake.functions.sql import first_match, fits, literal
-from radlake.operators.common import any_of, require_columns, settings_rows
 from radlake.operators.percentiles import exact_percentiles
 from radlake.operators.rules import RuleSet
 from radlake.operators.selection import Modalities, null_non_finite, select_series

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from radlake.fields import SERIES_KEY
+from radlake.frames import having_keys
 from radlake.operators import intake
-from radlake.operators.common import having_keys
 from radlake.operators.rules import RuleSet, classify
 from radlake.operators.series import PICKED_FROM, merge_roll_ups, mergeable_roll_up
 from radlake.plans import defaults

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from radlake.fields import INGESTED, INSTANCE, PAYLOAD, RAW_COLUMNS, named
+from radlake.frames import evaluate_once, having_keys
 from radlake.functions.payload import Payload
 from radlake.functions.periods import period_start, utc_date
 from radlake.operators import intake
-from radlake.operators.common import evaluate_once, having_keys
-from radlake.operators.extract import standard_layout, with_fields
+from radlake.operators.extract import standard_layout, with_fields, with_tag_count
 from radlake.operators.quality import raw_table_summary
 from radlake.operators.versions import current_rows
 from radlake.plans import defaults
@@ -153,11 +153,9 @@ def migrate_to_variant(
 
 
 def _reconcile_migration(source: DataFrame, migrated: DataFrame, rejected: DataFrame) -> DataFrame:
-    moved = with_fields(migrated, named("slice_thickness")).selectExpr(
-        INGESTED,
-        "1 AS migrated_rows",
-        f"size({Payload.of(migrated, PAYLOAD).keys()}) AS tag_total",
-        "int(slice_thickness IS NOT NULL) AS rows_with_thickness",
+    has_thickness = "int(slice_thickness IS NOT NULL)"
+    moved = with_fields(with_tag_count(migrated), named("slice_thickness")).selectExpr(
+        INGESTED, "1 AS migrated_rows", "tag_count AS tag_total", f"{has_thickness} AS rows_with_thickness"
     )
     totals = ("source_rows", "migrated_rows", "rejected_rows", "tag_total", "rows_with_thickness")
     return (

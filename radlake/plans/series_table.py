@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from radlake.fields import EXTENDED_FIELDS, ID_COLUMNS, PAYLOAD, SERIES_FIELDS, SERIES_KEY
+from radlake.frames import require_columns
 from radlake.functions.payload import Field
 from radlake.operators import quality
 from radlake.operators.catalog import origin_comment
-from radlake.operators.common import require_columns
 from radlake.operators.privacy import refuse_identifiers
 from radlake.operators.rules import RuleSet, classify
 from radlake.operators.series import roll_up

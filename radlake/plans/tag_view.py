@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radlake.fields import BY_NAME, INSTANCE, PAYLOAD
+from radlake.frames import require_columns
 from radlake.functions.payload import Payload
 from radlake.functions.sql import qualified
-from radlake.operators.common import require_columns
 from radlake.operators.dictionary import keyword_lookup
 from radlake.operators.tags import long_view_sql
 from radlake.plans import defaults

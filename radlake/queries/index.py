@@ -4,22 +4,27 @@ from __future__ import annotations
 
 import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from radlake import queries
+
 Query = Callable[[SparkSession, str], DataFrame]
 
-_ROOT = Path(__file__).parent
+_ROOT = resources.files(queries)
 _DEFINITIONS = "shared_definitions.sql"
 
 
 def all_queries() -> dict[str, Query]:
     """Every public function in the query modules, by name."""
     found = {}
-    for path in sorted(_ROOT.glob("*/[!_]*.py")):
-        module = importlib.import_module(f"{__package__}.{path.parent.name}.{path.stem}")
+    for entry in pkgutil.walk_packages(queries.__path__, f"{queries.__name__}."):
+        if entry.name == __name__:
+            continue
+        module = importlib.import_module(entry.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = function
@@ -33,5 +38,6 @@ def with_definitions(statement: str) -> str:
 
 def duckdb_statements() -> dict[str, str]:
     """For each query that SQL can state, a DuckDB statement over views of the same tables."""
-    paths = sorted(_ROOT.glob("*/*.sql"))
-    return {path.stem: with_definitions(path.read_text("utf-8")) for path in paths}
+    paths = (path for folder in _ROOT.iterdir() if folder.is_dir() for path in folder.iterdir())
+    statements = {p.name.removesuffix(".sql"): p.read_text("utf-8") for p in paths if p.name.endswith(".sql")}
+    return {name: with_definitions(statement) for name, statement in sorted(statements.items())}

@@ -49,7 +49,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once and read them back, with lineage cut and their size known to Spark."""
+    """Compute ``rows`` once and read them back, with their lineage cut.
+
+    Spark then knows their true size, so it can decide to broadcast them before it
+    has shuffled the other side of a join.
+    """
     return _store(rows.sparkSession, rows, new_folder(rows.sparkSession, label))
 
 

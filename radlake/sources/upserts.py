@@ -16,8 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from radlake.frames import having_keys
 from radlake.functions.sql import identifier, is_in, qualified
-from radlake.operators.common import having_keys
 from radlake.sources import files
 from radlake.sources.tables import table_folder
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from radlake.fields import BY_NAME, SERIES_KEY, named
-from radlake.operators.common import join_on
+from radlake.frames import join_on
 from radlake.operators.dose_levels import ADULT_LEVELS, with_levels
 from radlake.operators.extract import mentioning, with_fields
 from radlake.plans import defaults

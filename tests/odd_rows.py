@@ -108,12 +108,13 @@ def odd_instances() -> list[dict]:
         content_item("113819", meaning=" head "),
     )
     groups = {"52009229": sequence(_frame("2")), "52009230": sequence(_frame("1"), {}, _frame("x"), 5)}
+    escaped = referring("escaped", "c0")["dicom_payload"].replace("00081140", "\\u00300081140")
     return [
         *(instance(f"broken{n}", "odd", text=text) for n, text in enumerate([*NOT_OBJECTS, "{}"])),
         instance("misshapen", "odd", tags=_MISSHAPEN_TAGS),
         instance("typed", "odd", tags=typed),
         instance("spaced", "odd", text=f" {json.dumps(json.loads(payload(modality='É ')))} "),
-        instance("escaped", "odd", text=referring("escaped", "c0")["dicom_payload"].replace("00081140", "\\u00300081140")),
+        instance("escaped", "odd", text=escaped),
         instance("blank", "blank", modality="", manufacturer=" ", image_type=[]),
         instance("leak", "odd", patient_name=name, patient_id=" ", study_description="for QUILL"),
         instance("private", "odd", manufacturer="Image Labs", tags=private),

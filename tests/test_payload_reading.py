@@ -6,7 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from radlake.fields import PAYLOAD, RAW_COLUMNS, named
+from radlake.fields import INSTANCE, PAYLOAD, RAW_COLUMNS, named
 from radlake.functions.json_text import unquote_numbers
 from radlake.functions.payload import Field, Payload
 from radlake.functions.sql import fits, literal
@@ -79,8 +79,18 @@ def test_json_numbers_keep_their_spelling(spark):
     raw = raw_table(spark, *(instance(n, text=text) for n, text in texts.items()))
     fields = [*named("protocol_name"), Field("number", "00181030", "double")]
     expected = [(n, n, float(n)) for n in numbers]
-    assert_rows(extract.with_fields(raw, fields), expected, RAW_COLUMNS[2], "protocol_name", "number")
-    assert_rows(extract.tag_rows(raw, fields), expected, RAW_COLUMNS[2], "value", "number")
+    assert_rows(extract.with_fields(raw, fields), expected, INSTANCE, "protocol_name", "number")
+    assert_rows(extract.tag_rows(raw, fields), expected, INSTANCE, "value", "number")
+
+
+def test_only_strings_and_numbers_read_as_text(spark):
+    cases = [(True, None), ("true", "true"), ({"a": 1}, None), ('{"a":1}', '{"a":1}'), ([1], None), (7, "7")]
+    rows = (instance(str(n), tags={"00080060": tag(element)}) for n, (element, _) in enumerate(cases))
+    raw = raw_table(spark, *rows)
+    expected = [(str(n), text) for n, (_, text) in enumerate(cases)]
+    for stored in (raw, raw.withColumn(PAYLOAD, F.parse_json(PAYLOAD))):
+        for read in (extract.with_fields, extract.with_all_tags):
+            assert_rows(read(stored, named("modality")), expected, INSTANCE, "modality")
 
 
 def test_an_item_is_shown_as_compact_json_in_payload_order(spark):

@@ -79,7 +79,8 @@ def test_the_sample_is_widened_until_it_finds_the_valid_payloads(spark):
 
 
 def test_the_payload_column_is_found_by_content_type_and_name(spark):
-    raw = raw_table(spark, instance()).selectExpr(f"{PAYLOAD} AS a", f"{PAYLOAD} AS Metadata", "'{}' AS payload")
+    columns = (f"{PAYLOAD} AS a", f"{PAYLOAD} AS Metadata", "'{}' AS payload")
+    raw = raw_table(spark, instance()).selectExpr(*columns)
     assert profiling.find_payload_column(raw) == "Metadata"
     assert profiling.find_payload_column(raw.selectExpr("*", "parse_json(a) AS z")) == "z"
     with pytest.raises(ValueError, match="No payload column in notes"):

@@ -75,7 +75,11 @@ def test_refreshes_end_equal_to_a_rebuild_through_stops_and_repeats(spark, works
     series.seed(raw_table(spark, *stored))
     assert_rows(
         series.refresh(lines_table(spark, *lines)),
-        [("s1", "volumetric", "updated"), ("untouched", "other", "unchanged"), ("added", "other", "inserted")],
+        [
+            ("s1", "volumetric", "updated"),
+            ("untouched", "other", "unchanged"),
+            ("added", "other", "inserted"),
+        ],
         "series_instance_uid",
         "series_type",
         "refresh_action",

@@ -4,10 +4,11 @@ import datetime as dt
 
 import pytest
 
+from radlake import frames
 from radlake.functions.normalize import body_region
 from radlake.functions.numbers import percent
 from radlake.functions.periods import months_before
-from radlake.operators import common, parameters, spellings, utilization, vendors, volume
+from radlake.operators import parameters, spellings, utilization, vendors, volume
 from radlake.operators.parameters import Criterion
 from radlake.operators.rules import RuleSet, explain_classification
 from tests.builders import series_row, series_table, table
@@ -107,6 +108,6 @@ def test_empty_settings_tables_match_nothing(spark, rules):
 
 
 def test_an_oversized_settings_table_is_refused_not_cut(rules, monkeypatch):
-    monkeypatch.setattr(common, "SETTINGS_ROW_LIMIT", 3)
+    monkeypatch.setattr(frames, "SETTINGS_ROW_LIMIT", 3)
     with pytest.raises(ValueError, match="over 3 rows"):
         RuleSet(rules)

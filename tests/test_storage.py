@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from radlake.operators import common
+from radlake import frames
 from radlake.sources import scratch, upserts
 from radlake.sources.tables import ensure_schema, read_table, replace_table
 from radlake.sources.upserts import UpsertTable
@@ -58,9 +58,9 @@ def test_folding_batches_keeps_rows_and_tokens(spark, workspace, monkeypatch):
 
 
 def test_keys_beyond_the_broadcast_limit_are_still_all_found(spark, monkeypatch):
-    monkeypatch.setattr(common, "BROADCAST_KEY_LIMIT", 1)
+    monkeypatch.setattr(frames, "BROADCAST_ROW_LIMIT", 1)
     rows = pairs(spark, ("a", 1), ("b", 2), (None, 3))
-    found = common.having_keys(rows, pairs(spark, ("a", 0), (None, 0)), ["key"])
+    found = frames.having_keys(rows, pairs(spark, ("a", 0), (None, 0)), ["key"])
     assert "broadcast" not in found._jdf.queryExecution().analyzed().toString()
     assert_rows(found, [("a", 1), (None, 3)])
 
