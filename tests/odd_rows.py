@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 
 from tests.builders import (
     AXIAL,
+    DOSE_REPORT,
     ENHANCED_CT,
     arrow_table,
     content_item,
@@ -133,8 +134,57 @@ def odd_instances() -> list[dict]:
     ]
 
 
+def shuffled_instances(count: int, seed: int) -> list[dict]:
+    """Rows whose ids collide often and whose tags are each drawn from a list of awkward values."""
+    chance = random.Random(seed)
+    numbers = ["5", "5.000000", " 5 ", 5, "1.5E+1", 61.5, "5mm", "", None]
+    classes = [DOSE_REPORT["sop_class_uid"], f"{ENHANCED_CT['sop_class_uid']} ", "1.2"]
+    choices = {
+        ("00080060", "CS"): ["CT"] * 5 + ["CT ", "MR", " SR", "SR", "MG", "NM ", "ct", "", None],
+        ("00080070", "LO"): ["GE ", "GE ", " philips", "", None],
+        ("00080016", "UI"): classes,
+        ("00080020", "DA"): ["20241231", " 2025-01-03", "202501", None],
+        ("00080032", "TM"): ["10:00:00", " 100130.5 ", "1001", ""],
+        ("00100020", "LO"): ["p1", " p1 ", "P1", " ", None],
+        ("00101010", "AS"): ["050Y", " 7 D", "old"],
+        ("00180015", "CS"): [" abd pel", "chest ", "Head", "", None],
+        ("00181030", "LO"): [" a mpr", "MPR ", "P1 survey", ""],
+        ("00190010", "LO"): ["GEMS_ACQU_01", "GEMS_ACQU_01 ", "", None],
+        ("00190011", "LO"): ["GEMS_ACQU_01", None],
+        **{(tag_id, "DS"): numbers for tag_id in ("00180050", "00189345", "00181041", "00180010")},
+        **{(tag_id, "DS"): numbers for tag_id in ("00400316", "00181074", "0019100A", "0019110A")},
+    }
+
+    def content(depth: int) -> list[dict]:
+        codes = ["113820", " 113820", "113830", "113838", "113733", "113819"]
+        return [
+            content_item(
+                chance.choice(codes),
+                *content(depth + 1),
+                number=chance.choice(numbers),
+                meaning=chance.choice(["head ", "", None]),
+                scheme=chance.choice(["DCM", "DCM", "DCM ", "dcm"]),
+            )
+            for _ in range(chance.randrange(4 - depth))
+        ]
+
+    def one() -> dict:
+        sop, series, study = (f"r{chance.randrange(n)}" for n in (count // 2, count // 8, 2))
+        tags = {tag_id: tag(chance.choice(of), vr=vr) for (tag_id, vr), of in choices.items()}
+        tags["00080008"] = tag(*chance.choice([AXIAL, AXIAL, [], [None], ["SCOUT"], ["", "", "scout"]]))
+        tags["00081140"] = sequence({"00081155": tag(f"r{chance.randrange(count * 2 // 3)} ")})
+        tags["0040A730"] = sequence(*content(0))
+        for group in ("52009229", "52009230"):
+            tags[group] = sequence(*(_frame(chance.choice(numbers)) for _ in range(chance.randrange(3))))
+        kept = {chance.choice([k] * 9 + [k.lower()]): v for k, v in tags.items() if chance.random() < 0.9}
+        ids = (chance.choice([own] * 12 + [f"{own} ", "r1", None]) for own in (sop, series, study))
+        return instance(sop, series, study, day=chance.choice([1, 2, 3]), text=payload(*ids, tags=kept))
+
+    return [one() for _ in range(count)]
+
+
 def odd_lines() -> list[dict]:
-    texts = [row["dicom_payload"] for row in odd_instances()]
+    texts = [row["dicom_payload"] for row in [*odd_instances(), *shuffled_instances(200, seed=2)]]
     return [
         *(line(text, "odd one+%20.jsonl") for text in texts),
         line(payload("twin", "twins", protocol_name="too old"), day=1),
@@ -230,7 +280,7 @@ def odd_settings() -> dict[str, list[dict]]:
 def write_tables_with_odd_rows(source: str, target: Path) -> None:
     """Copy the imaging tables from ``source`` to ``target``, adding the odd rows."""
     additions = {
-        "raw_instances": odd_instances(),
+        "raw_instances": [*odd_instances(), *shuffled_instances(600, seed=1)],
         "landing_lines": odd_lines(),
         "archive_series": odd_series(),
         **odd_settings(),
