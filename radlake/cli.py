@@ -17,9 +17,8 @@ from radlake.plans.live_series import LiveSeriesTable
 from radlake.plans.series_table import build_series_table
 from radlake.queries.index import all_queries
 from radlake.session import create_session
-from radlake.sources import scratch
 from radlake.sources.landing import read_landing
-from radlake.sources.tables import replace_table
+from radlake.sources.tables import clean_up, replace_table
 from radlake.sources.upserts import UpsertTable
 from radlake.streaming.alerts import start_dose_alerts
 from radlake.streaming.ingest import start_raw_ingest
@@ -117,7 +116,7 @@ def _refresh_series(spark: SparkSession, args: Arguments) -> DataFrame:
         series.seed(args.seed)
     refreshed = series.refresh(read_landing(spark, args.landing))
     if args.compact:
-        series.table.compact()
+        series.compact()
     return refreshed.groupBy("refresh_action").count()
 
 
@@ -232,4 +231,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         run(spark, args)
     finally:
-        scratch.release(spark)
+        clean_up(spark)

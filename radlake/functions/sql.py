@@ -27,8 +27,8 @@ def qualified(name: str) -> str:
     return ".".join(identifier(part) for part in name.split("."))
 
 
-def is_in(value: str, options: Iterable[str]) -> str:
-    """Whether the expression ``value`` equals one of the given texts."""
+def is_in(value: str, options: Iterable[str | int]) -> str:
+    """Whether the expression ``value`` equals one of ``options``."""
     listed = ", ".join(literal(option) for option in options)
     return f"{value} IN ({listed})" if listed else "false"
 

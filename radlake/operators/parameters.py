@@ -1,4 +1,8 @@
-"""Questions about the acquisition parameters in a series table. Scouts would distort them."""
+"""Questions about the acquisition parameters in a series table.
+
+Scouts would distort them, so only scout-free series count. Where a function takes
+``keep``, that test is used instead, for instance ``col("series_type") == "volumetric"``.
+"""
 
 from __future__ import annotations
 
@@ -42,9 +46,13 @@ class Criterion(NamedTuple):
     threshold: Threshold
 
 
-def _measured(series: DataFrame, modalities: Modalities, parameter: str) -> DataFrame:
+def _kept(keep: Column | None) -> Column:
+    return scout_free() if keep is None else keep
+
+
+def _measured(series: DataFrame, modalities: Modalities, parameter: str, keep: Column | None) -> DataFrame:
     require_columns(series, [parameter])
-    return select_series(series, modalities, where=scout_free() & F.isnotnull(parameter))
+    return select_series(series, modalities, where=_kept(keep) & F.isnotnull(parameter))
 
 
 def _parameter_rows(series: DataFrame, keep: Sequence[str], parameters: Sequence[str]) -> DataFrame:
@@ -54,7 +62,9 @@ def _parameter_rows(series: DataFrame, keep: Sequence[str], parameters: Sequence
     return stacked.where("value IS NOT NULL")
 
 
-def threshold_filter(series: DataFrame, criteria: Sequence[Criterion]) -> DataFrame:
+def threshold_filter(
+    series: DataFrame, criteria: Sequence[Criterion], keep: Column | None = None
+) -> DataFrame:
     """One row per scout-free series and criterion that it meets, from a single scan."""
     require_columns(series, (criterion.column for criterion in criteria))
     tests = [
@@ -69,7 +79,7 @@ def threshold_filter(series: DataFrame, criteria: Sequence[Criterion]) -> DataFr
         for c in criteria
     )
     met = F.array_compact(F.array(*map(F.when, tests, findings)))
-    qualifying = select_series(series, where=scout_free() & any_of(tests))
+    qualifying = select_series(series, where=_kept(keep) & any_of(tests))
     return qualifying.select(*SERIES_KEY, "modality", "manufacturer", F.inline(met))
 
 
@@ -79,12 +89,13 @@ def distribution(
     parameter: str,
     by: Sequence[str] = ("vendor",),
     fractions: Sequence[float] = (0.5, 0.9, 0.99),
+    keep: Column | None = None,
 ) -> DataFrame:
     """Exact percentiles of a parameter over the scout-free series that have it.
 
     ``by`` takes ``vendor``, ``region`` and any column, such as ``station_name``.
     """
-    measured = _measured(series, modalities, parameter)
+    measured = _measured(series, modalities, parameter, keep)
     names = percentile_names(fractions)
     spread = exact_percentiles(with_groupings(measured, by), by, parameter, names)
     return spread.select(*by, F.col("row_count").alias("series_count"), *names)
@@ -115,6 +126,7 @@ def trend(
     grain: str = "quarter",
     since: dt.date | None = None,
     fractions: Sequence[float] = (0.5, 0.9),
+    keep: Column | None = None,
 ) -> DataFrame:
     """Exact percentiles per period over scout-free series.
 
@@ -123,7 +135,7 @@ def trend(
     require_columns(series, parameters)
     names = percentile_names(fractions)
     pairs = ", ".join(f"{literal(name)}, double({identifier(name)})" for name in parameters)
-    values = select_series(series, modalities, since, where=scout_free()).select(
+    values = select_series(series, modalities, since, where=_kept(keep)).select(
         period_start("study_date", grain).alias("period_start"),
         F.expr(f"explode(map({pairs})) AS (parameter_name, value)"),
     )
@@ -140,7 +152,7 @@ def trend(
 
 
 def high_outliers(
-    series: DataFrame, modalities: Modalities, parameter: str, reach: float = 1.5
+    series: DataFrame, modalities: Modalities, parameter: str, reach: float = 1.5, keep: Column | None = None
 ) -> DataFrame:
     """Scout-free series over ``reach`` interquartile ranges above their peers' upper quartile.
 
@@ -148,7 +160,7 @@ def high_outliers(
     """
     peers = ["station_name", "body_part"]
     body_part = F.expr("upper(trim(body_part_examined))")
-    measured = _measured(series, modalities, parameter).withColumn("body_part", body_part)
+    measured = _measured(series, modalities, parameter, keep).withColumn("body_part", body_part)
     fences = exact_percentiles(measured, peers, parameter, {"p25": 0.25, "p75": 0.75}).selectExpr(
         *peers,
         f"p75 + {literal(float(reach))} * (p75 - p25) AS upper_fence",

@@ -98,5 +98,9 @@ class LiveSeriesTable:
         action = F.when(F.col(BATCH) == F.lit(batch), touched).otherwise("unchanged")
         return self.table.read().withColumn("refresh_action", action).drop(*self.table.hidden)
 
+    def compact(self) -> None:
+        """Rewrite the table as one batch, stored for fast reads by modality and study."""
+        self.table.compact(CLUSTER_COLUMNS)
+
     def _delivery_list(self, token: str) -> str:
         return f"{self.table.folder}/deliveries/{token}"

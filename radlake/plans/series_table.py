@@ -19,6 +19,7 @@ from radlake.operators.rules import RuleSet, classify
 from radlake.operators.series import roll_up
 from radlake.plans import defaults
 from radlake.plans.raw_layer import read_raw
+from radlake.sources.scratch import temporary
 from radlake.sources.tables import Source, clustered, read_table, replace_table
 
 log = logging.getLogger(__name__)
@@ -46,7 +47,8 @@ def build_series_table(
     """Replace the series table: one row per series, classified by the rules.
 
     The payloads are parsed once. Fields that vary within a series are counted in
-    that same pass and warned about; they drop no row and fail no run.
+    that same pass and warned about; they drop no row and fail no run. The old table
+    is touched only once all new rows are computed, so a failed roll-up leaves it in place.
 
     Args:
         spark: The session.
@@ -68,8 +70,9 @@ def build_series_table(
     if rules is not None:
         series = classify(series, RuleSet(read_table(spark, rules)))
     seen = Observation()
-    checked = clustered(series, CLUSTER_COLUMNS).observe(seen, *quality.expectation_totals())
-    table = replace_table(_with_comments(checked.drop(*quality.EXPECTATIONS), fields), target)
+    checked = series.observe(seen, *quality.expectation_totals()).drop(*quality.EXPECTATIONS)
+    with temporary(spark, _with_comments(checked, fields), "series") as built:
+        table = replace_table(clustered(built, CLUSTER_COLUMNS), target)
 
     require_columns(table, (field.name for field in fields))
     metrics = seen.get

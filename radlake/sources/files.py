@@ -38,6 +38,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, where they are missing."""
+    file_system, located = locate(spark, path)
+    file_system.mkdirs(located)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create a new empty file. Having no content, it is never seen half-written."""
     file_system, located = locate(spark, path)

@@ -18,6 +18,8 @@ from radlake.sources import files, scratch
 
 Source = DataFrame | str
 
+_workspaces_in_use: list[Workspace] = []
+
 
 def ensure_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
     """Create a schema if it is missing, at ``location`` or else in the warehouse folder."""
@@ -92,6 +94,7 @@ class Workspace:
         """Create the schema under a name and location that nothing has used yet."""
         workspace = cls(f"radlake_{uuid.uuid4().hex[:12]}", scratch.new_folder(spark, "schema"))
         ensure_schema(spark, workspace.schema, workspace.location)
+        _workspaces_in_use.append(workspace)
         return workspace
 
     def table(self, name: str) -> str:
@@ -102,3 +105,10 @@ class Workspace:
     def checkpoint(self) -> str:
         """A folder for the progress of one stream."""
         return f"{self.location}/stream-checkpoint"
+
+
+def clean_up(spark: SparkSession) -> None:
+    """Drop the workspaces and scratch files that this process made, once their results are used."""
+    while _workspaces_in_use:
+        spark.sql(f"DROP SCHEMA IF EXISTS {_workspaces_in_use.pop().schema} CASCADE")
+    scratch.release(spark)

@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from radlake.frames import having_keys
-from radlake.functions.sql import identifier, is_in, qualified
+from radlake.functions.sql import identifier, is_in, literal, qualified
 from radlake.sources import files
-from radlake.sources.tables import table_folder
+from radlake.sources.tables import clustered, table_folder
 
 BATCH = "_batch"
 
-# With more batches than this on top of the base, they are folded into one.
+# With this many batches on top of the base, they are folded into one.
 MAX_OPEN_BATCHES = 32
 
 
@@ -50,9 +50,12 @@ class Commit(NamedTuple):
 class UpsertTable:
     """A table with one current row per key, which others read as the view ``name``.
 
+    Behind the view, ``<name>_batches`` has one partition per batch. Opening the table
+    restores both from the markers if the catalog lacks them.
+
     Args:
         spark: The session.
-        name: The table's name; its schema is created if missing.
+        name: The view's name; its schema is created if missing.
         keys: The key columns. Null is a key value.
         hidden: Bookkeeping columns that the view leaves out.
     """
@@ -65,6 +68,9 @@ class UpsertTable:
         self.keys = list(keys)
         self.hidden = [BATCH, *hidden]
         self.folder = table_folder(spark, name)
+        self._batch_table = qualified(f"{name}_batches")
+        self._batches = f"{self.folder}/batches"
+        self._markers = f"{self.folder}/commits"
         if files.exists(spark, f"{self.folder}/_SUCCESS"):
             raise ValueError(f"{name} is replaced in full by another job and takes no upserts")
         self.commits = list(map(Commit.from_marker, files.names_in(spark, self._markers)))
@@ -85,10 +91,9 @@ class UpsertTable:
         Give ``columns`` to read just those and the keys. Otherwise the keys alone are
         scanned first, and whole rows are read only from the files that have a match.
         """
-        stored = self.spark.read.parquet(self._pattern(self._live()))
+        stored = self.spark.table(self._batch_table).where(_among(self._live()))
         if columns is None:
-            file = F.col("_metadata.file_path")
-            matches = having_keys(stored.select(*self.keys, file), wanted, self.keys)
+            matches = having_keys(stored.select(*self.keys, "_metadata.file_path"), wanted, self.keys)
             # At most one name per file, which Spark's own listing holds already.
             touched = [row.file_path for row in matches.select("file_path").distinct().collect()]
             stored = stored.where(is_in("_metadata.file_path", touched))
@@ -104,14 +109,19 @@ class UpsertTable:
         A job that must not apply its input twice passes a ``token`` that names the
         input, and asks ``has_applied`` first.
         """
-        live = self._live() if self.commits else []
-        if len(live) > MAX_OPEN_BATCHES:
-            self._fold(live[1:])
+        if not re.fullmatch(r"[\w-]+", token):
+            raise ValueError(f"A token may hold letters, digits, '_' and '-'; got {token!r}")
+        if self.commits:
+            stored = self.spark.table(self._batch_table).drop(BATCH).dtypes
+            if differing := set(rows.dtypes) ^ set(stored):
+                raise ValueError(f"The rows differ from {self.name} in the columns {sorted(differing)}")
+            if len(open_batches := self._live()[1:]) >= MAX_OPEN_BATCHES:
+                self._fold(open_batches)
         return self._commit(rows, token, since=len(self.commits))
 
-    def compact(self) -> None:
+    def compact(self, cluster_by: Sequence[str] = ()) -> None:
         """Rewrite the current rows as a new base, after which reading needs no join."""
-        self._fold(self._live())
+        self._fold(self._live(), cluster_by)
 
     def unused_folders(self) -> list[str]:
         """Folded and abandoned batches, which can be removed once no reader needs them."""
@@ -119,14 +129,6 @@ class UpsertTable:
         names = files.names_in(self.spark, self._batches)
         return [f"{self._batches}/{name}" for name in names if name not in live]
 
-    @property
-    def _markers(self) -> str:
-        return f"{self.folder}/commits"
-
-    @property
-    def _batches(self) -> str:
-        return f"{self.folder}/batches"
-
     def _live(self) -> list[Commit]:
         if not self.commits:
             raise ValueError(f"Nothing has been written to {self.name} yet")
@@ -135,41 +137,51 @@ class UpsertTable:
             live = [*(earlier for earlier in live if earlier.batch < commit.since), commit]
         return live
 
-    def _fold(self, commits: Sequence[Commit]) -> None:
-        self._commit(self.spark.sql(self._current_sql(commits)), "folded", commits[0].batch)
+    def _fold(self, commits: Sequence[Commit], cluster_by: Sequence[str] = ()) -> None:
+        rows = self.spark.sql(self._current_sql(commits)).drop(BATCH)
+        self._commit(clustered(rows, cluster_by) if cluster_by else rows, "folded", commits[0].batch)
 
     def _commit(self, rows: DataFrame, token: str, since: int) -> int:
-        if not re.fullmatch(r"[\w-]+", token):
-            raise ValueError(f"A token may hold letters, digits, '_' and '-'; got {token!r}")
         commit = Commit(len(self.commits), since, uuid.uuid4().hex[:12], token)
-        stamped = rows.withColumn(BATCH, F.lit(commit.batch))
-        stamped.write.parquet(f"{self._batches}/{commit.folder}")
+        rows.write.parquet(self._path(commit))
         files.create_marker(self.spark, f"{self._markers}/{commit.marker}")
         self.commits.append(commit)
         self._publish()
         return commit.batch
 
+    def _path(self, commit: Commit) -> str:
+        return f"{self._batches}/{commit.folder}"
+
     def _publish(self) -> None:
+        live = self._live()
+        if not self.spark.catalog.tableExists(self._batch_table):
+            columns = self.spark.read.parquet(self._path(live[-1])).schema.toDDL()
+            self.spark.sql(
+                f"CREATE TABLE {self._batch_table} ({columns}, {BATCH} int) USING parquet"
+                f" PARTITIONED BY ({BATCH}) LOCATION {literal(self._batches)}"
+            )
+        partitions = (f"PARTITION ({BATCH} = {c.batch}) LOCATION {literal(self._path(c))}" for c in live)
+        self.spark.sql(f"ALTER TABLE {self._batch_table} ADD IF NOT EXISTS {' '.join(partitions)}")
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {qualified(self.name)} AS"
-            f" SELECT * EXCEPT ({', '.join(map(identifier, self.hidden))})"
-            f" FROM ({self._current_sql(self._live())})"
+            f" SELECT * EXCEPT ({', '.join(map(identifier, self.hidden))}) FROM ({self._current_sql(live)})"
         )
 
-    def _pattern(self, commits: Sequence[Commit]) -> str:
-        return f"{self._batches}/{{{','.join(commit.folder for commit in commits)}}}"
-
     def _current_sql(self, commits: Sequence[Commit]) -> str:
-        """Only the keys of the later batches are joined, so a large base stays where it is."""
-        stored = f"SELECT * FROM parquet.{identifier(self._pattern(commits))} AS stored"
+        """A row is current unless a later batch has its key; only those batches' keys are joined."""
+        stored = f"SELECT * FROM {self._batch_table} WHERE {_among(commits)}"
         if len(commits) == 1:
             return stored
         keys = [identifier(key) for key in self.keys]
         same_key = " AND ".join(f"stored.{key} <=> later.{key}" for key in keys)
         return f"""
-            {stored}
+            SELECT * FROM ({stored}) AS stored
             LEFT ANTI JOIN (
                 SELECT {", ".join(keys)}, max({BATCH}) AS {BATCH}
-                FROM parquet.{identifier(self._pattern(commits[1:]))} GROUP BY ALL
+                FROM {self._batch_table} WHERE {_among(commits[1:])} GROUP BY ALL
             ) AS later ON {same_key} AND stored.{BATCH} < later.{BATCH}
         """
+
+
+def _among(commits: Sequence[Commit]) -> str:
+    return is_in(BATCH, [commit.batch for commit in commits])

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from radlake.operators import intake
 from radlake.plans import defaults
+from radlake.sources import files
 from radlake.sources.landing import stream_landing
 from radlake.sources.tables import table_folder
 from radlake.streaming.runner import StreamSettings
@@ -33,7 +34,9 @@ def start_raw_ingest(
     lines = stream_landing(spark, landing_path, settings.files_per_batch)
     screened = intake.screen_lines(lines, payload_format).observe(LINE_METRICS, *intake.line_counts())
     rows = intake.loaded_rows(screened, F.current_timestamp(), "source_file")
-    return settings.writer(rows).toTable(target, format="parquet", path=table_folder(spark, target))
+    folder = table_folder(spark, target)
+    files.create_folder(spark, folder)
+    return settings.writer(rows).toTable(target, format="parquet", path=folder)
 
 
 def recent_line_counts(query: StreamingQuery) -> Counter[str]:

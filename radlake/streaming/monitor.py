@@ -10,9 +10,13 @@ from radlake.fields import INGESTED, named
 from radlake.functions.periods import utc_date
 from radlake.operators.extract import with_fields
 from radlake.plans import defaults
+from radlake.session import overridden
 from radlake.sources.upserts import UpsertTable
 from radlake.streaming.runner import StreamSettings, stream_raw
 
+# Tasks pass on one partial row per day and modality, so a few state stores do at any volume.
+STATE_PARTITIONS = 8
+
 _KEY = ("ingestion_day", "modality")
 
 
@@ -42,4 +46,5 @@ def start_ingest_monitor(
     """
     table = UpsertTable(spark, target, _KEY)
     writer = settings.writer(daily_arrivals(stream_raw(spark, raw, settings))).outputMode("update")
-    return writer.foreachBatch(lambda days, number: table.upsert(days, f"stream-{number}")).start()
+    with overridden(spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+        return writer.foreachBatch(lambda days, number: table.upsert(days, f"stream-{number}")).start()

@@ -5,6 +5,7 @@ import pytest
 from radlake import cli
 from radlake.sources import files, scratch
 from radlake.sources.dataset import table_path
+from radlake.sources.tables import Workspace, attach_table, clean_up
 from tests.builders import land, payload
 
 
@@ -27,13 +28,18 @@ def test_landed_files_become_tables_by_commands(spark, workspace, tables, tmp_pa
     assert spark.table(workspace.table("units")).count() == 5
 
 
-def test_release_removes_only_what_the_run_made(spark, tmp_path, monkeypatch):
+def test_cleaning_up_removes_only_what_the_run_made(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("radlake.sources.tables._workspaces_in_use", [])
     monkeypatch.setattr(scratch, "_folders_in_use", set())
     monkeypatch.setattr(scratch, "run_folder", lambda _: str(tmp_path / "own"))
-    (tmp_path / "foreign").mkdir()
+    spark.range(1).write.parquet(str(tmp_path / "foreign"))
+    workspace = Workspace.create(spark)
+    attach_table(spark, workspace.table("attached"), str(tmp_path / "foreign"))
     scratch.materialize(spark.range(1), "numbers")
-    scratch.release(spark)
+
+    clean_up(spark)
     assert files.names_in(spark, str(tmp_path)) == ["foreign"]
+    assert not spark.catalog.databaseExists(workspace.schema)
 
 
 @pytest.mark.parametrize(

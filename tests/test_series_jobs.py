@@ -3,6 +3,7 @@
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from radlake.fields import SERIES_FIELDS
 from radlake.functions.payload import Field
@@ -34,6 +35,15 @@ def test_a_build_picks_each_field_on_its_own_and_only_warns(spark, workspace, ru
     assert "modality_is_series_constant is not met by 1 series" in caplog.text
 
 
+def test_a_failed_build_leaves_the_old_table(spark, workspace, rules):
+    raw, target = raw_table(spark, instance()).repartition(2), workspace.table("series")
+    build_series_table(spark, raw, rules=rules, target=target)
+    failing = raw.withColumn("sop_instance_uid", F.raise_error(F.lit("lost")).cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        build_series_table(spark, failing, rules=rules, target=target)
+    assert spark.table(target).count() == 1
+
+
 def test_an_added_tag_becomes_a_documented_column_and_changes_nothing_else(spark, workspace, rules, tables):
     raw = raw_table(spark, instance(tags={"00181041": tag("80.000")}, **THICK_CT))
     volume = Field("bolus", "00181041", "double")
@@ -84,7 +94,7 @@ def test_refreshes_end_equal_to_a_rebuild_through_stops_and_repeats(spark, works
         "series_type",
         "refresh_action",
     )
-    series.table.compact()
+    series.compact()
     assert_rows(series.refresh(lines_table(spark, *lines)), [("unchanged",)] * 3, "refresh_action")
 
     series.refresh(lines_table(spark, *lines, {**lines[0], "source_file": "again.jsonl"}))

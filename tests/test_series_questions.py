@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from radlake import frames
+from radlake.functions.exclusions import has_label
 from radlake.functions.normalize import body_region
 from radlake.functions.numbers import percent
 from radlake.functions.periods import months_before
@@ -82,6 +83,14 @@ def test_bad_arguments_are_refused(spark, ask, message):
         ask(series_table(spark))
 
 
+def test_another_test_can_replace_the_scout_exclusion(spark):
+    image_types = {1.0: None, 2.0: [], 600.0: ["SCOUT"]}
+    rows = (series_row(str(mm), slice_thickness=mm, image_type=labels) for mm, labels in image_types.items())
+    series = series_table(spark, *rows)
+    for keep, expected in ((None, (1, 2.0)), (~has_label(), (2, 1.5))):
+        assert_rows(parameters.distribution(series, "CT", "slice_thickness", [], [0.5], keep), [expected])
+
+
 def test_gaps_follow_visits_within_and_across_hours(spark):
     times = {
         "a": [(1, "100000"), (1, "103000")],

@@ -29,6 +29,18 @@ def test_upserts_replace_by_key_and_write_only_the_changes(spark, workspace):
     assert_rows(table.lookup(pairs(spark, ("b", 0)), columns=[]), [("b",)])
 
 
+def test_a_large_base_is_not_shuffled_for_a_few_changes(spark, workspace):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    table = UpsertTable(session, workspace.table("numbers"), ["id"])
+    table.upsert(session.range(200_000))
+    table.upsert(session.range(3))
+    plan = session.table(table.name)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    with pytest.raises(ValueError, match="differ from"):
+        table.upsert(session.range(3).selectExpr("string(id) AS id"))
+
+
 def test_a_batch_that_was_never_committed_is_not_part_of_the_table(spark, workspace):
     name = workspace.table("pairs")
     UpsertTable(spark, name, ["key"]).upsert(pairs(spark, ("a", 1)), "first")
