@@ -21,7 +21,7 @@ from radlake.sources.landing import read_landing
 from radlake.sources.tables import clean_up, replace_table
 from radlake.sources.upserts import UpsertTable
 from radlake.streaming.alerts import start_dose_alerts
-from radlake.streaming.ingest import start_raw_ingest
+from radlake.streaming.ingest import recent_line_counts, start_raw_ingest
 from radlake.streaming.monitor import start_ingest_monitor
 from radlake.streaming.runner import StreamSettings
 from radlake.streaming.series import start_series_upsert
@@ -150,6 +150,7 @@ def _stream_ingest(spark: SparkSession, args: Arguments) -> None:
     """Append files to a raw table as they land."""
     query = start_raw_ingest(spark, args.landing, _settings(args), args.target, args.payload_format)
     query.awaitTermination()
+    raw_layer.log_line_counts(args.target, recent_line_counts(query))
 
 
 def _stream_series(spark: SparkSession, args: Arguments) -> None:

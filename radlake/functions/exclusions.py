@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from radlake.functions.sql import identifier, literal
 
+# The elements that mark positioning images, and post-processed or test images.
 SCOUT_LABELS = ("LOCALIZER", "SCOUT")
 DERIVED_LABELS = ("DERIVED", "SECONDARY", "PHANTOM")
 

@@ -18,6 +18,7 @@ from radlake.functions.sql import first_match, fits, identifier, literal
 Clue = str | tuple[str, ...]
 Vocabulary = Mapping[str, Sequence[Clue]]
 
+# The major scanner makers. Toshiba's scanners are now Canon's.
 VENDORS: Vocabulary = {
     "GE": ["%GE%"],
     "SIEMENS": ["%SIEMENS%"],
@@ -52,6 +53,7 @@ DOSE_REGIONS: Vocabulary = {
     "HEAD": ["%HEAD%", "%BRAIN%"],
 }
 
+# The levels into which NECK and SPINE can be refined.
 SPINE_LEVELS: Vocabulary = {
     "CERVICAL_SPINE": ["%CERVICAL%"],
     "THORACIC_SPINE": ["%THORACIC%"],

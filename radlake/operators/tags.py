@@ -24,7 +24,10 @@ from radlake.operators.extract import tag_rows, with_all_tags, with_fields
 from radlake.operators.privacy import IDENTIFIER_TAGS, refuse_identifiers
 from radlake.operators.series import first_value, roll_up
 
+# The name shown for a tag that the dictionary lacks.
 UNKNOWN_TAG_NAME = "(unknown — possibly private/vendor tag)"
+
+# Value representations of codes and numbers, whose values are safe to list.
 CODED_AND_NUMERIC_VRS = ("CS", "DS", "IS", "US", "FD", "FL")
 
 

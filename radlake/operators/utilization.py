@@ -15,6 +15,7 @@ from radlake.fields import STUDY
 from radlake.functions.periods import clock_seconds, day_number, offset_seconds
 from radlake.operators.percentiles import exact_percentiles
 from radlake.operators.selection import Modalities, select_series
+from radlake.sources.scratch import materialize
 
 UNKNOWN_SITE = "unknown"
 
@@ -47,18 +48,19 @@ def _successions(visited: DataFrame) -> DataFrame:
     """Each visit's ``start`` with the ``previous_finish`` on its station.
 
     One window per station would put all visits of a factory-default station name
-    into one task. Visits are therefore ordered within their hour only, and the
-    hours are then chained through one summary row each.
+    into one task. The ordered visits are therefore cut into blocks of equal size,
+    which are stored so that they stay the same, and chained by one summary row each.
     """
-    hourly = visited.withColumn("hour", F.expr("floor(start / 3600)"))
-    in_hour = Window.partitionBy("station_name", "hour").orderBy("start", STUDY)
-    in_station = Window.partitionBy("station_name").orderBy("hour")
-    hours = hourly.groupBy("station_name", "hour").agg(
+    in_ranges = visited.repartitionByRange("station_name", "start", STUDY)
+    blocked = materialize(in_ranges.withColumn("block", F.spark_partition_id()), "visits")
+    in_block = Window.partitionBy("station_name", "block").orderBy("start", STUDY)
+    in_station = Window.partitionBy("station_name").orderBy("block")
+    blocks = blocked.groupBy("station_name", "block").agg(
         F.min("start").alias("start"), F.max_by("finish", F.struct("start", STUDY)).alias("finish")
     )
     within, across = (
         rows.select("station_name", "start", F.lag("finish").over(order).alias("previous_finish"))
-        for rows, order in ((hourly, in_hour), (hours, in_station))
+        for rows, order in ((blocked, in_block), (blocks, in_station))
     )
     return within.unionByName(across).where("previous_finish IS NOT NULL")
 

@@ -76,6 +76,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert_rows(actual, rows_of(expected))
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan, with its adaptive changes if ``result`` has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 @contextlib.contextmanager
 def stopped_before_commit() -> Iterator[None]:
     """Expect the job in the block to be stopped with its data written but not yet committed."""

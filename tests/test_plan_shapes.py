@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from radlake.frames import join_on
+from radlake.operators.versions import current_rows
 from radlake.queries.index import all_queries
-from tests.support import data_dir
+from radlake.session import apply_defaults
+from radlake.sources.dataset import raw_instances
+from tests.support import data_dir, executed_plan
 
 QUERIES = all_queries()
 
@@ -19,7 +23,7 @@ def plan_of(spark):
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
 
     def plan(name: str) -> str:
-        return QUERIES[name](session, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        return executed_plan(QUERIES[name](session, data_dir("sf0.001")))
 
     return plan
 
@@ -51,7 +55,7 @@ def test_row_wise_questions_need_no_shuffle_or_join(plan_of, name):
     assert not re.search("Exchange|Join", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["thickness_by_vendor", "parameter_trend", "interpatient_gaps"])
+@pytest.mark.parametrize("name", ["thickness_by_vendor", "parameter_trend", "study_duration"])
 def test_exact_percentiles_scan_once_and_never_gather_a_group(plan_of, name):
     plan = plan_of(name)
     assert plan.count("FileScan") == 1
@@ -67,3 +71,19 @@ def test_numeric_filters_and_column_choices_reach_the_scan(plan_of):
 
 def test_top_values_are_cut_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit .* 20, Partial", plan_of("tag_top_values"))
+
+
+def test_copies_of_an_instance_are_cut_before_the_shuffle(spark):
+    current = current_rows(raw_instances(spark, data_dir("sf0.001")))
+    assert re.search("WindowGroupLimit .* 1, Partial", executed_plan(current))
+
+
+def test_a_hot_null_key_is_split_when_a_lookup_is_too_large_to_broadcast(spark):
+    session = apply_defaults(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1000")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1000")
+    rows = session.range(30_000, numPartitions=8).selectExpr("id", "IF(id % 10 = 0, id, NULL) AS key")
+    joined = join_on(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 30_000
+    assert "skew=true" in executed_plan(joined)

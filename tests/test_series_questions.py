@@ -12,8 +12,11 @@ from radlake.functions.periods import months_before
 from radlake.operators import parameters, spellings, utilization, vendors, volume
 from radlake.operators.parameters import Criterion
 from radlake.operators.rules import RuleSet, explain_classification
+from radlake.queries.index import duckdb_statements
+from radlake.session import overridden
+from radlake.sources.dataset import archive_series
 from tests.builders import series_row, series_table, table
-from tests.support import assert_rows
+from tests.support import assert_rows, assert_same_rows
 
 
 def test_regions_with_spine_levels_and_whole_word_abbreviations(spark):
@@ -91,7 +94,14 @@ def test_another_test_can_replace_the_scout_exclusion(spark):
         assert_rows(parameters.distribution(series, "CT", "slice_thickness", [], [0.5], keep), [expected])
 
 
-def test_gaps_follow_visits_within_and_across_hours(spark):
+def test_gaps_are_the_same_when_a_station_spans_many_blocks(spark, tables, duck):
+    with overridden(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        gaps = utilization.interpatient_gaps(archive_series(spark, tables), "CT")
+    assert len(gaps.inputFiles()) == 8
+    assert_same_rows(gaps, duck.sql(duckdb_statements()["interpatient_gaps"]).to_arrow_table())
+
+
+def test_gaps_count_overlaps_and_optionally_nights(spark):
     times = {
         "a": [(1, "100000"), (1, "103000")],
         "b": [(1, "102000"), (1, "102500")],

@@ -9,7 +9,7 @@ from radlake import frames
 from radlake.sources import scratch, upserts
 from radlake.sources.tables import ensure_schema, read_table, replace_table
 from radlake.sources.upserts import UpsertTable
-from tests.support import assert_rows, stopped_before_commit
+from tests.support import assert_rows, executed_plan, stopped_before_commit
 
 
 def pairs(spark, *rows):
@@ -35,8 +35,7 @@ def test_a_large_base_is_not_shuffled_for_a_few_changes(spark, workspace):
     table = UpsertTable(session, workspace.table("numbers"), ["id"])
     table.upsert(session.range(200_000))
     table.upsert(session.range(3))
-    plan = session.table(table.name)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+    assert "BroadcastHashJoin" in executed_plan(session.table(table.name))
     with pytest.raises(ValueError, match="differ from"):
         table.upsert(session.range(3).selectExpr("string(id) AS id"))
 
