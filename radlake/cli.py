@@ -53,6 +53,7 @@ _OPTIONS = {
     "add": {"type": _field, "action": "append", "default": [], "metavar": "NAME:TAG:TYPE"},
     "extended": {"action": "store_true", "help": "add dose, contrast, time and site columns"},
     "seed": {"help": "raw table to start from, the first time"},
+    "reclassify": {"action": "store_true", "help": "first apply changed rules to all series"},
     "compact": {"action": "store_true", "help": "rewrite the table as one batch afterwards"},
     "columns": {"nargs": "+", "required": True, "help": "payload fields to export"},
     "allow-free-text": {"action": "store_true", "help": "release protocol names and notes"},
@@ -114,6 +115,8 @@ def _refresh_series(spark: SparkSession, args: Arguments) -> DataFrame:
     series = LiveSeriesTable(spark, args.target, args.rules)
     if args.seed:
         series.seed(args.seed)
+    if args.reclassify:
+        series.reclassify()
     refreshed = series.refresh(read_landing(spark, args.landing))
     if args.compact:
         series.compact()
@@ -193,15 +196,16 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument("--target", default=target, help="table to write")
         return added
 
+    upsert = "landing seed compact"
     stream = "checkpoint interval files-per-batch"
     command("run-all", _run_all, "landing rules attributes schema location payload-format run-id", None)
     command("load", _load, "landing payload-format", defaults.RAW_TABLE)
     command("audit", _audit, "landing", defaults.DROPPED_LINES_TABLE)
     command("verify", _verify, "raw payload-column", None)
-    command("merge", _merge, "landing seed compact", defaults.MERGED_RAW_TABLE)
+    command("merge", _merge, upsert, defaults.MERGED_RAW_TABLE)
     command("migrate", _migrate, "raw payload-column quarantine", defaults.VARIANT_RAW_TABLE)
     command("build-series", _build_series, "raw payload-column rules add extended", defaults.SERIES_TABLE)
-    command("refresh-series", _refresh_series, "landing rules seed compact", defaults.LIVE_SERIES_TABLE)
+    command("refresh-series", _refresh_series, f"{upsert} rules reclassify", defaults.LIVE_SERIES_TABLE)
     command("publish-tags", _publish_tags, "raw payload-column attributes keywords", defaults.TAG_VIEW)
     command("dose-events", _dose_events, "raw", defaults.DOSE_EVENTS_TABLE)
     command("private-values", _private_values, "raw", defaults.PRIVATE_VALUES_TABLE)

@@ -13,7 +13,9 @@ from radlake.functions.sql import identifier
 
 # A million rows of two 64-character ids take some 200 MB on each executor.
 BROADCAST_ROW_LIMIT = 1_000_000
-SETTINGS_ROW_LIMIT = 10_000
+
+# Hand-kept tables have a few dozen rows. Each row becomes a branch of one expression.
+SETTINGS_ROW_LIMIT = 1_000
 
 
 def require_columns(table: DataFrame, columns: Iterable[str]) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 
 def literal(value: str | int | float | None) -> str:
@@ -43,3 +43,11 @@ def first_match(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") ->
     """The result of the first (condition, result) pair whose condition holds."""
     arms = " ".join(f"WHEN {condition} THEN {result}" for condition, result in branches)
     return f"CASE {arms} ELSE {otherwise} END" if arms else otherwise
+
+
+def sum_of(terms: Sequence[str]) -> str:
+    """The sum of ``terms``, bracketed in halves because a long chain overflows Spark's stack."""
+    if len(terms) < 2:
+        return terms[0] if terms else "0"
+    half = len(terms) // 2
+    return f"({sum_of(terms[:half])} + {sum_of(terms[half:])})"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from radlake.frames import settings_rows
-from radlake.functions.sql import first_match, fits, is_in, literal
+from radlake.functions.sql import first_match, fits, is_in, literal, sum_of
 from radlake.functions.values import DECIMAL_NUMBER, WHOLE_NUMBER, finite
 
 UNCLASSIFIED = "other"
@@ -90,7 +90,7 @@ class RuleSet:
 
     def match_count(self) -> Column:
         """The number of matching rules."""
-        return F.expr(" + ".join(f"IF({rule.condition}, 1, 0)" for rule in self.rules) or "0")
+        return F.expr(sum_of([f"IF({rule.condition}, 1, 0)" for rule in self.rules]))
 
     def matches(self) -> Column:
         """A list with, for each rule, its id if it matches and null if not."""

@@ -98,6 +98,11 @@ class LiveSeriesTable:
         action = F.when(F.col(BATCH) == F.lit(batch), touched).otherwise("unchanged")
         return self.table.read().withColumn("refresh_action", action).drop(*self.table.hidden)
 
+    def reclassify(self) -> None:
+        """After a change of the rules, rewrite the series whose type changes and no others."""
+        stale = self.table.read().where(F.col("series_type") != self.rules.series_type())
+        self.table.upsert(classify(stale.drop(BATCH), self.rules), "rules")
+
     def compact(self) -> None:
         """Rewrite the table as one batch, stored for fast reads by modality and study."""
         self.table.compact(CLUSTER_COLUMNS)

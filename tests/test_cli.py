@@ -3,29 +3,63 @@
 import pytest
 
 from radlake import cli
+from radlake.fields import PAYLOAD
 from radlake.sources import files, scratch
 from radlake.sources.dataset import table_path
 from radlake.sources.tables import Workspace, attach_table, clean_up
-from tests.builders import land, payload
+from tests.builders import AXIAL, content_item, dose_report, land, payload
+from tests.support import assert_rows
 
 
-def test_landed_files_become_tables_by_commands(spark, workspace, tables, tmp_path, capsys):
-    land(tmp_path, "a.jsonl", payload(modality="MR"), "")
-    inputs = ["--landing", str(tmp_path), "--rules", table_path(tables, "series_type_rules")]
-    raw, series = workspace.table("instances"), workspace.table("series")
+@pytest.fixture
+def run(spark, workspace, tables, tmp_path):
+    """Runs a command line in which {schema} and the paths of the inputs are filled in."""
+    chest = payload(modality="CT", image_type=AXIAL, body_part_examined="CHEST", ctdi_vol=20)
+    report = dose_report("i2", content_item("113820"), series="s2")[PAYLOAD]
+    land(tmp_path / "landing", "a.jsonl", chest, chest, report, "")
+    names = {
+        "schema": workspace.schema,
+        "tmp": tmp_path,
+        "data": tables,
+        "rules": table_path(tables, "series_type_rules"),
+        "attributes": table_path(tables, "tag_attributes"),
+    }
 
-    def run(*arguments: str) -> None:
-        cli.run(spark, cli.build_parser().parse_args(arguments))
+    def run_line(line: str) -> None:
+        cli.run(spark, cli.build_parser().parse_args([word.format(**names) for word in line.split()]))
 
-    attributes = table_path(tables, "tag_attributes")
-    run("run-all", *inputs, "--attributes", attributes, "--schema", workspace.schema)
-    run("build-series", "--raw", raw, *inputs[2:], "--target", series, "--add", "kind:00080060:text")
-    run("verify", "--raw", raw)
-    assert spark.table(series).first().kind == "MR"
+    return run_line
+
+
+def test_a_full_run_and_a_further_tag(spark, workspace, run, capsys):
+    run("run-all --landing {tmp}/landing --rules {rules} --attributes {attributes} --schema {schema}")
+    run("build-series --raw {schema}.instances --rules {rules} --target {schema}.s --add kind:00080060:text")
+    run("verify --raw {schema}.instances")
+    assert_rows(spark.table(workspace.table("s")), [("CT",), ("SR",)], "kind")
     assert "localizer_count" in capsys.readouterr().out
 
-    run("query", "age_unit_counts", "--data", tables, "--target", workspace.table("units"))
-    assert spark.table(workspace.table("units")).count() == 5
+
+def test_every_other_command_writes_its_table(spark, workspace, run):
+    row_counts = {
+        "load --landing {tmp}/landing": 3,
+        "audit --landing {tmp}/landing": 1,
+        "merge --landing {tmp}/landing --compact": 2,
+        "migrate --raw {schema}.load --quarantine {schema}.rejected": 3,
+        "refresh-series --landing {tmp}/landing --rules {rules} --seed {schema}.load --reclassify": 2,
+        "publish-tags --raw {schema}.migrate --attributes {attributes} --keywords {schema}.keywords": 13,
+        "dose-events --raw {schema}.merge": 1,
+        "private-values --raw {schema}.migrate": 0,
+        "export --raw {schema}.load --columns modality": 2,
+        "stream-ingest --landing {tmp}/landing --checkpoint {tmp}/1": 3,
+        "stream-series --raw {schema}.stream_ingest --rules {rules} --checkpoint {tmp}/2": 2,
+        "stream-monitor --raw {schema}.migrate --checkpoint {tmp}/3": 2,
+        "stream-alerts --raw {schema}.load --checkpoint {tmp}/4": 1,
+        "query age_unit_counts --data {data}": 5,
+    }
+    for line, expected in row_counts.items():
+        target = workspace.table(line.split()[0].replace("-", "_"))
+        run(f"{line} --target {target}")
+        assert spark.table(target).count() == expected, line
 
 
 def test_cleaning_up_removes_only_what_the_run_made(spark, tmp_path, monkeypatch):

@@ -14,6 +14,7 @@ from radlake.plans.live_series import LiveSeriesTable
 from radlake.plans.series_table import build_series_table
 from radlake.sources.dataset import load, table_path
 from radlake.sources.tables import replace_table
+from radlake.sources.upserts import BATCH
 from tests.builders import instance, land, line, lines_table, payload, raw_table, tag
 from tests.support import assert_rows, assert_same_rows, stopped_before_commit
 
@@ -103,6 +104,14 @@ def test_refreshes_end_equal_to_a_rebuild_through_stops_and_repeats(spark, works
     assert_same_rows(spark.table(name), rebuilt)
 
 
+def test_changed_rules_rewrite_only_the_series_they_affect(spark, workspace, rules):
+    name = workspace.table("live")
+    LiveSeriesTable(spark, name, rules).seed(raw_table(spark, instance(**THICK_CT), instance("i2", "s2")))
+    series = LiveSeriesTable(spark, name, rules.where("series_type != 'scout'"))
+    series.reclassify()
+    assert_rows(series.table.read(), [("volumetric", 1), ("other", 0)], "series_type", BATCH)
+
+
 def test_the_tag_view_follows_the_raw_table_and_hides_identifiers(spark, workspace, tables):
     raw, keywords, view = map(workspace.table, ("raw", "keywords", "tags"))
     replace_table(raw_table(spark, instance(patient_id="made up for the test")), raw)

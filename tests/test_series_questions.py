@@ -126,6 +126,20 @@ def test_empty_settings_tables_match_nothing(spark, rules):
     assert_rows(vendors.configured_groups(series, config), [("t1", "s1", "A", None, "A")])
 
 
+def test_the_largest_rules_table_still_compiles(spark):
+    many = spark.range(frames.SETTINGS_ROW_LIMIT).selectExpr(
+        "id AS rule_id",
+        "'modality' AS signal_source",
+        "'in' AS match_operator",
+        "concat('CT,', id) AS match_value",
+        "string(id) AS series_type",
+        "int(-id) AS priority",
+    )
+    last = frames.SETTINGS_ROW_LIMIT - 1
+    classified = explain_classification(series_table(spark, series_row("s1")).repartition(1), RuleSet(many))
+    assert_rows(classified, [(str(last), last, last + 1)], "series_type", "rule_id", "matched_rules")
+
+
 def test_an_oversized_settings_table_is_refused_not_cut(rules, monkeypatch):
     monkeypatch.setattr(frames, "SETTINGS_ROW_LIMIT", 3)
     with pytest.raises(ValueError, match="over 3 rows"):
