@@ -61,7 +61,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose ``keys`` occur in ``wanted``, which should be cheap to read twice.
+    """The rows whose ``keys`` occur in ``wanted``, which has each key once and is read twice.
 
     With few keys, ``rows`` is filtered where it lies. With many, both sides are shuffled.
     """

@@ -1,6 +1,5 @@
-"""Row-level expressions, built from Spark's own functions only.
+"""Row-level expressions.
 
-``sql``, ``values`` and ``payload`` produce SQL text, so that the same rules
-serve DataFrames and stored views. The other modules take column names and
-return ``Column`` objects.
+``sql``, ``values``, ``json_text`` and ``payload`` produce SQL text, so that the same
+rules serve DataFrames and stored views. The other modules return ``Column`` objects.
 """

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames."""
+"""Transformations from DataFrames to DataFrames.
+
+Most only describe a plan. Those that need a result twice, or must know its size,
+compute it when they are called and keep it in the scratch folder.
+"""

@@ -110,9 +110,9 @@ def merge_landing(lines: DataFrame, target: str = defaults.MERGED_RAW_TABLE) ->
     screened = intake.screen_lines(lines, "variant" if is_variant else "string")
     loaded = intake.loaded_rows(screened.observe(seen, *intake.line_counts()), F.col("landed_at"))
     with temporary(spark, loaded, "arrivals") as arrivals:
-        known = table.lookup(arrivals, [INGESTED]) if table.commits else arrivals.limit(0)
-        stored_at = known.selectExpr(INSTANCE, f"{INGESTED} AS stored_at", "true AS is_known")
         latest = arrivals.groupBy(INSTANCE).agg(F.max(INGESTED).alias("arrived_at"))
+        known = table.lookup(latest, [INGESTED]) if table.commits else arrivals.limit(0)
+        stored_at = known.selectExpr(INSTANCE, f"{INGESTED} AS stored_at", "true AS is_known")
         contests = materialize(latest.join(stored_at, INSTANCE, "left"), "contests")
         table.upsert(_winning_arrivals(arrivals, contests, table), "merge")
     origins = contests.selectExpr(INSTANCE, "IF(is_known, 'resent', 'new') AS origin")
@@ -136,7 +136,7 @@ def migrate_to_variant(
     """Copy a text raw table to one with VARIANT payloads, and reconcile the two by month.
 
     Rows whose payload is no JSON object go to ``quarantine`` as text. They are found
-    by comparing ids, so the other payloads are parsed only once. ``raw`` is only read.
+    by comparing the rows per id, so the other payloads are parsed only once. ``raw`` is only read.
     """
 
     def parsed(rows: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ def migrate_to_variant(
     source = read_raw(spark, raw, payload_column)
     converted = parsed(source).where("parsed IS NOT NULL").withColumn(PAYLOAD, F.col("parsed"))
     migrated = replace_table(converted.select(*RAW_COLUMNS), target)
-    left_behind = source.select(INSTANCE).exceptAll(migrated.select(INSTANCE))
+    left_behind = source.groupBy(INSTANCE).count().exceptAll(migrated.groupBy(INSTANCE).count())
     with temporary(spark, left_behind, "unmigrated") as ids:
         unparsable = parsed(having_keys(source, ids, [INSTANCE])).where("parsed IS NULL")
         rejected = replace_table(unparsable.select(*RAW_COLUMNS), quarantine)

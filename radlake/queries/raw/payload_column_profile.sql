@@ -1,4 +1,4 @@
-SELECT table_name, column_name, count(*) AS row_count,
+SELECT table_name, column_name, count(text) AS row_count,
        count(*) FILTER (regexp_matches(text, '^ *[{\[]')) AS json_like_rows,
        count(*) FILTER (json_type(body) = 'OBJECT') AS object_rows,
        count(*) FILTER (list_has_any(json_keys(body), ['00080018', '00080060', '0020000D', '0020000E']))
@@ -14,6 +14,9 @@ FROM (
         UNION ALL
         SELECT 'landing_lines', column_name, text FROM landing_lines
         UNPIVOT (text FOR column_name IN (source_file, line_text))
+        UNION ALL
+        SELECT table_name, column_name, NULL FROM information_schema.columns
+        WHERE table_name IN ('raw_instances', 'landing_lines') AND data_type = 'VARCHAR'
     )
 )
 GROUP BY table_name, column_name

@@ -36,6 +36,12 @@ def test_cardinality_compares_first_elements_as_text(spark):
     assert_rows(profiling.approx_tag_cardinality(raw).where("tag_id = '0018000A'"), [("0018000A", 9, 5)])
 
 
+def test_cardinality_tells_spellings_of_a_number_apart(spark):
+    texts = (f'{{"00180050":{{"Value":[5.{"0" * zeros}]}}}}' for zeros in range(1, 7))
+    raw = raw_table(spark, *(instance(text=text) for text in texts))
+    assert_rows(profiling.approx_tag_cardinality(raw), [("00180050", 6, 6)])
+
+
 def test_volume_estimates_are_near_the_exact_counts(spark, tables, duck):
     counting = """
         SELECT (station_name, year(study_date)),
