@@ -6,7 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from radlake.fields import INSTANCE, PAYLOAD, RAW_COLUMNS, named
+from radlake.fields import INGESTED, INSTANCE, PAYLOAD, RAW_COLUMNS, named
 from radlake.functions.json_text import unquote_numbers
 from radlake.functions.payload import Field, Payload
 from radlake.functions.sql import fits, literal
@@ -131,13 +131,22 @@ def both_formats(spark, tables):
         sequences.referenced_studies,
         sequences.nested_tag_inventory,
         multiframe.object_families,
-        dose_reports.dose_events,
     ],
 )
 def test_text_and_variant_give_the_same_result(both_formats, operator):
     assert_same_rows(*map(operator, both_formats))
 
 
+def test_current_versions_differ_between_formats_only_in_the_text_that_breaks_ties(both_formats):
+    text, variant = both_formats
+    from_text, from_variant = map(dose_reports.dose_events, both_formats)
+    respelled = variant.withColumn(PAYLOAD, F.to_json(PAYLOAD))
+    assert_same_rows(from_variant, dose_reports.dose_events(respelled))
+
+    tied = text.distinct().groupBy(INSTANCE, INGESTED).count().where("count > 1")
+    assert_same_rows(*(events.join(tied, INSTANCE, "left_anti") for events in (from_text, from_variant)))
+
+
 def test_ids_come_from_columns_of_any_usual_name_or_else_from_the_payload(spark):
     raw = raw_table(spark, instance(" in payload"))
     other = raw.selectExpr(f"{PAYLOAD} AS `meta data`", "'column' AS StudyUID")
