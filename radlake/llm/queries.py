@@ -7,13 +7,50 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radlake.llm import language_model, simhash, substring_dedup, token_files
+from radlake.frames import having_keys
+from radlake.llm import (
+    decontamination,
+    language_model,
+    line_dedup,
+    mixing,
+    quality_classifier,
+    repetition,
+    simhash,
+    substring_dedup,
+    token_files,
+)
 from radlake.sources import scratch
 from radlake.sources.dataset import load
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
+SHINGLE_WORDS = 3
+MAX_BIT_DISTANCE = 3
+
+# The share of the mix's tokens that each language is to have.
+TARGET_WEIGHTS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12}
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a classifier trained on the weak labels of the corpus itself."""
+    documents = load(spark, data_dir, "documents")
+    return quality_classifier.classify(documents, quality_classifier.train(documents))
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document, four times at most, for a mix of the same size with the target weights."""
+    documents, classifier = load(spark, data_dir, "documents"), domain_classifier(spark, data_dir)
+    plan, _ = mixing.plan_mix(documents, classifier, TARGET_WEIGHTS, max_rate=4.0)
+    likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
+    return plan.withColumn("domain", F.element_at(F.lit(list(classifier.domains)), likeliest))
+
+
+def domain_classifier(spark: SparkSession, data_dir: str) -> mixing.DomainClassifier:
+    """A classifier trained on the documents that the table ``labels`` covers, their language being the domain."""
+    labelled = having_keys(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"), ["doc_id"])
+    return mixing.train_classifier(labelled.select("text", F.col("lang").alias("domain")), list(TARGET_WEIGHTS))
+
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document scored by a trigram model that learnt from nine tenths of them."""
@@ -43,12 +80,27 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines of five words or more that are within one word of an earlier line."""
+    return line_dedup.remove_repeated_lines(load(spark, data_dir, "documents"), max_edits=1, min_words=5)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash over three-word shingles, and its group within three bits."""
-    groups = simhash.find_groups(load(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
+    groups = simhash.find_groups(load(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it holds, as they are or with other slot values."""
+    return decontamination.find_leaks(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats itself, and whether the default rules keep it."""
+    return repetition.judge(load(spark, data_dir, "documents"))
+
+
 def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents written as token files, and each one's place and checksum as read back."""
     return written_token_index(load(spark, data_dir, "documents"))

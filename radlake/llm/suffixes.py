@@ -1,4 +1,4 @@
-"""Suffix order, common prefixes and longest previous factors of the bytes that one task holds."""
+"""Suffix order, common prefixes and longest previous factors of what one task holds."""
 
 from __future__ import annotations
 
@@ -9,6 +9,33 @@ from radlake.llm import arrays
 _BYTE_STEPS = np.uint64(256) ** np.arange(8, dtype=np.uint64)
 
 
+def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All suffixes of a sequence that ends in a unique symbol, sorted by prefix doubling.
+
+    Returns their starts in suffix order, and the length of the prefix that each shares with the one
+    before it. Each pass sorts only the suffixes that are still tied.
+    """
+    order, shared = np.argsort(symbols), np.zeros(len(symbols), np.int64)
+    tied, heads = np.arange(len(symbols)), arrays.run_heads(symbols[order])
+    ranks, levels = np.zeros(len(symbols), np.int32), []
+    while (still := arrays.in_long_run(heads)).any():
+        ranks = ranks.copy()
+        ranks[order[tied]] = np.maximum.accumulate(np.where(heads, tied, 0))
+        tied, was_head, known = tied[still], heads[still], 1 << len(levels)
+        keys = ranks[order[tied]].astype(np.int64) << 32 | ranks[order[tied] + known]
+        by_key = np.argsort(keys)
+        order[tied], heads = order[tied[by_key]], arrays.run_heads(keys[by_key])
+
+        # Neighbours that part now share under twice the known length; the earlier ranks give the rest.
+        parted = tied[heads & ~was_head]
+        left, right, length = order[parted - 1], order[parted], np.full(len(parted), known)
+        for level in reversed(range(len(levels))):
+            length += (levels[level][left + length] == levels[level][right + length]) << level
+        shared[parted] = length
+        levels.append(ranks)
+    return order, shared
+
+
 def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes of ``data`` at ``starts`` by their first ``depth`` bytes, which all must have.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -81,6 +82,10 @@ class Words:
         """For each word, the number of its text."""
         return arrays.owners_of(self.counts)
 
+    def without_punctuation(self) -> pa.Array:
+        """The vocabulary without the punctuation and currency signs around its words."""
+        return pc.utf8_trim(self.vocabulary, string.punctuation + "¡£¥«»¿–—‘’“”„…€")
+
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
         """Add up one value per word for each text; 0 for a text without words."""
         sums = np.zeros(len(self.counts), np.float64 if values.dtype.kind == "f" else np.int64)
