@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import json
+import re
+from collections.abc import Iterable, Mapping
+
+LIKE_FIELDS = "pattern: string, needle: string"
 
 
 def literal(value: str | int | float | None) -> str:
@@ -45,9 +49,24 @@ def first_match(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") ->
     return f"CASE {arms} ELSE {otherwise} END" if arms else otherwise
 
 
-def sum_of(terms: Sequence[str]) -> str:
-    """The sum of ``terms``, bracketed in halves because a long chain overflows Spark's stack."""
-    if len(terms) < 2:
-        return terms[0] if terms else "0"
-    half = len(terms) // 2
-    return f"({sum_of(terms[:half])} + {sum_of(terms[half:])})"
+def rows_literal(rows: Iterable[Mapping[str, object]], fields: str) -> str:
+    """The rows of a hand-kept table as one constant list of structs with the given ``fields``.
+
+    Unlike a branch for each row, this generates no code, so the table may have any length.
+    """
+    return f"from_json({literal(json.dumps(list(rows)))}, 'array<struct<{fields}>>')"
+
+
+def like_parts(pattern: str) -> dict[str, str]:
+    """A pattern of ``%`` and ``_`` that has no escape character, as the ``LIKE_FIELDS`` of a row."""
+    return {"pattern": pattern.replace("\\", "\\\\"), "needle": max(re.split("[%_]", pattern), key=len)}
+
+
+def fits_row(text: str, row: str) -> str:
+    """Whether ``text`` fits the pattern in ``row``. A plain search first spares most texts the pattern."""
+    return f"contains({text}, {row}.needle) AND {text} LIKE {row}.pattern"
+
+
+def bound(name: str, value: str, body: str) -> str:
+    """The expression ``body``, in which ``name`` stands for ``value`` computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -8,17 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from radlake.fields import SERIES_KEY
-from radlake.functions.ages import age_years
+from radlake.frames import join_on
+from radlake.functions.ages import DAYS_PER_UNIT, age_days, age_years
 from radlake.functions.exclusions import scout_free
 from radlake.functions.normalize import DOSE_REGIONS, body_region
 from radlake.functions.numbers import percent
-from radlake.functions.sql import first_match, literal
+from radlake.functions.sql import first_match, literal, rows_literal
 from radlake.operators.parameters import distribution
-from radlake.operators.selection import select_series
+from radlake.operators.percentiles import exact_percentiles
+from radlake.operators.selection import null_non_finite, select_series
 
 # Illustrative adult CTDIvol reference levels in mGy. Each site should pass its own.
 ADULT_LEVELS = {"HEAD": 60.0, "CHEST": 14.0, "ABDOMEN": 25.0, "ABDOMEN_PELVIS": 25.0}
@@ -71,3 +74,43 @@ def level_compliance(series: DataFrame, levels: Mapping[str, float] = ADULT_LEVE
         .agg(F.count("*").alias("series_count"), F.expr("count_if(ctdi_vol > drl_mgy) AS over_level"))
         .withColumn("pct_over", percent("over_level", "series_count"))
     )
+
+
+def _age_band_level(levels: DataFrame) -> Column:
+    """The strictest row of a hand-kept table that applies to ``region`` and ``age_days``, as a struct.
+
+    Bands may overlap or repeat, so a join would multiply series.
+    """
+    fields = "level_id bigint, region string, age_band string, min_age_days int, max_age_days int, drl_mgy double"
+    usable = null_non_finite(levels.to(StructType.fromDDL(fields))).dropna(subset="drl_mgy").collect()
+    strictest_first = (row.asDict() for row in sorted(usable, key=lambda row: (row.drl_mgy, row.level_id)))
+    in_band = "(age_days >= band.min_age_days) IS NOT FALSE AND (age_days < band.max_age_days) IS NOT FALSE"
+    applying = f"filter({rows_literal(strictest_first, fields)}, band -> band.region = region AND {in_band})"
+    return F.get(F.expr(applying), 0)
+
+
+def pediatric_compliance(series: DataFrame, levels: DataFrame) -> DataFrame:
+    """Per scanner, region and level, children's median dose and the share of their series above the level.
+
+    ``levels`` has ``level_id``, ``region``, ``age_band``, ``min_age_days``, ``max_age_days`` (not
+    included) and ``drl_mgy``. Series to which no level applies form groups with a null level.
+    """
+    children = (
+        ct_doses(series)
+        .withColumn("age_days", age_days())
+        .where(F.col("age_days") < ADULT_AGE * DAYS_PER_UNIT["Y"])
+        .withColumn("level", _age_band_level(levels))
+    )
+    keys = ["station_name", "region", "level"]
+    excesses = children.groupBy(*keys).agg(F.expr("sum(int(ctdi_vol > level.drl_mgy)) AS over_level"))
+    return join_on(exact_percentiles(children, keys, "ctdi_vol", {"median_ctdi": 0.5}), excesses, keys).selectExpr(
+        "station_name",
+        "region",
+        "level.level_id",
+        "level.age_band",
+        "level.drl_mgy",
+        "row_count AS series_count",
+        "median_ctdi",
+        "over_level",
+        "100D * over_level / row_count AS pct_over",
+    )

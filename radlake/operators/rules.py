@@ -1,70 +1,67 @@
 """Classifying series by a hand-kept table of prioritised rules.
 
-The rules become one ordered ``CASE`` expression, so classification needs no
-join and no shuffle, and can never multiply or lose a series.
+The rules travel as one constant list that each series filters, so classification
+needs no join and no shuffle, and can never multiply or lose a series.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from radlake.frames import settings_rows
-from radlake.functions.sql import first_match, fits, is_in, literal, sum_of
+from radlake.functions.sql import LIKE_FIELDS, bound, fits_row, like_parts, rows_literal
 from radlake.functions.values import DECIMAL_NUMBER, WHOLE_NUMBER, finite
 
 UNCLASSIFIED = "other"
 VOLUMETRIC = "volumetric"
 
-_IMAGE_CLASS = "upper(get(image_type, 2))"
 _LIMITS = re.compile(rf"({WHOLE_NUMBER})\|({DECIMAL_NUMBER})")
 
-
-def _few_and_thick(limits: str) -> str | None:
-    parts = _LIMITS.fullmatch(limits)
-    numbers = [float(part) for part in parts.groups()] if parts else []
-    if not numbers or not all(map(math.isfinite, numbers)):
+_RULE_FIELDS = (
+    "rule_id: bigint, series_type: string, test: int, listed: array<string>,"
+    f" most_instances: double, thicker_than: double, {LIKE_FIELDS}"
+)
+_SIGNALS = "struct(upper(get(image_type, 2)) AS image_class, upper(protocol_name) AS description)"
+
+_CLASS_IN, _DESCRIPTION_LIKE, _MODALITY_IN, _MODALITY_NOT_IN, _FEW_AND_THICK = range(5)
+_MATCHES = f"""CASE rule.test
+    WHEN {_CLASS_IN} THEN array_contains(rule.listed, signals.image_class)
+    WHEN {_DESCRIPTION_LIKE} THEN {fits_row("signals.description", "rule")}
+    WHEN {_MODALITY_IN} THEN array_contains(rule.listed, modality)
+    WHEN {_MODALITY_NOT_IN} THEN NOT array_contains(rule.listed, modality)
+    WHEN {_FEW_AND_THICK} THEN
+        instance_count <= rule.most_instances AND {finite("slice_thickness")} > rule.thicker_than
+END"""
+
+
+def _test_of(source: str | None, operator: str | None, value: str) -> dict | None:
+    """The test that a rule makes, with its arguments; ``None`` if there is no such test."""
+    match source, operator:
+        case "image_type_class", "equals" | "in":
+            return {"test": _CLASS_IN, "listed": value.split(",") if operator == "in" else [value]}
+        case "series_description", "like":
+            return {"test": _DESCRIPTION_LIKE, **like_parts(value)}
+        case "modality", "in" | "not_in":
+            return {"test": _MODALITY_IN if operator == "in" else _MODALITY_NOT_IN, "listed": value.split(",")}
+        case "image_count_thickness", "lt_and" if limits := _LIMITS.fullmatch(value):
+            count, thickness = map(float, limits.groups())
+            if math.isfinite(count) and math.isfinite(thickness):
+                return {"test": _FEW_AND_THICK, "most_instances": count, "thicker_than": thickness}
+    return None
+
+
+def _valid_rule(row: Row) -> dict | None:
+    if None in (row.match_value, row.series_type, row.priority):
         return None
-    count, thickness = map(literal, numbers)
-    return f"instance_count <= {count} AND {finite('slice_thickness')} > {thickness}"
-
-
-# For each valid pair of signal source and operator: from the match value to the condition.
-_CONDITIONS = {
-    ("image_type_class", "equals"): lambda value: is_in(_IMAGE_CLASS, [value]),
-    ("image_type_class", "in"): lambda value: is_in(_IMAGE_CLASS, value.split(",")),
-    ("series_description", "like"): lambda value: fits("upper(protocol_name)", value),
-    ("modality", "in"): lambda value: is_in("modality", value.split(",")),
-    ("modality", "not_in"): lambda value: f"NOT {is_in('modality', value.split(','))}",
-    ("image_count_thickness", "lt_and"): _few_and_thick,
-}
-
-
-@dataclass(frozen=True, order=True)
-class Rule:
-    """A valid rule. Rules sort by precedence: lowest priority, then lowest id."""
-
-    priority: int
-    rule_id: int
-    series_type: str
-    condition: str
-
-    @classmethod
-    def from_row(cls, row: Row) -> Rule | None:
-        """The rule in a row of the rules table, or ``None`` if the row is invalid."""
-        build = _CONDITIONS.get((row.signal_source, row.match_operator))
-        if build is None or None in (row.match_value, row.series_type, row.priority):
-            return None
-        condition = build(row.match_value)
-        return cls(row.priority, row.rule_id, row.series_type, condition) if condition else None
+    test = _test_of(row.signal_source, row.match_operator, row.match_value)
+    return test and {"priority": row.priority, "rule_id": row.rule_id, "series_type": row.series_type, **test}
 
 
 class RuleSet:
-    """The rules of one table, as expressions over a series table.
+    """The valid rules of one table, in order of precedence, as expressions over a series table.
 
     They read ``image_type``, ``protocol_name``, ``modality``, ``instance_count`` and
     ``slice_thickness``. A null signal matches nothing, and neither does an invalid rule.
@@ -72,30 +69,25 @@ class RuleSet:
 
     def __init__(self, table: DataFrame) -> None:
         self.table = table
-        self.rules = sorted(filter(None, map(Rule.from_row, settings_rows(table, "rules"))))
+        valid = filter(None, map(_valid_rule, table.collect()))
+        self.rules = sorted(valid, key=lambda rule: (rule["priority"], rule["rule_id"]))
+
+    def matches(self) -> Column:
+        """The matching rules, each with its ``rule_id`` and ``series_type``. The first one wins."""
+        matching = f"filter({rows_literal(self.rules, _RULE_FIELDS)}, rule -> {_MATCHES})"
+        return F.expr(bound("signals", _SIGNALS, matching))
 
     def series_type(self) -> Column:
         """The type given by the winning rule, or ``other``."""
-        branches = ((rule.condition, literal(rule.series_type)) for rule in self.rules)
-        return F.expr(first_match(branches, literal(UNCLASSIFIED)))
+        return _winning_type(self.matches())
 
     def is_volumetric(self) -> Column:
         """Whether a series is a true stack of slices: no scout, labelled or not, nor a reformat."""
         return self.series_type() == VOLUMETRIC
 
-    def winning_id(self) -> Column:
-        """The id of the winning rule; null if no rule matches."""
-        branches = ((rule.condition, literal(rule.rule_id)) for rule in self.rules)
-        return F.expr(f"bigint({first_match(branches)})")
 
-    def match_count(self) -> Column:
-        """The number of matching rules."""
-        return F.expr(sum_of([f"IF({rule.condition}, 1, 0)" for rule in self.rules]))
-
-    def matches(self) -> Column:
-        """A list with, for each rule, its id if it matches and null if not."""
-        ids = ", ".join(f"IF({rule.condition}, {literal(rule.rule_id)}, NULL)" for rule in self.rules)
-        return F.expr(f"CAST(array({ids}) AS array<bigint>)")
+def _winning_type(matches: Column) -> Column:
+    return F.coalesce(F.get(matches, 0)["series_type"], F.lit(UNCLASSIFIED))
 
 
 def classify(series: DataFrame, rules: RuleSet) -> DataFrame:
@@ -105,8 +97,12 @@ def classify(series: DataFrame, rules: RuleSet) -> DataFrame:
 
 def explain_classification(series: DataFrame, rules: RuleSet) -> DataFrame:
     """Add ``series_type``, the winning ``rule_id`` and the number of ``matched_rules``."""
-    details = {"rule_id": rules.winning_id(), "matched_rules": rules.match_count()}
-    return classify(series, rules).withColumns(details)
+    details = {
+        "series_type": _winning_type(F.col("_matches")),
+        "rule_id": F.get("_matches", 0)["rule_id"],
+        "matched_rules": F.size("_matches"),
+    }
+    return series.withColumn("_matches", rules.matches()).withColumns(details).drop("_matches")
 
 
 def series_per_type(series: DataFrame, rules: RuleSet) -> DataFrame:
@@ -117,10 +113,9 @@ def series_per_type(series: DataFrame, rules: RuleSet) -> DataFrame:
 def audit_rules(series: DataFrame, rules: RuleSet) -> DataFrame:
     """Every rule with how often it matches and wins, which exposes dead and invalid ones."""
     hits = (
-        series.withColumn("winner", rules.winning_id())
-        .select("winner", F.explode(rules.matches()).alias("rule_id"))
+        series.select(F.posexplode(rules.matches()["rule_id"]).alias("place", "rule_id"))
         .groupBy("rule_id")
-        .agg(F.count("*").alias("matched"), F.expr("count_if(rule_id = winner) AS won"))
+        .agg(F.count("*").alias("matched"), F.expr("count_if(place = 0) AS won"))
     )
     return (
         rules.table.join(hits, "rule_id", "left")
@@ -128,7 +123,7 @@ def audit_rules(series: DataFrame, rules: RuleSet) -> DataFrame:
             "rule_id",
             "priority",
             "series_type",
-            F.col("rule_id").isin([rule.rule_id for rule in rules.rules]).alias("is_valid"),
+            F.col("rule_id").isin([rule["rule_id"] for rule in rules.rules]).alias("is_valid"),
             F.zeroifnull("matched").alias("matched_series"),
             F.zeroifnull("won").alias("won_series"),
         )

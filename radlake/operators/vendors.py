@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from radlake.fields import SERIES_KEY
-from radlake.frames import any_of, require_columns, settings_rows
+from radlake.fields import SERIES_KEY, named
+from radlake.frames import any_of, join_on, require_columns
 from radlake.functions.exclusions import scout_free
 from radlake.functions.normalize import mentions, vendor
 from radlake.functions.numbers import percent
-from radlake.functions.sql import first_match, fits, literal
+from radlake.functions.sql import LIKE_FIELDS, bound, fits_row, like_parts, rows_literal
+from radlake.operators.extract import with_fields
 from radlake.operators.percentiles import exact_percentiles
-from radlake.operators.rules import RuleSet
+from radlake.operators.rules import VOLUMETRIC, RuleSet
 from radlake.operators.selection import Modalities, null_non_finite, select_series
 
 _SETTING_TYPES = {
@@ -41,7 +42,7 @@ class VendorConfig:
     def __init__(self, table: DataFrame) -> None:
         usable = null_non_finite(table).where("manufacturer_pattern IS NOT NULL")
         self.rows = sorted(
-            settings_rows(usable, "manufacturer configuration"),
+            usable.collect(),
             key=lambda row: (-len(row.manufacturer_pattern), _nulls_last(row, _SETTING_TYPES)),
         )
 
@@ -51,26 +52,20 @@ class VendorConfig:
 
     def group_setting(self) -> Column:
         """The row that gives a manufacturer its group, as a struct; null if none fits."""
-        return self._pick(lambda row: "false" if row.manufacturer_group is None else "true")
+        return _first_fit(row for row in self.rows if row.manufacturer_group is not None)
 
     def parameter_setting(self, parameter: str) -> Column:
         """The row with the limits of ``parameter`` for a series' manufacturer and modality."""
-        return self._pick(
-            lambda row: f"modality = {literal(row.modality)}"
-            if row.parameter_name == parameter
-            else "false"
-        )
+        return _first_fit((row for row in self.rows if row.parameter_name == parameter), "entry.modality = modality")
 
-    def _pick(self, applies: Callable[[Row], str]) -> Column:
-        branches = (
-            (
-                f"{applies(row)} AND {fits('upper(manufacturer)', row.manufacturer_pattern.upper())}",
-                f"struct({', '.join(literal(row[column]) for column in _SETTING_TYPES)})",
-            )
-            for row in self.rows
-        )
-        setting = ", ".join(f"{column}: {kind}" for column, kind in _SETTING_TYPES.items())
-        return F.expr(f"CAST({first_match(branches)} AS struct<{setting}>)")
+
+def _first_fit(rows: Iterable[Row], applies: str = "true") -> Column:
+    """The first ``entry`` of ``rows`` that ``applies`` and whose pattern fits the manufacturer."""
+    types = {**_SETTING_TYPES, "modality": "string"}
+    entries = ({**{c: row[c] for c in types}, **like_parts(row.manufacturer_pattern.upper())} for row in rows)
+    listed = rows_literal(entries, ", ".join([*(f"{column}: {kind}" for column, kind in types.items()), LIKE_FIELDS]))
+    fitting = f"filter({listed}, entry -> {applies} AND {fits_row('maker', 'entry')})"
+    return F.expr(bound("maker", "upper(manufacturer)", f"get({fitting}, 0)"))
 
 
 def configured_groups(series: DataFrame, config: VendorConfig) -> DataFrame:
@@ -185,3 +180,34 @@ def compare_manufacturers(
     volumes = select_series(series, modalities).where(rules.is_volumetric())
     spread = exact_percentiles(volumes, ["manufacturer"], parameter, fractions)
     return spread.select("manufacturer", F.col("row_count").alias("series_count"), "mean", *fractions)
+
+
+def thickness_before_and_after(
+    raw: DataFrame, curated: DataFrame, modality: str, limits: Mapping[str, float], others: float | None = None
+) -> DataFrame:
+    """Per manufacturer, the slice thickness of all raw rows next to that of the curated volumetric series.
+
+    ``curated`` is a classified series table. ``thin_series`` counts its series under ``meets_limit``.
+    """
+    keys = ["manufacturer"]
+    before = (
+        with_fields(raw, named("modality", "manufacturer", "slice_thickness"))
+        .where(F.col("modality") == modality)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("raw_rows"), F.avg("slice_thickness").alias("raw_avg_mm"))
+    )
+    volumes = select_series(curated, modality).where(F.col("series_type") == VOLUMETRIC)
+    thin = volumes.groupBy(*keys).agg(F.count_if(meets_limit("slice_thickness", limits, others)).alias("thin"))
+    after = join_on(exact_percentiles(volumes, keys, "slice_thickness", {"p50_mm": 0.5}), thin, keys)
+    return (
+        before.unionByName(after, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            F.zeroifnull(F.max("raw_rows")).alias("raw_rows"),
+            F.max("raw_avg_mm").alias("raw_avg_mm"),
+            F.zeroifnull(F.max("row_count")).alias("series_count"),
+            F.max("mean").alias("avg_mm"),
+            F.max("p50_mm").alias("p50_mm"),
+            F.zeroifnull(F.max("thin")).alias("thin_series"),
+        )
+    )
