@@ -6,16 +6,18 @@ import functools
 import operator
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radlake.functions.sql import identifier
 
-# A million rows of two 64-character ids take some 200 MB on each executor.
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 64 << 20
 
-# Hand-kept tables have a few dozen rows. Each row becomes a branch of one expression.
-SETTINGS_ROW_LIMIT = 1_000
+# What a row and each of its values take in a hash table, beside the bytes of its texts.
+_ROW_BYTES, _VALUE_BYTES = 32, 16
+
+# A key filter has 2 ** 21 words at most, or some 64 MB when broadcast, however many keys it holds.
+_FILTER_WORD_BITS = 21
 
 
 def require_columns(table: DataFrame, columns: Iterable[str]) -> None:
@@ -56,21 +58,30 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count narrow rows and mark them for broadcast, unless they exceed ``BROADCAST_ROW_LIMIT``."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROW_LIMIT else rows
+    """Measure rows of numbers and texts, and mark them for broadcast if within ``BROADCAST_BYTE_LIMIT``."""
+    texts = (F.zeroifnull(F.octet_length(identifier(name))) for name, kind in rows.dtypes if kind == "string")
+    size = sum(texts, F.lit(_ROW_BYTES + _VALUE_BYTES * len(rows.columns)))
+    return F.broadcast(rows) if (rows.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTE_LIMIT else rows
 
 
-def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose ``keys`` occur in ``wanted``, which has each key once and is read twice.
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose ``keys`` occur in ``wanted`` and a few others, picked where they lie.
 
-    With few keys, ``rows`` is filtered where it lies. With many, both sides are shuffled.
+    The keys are broadcast as a Bloom filter of bounded size. Of the other rows, it lets about one
+    in a hundred through at ten million keys, and most of them beyond a hundred million.
     """
-    return join_on(rows, broadcast_if_small(wanted.select(*keys)), keys, "left_semi")
+    hashed = f"xxhash64({', '.join(map(identifier, keys))})"
+    word = F.expr(f"shiftrightunsigned({hashed}, {64 - _FILTER_WORD_BITS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
+    alike = wanted.select(*(wanted[key].cast(rows.schema[key].dataType) for key in keys))
+    words = alike.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
 
 
-def settings_rows(table: DataFrame, what: str) -> list[Row]:
-    """All rows of a hand-kept table that is to become an expression; refuses a large one."""
-    rows = table.take(SETTINGS_ROW_LIMIT + 1)
-    if len(rows) > SETTINGS_ROW_LIMIT:
-        raise ValueError(f"The {what} table has over {SETTINGS_ROW_LIMIT} rows; is it the right one?")
-    return rows
+def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` occur in ``wanted``, which has each key once and is read twice.
+
+    If Spark has to shuffle for this, it moves only the rows that ``narrowed_to`` leaves.
+    """
+    return join_on(narrowed_to(rows, wanted, keys), wanted.select(*keys), keys, "left_semi")

@@ -1,39 +1,44 @@
 """Exact parsing of JSON text with Spark's own parsers, as SQL expressions.
 
-Left to themselves those parsers ignore trailing text, return parts of broken
-JSON and respell numbers (``5.000`` as ``5.0``). The helpers here close these gaps
-while well-formed text is still parsed only once.
+Left to themselves those parsers ignore trailing text, return parts of broken JSON, lose
+their place after a value of the wrong shape, respell numbers (``5.000`` as ``5.0``) and
+copy no more than 1,000 levels. Usual text meets none of this and is parsed once. The rest is
+first cut into tokens and flattened, so that each value reads the same by either route.
 """
 
 from __future__ import annotations
 
+from radlake.functions.sql import bound
+
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'misfit')"
+    f" 'maxNestingDepth', '{2**31 - 1}', 'columnNameOfCorruptRecord', 'misfit')"
 )
 
-# A first element that is a number which would be respelled: one with an exponent or
-# trailing zeros, or one that is very small, very long or very large.
+# A number that would be respelled: minus zero, one with an exponent or trailing zeros,
+# or one that is very small, very long or very large.
 _FRAGILE_NUMBER = (
-    r'"Value"(?!:\[")\s*:\s*\[\s*(?=-?(?:[\d.]++[eE]|\d++\.(?:\d+0\b|000|\d{9})|\d{8,}\.))'
-    r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
+    r"[\[,:]\s*+(?=[-\d][-+.\deE]*+\s*+[,\]}])"
+    r"(?:-0(?!\.)|-?(?:[\d.]++[eE]|\d++\.(?:\d+0\b|000|\d{9})|\d{8,}\.))"
 )
-_WAS_NUMBER = '"wasNumber":true,'
+# What such a number, or an object or list around it, looks like after parsing.
+_RESPELLED = r"(?m)^(?:-?\d++\.\d++(?:E|$)|0$|[\[{])"
 
-# What the condition ``unless`` of ``parse_quickly`` calls the parsed value.
-PARSED = "parsed.body[0]"
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},:]|[^\s"\[\]{},:]++'
 
+# What the condition ``doubtful`` of ``parse`` calls the parsed value.
+PARSED = "parsed.body[0]"
 
-def _enclose(json: str) -> str:
-    """Make the text the first of two values in a list, which trailing text would break or extend."""
-    return f"""concat('{{"body":[', {json}, ',null]}}')"""
 
+def parse(json: str, shape: str, depth: int, doubtful: str = "false") -> str:
+    """Read the type ``shape`` from exactly one valid JSON value, with null for parts of another shape.
 
-def parse_quickly(json: str, shape: str, unless: str = "false") -> str:
-    """Read the type ``shape`` and skip the rest; null also if any part has another shape."""
-    parsed = f"from_json({_enclose(json)}, 'body array<{shape}>, misfit string', {_STRICT})"
-    sound = f"parsed.misfit IS NULL AND size(parsed.body) = 2 AND ({unless}) IS NOT TRUE"
-    return f"get(filter(array({parsed}), parsed -> {sound}), 0).body[0]"
+    ``depth`` is the number of objects and lists around the innermost strings of ``shape``.
+    Numbers keep their spelling in the rows for which the condition ``doubtful`` holds.
+    """
+    is_valid = f"{_parse_quickly(json, 'struct<>')} IS NOT NULL"
+    carefully = parse_leniently(f"IF({is_valid}, {_flatten(json, depth)}, NULL)", shape)
+    return f"coalesce({_parse_quickly(json, shape, unless=doubtful)}, {carefully})"
 
 
 def parse_leniently(json: str, shape: str) -> str:
@@ -42,29 +47,61 @@ def parse_leniently(json: str, shape: str) -> str:
     return f"get(filter(array({body}), body -> size(body) = 2), 0)[0]"
 
 
-def parse(json: str, shape: str) -> str:
-    """Read ``shape`` from exactly one valid JSON value, the slow way only where needed."""
-    return f"coalesce({parse_quickly(json, shape)}, {parse_leniently(json, shape)})"
-
-
 def rewrite(json: str, pattern: str, replacement: str) -> str:
     """Replace a rare pattern. Testing first spares all other rows a copy."""
     replaced = f"regexp_replace({json}, r'{pattern}', '{replacement}')"
     return f"IF({json} RLIKE r'{pattern}', {replaced}, {json})"
 
 
+def has_fragile_number(json: str) -> str:
+    """Whether the text may hold a number that parsing would respell."""
+    return f"{json} RLIKE r'{_FRAGILE_NUMBER}'"
+
+
 def may_be_respelled(json: str, texts: list[str]) -> str:
-    """Whether one of ``texts``, which were parsed from ``json``, may have lost its spelling."""
-    looks = " OR ".join(rf"{text} RLIKE r'^-?\d++\.\d++(E|$)'" for text in texts)
-    return f"({looks}) AND {json} RLIKE r'{_FRAGILE_NUMBER}'" if texts else "false"
+    """Whether one of some texts or lists of texts, parsed from ``json``, may have lost its spelling."""
+    looks = rf"concat_ws('\n', {', '.join(texts)}) RLIKE r'{_RESPELLED}'"
+    return f"{looks} AND {has_fragile_number(json)}" if texts else "false"
+
 
+def _enclose(json: str) -> str:
+    """Make the text the first of two values in a list, which trailing text would break or extend."""
+    return f"""concat('{{"body":[', {json}, ',null]}}')"""
 
-def quote_numbers(json: str) -> str:
-    """Turn first elements that would lose their spelling into strings, and mark their tags."""
-    return rewrite(json, _FRAGILE_NUMBER, f'{_WAS_NUMBER}"Value":["$1"')
+
+def _parse_quickly(json: str, shape: str, unless: str = "false") -> str:
+    """Read the type ``shape`` and skip the rest; null also if any part has another shape."""
+    parsed = f"from_json({_enclose(json)}, 'body array<{shape}>, misfit string', {_STRICT})"
+    sound = f"parsed.misfit IS NULL AND size(parsed.body) = 2 AND ({unless}) IS NOT TRUE"
+    return f"get(filter(array({parsed}), parsed -> {sound}), 0).body[0]"
 
 
-def unquote_numbers(element: str) -> str:
-    """Undo ``quote_numbers`` in an element that is shown as the JSON of a sequence item."""
-    restored = rf"""regexp_replace({element}, r'{_WAS_NUMBER}("Value":\[)"([^"]*)"', '$1$2')"""
-    return f"IF(startswith({element}, '{{'), {restored}, {element})"
+def _flatten(json: str, depth: int) -> str:
+    """Valid JSON with its numbers, and its objects and lists inside ``depth`` others, as strings.
+
+    An opening bracket lies inside ``depth`` others if that many more brackets have been opened
+    than closed before it, which the two lists of positions show without a running count.
+    """
+    unescaped = """btrim(get_json_object(concat('[', token, ']'), '$'), '[]')"""
+    compact = f"""array_join(transform(run, token -> IF(startswith(token, '"'), {unescaped}, token)), '')"""
+    inner = rf"""concat('"', regexp_replace({compact}, r'["\\]', r'\\$0'), '"')"""
+    outer = r"""array_join(transform(run, token -> regexp_replace(token, r'^[-\d].*', '"$0"')), '')"""
+    places = "sequence(1, size(tokens))"
+    steps = {
+        "tokens": f"regexp_extract_all({json}, r'{_TOKEN}', 0)",
+        "opens": f"filter({places}, p -> get(tokens, p - 1) IN ('{{', '['))",
+        "closes": f"filter({places}, p -> get(tokens, p - 1) IN ('}}', ']'))",
+        "cuts": f"""sort_array(concat(
+            array(1, size(tokens) + 1),
+            filter(opens, (p, n) -> p < get(closes, n - {depth}) AND p > nvl(get(closes, n - {depth + 1}), 0)),
+            transform(
+                filter(closes, (p, n) -> p > get(opens, n + {depth}) AND p <= nvl(get(opens, n + {depth + 1}), p)),
+                p -> p + 1
+            )
+        ))""",
+    }
+    runs = "transform(sequence(1, size(cuts) - 1), n -> slice(tokens, cuts[n - 1], cuts[n] - cuts[n - 1]))"
+    flat = f"array_join(transform({runs}, (run, n) -> IF(n % 2 = 0, {outer}, {inner})), '')"
+    for name, value in reversed(steps.items()):
+        flat = bound(name, value, flat)
+    return flat

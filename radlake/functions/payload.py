@@ -16,14 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, VariantType
 
 from radlake.functions import json_text
-from radlake.functions.sql import identifier, literal
+from radlake.functions.sql import bound, identifier, literal
 from radlake.functions.values import READERS
 
 DECODED = "_tags"
 
 _TAG_ID = re.compile("[0-9A-F]{8}")
 _ALL_TAGS = "map<string, struct<vr: string, Value: array<string>, BulkDataURI: string>>"
-_SPELLING_MATTERS = ("raw", "text", "date", "time", "datetime")
+_SPELLING_MATTERS = ("raw", "text", "list", "date", "time", "datetime")
+
+# An element lies inside three levels of JSON: the object of tags, its tag, and the list of values.
+_LEVELS_PER_TAG = 3
 
 TagPath = tuple[str, ...]
 
@@ -135,21 +138,21 @@ class Payload:
                 for tag, kind in types.items()
             )
             return f"struct({', '.join(tags)})"
-        texts = [
-            f"get({_elements_at(json_text.PARSED, path)}, 0)"
-            for field in fields
-            for path in field.paths
-            if field.kind in _SPELLING_MATTERS
-        ]
-        shape = _struct_type(types)
+        paths = [(field.kind, path) for field in fields for path in field.paths]
+        texts = [_elements_at(json_text.PARSED, path) for kind, path in paths if kind in _SPELLING_MATTERS]
+        depth = _LEVELS_PER_TAG * max((len(path) for _, path in paths), default=1)
         doubtful = json_text.may_be_respelled(self._column, texts)
-        quickly = json_text.parse_quickly(self._column, shape, unless=doubtful)
-        carefully = json_text.parse_leniently(json_text.quote_numbers(self._column), shape)
-        return f"coalesce({quickly}, {carefully})"
+        return json_text.parse(self._column, _struct_type(types), depth, doubtful)
+
+    def all_tags(self, spelled: Sequence[Field] | None = None) -> str:
+        """A map from every top-level key to its vr, elements as text and bulk address.
 
-    def all_tags(self) -> str:
-        """A map from every top-level key to its vr, elements as text and bulk address."""
-        return self._decode(_ALL_TAGS, json_text.quote_numbers(self._column))
+        Numbers keep their spelling. It is faster to ask that only for the fields ``spelled``.
+        """
+        if spelled is None:
+            return self._decode(_ALL_TAGS, json_text.has_fragile_number(self._column))
+        texts = [_elements_at(json_text.PARSED, path) for field in spelled for path in field.paths]
+        return self._decode(_ALL_TAGS, json_text.may_be_respelled(self._column, texts))
 
     def tag_texts(self) -> str:
         """A map from every top-level key to a map of its parts, with a ``Value`` list as JSON text.
@@ -157,7 +160,9 @@ class Payload:
         Unlike ``all_tags``, this shows the JSON type of each element.
         """
         without_text_values = json_text.rewrite(self.text(), r'"Value"(?=\s*:\s*")', '"Text"')
-        return json_text.parse(without_text_values, "map<string, map<string, string>>")
+        doubtful = json_text.has_fragile_number("text")
+        parsed = json_text.parse("text", "map<string, map<string, string>>", _LEVELS_PER_TAG - 1, doubtful)
+        return bound("text", without_text_values, parsed)
 
     def read(self, field: Field) -> str:
         """A field's value, from the column ``DECODED`` made by ``tags_for`` or ``all_tags``."""
@@ -166,14 +171,15 @@ class Payload:
             items = _elements_at(DECODED, path[:1])
             return f"transform({items}, item -> {_typed(field, 'item', path[1:])})"
         values = [_typed(field, DECODED, path) for path in field.paths]
-        if field.kind == "text":
-            tests = (self._is_no_text(path, field.element) for path in field.paths)
+        if field.kind == "text" or (field.kind == "int" and self.is_variant):
+            misfits = self._is_no_text if field.kind == "text" else self._is_decimal
+            tests = (misfits(path, field.element) for path in field.paths)
             values = [f"IF({test}, NULL, {value})" for test, value in zip(tests, values)]
         return f"coalesce({', '.join(values)})"
 
     def keys(self) -> str:
         """The top-level keys, as written."""
-        return f"map_keys({self._decode('map<string, struct<>>', self._column)})"
+        return f"map_keys({self._decode('map<string, struct<>>')})"
 
     def variant(self) -> str:
         """The payload as a VARIANT."""
@@ -210,12 +216,18 @@ class Payload:
         """Whether an element is an object, list or boolean. Only one that looks so is checked."""
         text = f"get({_elements_at(DECODED, path)}, {element})"
         looks = f"ascii({text}) IN (ascii('{{'), ascii('[')) OR {text} IN ('true', 'false')"
-        whole = self._column if self.is_variant else f"try_parse_json({self._column})"
-        found = f"try_variant_get({whole}, '$.{'.Value[0].'.join(path)}.Value[{element}]')"
         # Not AND: Spark would share the second parse between fields and run it on every row.
-        return f"IF({looks}, schema_of_variant({found}) != 'STRING', false)"
+        return f"IF({looks}, {self._json_type(path, element)} != 'STRING', false)"
+
+    def _is_decimal(self, path: TagPath, element: int) -> str:
+        """Whether an element was written with a point, which VARIANT drops from the text of ``512.0``."""
+        return f"startswith({self._json_type(path, element)}, 'DECIMAL')"
+
+    def _json_type(self, path: TagPath, element: int) -> str:
+        whole = self._column if self.is_variant else f"try_parse_json({self._column})"
+        return f"schema_of_variant(try_variant_get({whole}, '$.{'.Value[0].'.join(path)}.Value[{element}]'))"
 
-    def _decode(self, shape: str, text: str) -> str:
+    def _decode(self, shape: str, doubtful: str = "false") -> str:
         if self.is_variant:
             return f"try_variant_get({self._column}, '$', '{shape}')"
-        return json_text.parse(text, shape)
+        return json_text.parse(self._column, shape, _LEVELS_PER_TAG, doubtful)

@@ -1,15 +1,16 @@
 """Flattening the nested sequences of one payload into a list.
 
 Nesting has no fixed depth, which Spark's expressions cannot follow, so these two
-walks are the library's only Python on executors. They run on Arrow batches, and
-only for rows that have sequences; all reading, typing and counting stays in Spark.
+walks run in Python, without recursion. They run on Arrow batches, and only for
+rows that have sequences; all reading, typing and counting stays in Spark.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import sys
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
@@ -21,28 +22,62 @@ from pyspark.sql.pandas.types import from_arrow_type
 # Sent along with each task, so that executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]++|\\.)*+"|[\[\]{}])')
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+
+def _load(text: str, children: Sequence[object] = ()) -> object:
+    """Parse JSON, keeping numbers as text. Each ``NaN`` in it stands for the next of ``children``."""
+    waiting = deque(children)
+
+    def next_child(constant: str) -> object:
+        if not waiting:
+            raise ValueError(f"{constant} is not JSON")
+        return waiting.popleft()
+
+    return json.loads(text, parse_float=str, parse_int=str, parse_constant=next_child)
+
+
+def _load_inside_out(text: str) -> object:
+    """Parse JSON of any depth, one object or list at a time."""
+    unclosed: list[tuple[list[str], list[object]]] = [([], [])]
+    for token in _STRING_OR_BRACKET.split(text):
+        if token in ("[", "{"):
+            unclosed.append(([], []))
+        unclosed[-1][0].append(token)
+        if token in ("]", "}") and len(unclosed) > 1:
+            tokens, children = unclosed.pop()
+            unclosed[-1][0].append("NaN")
+            unclosed[-1][1].append(_load("".join(tokens), children))
+    if len(unclosed) > 1:
+        raise ValueError("The text ends inside an object or list")
+    return _load("".join(unclosed[0][0]), unclosed[0][1])
 
 
 def _parse(text: str | None) -> object:
     try:
-        return json.loads(text or "", parse_float=str, parse_int=str, parse_constant=_refuse)
-    except (ValueError, RecursionError):
+        try:
+            return _load(text or "")
+        except RecursionError:
+            return _load_inside_out(text)
+    except ValueError:
         return None
 
 
+def _utf8(text: str) -> bytes:
+    """JSON may hold half a surrogate pair, which UTF-8 cannot; Spark reads it as a question mark."""
+    return text.encode(errors="replace")
+
+
 def _elements(item: object, key: str) -> list:
     tag = item.get(key) if isinstance(item, dict) else None
     elements = tag.get("Value") if isinstance(tag, dict) else None
     return elements if isinstance(elements, list) else []
 
 
-def _text_at(item: object, path: Sequence[str]) -> str | None:
+def _text_at(item: object, path: Sequence[str]) -> bytes | None:
     for key in path:
         item = next(iter(_elements(item, key)), None)
-    return item if isinstance(item, str) else None
+    return _utf8(item) if isinstance(item, str) else None
 
 
 def _as_rows(walk: Callable[..., list[tuple]], row: Mapping[str, pa.DataType], tree: Column) -> Column:
@@ -67,7 +102,7 @@ def nested_paths(payload: Column) -> Column:
                     counts[*above, key] += 1
                 if isinstance(tag, dict) and tag.get("vr") == "SQ":
                     pending += [((*above, key), inner) for inner in _elements(item, key)]
-        return [("/".join(keys).encode(errors="replace"), len(keys), n) for keys, n in counts.items()]
+        return [(_utf8("/".join(keys)), len(keys), n) for keys, n in counts.items()]
 
     row = {"path": pa.string(), "depth": pa.int32(), "occurrences": pa.int64()}
     return _as_rows(walk, row, payload)
@@ -88,17 +123,16 @@ def outline(items: Column, children: str, parts: Mapping[str, Sequence[str]]) ->
 
     def walk(texts: list[str] | None) -> list[tuple]:
         entries = []
-
-        def visit(item: object) -> None:
-            place = len(entries)
-            entries.append(None)
-            for child in _elements(item, children):
-                visit(child)
-            read = (_text_at(item, path) for path in parts.values())
-            entries[place] = (*read, len(entries) - place - 1)
-
-        for text in texts or ():
-            visit(_parse(text))
+        # An item waits twice: to be entered, and with its place to be filled in after its descendants.
+        pending = [(_parse(text), None) for text in reversed(texts or ())]
+        while pending:
+            item, place = pending.pop()
+            if place is None:
+                pending.append((item, len(entries)))
+                pending += [(child, None) for child in reversed(_elements(item, children))]
+                entries.append(None)
+            else:
+                entries[place] = (*(_text_at(item, path) for path in parts.values()), len(entries) - place - 1)
         return entries
 
     return _as_rows(walk, {**dict.fromkeys(parts, pa.string()), "descendants": pa.int32()}, items)

@@ -30,6 +30,15 @@ ID_NAME_VARIANTS = {
     INSTANCE: ("sop_instance_uid", "sop_uid", "instance_uid", "sopinstanceuid"),
 }
 
+# The tags that say when an instance was acquired, and the moment that they give.
+ACQUISITION_FIELDS = (
+    BY_NAME["acquisition_date"],
+    BY_NAME["acquisition_time"].but(kind="time"),
+    Field("acquisition_datetime", "0008002A", "datetime"),
+)
+_FROM_DATE_AND_TIME = at_time("acquisition_date", "acquisition_time")
+ACQUIRED_AT = f"coalesce({_FROM_DATE_AND_TIME}, acquisition_datetime)"
+
 
 def _add_fields(raw: DataFrame, payload: Payload, tags: str, fields: Sequence[Field]) -> DataFrame:
     replaced = {DECODED, *(field.name for field in fields)}
@@ -44,10 +53,12 @@ def with_fields(raw: DataFrame, fields: Sequence[Field], payload: str = PAYLOAD)
     return _add_fields(raw, stored, stored.tags_for(fields), fields)
 
 
-def with_all_tags(raw: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
-    """Like ``with_fields`` for top-level fields, with ``DECODED`` as a map of all tags."""
+def with_all_tags(
+    raw: DataFrame, fields: Sequence[Field] = (), spelled: Sequence[Field] | None = None
+) -> DataFrame:
+    """Like ``with_fields`` for top-level fields, with ``DECODED`` as the map ``Payload.all_tags``."""
     stored = Payload.of(raw, PAYLOAD)
-    return _add_fields(raw, stored, stored.all_tags(), fields)
+    return _add_fields(raw, stored, stored.all_tags(spelled), fields)
 
 
 def with_tag_count(raw: DataFrame) -> DataFrame:
@@ -108,19 +119,11 @@ def extract_instances(
 
 def acquisition_timestamps(raw: DataFrame) -> DataFrame:
     """When each instance was acquired: from its date and time tags, else from its datetime tag."""
-    fields = [
-        BY_NAME["acquisition_date"],
-        BY_NAME["acquisition_time"].but(kind="time"),
-        Field("whole", "0008002A", "datetime"),
-    ]
-    in_parts = at_time("acquisition_date", "acquisition_time")
-    moments = with_fields(raw, fields).selectExpr(INSTANCE, "whole", f"{in_parts} AS parts")
-    acquired = F.coalesce("parts", "whole")
-    return moments.select(
+    return with_fields(raw, ACQUISITION_FIELDS).select(
         INSTANCE,
-        acquired.alias("acquired_at"),
-        F.timestamp_seconds(F.unix_seconds(acquired)).alias("acquired_second"),
-        F.when(F.isnotnull("parts"), "date_and_time")
-        .when(F.isnotnull("whole"), "datetime")
+        F.expr(ACQUIRED_AT).alias("acquired_at"),
+        F.timestamp_seconds(F.unix_seconds(F.expr(ACQUIRED_AT))).alias("acquired_second"),
+        F.when(F.isnotnull(F.expr(_FROM_DATE_AND_TIME)), "date_and_time")
+        .when(F.isnotnull("acquisition_datetime"), "datetime")
         .alias("time_source"),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from radlake.fields import DIRECT_IDENTIFIERS, FREE_TEXT, named
 from radlake.frames import join_on, require_columns
 from radlake.functions.ages import DAYS_PER_UNIT, age_days, age_number, age_years
+from radlake.functions.payload import Field
 from radlake.functions.periods import period_start
 from radlake.functions.sql import identifier
 from radlake.operators.extract import with_fields
@@ -48,9 +49,10 @@ def screen_columns(requested: Sequence[str], allow_free_text: bool = False) -> S
     )
 
 
-def refuse_identifiers(*tag_ids: str | None) -> None:
-    """Fail if one of the tags is a direct identifier, under whatever name it was asked for."""
-    blocked = [tag_id for tag_id in tag_ids if tag_id in IDENTIFIER_TAGS]
+def refuse_identifiers(*wanted: Field | str | None) -> None:
+    """Fail if a tag id is a direct identifier, or if any path of a field leads to or through one."""
+    paths = (path for one in wanted for path in (one.paths if isinstance(one, Field) else [[one]]))
+    blocked = [tag_id for path in paths for tag_id in path if tag_id in IDENTIFIER_TAGS]
     if blocked:
         raise ValueError(f"Tags {blocked} are direct identifiers; their values are never shown")
 
@@ -97,6 +99,20 @@ def small_cells(rows: DataFrame, quasi_identifiers: Sequence[str], k: int = INTE
     return _cells(rows, quasi_identifiers, k).where(F.col("cell_size") < k)
 
 
+def release_cells(rows: DataFrame, kept: Sequence[str], droppable: str, k: int = INTERNAL_K) -> DataFrame:
+    """For each cell of the columns ``kept`` and ``droppable``, whether and how its rows may be released.
+
+    A cell of ``k`` rows or more is released whole. The rows of the others lose ``droppable``
+    (``is_merged``) and form cells again among themselves. ``cell_size`` counts the rows of the
+    cell in which they end up, and is null if that is still too small. ``own_rows`` counts their own.
+    """
+    cells = _cells(rows, [*kept, droppable], k).withColumnRenamed("cell_size", "own_rows")
+    cells = cells.withColumn("is_merged", F.col("own_rows") < k)
+    merged = cells.groupBy(*kept).agg(F.expr("sum(IF(is_merged, own_rows, 0)) AS merged_rows"))
+    size = F.expr("IF(is_merged, merged_rows, own_rows)")
+    return join_on(cells, merged, kept).withColumn("cell_size", F.when(size >= k, size)).drop("merged_rows")
+
+
 def suppressed_counts(
     rows: DataFrame, quasi_identifiers: Sequence[str], k: int = EXTERNAL_K
 ) -> DataFrame:

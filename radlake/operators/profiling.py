@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from radlake.fields import ID_FIELDS, INSTANCE, PAYLOAD, SERIES, STUDY, named
 from radlake.frames import evaluate_once
-from radlake.functions.json_text import quote_numbers
 from radlake.functions.payload import Payload
 from radlake.functions.sql import first_match, identifier, is_in, literal
 from radlake.operators.extract import with_fields, with_tag_count
@@ -129,9 +128,8 @@ def approx_tag_cardinality(raw: DataFrame) -> DataFrame:
         WHEN contains(elements, '\\') THEN get_json_object(elements, '$[0]')
         ELSE substring_index(substring_index(elements, '"', 2), '"', -1)
     END"""
-    as_written = raw.withColumn(PAYLOAD, F.expr(quote_numbers(Payload.of(raw, PAYLOAD).text())))
     return (
-        _typed_tags(as_written)
+        _typed_tags(raw)
         .where("value_kind IN ('string', 'number')")
         .groupBy(F.upper("tag_key").alias("tag_id"))
         .agg(F.count("*").alias("value_count"), _approx_distinct(first).alias("approx_distinct"))

@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from radlake.fields import INSTANCE, PAYLOAD, SERIES_KEY, SERIES_KEY_FIELDS, named
 from radlake.frames import all_of, evaluate_once, join_on
-from radlake.functions.json_text import unquote_numbers
 from radlake.functions.numbers import percent
 from radlake.functions.payload import DECODED, Field, Payload
 from radlake.functions.sql import identifier, is_in, literal, qualified
@@ -22,7 +21,7 @@ from radlake.functions.values import READERS
 from radlake.operators.dictionary import PREFERRED_ENTRY, tag_id_of, with_keywords
 from radlake.operators.extract import tag_rows, with_all_tags, with_fields
 from radlake.operators.privacy import IDENTIFIER_TAGS, refuse_identifiers
-from radlake.operators.series import first_value, roll_up
+from radlake.operators.series import first_pick, first_value, roll_up
 
 # The name shown for a tag that the dictionary lacks.
 UNKNOWN_TAG_NAME = "(unknown — possibly private/vendor tag)"
@@ -31,26 +30,49 @@ UNKNOWN_TAG_NAME = "(unknown — possibly private/vendor tag)"
 CODED_AND_NUMERIC_VRS = ("CS", "DS", "IS", "US", "FD", "FL")
 
 
+def _filled_tags(vrs: Sequence[str] | None = None) -> str:
+    """The entries of ``DECODED`` that have a first element, and one of ``vrs`` if any are given."""
+    has_vr = "true" if vrs is None else is_in("tag.vr", vrs)
+    return f"map_filter({DECODED}, (key, tag) -> get(tag.Value, 0) IS NOT NULL AND {has_vr})"
+
+
+def _series_values_sql(raw: str, payload: Payload, vrs: Sequence[str] | None = None) -> str:
+    """A query for the ``pick`` of each series and filled tag: instance id, value and vr.
+
+    Among instances with the same filled keys, only the smallest id can give a value. Each task
+    therefore keeps just those of its rows, usually one per series, before any tag becomes a row.
+    """
+    study, series = (payload.read(field) for field in SERIES_KEY_FIELDS)
+    return f"""
+        WITH instances AS (
+            SELECT {study} AS study_uid, {series} AS series_uid, {INSTANCE}, {identifier(payload.name)},
+                   xxhash64(map_keys({_filled_tags(vrs)})) AS filled_keys, spark_partition_id() AS task
+            FROM {raw}
+            LATERAL VIEW explode(array({payload.all_tags(spelled=SERIES_KEY_FIELDS)})) AS {DECODED}
+        ), ranked AS (
+            SELECT *, rank() OVER (
+                PARTITION BY filled_keys, series_uid, study_uid, task ORDER BY {INSTANCE}
+            ) AS place
+            FROM instances
+        )
+        SELECT study_uid, series_uid, upper(key) AS tag_id,
+               min(struct({INSTANCE}, get(tag.Value, 0) AS value, tag.vr)) AS pick
+        FROM (SELECT * FROM ranked WHERE place = 1)
+        LATERAL VIEW explode(array({payload.all_tags()})) AS {DECODED}
+        LATERAL VIEW explode({_filled_tags(vrs)}) AS key, tag
+        GROUP BY ALL
+    """
+
+
 def long_view_sql(raw_table: str, payload: Payload, lookup_table: str) -> str:
     """The query behind the long view: one row per series and tag, with keyword, name and value.
 
     It is SQL text so that it can be stored as a view. Direct identifiers keep
     their row but not their value.
     """
-    study, series = (payload.read(field) for field in SERIES_KEY_FIELDS)
     return f"""
-        WITH instances AS (
-            SELECT {study} AS study_uid, {series} AS series_uid, {INSTANCE}, {DECODED}
-            FROM {qualified(raw_table)}
-            LATERAL VIEW explode(array({payload.all_tags()})) AS {DECODED}
-        ), elements AS (
-            SELECT study_uid, series_uid, {INSTANCE},
-                   upper(key) AS tag_id, tag.vr, get(tag.Value, 0) AS value
-            FROM instances LATERAL VIEW explode({DECODED}) AS key, tag
-        ), picks AS (
-            SELECT study_uid, series_uid, tag_id, min(struct({INSTANCE}, value, vr)) AS pick
-            FROM elements WHERE value IS NOT NULL
-            GROUP BY ALL
+        WITH picks AS (
+            {_series_values_sql(qualified(raw_table), payload)}
         ), entries AS (
             SELECT tag_id, {PREFERRED_ENTRY} AS entry FROM {qualified(lookup_table)} GROUP BY ALL
         )
@@ -58,23 +80,27 @@ def long_view_sql(raw_table: str, payload: Payload, lookup_table: str) -> str:
                coalesce(entry.tag_keyword, tag_id) AS tag_keyword,
                coalesce(entry.tag_name, {literal(UNKNOWN_TAG_NAME)}) AS tag_name,
                pick.vr,
-               IF({is_in("tag_id", IDENTIFIER_TAGS)}, NULL, {unquote_numbers("pick.value")}) AS value
+               IF({is_in("tag_id", IDENTIFIER_TAGS)}, NULL, pick.value) AS value
         FROM picks LEFT JOIN entries USING (tag_id)
     """
 
 
-def _filled(tag: str) -> Column:
-    """An aggregate for a series' set of filled tags, which does not grow with its instances."""
-    return F.collect_set(F.when(F.isnotnull("value"), F.col(tag))).alias("tags")
+def _key_sets(raw: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
+    """Each row's series ids and ``fields``, and its filled ``keys`` as one list."""
+    fields = [*SERIES_KEY_FIELDS, *fields]
+    return with_all_tags(raw, fields, spelled=fields).withColumn("keys", F.expr(f"map_keys({_filled_tags()})"))
 
 
 def tag_inventory(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every tag that has a value somewhere, and the share of all series that have it."""
     # Each series also counts under a null key, which yields the total from the same shuffle.
     counts = (
-        tag_rows(raw, SERIES_KEY_FIELDS)
+        _key_sets(raw)
+        .select(*SERIES_KEY, "keys")
+        .distinct()
+        .select(*SERIES_KEY, F.explode_outer("keys").alias("key"))
         .groupBy(*SERIES_KEY)
-        .agg(_filled("tag_id"))
+        .agg(F.collect_set(F.upper("key")).alias("tags"))
         .selectExpr("explode(array_append(tags, NULL)) AS key")
         .groupBy("key")
         .agg(F.count("*").alias("series_with_value"))
@@ -87,14 +113,23 @@ def tag_inventory(raw: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def tags_only_on(raw: DataFrame, lookup: DataFrame, modality: str, never_on: str) -> DataFrame:
     """The keywords that series of ``modality`` have and no series of ``never_on`` has."""
-    return (
-        with_keywords(tag_rows(raw, [*SERIES_KEY_FIELDS, *named("modality")]), lookup)
+    tags = (
+        _key_sets(raw, named("modality"))
+        .groupBy(*SERIES_KEY, F.xxhash64("keys"))
+        .agg(F.any_value("keys").alias("keys"), F.expr(first_pick("modality")).alias("pick"))
+        .select(*SERIES_KEY, "pick", F.explode_outer("keys").alias("key"))
         .groupBy(*SERIES_KEY)
-        .agg(_filled("tag_keyword"), first_value("modality"))
+        .agg(F.collect_set(F.upper("key")).alias("tags"), F.min("pick")["value"].alias("modality"))
         .where(F.col("modality").isin(modality, never_on))
-        .select("modality", F.explode("tags").alias("tag_keyword"))
+        .select(F.struct(*SERIES_KEY).alias("series"), "modality", F.explode("tags").alias("tag_id"))
+    )
+    return (
+        with_keywords(tags, lookup)
         .groupBy("tag_keyword")
-        .agg(F.count("*").alias("series_count"), F.bool_or(F.col("modality") == never_on).alias("shared"))
+        .agg(
+            F.count_distinct("series").alias("series_count"),
+            F.bool_or(F.col("modality") == never_on).alias("shared"),
+        )
         .where("NOT shared")
         .drop("shared")
     )
@@ -104,12 +139,10 @@ def top_values(
     raw: DataFrame, limit: int = 20, vrs: Sequence[str] = CODED_AND_NUMERIC_VRS
 ) -> DataFrame:
     """For each tag of the given vrs, its most common values and how many it takes in all."""
+    query = _series_values_sql("raw", Payload.of(raw, PAYLOAD), vrs).replace("{", "{{").replace("}", "}}")
     counts = (
-        tag_rows(raw, SERIES_KEY_FIELDS)
-        .where(f"value IS NOT NULL AND {is_in('vr', vrs)}")
-        .groupBy(*SERIES_KEY, "tag_id")
-        .agg(first_value("value"))
-        .groupBy("tag_id", F.col("value").alias("raw_value"))
+        raw.sparkSession.sql(f"WITH raw AS (SELECT * FROM {{rows}}) SELECT * FROM ({query})", rows=raw)
+        .groupBy("tag_id", F.col("pick.value").alias("raw_value"))
         .agg(F.count("*").alias("series_count"))
     )
     # Spark applies a rank limit before the shuffle too, so no task sees all values of a tag.
@@ -154,9 +187,9 @@ def cross_tab(
         where: Tag ids and the exact text that a series must have for each.
         limit: How many combinations to return.
     """
-    refuse_identifiers(*(field.path for field in fields))
     texts = [field.but(kind="raw") for field in fields]
     tests = {Field(f"_tag_{tag_id}", tag_id, "raw"): text for tag_id, text in where.items()}
+    refuse_identifiers(*fields, *tests)
     names = [field.name for field in fields]
     return (
         roll_up(raw, [*texts, *tests])

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from radlake.fields import INGESTED, INSTANCE, PAYLOAD, RAW_COLUMNS, named
-from radlake.functions.json_text import unquote_numbers
 from radlake.functions.payload import Field, Payload
 from radlake.functions.sql import fits, literal
 from radlake.functions.values import READERS
@@ -96,7 +95,44 @@ def test_only_strings_and_numbers_read_as_text(spark):
 def test_an_item_is_shown_as_compact_json_in_payload_order(spark):
     item = '{"b":{"vr":"DS","Value":[1.50]},"a":{"vr":"LO","Value":["1.50 \\"Value\\":[1.50]"]}}'
     raw = raw_table(spark, instance(text=f'{{"00081110": {{"Value": [ {item} ]}}}}'))
-    assert_rows(extract.tag_rows(raw).selectExpr(unquote_numbers("value")), [(item,)])
+    assert_rows(extract.tag_rows(raw), [(item,)], "value")
+
+
+@pytest.mark.parametrize(
+    ("neighbour", "elements"),
+    [
+        ('{"vr":"CS","Value":["HELICAL"]}', ["HELICAL"]),
+        ('{"vr":"CS","Value":"HELICAL"}', None),
+        ('"{\\"Value\\":[1]}"', None),
+        ('{"vr":"SQ","Value":[null,' + "[" * 3000 + "]" * 3000 + "]}", [None, "[" * 3000 + "]" * 3000]),
+    ],
+    ids=["sound", "no list", "no object", "very deep"],
+)
+def test_a_tag_reads_the_same_whatever_its_neighbours_are(spark, neighbour, elements):
+    usual = {"00180050": "5.0", "00280010": "512.0", "00081110": '{"b":{"Value":[2.0,true,null]},"a":["]\\"é"]}'}
+    fragile = {**usual, "00180060": "-0", "00081140": '{"b":{"Value":[1.50,2.50,"1.50"]},"a":{}}'}
+    for values in (usual, fragile):
+        listed = "".join(f'"{key}": {{"vr": "US", "Value": [ {value} ]}}, ' for key, value in values.items())
+        text = f'{{{listed.replace("é", "\\u00e9").replace(",", " , ")}"00180022":{neighbour}}}'
+        raw = raw_table(spark, instance(text=text))
+        assert_rows(extract.tag_rows(raw).where("tag_id != '00180022'"), values.items(), "tag_id", "value")
+    fields = [*named("rows_px", "slice_thickness", "scan_options"), Field("item", "00081140", "raw")]
+    expected = (None, 5.0, elements, fragile["00081140"])
+    assert_rows(extract.with_fields(raw, fields), [expected], *(field.name for field in fields))
+
+
+def test_typed_values_agree_between_text_and_variant(spark):
+    cases = {"512": 512, '" 512"': 512, "512.0": None, "5.12e2": None, '"512.0"': None}
+    raw = raw_table(spark, *(instance(n, text=f'{{"00280010":{{"Value":[{n}]}}}}') for n in cases))
+    fields = [*named("rows_px"), Field("number", "00280010", "double")]
+    for stored in (raw, raw.withColumn(PAYLOAD, F.parse_json(PAYLOAD))):
+        expected = [(n, whole, 512.0) for n, whole in cases.items()]
+        assert_rows(extract.with_fields(stored, fields), expected, INSTANCE, "rows_px", "number")
+
+
+def test_numbers_in_a_list_keep_their_spelling(spark):
+    raw = raw_table(spark, instance(text='{"00080008":{"Value":["A",1.50,null,1e2]}}'))
+    assert_rows(extract.with_fields(raw, named("image_type")), [(["A", "1.50", None, "1e2"],)], "image_type")
 
 
 def test_a_key_given_twice_costs_no_other_tag(spark):

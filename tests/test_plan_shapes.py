@@ -14,6 +14,11 @@ from tests.support import data_dir, executed_plan
 QUERIES = all_queries()
 
 
+def parses_in(plan: str) -> int:
+    """The parses that every row goes through, leaving out the check of text that did not parse."""
+    return plan.count("from_json(") - plan.count("from_json(StructField(body,ArrayType(StructType(),")
+
+
 @pytest.fixture(scope="module")
 def plan_of(spark):
     """The plan that a query gets when nothing is small enough to broadcast."""
@@ -36,7 +41,6 @@ def plan_of(spark):
         "series_constant_violations",
         "dose_report_inventory",
         "tag_inventory",
-        "tag_top_values",
         "tags_ct_not_mr",
         "tag_cross_tab",
     ],
@@ -44,7 +48,21 @@ def plan_of(spark):
 def test_payloads_are_read_and_parsed_once(plan_of, name):
     plan = plan_of(name)
     assert len(re.findall(r"FileScan .*raw_instances", plan)) == 1
-    assert plan.count("from_json(") == 1
+    assert parses_in(plan) == 1
+
+
+@pytest.mark.parametrize("name", ["tag_long_view", "tag_top_values"])
+def test_only_the_instances_that_can_give_a_value_are_decoded_again_and_exploded(plan_of, name):
+    after, before = re.split("WindowGroupLimit .* 1, Partial", plan_of(name))
+    assert (parses_in(before), parses_in(after)) == (1, 1)
+    assert "explode(map_filter" in after and "explode(map_filter" not in before
+    assert len(re.findall(r"FileScan .*raw_instances", before + after)) == 1
+
+
+@pytest.mark.parametrize("name", ["tag_inventory", "tags_ct_not_mr"])
+def test_keys_are_reduced_to_series_before_they_are_exploded_or_joined(plan_of, name):
+    below_the_explosion = plan_of(name).partition("explode(keys")[2].partition("FileScan")[0]
+    assert "Aggregate" in below_the_explosion and "Join" not in below_the_explosion
 
 
 @pytest.mark.parametrize(
@@ -78,12 +96,13 @@ def test_copies_of_an_instance_are_cut_before_the_shuffle(spark):
     assert re.search("WindowGroupLimit .* 1, Partial", executed_plan(current))
 
 
-def test_a_hot_null_key_is_split_when_a_lookup_is_too_large_to_broadcast(spark):
+@pytest.mark.parametrize(("hub", "how"), [("NULL", "inner"), ("1", "left")])
+def test_a_hot_key_is_split_when_a_lookup_is_too_large_to_broadcast(spark, hub, how):
     session = apply_defaults(spark.newSession())
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1000")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1000")
-    rows = session.range(30_000, numPartitions=8).selectExpr("id", "IF(id % 10 = 0, id, NULL) AS key")
-    joined = join_on(rows, rows.groupBy("key").count(), ["key"])
+    rows = session.range(30_000, numPartitions=8).selectExpr("id", f"IF(id % 10 = 0, id, {hub}) AS key")
+    joined = join_on(rows, rows.groupBy("key").count(), ["key"], how)
     assert len(joined.collect()) == 30_000
     assert "skew=true" in executed_plan(joined)
