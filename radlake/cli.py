@@ -14,14 +14,14 @@ from radlake.operators.intake import PAYLOAD_FORMATS
 from radlake.plans import defaults, exports, raw_layer, tag_view
 from radlake.plans.lakehouse import Lakehouse, run_lakehouse
 from radlake.plans.live_series import LiveSeriesTable
-from radlake.plans.series_table import build_series_table
+from radlake.plans.series_table import build_series_table, build_study_table
 from radlake.queries.index import all_queries
 from radlake.session import create_session
 from radlake.sources.landing import read_landing
 from radlake.sources.tables import clean_up, replace_table
 from radlake.sources.upserts import UpsertTable
 from radlake.streaming.alerts import start_dose_alerts
-from radlake.streaming.ingest import recent_line_counts, start_raw_ingest
+from radlake.streaming.ingest import await_ingest, start_raw_ingest
 from radlake.streaming.monitor import start_ingest_monitor
 from radlake.streaming.runner import StreamSettings
 from radlake.streaming.series import start_series_upsert
@@ -41,6 +41,7 @@ def _field(text: str) -> Field:
 _OPTIONS = {
     "landing": {"required": True, "help": "folder of *.jsonl files"},
     "raw": {"default": defaults.RAW_TABLE, "help": "raw table, by name or Parquet path"},
+    "series": {"default": defaults.SERIES_TABLE, "help": "extended series table, by name or path"},
     "payload-column": {"default": PAYLOAD, "help": "the raw table's payload column"},
     "payload-format": {"default": "string", "choices": PAYLOAD_FORMATS, "help": "how to store it"},
     "rules": {"default": defaults.RULES_TABLE, "help": "classification rules, by name or path"},
@@ -110,6 +111,16 @@ def _build_series(spark: SparkSession, args: Arguments) -> None:
     )
 
 
+def _build_studies(spark: SparkSession, args: Arguments) -> None:
+    """Replace the table of one row per study."""
+    build_study_table(spark, args.series, args.rules, args.target)
+
+
+def _reclassify(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Apply changed rules to a refreshed or streamed series table."""
+    return LiveSeriesTable(spark, args.target, args.rules).reclassify().groupBy("previous_type", "series_type").count()
+
+
 def _refresh_series(spark: SparkSession, args: Arguments) -> DataFrame:
     """Update only the series that new files touch."""
     series = LiveSeriesTable(spark, args.target, args.rules)
@@ -152,8 +163,7 @@ def _settings(args: Arguments) -> StreamSettings:
 def _stream_ingest(spark: SparkSession, args: Arguments) -> None:
     """Append files to a raw table as they land."""
     query = start_raw_ingest(spark, args.landing, _settings(args), args.target, args.payload_format)
-    query.awaitTermination()
-    raw_layer.log_line_counts(args.target, recent_line_counts(query))
+    raw_layer.log_line_counts(args.target, await_ingest(spark, query, args.landing))
 
 
 def _stream_series(spark: SparkSession, args: Arguments) -> None:
@@ -206,6 +216,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("migrate", _migrate, "raw payload-column quarantine", defaults.VARIANT_RAW_TABLE)
     command("build-series", _build_series, "raw payload-column rules add extended", defaults.SERIES_TABLE)
     command("refresh-series", _refresh_series, f"{upsert} rules reclassify", defaults.LIVE_SERIES_TABLE)
+    command("reclassify", _reclassify, "rules", defaults.LIVE_SERIES_TABLE)
+    command("build-studies", _build_studies, "series rules", defaults.STUDY_TABLE)
     command("publish-tags", _publish_tags, "raw payload-column attributes keywords", defaults.TAG_VIEW)
     command("dose-events", _dose_events, "raw", defaults.DOSE_EVENTS_TABLE)
     command("private-values", _private_values, "raw", defaults.PRIVATE_VALUES_TABLE)

@@ -16,14 +16,19 @@ from radlake.fields import (
     SHARED_GROUP,
     named,
 )
+from radlake.frames import join_on
+from radlake.functions.exclusions import scout_free
+from radlake.functions.normalize import vendor
 from radlake.functions.payload import Field
 from radlake.operators.extract import mentioning, with_fields
+from radlake.operators.percentiles import exact_percentiles, percentile_names
+from radlake.operators.privacy import refuse_identifiers
 from radlake.operators.versions import current_fields
 
 # The storage classes of enhanced and legacy-converted CT, MR and PET images.
+ENHANCED_CT_CLASSES = ("1.2.840.10008.5.1.4.1.1.2.1", "1.2.840.10008.5.1.4.1.1.2.2")
 ENHANCED_CLASSES = (
-    "1.2.840.10008.5.1.4.1.1.2.1",
-    "1.2.840.10008.5.1.4.1.1.2.2",
+    *ENHANCED_CT_CLASSES,
     "1.2.840.10008.5.1.4.1.1.4.1",
     "1.2.840.10008.5.1.4.1.1.4.4",
     "1.2.840.10008.5.1.4.1.1.128.1",
@@ -37,7 +42,9 @@ def _is_enhanced(classes: Sequence[str]) -> Column:
 def _group_field(name: str, group: str, parameter: str) -> Field:
     """A double in a functional group. ``parameter`` is a key of ``GROUP_PATHS`` or a path."""
     path = f"{group} > {GROUP_PATHS.get(parameter, parameter)}"
-    return Field(name, path, "double", every_item=group == FRAME_GROUPS)
+    field = Field(name, path, "double", every_item=group == FRAME_GROUPS)
+    refuse_identifiers(field)
+    return field
 
 
 def object_families(raw: DataFrame, classes: Sequence[str] = ENHANCED_CLASSES) -> DataFrame:
@@ -80,3 +87,47 @@ def frame_parameters(
         .select("*", frames.alias("frame_idx", "frame"))
         .select(INSTANCE, "frame_idx", *SERIES_KEY, *values)
     )
+
+
+def fleet_profile(
+    raw: DataFrame,
+    parameters: Sequence[str],
+    fractions: Sequence[float] = (0.5, 0.9),
+    classes: Sequence[str] = ENHANCED_CLASSES,
+) -> DataFrame:
+    """Per vendor, modality and parameter, exact percentiles of the shared group over scout-free current versions."""
+    shared = [_group_field(name, SHARED_GROUP, name) for name in parameters]
+    fields = [*named("sop_class_uid", "image_type", "manufacturer", "modality"), *shared]
+    objects = current_fields(raw, fields, _is_enhanced(classes) & scout_free(), mentioning=classes)
+    keys, names = ["vendor", "modality", "parameter_name"], percentile_names(fractions)
+    values = objects.withColumn("vendor", vendor()).unpivot(keys[:2], list(parameters), keys[2], "value")
+    return exact_percentiles(values, keys, "value", names).selectExpr(
+        *keys, "row_count AS instance_count", "value_count AS with_value", *names
+    )
+
+
+def current_modulation(raw: DataFrame, classes: Sequence[str] = ENHANCED_CT_CLASSES) -> DataFrame:
+    """Per station, how far the tube current varies within scout-free current versions.
+
+    Frames count if their current, or else the shared one, is positive, and objects count from two
+    such frames. An object's *depth* is the range of its currents divided by their mean.
+    """
+    own = _group_field("own", FRAME_GROUPS, "tube_current_ma")
+    shared = _group_field("shared", SHARED_GROUP, "tube_current_ma")
+    fields = [*named("sop_class_uid", "image_type", "station_name"), own, shared]
+    objects = (
+        current_fields(raw, fields, _is_enhanced(classes) & scout_free(), mentioning=[FRAME_GROUPS])
+        .selectExpr("station_name", "filter(transform(own, ma -> coalesce(ma, shared)), ma -> ma > 0) AS currents")
+        .where("size(currents) >= 2")
+        .selectExpr("*", "size(currents) AS frames", "aggregate(currents, 0D, (sum, ma) -> sum + ma) AS total")
+        .selectExpr("*", "(array_max(currents) - array_min(currents)) / (total / frames) AS depth")
+    )
+    totals = objects.groupBy("station_name").agg(
+        F.count("*").alias("instance_count"),
+        F.sum("frames").alias("frame_count"),
+        F.count_if(F.col("depth") > 0).alias("modulated_instances"),
+        (F.sum("total") / F.sum("frames")).alias("mean_ma"),
+    )
+    fractions = {"p50_depth": 0.5, "p90_depth": 0.9}
+    depths = exact_percentiles(objects, ["station_name"], "depth", fractions)
+    return join_on(totals, depths.select("station_name", *fractions), ["station_name"])

@@ -5,7 +5,7 @@ Each one counts the spellings first, so the text rules run once per spelling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radlake.frames import evaluate_once, join_on
@@ -49,8 +49,17 @@ def age_spellings(series: DataFrame) -> DataFrame:
 
 
 def age_units(series: DataFrame) -> DataFrame:
-    """The number of series per age unit; null stands for ages without one and unreadable ages."""
-    return age_spellings(series).groupBy("age_unit").agg(F.sum("series_count").alias("series_count"))
+    """The number of series per age unit, and whether a filter on years can keep them.
+
+    A bare number, which such a filter reads as years, has the unit ``none``. Null and unreadable
+    ages, which it loses, have the unit ``unknown``.
+    """
+    unit = F.when(F.isnull("age_number"), "unknown").otherwise(F.coalesce("age_unit", F.lit("none")))
+    return (
+        age_spellings(series)
+        .groupBy(unit.alias("age_unit"), F.isnotnull("age_years").alias("reads_as_years"))
+        .agg(F.sum("series_count").alias("series_count"))
+    )
 
 
 def doubtful_spellings(series: DataFrame) -> DataFrame:

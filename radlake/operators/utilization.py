@@ -7,24 +7,26 @@ figures are estimates, not a replacement for appointment data.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from radlake.fields import STUDY
+from radlake.fields import STUDY, named
 from radlake.functions.periods import clock_seconds, day_number, offset_seconds
+from radlake.operators.extract import ACQUIRED_AT, ACQUISITION_FIELDS
 from radlake.operators.percentiles import exact_percentiles
 from radlake.operators.selection import Modalities, select_series
+from radlake.operators.versions import current_fields
 from radlake.sources.scratch import materialize
 
 UNKNOWN_SITE = "unknown"
 
+_DURATIONS = {"median_duration_min": 0.5, "p90_duration_min": 0.9}
 
-def visits(rows: DataFrame, modalities: Modalities, since: dt.date | None = None) -> DataFrame:
-    """Per study and station, the ``start`` and ``finish`` of acquisition in local clock seconds.
 
-    ``rows`` may be series, or instances for the span from first to last image.
-    """
+def visits(rows: DataFrame, modalities: Modalities, since: dt.date | None = None) -> DataFrame:
+    """Per study and station, the ``start`` and ``finish`` of acquisition in local clock seconds."""
     return (
         select_series(rows, modalities, since)
         .withColumn("moment", clock_seconds("study_date", "acquisition_time"))
@@ -39,9 +41,28 @@ def study_durations(
 ) -> DataFrame:
     """Per station, the number of visits and the median and 90th percentile of their minutes."""
     timed = visits(rows, modalities, since).withColumn("minutes", F.expr("(finish - start) / 60"))
-    fractions = {"median_duration_min": 0.5, "p90_duration_min": 0.9}
-    spread = exact_percentiles(timed, ["station_name"], "minutes", fractions)
-    return spread.selectExpr("station_name", "row_count AS studies", *fractions)
+    spread = exact_percentiles(timed, ["station_name"], "minutes", _DURATIONS)
+    return spread.selectExpr("station_name", "row_count AS studies", *_DURATIONS)
+
+
+def image_durations(raw: DataFrame, modalities: Sequence[str], max_minutes: float = 12 * 60) -> DataFrame:
+    """Per station, the minutes from a study's first image to its last, over current versions.
+
+    Each image counts at its own date and time, so a study may cross midnight. A study id whose
+    images lie more than ``max_minutes`` apart, as a placeholder's do, is not one visit. It is
+    counted in ``overlong_studies`` and left out of ``studies`` and the percentiles.
+    """
+    fields = [*named("modality", "station_name"), *ACQUISITION_FIELDS]
+    second = F.unix_seconds(F.expr(ACQUIRED_AT))
+    minutes = (F.max(second) - F.min(second)) / 60
+    timed = (
+        current_fields(raw, fields, F.col("modality").isin(*modalities) & second.isNotNull())
+        .groupBy("station_name", STUDY)
+        .agg(F.when(minutes <= max_minutes, minutes).alias("minutes"))
+    )
+    return exact_percentiles(timed, ["station_name"], "minutes", _DURATIONS).selectExpr(
+        "station_name", "value_count AS studies", "row_count - value_count AS overlong_studies", *_DURATIONS
+    )
 
 
 def _successions(visited: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Study and series counts over time. Every series counts, scouts included."""
+"""Study, series and instance counts over time. Every series counts, scouts included."""
 
 from __future__ import annotations
 
@@ -8,8 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from radlake.fields import SERIES_KEY, STUDY, named
 from radlake.functions.periods import period_start
 from radlake.operators.selection import Modalities, select_series, with_groupings
+from radlake.operators.utilization import UNKNOWN_SITE
+from radlake.operators.versions import current_fields
 
 
 def volume_by_period(
@@ -72,3 +75,36 @@ def forecast(series: DataFrame, since: dt.date, until: dt.date, months_ahead: in
         F.add_months(first_month, "month").alias("period_start"),
         F.greatest(expected, F.lit(0.0)).alias("forecast_studies"),
     )
+
+
+def site_volumes(raw: DataFrame, since: dt.date, until: dt.date) -> DataFrame:
+    """Exact numbers of studies, series and current instances with a study date in a closed window.
+
+    ``report_level`` is ``scanner``, ``site`` or ``fleet``; the fleet has its row even if nothing
+    counts. A study or series on two scanners counts for each, but once in a total over both.
+    """
+    fields, place = named("study_date", "institution_name", "station_name"), ["report_level", "site", "station_name"]
+    levels = "'scanner', own_site, own_station, 'site', own_site, NULL, 'fleet', NULL, NULL"
+    studies = (
+        current_fields(raw, fields, F.col("study_date").between(since, until))
+        .groupBy(
+            F.coalesce("institution_name", F.lit(UNKNOWN_SITE)).alias("own_site"),
+            F.col("station_name").alias("own_station"),
+            *SERIES_KEY,
+        )
+        .count()
+        .selectExpr(f"stack(3, {levels}) AS ({', '.join(place)})", *SERIES_KEY, "count")
+        .groupBy(*place, *SERIES_KEY)
+        .agg(F.sum("count").alias("instances"))
+        .groupBy(*place, STUDY)
+        .agg(F.count("*").alias("series"), F.sum("instances").alias("instances"))
+    )
+    return (
+        studies.unionByName(raw.sparkSession.sql("SELECT 'fleet' AS report_level"), allowMissingColumns=True)
+        .groupBy(*place)
+        .agg(
+            F.count("series").alias("study_count"),
+            F.zeroifnull(F.sum("series")).alias("series_count"),
+            F.zeroifnull(F.sum("instances")).alias("instance_count"),
+        )
+    )

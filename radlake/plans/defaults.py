@@ -8,6 +8,7 @@ DROPPED_LINES_TABLE = "raw.dropped_lines"
 TAG_VIEW = "raw.series_tags"
 
 SERIES_TABLE = "curated.series"
+STUDY_TABLE = "curated.studies"
 LIVE_SERIES_TABLE = "curated.series_live"
 DOSE_EVENTS_TABLE = "curated.dose_events"
 PRIVATE_VALUES_TABLE = "curated.private_values"

@@ -15,7 +15,7 @@ from radlake.plans.raw_layer import load_raw_table
 from radlake.plans.series_table import build_series_table
 from radlake.plans.tag_view import load_keyword_lookup, publish_tag_view
 from radlake.sources import files
-from radlake.sources.tables import Source, ensure_schema, read_table, table_folder
+from radlake.sources.tables import Source, current_version, ensure_schema, read_table
 
 log = logging.getLogger(__name__)
 
@@ -68,15 +68,15 @@ def run_lakehouse(spark: SparkSession, lake: Lakehouse, run_id: str | None = Non
     }
     resuming = run_id is not None
     for table, build in stages.items():
-        # The marker lies in the table's folder, so it disappears when the table is replaced.
-        marker = f"{table_folder(spark, table)}/_built_in_{run_id}"
-        resuming = resuming and files.exists(spark, marker)
+        # The marker lies in the version's folder, so it no longer counts once the table is replaced.
+        marker, version = f"_built_in_{run_id}", current_version(spark, table)
+        resuming = resuming and version is not None and files.exists(spark, f"{version}/{marker}")
         if resuming:
             log.info("%s was already built in run %s", table, run_id)
             continue
         build()
         if run_id is not None:
-            files.create_marker(spark, marker)
+            files.create_marker(spark, f"{current_version(spark, table)}/{marker}")
     publish_tag_view(spark, raw, keywords, view)
 
     row_counts = {name: read_table(spark, name).count() for name in (*stages, view)}

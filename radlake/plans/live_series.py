@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from radlake.fields import SERIES_KEY
-from radlake.frames import having_keys
+from radlake.frames import having_keys, join_on
 from radlake.operators import intake
 from radlake.operators.rules import RuleSet, classify
 from radlake.operators.series import PICKED_FROM, merge_roll_ups, mergeable_roll_up
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 _WAS_STORED = "_was_stored"
 _DELIVERY_KEY = ["source_file", "landed_at"]
-_DELIVERY_TOKEN = "files-"
+_DELIVERIES = "deliveries"
 
 
 class LiveSeriesTable:
@@ -49,40 +49,40 @@ class LiveSeriesTable:
         """Add all rows of a raw table, once; later calls do nothing."""
         self.add_instances(read_raw(self.spark, raw), "seed")
 
-    def add_instances(self, raw: DataFrame, token: str) -> int | None:
+    def add_instances(self, raw: DataFrame, source: str, position: int | str = 0) -> int | None:
         """Upsert and reclassify the series that ``raw`` touches, and return the batch number.
 
-        ``token`` names these rows. If it was applied before, nothing happens.
+        ``source`` and ``position`` name these rows. If they were applied last, nothing happens.
         """
-        if self.table.has_applied(token):
+        if self.table.has_applied(source, position):
             return None
         added = mergeable_roll_up(raw).withColumn(_WAS_STORED, F.lit(False))
         with temporary(self.spark, added, "series") as changed:
-            if self.table.commits:
+            if self.table.exists:
                 stored = self.table.lookup(changed).withColumn(_WAS_STORED, F.lit(True))
                 parts = changed.unionByName(stored.drop("series_type"))
                 series = merge_roll_ups(parts, [F.bool_or(_WAS_STORED).alias(_WAS_STORED)])
             else:
                 series = clustered(changed, CLUSTER_COLUMNS)
-            return self.table.upsert(classify(series, self.rules), token)
+            return self.table.upsert(classify(series, self.rules), source, position)
 
     def refresh(self, lines: DataFrame) -> DataFrame:
         """Add the landed files that were not added before.
 
-        A file is known by its name and landing time. The list of new files is
-        written first, but counts only once their batch is committed.
+        A file is known by its name and landing time. A new list of all known files is
+        written first, but counts only once the batch is committed.
 
         Returns:
             All series, each with ``refresh_action``: unchanged, inserted or updated.
         """
-        token = f"{_DELIVERY_TOKEN}{uuid.uuid4().hex}"
-        deliveries = lines.select(*_DELIVERY_KEY).distinct()
-        earlier = [c.token for c in self.table.commits if c.token.startswith(_DELIVERY_TOKEN)]
-        reader = self.spark.read.schema(deliveries.schema)
-        if earlier:
-            deliveries = deliveries.subtract(reader.parquet(*map(self._delivery_list, earlier)))
-        deliveries.write.parquet(self._delivery_list(token))
-        new_files = reader.parquet(self._delivery_list(token))
+        deliveries = lines.select(*_DELIVERY_KEY, F.lit(True).alias("is_new"))
+        reader, name = self.spark.read.schema(deliveries.schema), uuid.uuid4().hex
+        if last := self.table.progress.get(_DELIVERIES):
+            known = reader.parquet(self._delivery_list(last)).withColumn("is_new", F.lit(False))
+            deliveries = deliveries.union(known)
+        deliveries = deliveries.groupBy(*_DELIVERY_KEY).agg(F.bool_and("is_new").alias("is_new"))
+        deliveries.write.parquet(self._delivery_list(name))
+        new_files = reader.parquet(self._delivery_list(name)).where("is_new")
 
         batch = None
         if new_files.isEmpty():
@@ -91,21 +91,31 @@ class LiveSeriesTable:
             seen = Observation()
             screened = intake.screen_lines(having_keys(lines, new_files, _DELIVERY_KEY))
             counted = screened.observe(seen, *intake.line_counts())
-            batch = self.add_instances(intake.loaded_rows(counted, F.col("landed_at")), token)
+            batch = self.add_instances(intake.loaded_rows(counted, F.col("landed_at")), _DELIVERIES, name)
             log_line_counts(self.table.name, seen.get)
 
         touched = F.when(F.col(_WAS_STORED), "updated").otherwise("inserted")
         action = F.when(F.col(BATCH) == F.lit(batch), touched).otherwise("unchanged")
         return self.table.read().withColumn("refresh_action", action).drop(*self.table.hidden)
 
-    def reclassify(self) -> None:
-        """After a change of the rules, rewrite the series whose type changes and no others."""
+    def reclassify(self) -> DataFrame:
+        """After a change of the rules, rewrite the series whose type changes and no others.
+
+        Returns:
+            All series as they are stored afterwards, each with ``previous_type`` and ``is_changed``.
+        """
         stale = self.table.read().where(F.col("series_type") != self.rules.series_type())
         self.table.upsert(classify(stale.drop(BATCH), self.rules), "rules")
+        before = stale.select(*SERIES_KEY, F.col("series_type").alias("previous_type"))
+        history = {
+            "is_changed": F.isnotnull("previous_type"),
+            "previous_type": F.coalesce("previous_type", "series_type"),
+        }
+        return join_on(self.spark.table(self.table.name), before, SERIES_KEY, "left").withColumns(history)
 
     def compact(self) -> None:
         """Rewrite the table as one batch, stored for fast reads by modality and study."""
         self.table.compact(CLUSTER_COLUMNS)
 
-    def _delivery_list(self, token: str) -> str:
-        return f"{self.table.folder}/deliveries/{token}"
+    def _delivery_list(self, name: str) -> str:
+        return f"{self.table.folder}/{_DELIVERIES}/{name}"

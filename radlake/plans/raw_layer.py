@@ -93,7 +93,7 @@ def seed_merged_table(
 ) -> None:
     """Start the merged table from the current versions in ``raw``, unless it already exists."""
     table = UpsertTable(spark, target, [INSTANCE])
-    if not table.commits:
+    if not table.exists:
         table.upsert(current_rows(read_raw(spark, raw)), "seed")
 
 
@@ -105,13 +105,13 @@ def merge_landing(lines: DataFrame, target: str = defaults.MERGED_RAW_TABLE) ->
     """
     spark = lines.sparkSession
     table = UpsertTable(spark, target, [INSTANCE])
-    is_variant = bool(table.commits) and Payload.of(spark.table(target), PAYLOAD).is_variant
+    is_variant = table.exists and Payload.of(spark.table(target), PAYLOAD).is_variant
     seen = Observation()
     screened = intake.screen_lines(lines, "variant" if is_variant else "string")
     loaded = intake.loaded_rows(screened.observe(seen, *intake.line_counts()), F.col("landed_at"))
     with temporary(spark, loaded, "arrivals") as arrivals:
         latest = arrivals.groupBy(INSTANCE).agg(F.max(INGESTED).alias("arrived_at"))
-        known = table.lookup(latest, [INGESTED]) if table.commits else arrivals.limit(0)
+        known = table.lookup(latest, [INGESTED]) if table.exists else arrivals.limit(0)
         stored_at = known.selectExpr(INSTANCE, f"{INGESTED} AS stored_at", "true AS is_known")
         contests = materialize(latest.join(stored_at, INSTANCE, "left"), "contests")
         table.upsert(_winning_arrivals(arrivals, contests, table), "merge")
@@ -135,20 +135,15 @@ def migrate_to_variant(
 ) -> DataFrame:
     """Copy a text raw table to one with VARIANT payloads, and reconcile the two by month.
 
-    Rows whose payload is no JSON object go to ``quarantine`` as text. They are found
-    by comparing the rows per id, so the other payloads are parsed only once. ``raw`` is only read.
+    Rows whose payload is no JSON object go to ``quarantine`` as text. If the counts
+    show that there are any, a second scan finds them; no payload is shuffled. ``raw`` is only read.
     """
-
-    def parsed(rows: DataFrame) -> DataFrame:
-        return evaluate_once(rows, "parsed", Payload.of(rows, PAYLOAD).variant())
-
     source = read_raw(spark, raw, payload_column)
-    converted = parsed(source).where("parsed IS NOT NULL").withColumn(PAYLOAD, F.col("parsed"))
+    parsed = evaluate_once(source, "parsed", Payload.of(source, PAYLOAD).variant())
+    converted = parsed.where("parsed IS NOT NULL").withColumn(PAYLOAD, F.col("parsed"))
     migrated = replace_table(converted.select(*RAW_COLUMNS), target)
-    left_behind = source.groupBy(INSTANCE).count().exceptAll(migrated.groupBy(INSTANCE).count())
-    with temporary(spark, left_behind, "unmigrated") as ids:
-        unparsable = parsed(having_keys(source, ids, [INSTANCE])).where("parsed IS NULL")
-        rejected = replace_table(unparsable.select(*RAW_COLUMNS), quarantine)
+    unparsable = parsed.where("parsed IS NULL") if migrated.count() < source.count() else source.limit(0)
+    rejected = replace_table(unparsable.select(*RAW_COLUMNS), quarantine)
     return _reconcile_migration(source, migrated, rejected)
 
 

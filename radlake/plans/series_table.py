@@ -1,4 +1,4 @@
-"""Building the curated series table in full."""
+"""Building the curated series table, and the study table above it, in full."""
 
 from __future__ import annotations
 
@@ -17,9 +17,9 @@ from radlake.operators.catalog import origin_comment
 from radlake.operators.privacy import refuse_identifiers
 from radlake.operators.rules import RuleSet, classify
 from radlake.operators.series import roll_up
+from radlake.operators.studies import roll_up_studies
 from radlake.plans import defaults
 from radlake.plans.raw_layer import read_raw
-from radlake.sources.scratch import temporary
 from radlake.sources.tables import Source, clustered, read_table, replace_table
 
 log = logging.getLogger(__name__)
@@ -47,8 +47,8 @@ def build_series_table(
     """Replace the series table: one row per series, classified by the rules.
 
     The payloads are parsed once. Fields that vary within a series are counted in
-    that same pass and warned about; they drop no row and fail no run. The old table
-    is touched only once all new rows are computed, so a failed roll-up leaves it in place.
+    that same pass and warned about; they drop no row and fail no run. A failed
+    run leaves the old table in place.
 
     Args:
         spark: The session.
@@ -64,15 +64,14 @@ def build_series_table(
     names = [field.name.lower() for field in fields] + [*ID_COLUMNS, "instance_count", "series_type"]
     if taken := sorted({name for name in names if names.count(name) > 1}):
         raise ValueError(f"The series table already has the columns {taken}")
-    refuse_identifiers(*(field.path for field in extra_fields))
+    refuse_identifiers(*extra_fields)
 
     series = roll_up(read_raw(spark, raw, payload_column), fields, quality.expectation_failures())
     if rules is not None:
         series = classify(series, RuleSet(read_table(spark, rules)))
     seen = Observation()
-    checked = series.observe(seen, *quality.expectation_totals()).drop(*quality.EXPECTATIONS)
-    with temporary(spark, _with_comments(checked, fields), "series") as built:
-        table = replace_table(clustered(built, CLUSTER_COLUMNS), target)
+    checked = clustered(series, CLUSTER_COLUMNS).observe(seen, *quality.expectation_totals())
+    table = replace_table(_with_comments(checked.drop(*quality.EXPECTATIONS), fields), target)
 
     require_columns(table, (field.name for field in fields))
     metrics = seen.get
@@ -81,6 +80,16 @@ def build_series_table(
     return SeriesBuild(table, metrics)
 
 
+def build_study_table(
+    spark: SparkSession,
+    series: Source = defaults.SERIES_TABLE,
+    rules: Source = defaults.RULES_TABLE,
+    target: str = defaults.STUDY_TABLE,
+) -> DataFrame:
+    """Replace the study table from a series table that has the dose and contrast columns."""
+    return replace_table(roll_up_studies(read_table(spark, series), RuleSet(read_table(spark, rules))), target)
+
+
 def record_expectations(
     spark: SparkSession,
     raw: Source = defaults.RAW_TABLE,

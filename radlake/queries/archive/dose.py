@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from radlake.operators import coverage, dose_levels
-from radlake.sources.dataset import archive_series
+from radlake.sources.dataset import archive_series, load
 
 
 def dose_coverage_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +27,9 @@ def dose_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def dose_level_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scanner's share of adult series above the reference level."""
     return dose_levels.level_compliance(archive_series(spark, data_dir))
+
+
+def pediatric_dose_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scanner's series of children against the level of their region and age band."""
+    levels = load(spark, data_dir, "dose_reference_levels")
+    return dose_levels.pediatric_compliance(archive_series(spark, data_dir), levels)

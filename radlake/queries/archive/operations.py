@@ -8,13 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from radlake.functions.periods import months_before
 from radlake.operators import utilization, volume
-from radlake.sources.dataset import archive_series
+from radlake.plans.series_table import build_study_table
+from radlake.sources.dataset import archive_series, load
+from radlake.sources.tables import Workspace
 
 # A fixed reporting day and start keep the results the same whenever they are run.
 AS_OF = dt.date(2025, 12, 31)
 REPORTING_START = dt.date(2018, 1, 1)
 
 
+def study_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of one row per study, built and read back."""
+    rules, target = load(spark, data_dir, "series_type_rules"), Workspace.create(spark).table("studies")
+    return build_study_table(spark, archive_series(spark, data_dir), rules, target)
+
+
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """CT, MR and PET studies and series per month."""
     series = archive_series(spark, data_dir)

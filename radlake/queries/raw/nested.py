@@ -42,3 +42,14 @@ def per_frame_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thickness, dose, tube current and echo time of every frame."""
     parameters = ("slice_thickness", "ctdi_vol", "tube_current_ma", "echo_time")
     return multiframe.frame_parameters(raw_instances(spark, data_dir), parameters)
+
+
+def multiframe_fleet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's median and 90th percentile of the parameters that multi-frame objects share."""
+    parameters = ("slice_thickness", "ctdi_vol", "repetition_time", "echo_time")
+    return multiframe.fleet_profile(raw_instances(spark, data_dir), parameters)
+
+
+def tube_current_modulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each scanner varies its tube current across the frames of multi-frame CT."""
+    return multiframe.current_modulation(raw_instances(spark, data_dir))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from radlake.fields import SERIES_KEY, named
+from radlake.fields import SERIES_KEY
 from radlake.functions.payload import Field
 from radlake.operators import extract
 from radlake.operators.parameters import value_counts
 from radlake.operators.series import LAST_INGESTED
-from radlake.operators.utilization import study_durations
+from radlake.operators.utilization import image_durations
+from radlake.operators.vendors import thickness_before_and_after
+from radlake.operators.volume import site_volumes
 from radlake.plans.live_series import LiveSeriesTable
 from radlake.plans.series_table import build_series_table
 from radlake.sources.dataset import load, raw_instances
@@ -30,8 +34,12 @@ def acquisition_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def study_duration_from_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long CT studies take from first to last image, which one time per series understates."""
-    fields = named("modality", "station_name", "study_date", "acquisition_time")
-    return study_durations(extract.with_fields(raw_instances(spark, data_dir), fields), "CT")
+    return image_durations(raw_instances(spark, data_dir), ["CT"])
+
+
+def site_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Studies, series and instances of 2024 and 2025, per scanner, per site and in all."""
+    return site_volumes(raw_instances(spark, data_dir), dt.date(2024, 1, 1), dt.date(2025, 12, 31))
 
 
 def series_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +52,12 @@ def series_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     ).table
 
 
+def curated_vendor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each manufacturer's CT slice thickness in the raw rows, and in the series table built from them."""
+    raw, curated = raw_instances(spark, data_dir), series_table_build(spark, data_dir)
+    return thickness_before_and_after(raw, curated, "CT", {"PHILIPS": 2.0}, others=1.25)
+
+
 def series_table_add_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest contrast volumes, after adding that tag to the series table."""
     build = build_series_table(
@@ -95,3 +109,21 @@ def series_table_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
         "series_type",
         "refresh_action",
     )
+
+
+def series_table_reclassify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored series table after the revised rules have replaced the old ones, with each type before."""
+    target = Workspace.create(spark).table("series")
+    LiveSeriesTable(spark, target, load(spark, data_dir, "series_type_rules")).seed(raw_instances(spark, data_dir))
+    revised = LiveSeriesTable(spark, target, load(spark, data_dir, "series_type_rules_revised"))
+    return revised.reclassify().select(
+        *SERIES_KEY,
+        "modality",
+        "protocol_name",
+        "slice_thickness",
+        "image_type",
+        "instance_count",
+        "previous_type",
+        "series_type",
+        "is_changed",
+    )

@@ -1,5 +1,7 @@
 SELECT study_uid AS study_instance_uid, series_uid AS series_instance_uid,
-       arg_min(COLUMNS(* EXCLUDE (study_uid, series_uid, sop)), (sop, COLUMNS(* EXCLUDE (study_uid, series_uid, sop)))),
+       struct_extract(min((
+           [{'sop': sop, 'value': v} FOR v IN [COLUMNS(* EXCLUDE (study_uid, series_uid, sop))] IF v IS NOT NULL]
+       )[1]), 'value'),
        count(*) AS instance_count
 FROM (
     SELECT study_uid, series_uid, sop_instance_uid AS sop, modality, sop_class_uid,

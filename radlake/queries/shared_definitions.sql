@@ -161,17 +161,30 @@ landed AS (
 
 -- Series of the raw rows, of the loaded lines, and of both together.
 rolled_up AS NOT MATERIALIZED (
-    SELECT scope, study_uid, series_uid, count(*) AS instance_count,
-           max(_ingestion_timestamp) AS _last_ingestion_timestamp,
-           arg_min(
-               COLUMNS(* EXCLUDE (scope, study_uid, series_uid, image_type)),
-               (sop_instance_uid, COLUMNS(* EXCLUDE (scope, study_uid, series_uid, image_type)))
-           ),
-           arg_min(image_type, (sop_instance_uid, [(e IS NOT NULL, e) FOR e IN image_type])) AS image_type
+    SELECT scope, study_uid, series_uid, count(*) AS instance_count, max(arrived) AS _last_ingestion_timestamp,
+           struct_extract(min(COLUMNS(* EXCLUDE (scope, study_uid, series_uid, arrived))), 'value')
     FROM (
-        SELECT unnest(['raw', 'both']) AS scope, * FROM instances
-        UNION ALL BY NAME
-        SELECT unnest(['landed', 'both']) AS scope, * EXCLUDE (line_text) FROM landed WHERE is_loaded
+        -- Each value that is there, behind the instance id by which the first one is picked.
+        SELECT scope, study_uid, series_uid, _ingestion_timestamp AS arrived,
+               CASE WHEN image_type IS NOT NULL THEN {
+                   'instance': sop_instance_uid,
+                   'nulls_first': [coalesce('1' || e, '0') FOR e IN image_type],
+                   'value': image_type
+               } END AS image_type,
+               ([{'instance': sop_instance_uid, 'value': v} FOR v IN [COLUMNS([
+                   'modality', 'manufacturer', 'manufacturer_model_name', 'station_name', 'body_part_examined',
+                   'protocol_name', 'study_date', 'series_date', 'acquisition_date', 'patient_age', 'patient_sex',
+                   'slice_thickness', 'spacing_between_slices', 'kvp', 'repetition_time', 'echo_time',
+                   'flip_angle', 'magnetic_field_strength', 'pixel_spacing_row', 'pixel_spacing_col',
+                   'image_position_x', 'image_position_y', 'image_position_z', 'photometric_interpretation',
+                   'rows_px', 'columns_px', 'contrast_bolus_volume'
+               ])] IF v IS NOT NULL])[1]
+        FROM (
+            SELECT 'raw' AS scope, * FROM instances
+            UNION ALL BY NAME SELECT 'both' AS scope, * FROM instances
+            UNION ALL BY NAME SELECT 'landed' AS scope, * FROM landed WHERE is_loaded
+            UNION ALL BY NAME SELECT 'both' AS scope, * FROM landed WHERE is_loaded
+        )
     )
     GROUP BY scope, study_uid, series_uid
 ),
@@ -289,9 +302,12 @@ thin_chest_cohort AS (
         AND NOT regexp_matches(upper(protocol_name), 'TRAUMA|EMERGEN')
 ),
 
-valid_rules AS (
+valid_rules_by_edition AS (
     SELECT *, signal_source || ' ' || match_operator AS test, string_split(match_value, ',') AS listed
-    FROM series_type_rules
+    FROM (
+        SELECT false AS is_revised, * FROM series_type_rules
+        UNION ALL SELECT true, * FROM series_type_rules_revised
+    )
     WHERE match_value IS NOT NULL AND series_type IS NOT NULL AND priority IS NOT NULL
         AND (test IN ('image_type_class equals', 'image_type_class in', 'series_description like',
                       'modality in', 'modality not_in')
@@ -299,11 +315,11 @@ valid_rules AS (
                  AND regexp_full_match(match_value, '[+-]?\d+\|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
 ),
 
--- Every pair of a series and a rule that matches it. The archive's series have a null scope.
-rule_matches AS NOT MATERIALIZED (
-    SELECT is_archive, scope, study_uid, series_uid, rule_id, series_type,
+-- Every pair of a series and a rule of either edition that matches it. The archive's series have no scope.
+matches_by_edition AS NOT MATERIALIZED (
+    SELECT is_revised, is_archive, scope, study_uid, series_uid, rule_id, series_type,
            1 = row_number() OVER (
-               PARTITION BY is_archive, scope, study_uid, series_uid ORDER BY priority, rule_id
+               PARTITION BY is_revised, is_archive, scope, study_uid, series_uid ORDER BY priority, rule_id
            ) AS wins
     FROM (
         SELECT false AS is_archive, scope, study_uid, series_uid,
@@ -314,7 +330,7 @@ rule_matches AS NOT MATERIALIZED (
                image_type, protocol_name, modality, instance_count, slice_thickness
         FROM archive
     )
-    JOIN valid_rules ON CASE test
+    JOIN valid_rules_by_edition ON CASE test
         WHEN 'image_type_class equals' THEN upper(image_type[3]) = match_value
         WHEN 'image_type_class in' THEN list_contains(listed, upper(image_type[3]))
         WHEN 'series_description like' THEN upper(protocol_name) LIKE match_value
@@ -325,8 +341,16 @@ rule_matches AS NOT MATERIALIZED (
     END
 ),
 
+valid_rules AS (
+    SELECT * FROM valid_rules_by_edition WHERE NOT is_revised
+),
+
+rule_matches AS NOT MATERIALIZED (
+    SELECT * FROM matches_by_edition WHERE NOT is_revised
+),
+
 built_series AS (
-    SELECT s.* REPLACE (s.study_uid AS study_instance_uid, s.series_uid AS series_instance_uid),
+    SELECT s.*, s.study_uid AS study_instance_uid, s.series_uid AS series_instance_uid,
            coalesce(m.series_type, 'other') AS series_type
     FROM rolled_up AS s
     LEFT JOIN rule_matches AS m

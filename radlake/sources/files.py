@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -35,7 +38,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, located = locate(spark, folder)
     if not file_system.exists(located):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+    # Joined in the JVM, which spares a call for each name. No name holds a slash.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(located))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString(separator := "\n///\n")
+    return sorted(path.rpartition("/")[2] for path in listing.split(separator) if path)
 
 
 def create_folder(spark: SparkSession, path: str) -> None:
@@ -44,7 +50,18 @@ def create_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create a new empty file. Having no content, it is never seen half-written."""
+def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a new small file. It is written under a hidden name first, so it is never seen in part."""
+    file_system, located = locate(spark, path)
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft")
+    with contextlib.closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(located) or not file_system.rename(draft, located):
+        raise FileExistsError(f"Another job has written {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, located = locate(spark, path)
-    file_system.create(located, False).close()
+    with contextlib.closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()

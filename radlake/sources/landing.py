@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from radlake.sources import files
+
 LANDED_SUFFIX = ".jsonl"
 
 _LISTING = {"pathGlobFilter": f"*{LANDED_SUFFIX}", "recursiveFileLookup": "true"}
@@ -29,12 +33,37 @@ def _as_lines(text: DataFrame) -> DataFrame:
     )
 
 
+def _landed_paths(spark: SparkSession, folder: str) -> Iterator[list[str]]:
+    """Each ``*.jsonl`` file in and below ``folder``, as the names that lead to it."""
+    for name in files.names_in(spark, folder):
+        if name.endswith(LANDED_SUFFIX):
+            yield [name]
+        elif not files.is_file(spark, f"{folder}/{name}"):
+            yield from ([name, *below] for below in _landed_paths(spark, f"{folder}/{name}"))
+
+
+def refuse_unreadable_files(spark: SparkSession, folder: str) -> None:
+    """Fail, naming them, if Spark would skip or stumble over any landed files.
+
+    Spark skips files and folders whose names start with ``.`` or ``_``, unless the latter name a
+    partition, and it cannot open a local file whose name holds a colon.
+    """
+    is_local = files.absolute(spark, folder).startswith("file:")
+
+    def is_unreadable(names: list[str]) -> bool:
+        hidden = any(name[0] == "." or (name[0] == "_" and "=" not in name) for name in names)
+        return hidden or (is_local and ":" in names[-1])
+
+    if unreadable := ["/".join(names) for names in _landed_paths(spark, folder) if is_unreadable(names)]:
+        raise ValueError(f"Spark cannot read these files in {folder}; rename them: {unreadable}")
+
+
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all ``*.jsonl`` files in and below ``folder``.
+    """The lines of all ``*.jsonl`` files in and below ``folder``, after ``refuse_unreadable_files``.
 
-    Columns are ``source_file``, ``landed_at`` and ``line_text``. As everywhere
-    in Spark, names that start with ``.`` or ``_`` are hidden.
+    Columns are ``source_file``, ``landed_at`` and ``line_text``.
     """
+    refuse_unreadable_files(spark, folder)
     return _as_lines(spark.read.options(**_LISTING).text(folder))
 
 
@@ -42,6 +71,7 @@ def stream_landing(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """``read_landing`` as a stream that picks up files as they arrive."""
+    refuse_unreadable_files(spark, folder)
     reader = spark.readStream.options(**_LISTING)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

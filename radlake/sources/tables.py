@@ -1,7 +1,8 @@
 """Named Parquet tables in the session's catalog.
 
-A table lives in a folder of its own name inside its schema's location. It can
+A table lives in a folder named after it inside its schema's location. It can
 therefore be found again by a session whose catalog has not outlived the last one.
+A table that is replaced in full gets a new subfolder each time.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from radlake.sources import files, scratch
 
 Source = DataFrame | str
 
+_COMPLETE = "_complete"
+
 _workspaces_in_use: list[Workspace] = []
 
 
@@ -49,6 +52,25 @@ def attach_table(spark: SparkSession, name: str, path: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(name)} USING parquet LOCATION {location}")
 
 
+def _versions(spark: SparkSession, name: str) -> tuple[str, list[str]]:
+    """The folder of a replaced table's versions, and their names, oldest first."""
+    parent = f"{table_folder(spark, name)}-versions"
+    return parent, files.names_in(spark, parent)
+
+
+def current_version(spark: SparkSession, name: str) -> str | None:
+    """The folder that the last complete ``replace_table`` wrote, if there was one."""
+    parent, names = _versions(spark, name)
+    folders = (f"{parent}/{version}" for version in reversed(names))
+    return next((folder for folder in folders if files.exists(spark, f"{folder}/{_COMPLETE}")), None)
+
+
+def unused_versions(spark: SparkSession, name: str) -> list[str]:
+    """Replaced and abandoned versions of a table, which can be removed once no job needs them."""
+    (parent, names), current = _versions(spark, name), current_version(spark, name)
+    return [folder for version in names if (folder := f"{parent}/{version}") != current]
+
+
 def read_table(spark: SparkSession, source: Source) -> DataFrame:
     """Read a table by name or a Parquet path (anything with a slash); a DataFrame passes as is."""
     if isinstance(source, DataFrame):
@@ -57,7 +79,9 @@ def read_table(spark: SparkSession, source: Source) -> DataFrame:
         return spark.read.parquet(source)
     if not spark.catalog.tableExists(source):
         folder = table_folder(spark, source)
-        if any(files.exists(spark, f"{folder}/{log}") for log in ("_SUCCESS", "_spark_metadata")):
+        if version := current_version(spark, source):
+            attach_table(spark, source, version)
+        elif any(files.exists(spark, f"{folder}/{log}") for log in ("_SUCCESS", "_spark_metadata")):
             attach_table(spark, source, folder)
     return spark.table(source)
 
@@ -65,12 +89,19 @@ def read_table(spark: SparkSession, source: Source) -> DataFrame:
 def replace_table(rows: DataFrame, name: str) -> DataFrame:
     """Replace the table ``name`` in full and return it as stored.
 
-    The table enters the catalog only once all its files are written, so a
-    stopped write leaves no half-filled table behind.
+    The rows go to a new folder, and only when all are there is the table switched to it. A
+    stopped write leaves the old table as it was, and running readers keep their files.
     """
     spark = rows.sparkSession
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=table_folder(spark, name))
-    return spark.table(name)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType in ("VIEW", "TEMPORARY"):
+        raise ValueError(f"{name} is a view and cannot be replaced by a table")
+    parent, names = _versions(spark, name)
+    number = max((int(version) for version in names if version.isdecimal()), default=0) + 1
+    folder = f"{parent}/{number:08d}"
+    rows.write.parquet(folder)
+    files.create_marker(spark, f"{folder}/{_COMPLETE}")
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(name)}")
+    return spark.catalog.createTable(qualified(name), folder, "parquet", rows.schema)
 
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,17 +1,16 @@
 """Keyed upserts on plain Parquet: a base, batches of changed rows, and a view that reconciles them.
 
 An upsert writes only the changed rows, to a new folder, and then commits them
-with one empty marker file. Stored files are never modified, so a job can stop
-at any point: a batch without a marker is simply not part of the table. Each
-table takes one writer at a time.
+with one small marker file. Stored files are never modified, so a job can stop
+at any point: a batch without a marker is simply not part of the table. The latest
+marker describes the whole table. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from radlake.frames import having_keys
 from radlake.functions.sql import identifier, is_in, literal, qualified
 from radlake.sources import files
-from radlake.sources.tables import clustered, table_folder
+from radlake.sources.tables import clustered, current_version, table_folder
 
 BATCH = "_batch"
 
@@ -27,31 +26,11 @@ BATCH = "_batch"
 MAX_OPEN_BATCHES = 32
 
 
-class Commit(NamedTuple):
-    """A committed batch. It stands in for the batches numbered ``since`` and up."""
-
-    batch: int
-    since: int
-    folder: str
-    token: str
-
-    @classmethod
-    def from_marker(cls, name: str) -> Commit:
-        """The commit that a marker file's name records."""
-        batch, since, folder, token = name.split(".")
-        return cls(int(batch), int(since), folder, token)
-
-    @property
-    def marker(self) -> str:
-        """The marker file's name, which sorts in commit order."""
-        return f"{self.batch:010d}.{self.since}.{self.folder}.{self.token}"
-
-
 class UpsertTable:
     """A table with one current row per key, which others read as the view ``name``.
 
     Behind the view, ``<name>_batches`` has one partition per batch. Opening the table
-    restores both from the markers if the catalog lacks them.
+    restores both from the latest marker if the catalog lacks them.
 
     Args:
         spark: The session.
@@ -71,106 +50,102 @@ class UpsertTable:
         self._batch_table = qualified(f"{name}_batches")
         self._batches = f"{self.folder}/batches"
         self._markers = f"{self.folder}/commits"
-        if files.exists(spark, f"{self.folder}/_SUCCESS"):
+        if current_version(spark, name):
             raise ValueError(f"{name} is replaced in full by another job and takes no upserts")
-        self.commits = list(map(Commit.from_marker, files.names_in(spark, self._markers)))
-        if self.commits:
+        marker = _last_file(spark, self._markers)
+        state = json.loads(files.read_text(spark, marker)) if marker else {"live": [], "progress": {}}
+        self._live: dict[int, str] = dict(state["live"])
+        self.progress: dict[str, int | str] = state["progress"]
+        if self.exists:
             self._publish()
 
-    def has_applied(self, token: str) -> bool:
-        """Whether a batch was committed under ``token``."""
-        return any(commit.token == token for commit in self.commits)
+    @property
+    def exists(self) -> bool:
+        """Whether any batch has been committed."""
+        return bool(self._live)
+
+    def has_applied(self, source: str, position: int | str = 0) -> bool:
+        """Whether ``position`` is the last one that was committed for the input ``source``."""
+        return self.progress.get(source) == position
 
     def read(self) -> DataFrame:
-        """The current rows, with the hidden columns and the ``BATCH`` that wrote each."""
-        return self.spark.sql(self._current_sql(self._live()))
+        """The rows that are current now, with the hidden columns and the ``BATCH`` that wrote each."""
+        return self.spark.sql(self._current_sql(self._live_batches()))
 
     def lookup(self, wanted: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current rows for the keys in ``wanted``, without reconciling the rest.
+        """The current rows for the keys in ``wanted``, without reconciling or shuffling the rest.
 
-        Give ``columns`` to read just those and the keys. Otherwise the keys alone are
-        scanned first, and whole rows are read only from the files that have a match.
+        Give ``columns`` to read just those and the keys.
         """
-        stored = self.spark.table(self._batch_table).where(_among(self._live()))
-        if columns is None:
-            matches = having_keys(stored.select(*self.keys, "_metadata.file_path"), wanted, self.keys)
-            # At most one name per file, which Spark's own listing holds already.
-            touched = [row.file_path for row in matches.select("file_path").distinct().collect()]
-            stored = stored.where(is_in("_metadata.file_path", touched))
-        else:
+        stored = self.spark.table(self._batch_table).where(is_in(BATCH, self._live_batches()))
+        if columns is not None:
             stored = stored.select(*self.keys, *columns, BATCH)
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
         versions = having_keys(stored, wanted, self.keys)
         return versions.withColumn("_place", place).where("_place = 1").drop("_place", BATCH)
 
-    def upsert(self, rows: DataFrame, token: str = "rows") -> int:
+    def upsert(self, rows: DataFrame, source: str = "rows", position: int | str = 0) -> int:
         """Insert or replace ``rows``, which have distinct keys, and return their batch number.
 
-        A job that must not apply its input twice passes a ``token`` that names the
-        input, and asks ``has_applied`` first.
+        A job that must not apply its input twice names it as ``source``, says how far it has
+        come with ``position``, and asks ``has_applied`` first. Both are committed with the rows.
         """
-        if not re.fullmatch(r"[\w-]+", token):
-            raise ValueError(f"A token may hold letters, digits, '_' and '-'; got {token!r}")
-        if self.commits:
+        if self.exists:
             stored = self.spark.table(self._batch_table).drop(BATCH).dtypes
             if differing := set(rows.dtypes) ^ set(stored):
                 raise ValueError(f"The rows differ from {self.name} in the columns {sorted(differing)}")
-            if len(open_batches := self._live()[1:]) >= MAX_OPEN_BATCHES:
+            if len(open_batches := self._live_batches()[1:]) >= MAX_OPEN_BATCHES:
                 self._fold(open_batches)
-        return self._commit(rows, token, since=len(self.commits))
+        return self._commit(rows, {**self.progress, source: position})
 
     def compact(self, cluster_by: Sequence[str] = ()) -> None:
         """Rewrite the current rows as a new base, after which reading needs no join."""
-        self._fold(self._live(), cluster_by)
+        self._fold(self._live_batches(), cluster_by)
 
     def unused_folders(self) -> list[str]:
         """Folded and abandoned batches, which can be removed once no reader needs them."""
-        live = {commit.folder for commit in self._live()}
         names = files.names_in(self.spark, self._batches)
-        return [f"{self._batches}/{name}" for name in names if name not in live]
+        return [f"{self._batches}/{name}" for name in names if name not in self._live.values()]
 
-    def _live(self) -> list[Commit]:
-        if not self.commits:
+    def _live_batches(self) -> list[int]:
+        if not self.exists:
             raise ValueError(f"Nothing has been written to {self.name} yet")
-        live: list[Commit] = []
-        for commit in self.commits:
-            live = [*(earlier for earlier in live if earlier.batch < commit.since), commit]
-        return live
-
-    def _fold(self, commits: Sequence[Commit], cluster_by: Sequence[str] = ()) -> None:
-        rows = self.spark.sql(self._current_sql(commits)).drop(BATCH)
-        self._commit(clustered(rows, cluster_by) if cluster_by else rows, "folded", commits[0].batch)
-
-    def _commit(self, rows: DataFrame, token: str, since: int) -> int:
-        commit = Commit(len(self.commits), since, uuid.uuid4().hex[:12], token)
-        rows.write.parquet(self._path(commit))
-        files.create_marker(self.spark, f"{self._markers}/{commit.marker}")
-        self.commits.append(commit)
+        return sorted(self._live)
+
+    def _fold(self, batches: Sequence[int], cluster_by: Sequence[str] = ()) -> None:
+        rows = self.spark.sql(self._current_sql(batches)).drop(BATCH)
+        self._commit(clustered(rows, cluster_by) if cluster_by else rows, self.progress, replaced=batches)
+
+    def _commit(self, rows: DataFrame, progress: dict[str, int | str], replaced: Sequence[int] = ()) -> int:
+        batch, folder = max(self._live, default=-1) + 1, uuid.uuid4().hex[:12]
+        rows.write.parquet(f"{self._batches}/{folder}")
+        live = [*(entry for entry in self._live.items() if entry[0] not in replaced), (batch, folder)]
+        # A thousand markers to a folder, so that finding the latest takes three short listings.
+        marker = f"{self._markers}/{batch // 1_000_000:04d}/{batch // 1000 % 1000:03d}/{batch % 1000:03d}"
+        files.create_marker(self.spark, marker, json.dumps({"live": live, "progress": progress}))
+        self._live, self.progress = dict(live), progress
         self._publish()
-        return commit.batch
-
-    def _path(self, commit: Commit) -> str:
-        return f"{self._batches}/{commit.folder}"
+        return batch
 
     def _publish(self) -> None:
-        live = self._live()
+        paths = {batch: f"{self._batches}/{folder}" for batch, folder in self._live.items()}
         if not self.spark.catalog.tableExists(self._batch_table):
-            columns = self.spark.read.parquet(self._path(live[-1])).schema.toDDL()
+            columns = self.spark.read.parquet(paths[max(paths)]).schema.toDDL()
             self.spark.sql(
                 f"CREATE TABLE {self._batch_table} ({columns}, {BATCH} int) USING parquet"
                 f" PARTITIONED BY ({BATCH}) LOCATION {literal(self._batches)}"
             )
-        partitions = (f"PARTITION ({BATCH} = {c.batch}) LOCATION {literal(self._path(c))}" for c in live)
+        partitions = (f"PARTITION ({BATCH} = {batch}) LOCATION {literal(path)}" for batch, path in paths.items())
         self.spark.sql(f"ALTER TABLE {self._batch_table} ADD IF NOT EXISTS {' '.join(partitions)}")
+        hidden, current = ", ".join(map(identifier, self.hidden)), self._current_sql(self._live_batches())
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {qualified(self.name)} AS"
-            f" SELECT * EXCEPT ({', '.join(map(identifier, self.hidden))}) FROM ({self._current_sql(live)})"
+            f"CREATE OR REPLACE VIEW {qualified(self.name)} AS SELECT * EXCEPT ({hidden}) FROM ({current})"
         )
 
-    def _current_sql(self, commits: Sequence[Commit]) -> str:
+    def _current_sql(self, batches: Sequence[int]) -> str:
         """A row is current unless a later batch has its key; only those batches' keys are joined."""
-        stored = f"SELECT * FROM {self._batch_table} WHERE {_among(commits)}"
-        if len(commits) == 1:
+        stored = f"SELECT * FROM {self._batch_table} WHERE {is_in(BATCH, batches)}"
+        if len(batches) == 1:
             return stored
         keys = [identifier(key) for key in self.keys]
         same_key = " AND ".join(f"stored.{key} <=> later.{key}" for key in keys)
@@ -178,10 +153,14 @@ class UpsertTable:
             SELECT * FROM ({stored}) AS stored
             LEFT ANTI JOIN (
                 SELECT {", ".join(keys)}, max({BATCH}) AS {BATCH}
-                FROM {self._batch_table} WHERE {_among(commits[1:])} GROUP BY ALL
+                FROM {self._batch_table} WHERE {is_in(BATCH, batches[1:])} GROUP BY ALL
             ) AS later ON {same_key} AND stored.{BATCH} < later.{BATCH}
         """
 
 
-def _among(commits: Sequence[Commit]) -> str:
-    return is_in(BATCH, [commit.batch for commit in commits])
+def _last_file(spark: SparkSession, path: str) -> str | None:
+    """The file whose path sorts last in a tree of folders, leaving out hidden ones."""
+    if files.is_file(spark, path):
+        return path
+    names = (name for name in reversed(files.names_in(spark, path)) if not name.startswith("."))
+    return next(filter(None, (_last_file(spark, f"{path}/{name}") for name in names)), None)

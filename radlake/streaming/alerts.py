@@ -42,9 +42,9 @@ def start_dose_alerts(
 
     def append_new(batch: DataFrame, number: int) -> None:
         with temporary(spark, batch.distinct(), "alerts") as alerts:
-            if table.commits:
+            if table.exists:
                 alerts = join_on(alerts, table.lookup(alerts, columns=[]), _KEY, "left_anti")
-            table.upsert(alerts, f"stream-{number}")
+            table.upsert(alerts, "stream", number)
 
     excess = excess_doses(stream_raw(spark, raw, settings), levels)
     return settings.writer(excess).foreachBatch(append_new).start()

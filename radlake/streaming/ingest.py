@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 
 from pyspark.sql import SparkSession
@@ -11,12 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from radlake.operators import intake
 from radlake.plans import defaults
 from radlake.sources import files
-from radlake.sources.landing import stream_landing
+from radlake.sources.landing import refuse_unreadable_files, stream_landing
 from radlake.sources.tables import table_folder
 from radlake.streaming.runner import StreamSettings
 
 LINE_METRICS = "landed_lines"
 
+_POLL_SECONDS = 0.5
+_LISTING_SECONDS = 300
+
 
 def start_raw_ingest(
     spark: SparkSession,
@@ -39,10 +43,26 @@ def start_raw_ingest(
     return settings.writer(rows).toTable(target, format="parquet", path=folder)
 
 
-def recent_line_counts(query: StreamingQuery) -> Counter[str]:
-    """The lines read, dropped and loaded in the batches that Spark still has reports of."""
+def await_ingest(spark: SparkSession, query: StreamingQuery, landing_path: str) -> Counter[str]:
+    """Follow a stream that has just been started until it ends, and count its lines by their fate.
+
+    Spark keeps only its latest reports, so they are added up as they come, each batch once. The
+    stream is stopped with an error if files land that it would skip.
+    """
     counts: Counter[str] = Counter()
-    for progress in query.recentProgress:
-        if LINE_METRICS in progress.observedMetrics:
-            counts.update(progress.observedMetrics[LINE_METRICS].asDict())
+    counted, ended, next_listing = None, False, time.monotonic() + _LISTING_SECONDS
+    try:
+        while not ended:
+            ended = query.awaitTermination(_POLL_SECONDS)
+            for report in query.recentProgress:
+                if LINE_METRICS in report.observedMetrics and (counted is None or report.batchId > counted):
+                    if counted is not None and report.batchId > counted + 1:
+                        raise RuntimeError(f"Spark dropped the report of batch {counted + 1} before it was read")
+                    counts.update(report.observedMetrics[LINE_METRICS].asDict())
+                    counted = report.batchId
+            if ended or time.monotonic() > next_listing:
+                refuse_unreadable_files(spark, landing_path)
+                next_listing = time.monotonic() + _LISTING_SECONDS
+    finally:
+        query.stop()
     return counts

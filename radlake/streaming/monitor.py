@@ -47,4 +47,4 @@ def start_ingest_monitor(
     table = UpsertTable(spark, target, _KEY)
     writer = settings.writer(daily_arrivals(stream_raw(spark, raw, settings))).outputMode("update")
     with overridden(spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
-        return writer.foreachBatch(lambda days, number: table.upsert(days, f"stream-{number}")).start()
+        return writer.foreachBatch(lambda days, number: table.upsert(days, "stream", number)).start()

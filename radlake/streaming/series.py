@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from radlake.plans import defaults
 from radlake.plans.live_series import LiveSeriesTable
+from radlake.sources import files
 from radlake.sources.tables import Source
 from radlake.streaming.runner import StreamSettings, stream_raw
 
+_STREAM = "stream-"
+
 
 def start_series_upsert(
     spark: SparkSession,
@@ -21,13 +26,19 @@ def start_series_upsert(
     """Merge every batch of raw rows into the series that it touches.
 
     The state is the table itself, so no row is too late and no watermark is
-    needed. A batch is committed under its number, so a repeat is not counted twice.
+    needed. A batch is committed with the id of the stream's checkpoint and its own number, so a
+    repeat is not counted twice. A table that another checkpoint has fed is refused, because
+    that one's batches held other rows.
     """
     series = LiveSeriesTable(spark, target, rules)
 
     def apply(batch: DataFrame, number: int) -> None:
-        if series.table.has_applied(f"stream-{number + 1}"):
+        source = _STREAM + json.loads(files.read_text(spark, f"{settings.checkpoint}/metadata"))["id"]
+        fed = {name: last for name, last in series.table.progress.items() if name.startswith(_STREAM)}
+        if fed.keys() - {source}:
+            raise RuntimeError(f"{target} was fed from another checkpoint than {settings.checkpoint}")
+        if fed.get(source, number) > number:
             raise RuntimeError(f"{target} is ahead of the checkpoint {settings.checkpoint}")
-        series.add_instances(batch, f"stream-{number}")
+        series.add_instances(batch, source, number)
 
     return settings.writer(stream_raw(spark, raw, settings)).foreachBatch(apply).start()

@@ -73,6 +73,11 @@ def dose_report(sop: str, *items, **others) -> dict:
     return instance(sop, tags={"0040A730": sequence(*items)}, **DOSE_REPORT, **others)
 
 
+def tube_current(milliamperes) -> dict:
+    """A functional group of a multi-frame object."""
+    return {"00189321": sequence({"00189330": tag(milliamperes, vr="FD")})}
+
+
 def referring(sop: str, parent: str, **others) -> dict:
     return instance(sop, tags={"00081140": sequence({"00081155": tag(parent)})}, **others)
 

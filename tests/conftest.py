@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # A second name for local files, under which only Spark can read them.
+        "spark.hadoop.fs.viewfs.mounttable.remote.link./local": "file:///",
     }
     session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -42,9 +44,11 @@ def tables(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture
 def duck(tables):
-    return duckdb_over(tables)
+    """A database of the test's own, so that a fault in it can fail no other test."""
+    with duckdb_over(tables) as connection:
+        yield connection
 
 
 @pytest.fixture(scope="session")

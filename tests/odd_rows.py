@@ -25,6 +25,7 @@ from tests.builders import (
     sequence,
     series_row,
     tag,
+    tube_current,
 )
 
 _WHOLE = payload("whole", modality="CT")
@@ -71,6 +72,11 @@ def _frame(thickness) -> dict:
     return {"00289110": sequence({"00180050": tag(thickness, vr="DS")})}
 
 
+def _modulated(sop: str, shared, *own, **others) -> dict:
+    groups = {"52009229": sequence(tube_current(shared)), "52009230": sequence(*map(tube_current, own))}
+    return instance(sop, "odd", tags=groups, **{**ENHANCED_CT, "image_type": AXIAL, **others})
+
+
 def _nested_event(depth: int) -> dict:
     item = content_item("113820", content_item("113838", number="7.5"))
     for _ in range(depth):
@@ -120,6 +126,10 @@ def odd_instances() -> list[dict]:
         instance("leak", "odd", patient_name=name, patient_id=" ", study_description="for QUILL"),
         instance("private", "odd", manufacturer="Image Labs", tags=private),
         instance("frames", "odd", tags=groups, **ENHANCED_CT),
+        _modulated("modulated", "100", 50, None, "x", -1, 250.5),
+        _modulated("steady", None, 80, 80, 0, manufacturer="Toshiba"),
+        _modulated("one frame", None, 80, None),
+        _modulated("scout", 1, 2, 3, image_type=["SCOUT"]),
         *[instance("twin", "twins", modality="CT", image_type=[None, "B"], slice_thickness="5")] * 2,
         instance("twin", "twins", modality="MR", image_type=["A"], slice_thickness="5.000"),
         instance("hot", "hot", modality="CT", image_type=AXIAL, body_part_examined="brain", ctdi_vol=60.5),
@@ -191,6 +201,7 @@ def odd_lines() -> list[dict]:
         line(payload(sop=None)),
         line(payload("", " s1", "t1 ")),
         line(payload("upper"), "B.JSONL"),
+        *(line(payload(name), name) for name in ("_b.jsonl", ".c.jsonl", ".jsonl", "10:00 %3A.jsonl")),
     ]
 
 
@@ -241,6 +252,18 @@ def odd_settings() -> dict[str, list[dict]]:
             (107, "modality", "in", "ct,", "it's ${odd}", 0),
             (108, "series_description", "like", "50\\%", "derived", 10),
         ),
+        "series_type_rules_revised": _rows(
+            "rule_id signal_source match_operator match_value series_type priority",
+            (101, "modality", "in", "ct,", "other", 0),
+            (102, "modality", "in", "MG", None, 0),
+        ),
+        "dose_reference_levels": _rows(
+            "level_id region age_band min_age_days max_age_days drl_mgy",
+            (101, None, "no region", None, None, 0.1),
+            (102, "CHEST", "not a number", None, None, math.nan),
+            (103, "", None, None, 720, 0.8),
+            (104, "", "same limit", 90, None, 0.8),
+        ),
         "manufacturer_config": _rows(
             "manufacturer_pattern manufacturer_group modality parameter_name slice_category_thin",
             (None, "NONE", "CT", "slice_thickness", 1.0),

@@ -20,12 +20,14 @@ from radlake.sources import files
 
 def data_dir(scale: str) -> str:
     """The folder of one size of the test tables, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with a view for each table in ``folder``."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 1, "memory_limit": "2GB", "temp_directory": ""})
     for table in Path(folder).glob("*.parquet"):
         parts = table / "*.parquet" if table.is_dir() else table
         connection.read_parquet(str(parts)).create_view(table.stem)

@@ -39,13 +39,15 @@ def test_a_full_run_and_a_further_tag(spark, workspace, run, capsys):
     assert "localizer_count" in capsys.readouterr().out
 
 
-def test_every_other_command_writes_its_table(spark, workspace, run):
+def test_every_other_command_writes_its_table(spark, workspace, run, capsys):
     row_counts = {
         "load --landing {tmp}/landing": 3,
         "audit --landing {tmp}/landing": 1,
         "merge --landing {tmp}/landing --compact": 2,
         "migrate --raw {schema}.load --quarantine {schema}.rejected": 3,
         "refresh-series --landing {tmp}/landing --rules {rules} --seed {schema}.load --reclassify": 2,
+        "build-series --raw {schema}.load --rules {rules} --extended": 2,
+        "build-studies --series {schema}.build_series --rules {rules}": 1,
         "publish-tags --raw {schema}.migrate --attributes {attributes} --keywords {schema}.keywords": 13,
         "dose-events --raw {schema}.merge": 1,
         "private-values --raw {schema}.migrate": 0,
@@ -54,12 +56,14 @@ def test_every_other_command_writes_its_table(spark, workspace, run):
         "stream-series --raw {schema}.stream_ingest --rules {rules} --checkpoint {tmp}/2": 2,
         "stream-monitor --raw {schema}.migrate --checkpoint {tmp}/3": 2,
         "stream-alerts --raw {schema}.load --checkpoint {tmp}/4": 1,
-        "query age_unit_counts --data {data}": 5,
+        "query age_unit_counts --data {data}": 6,
     }
     for line, expected in row_counts.items():
         target = workspace.table(line.split()[0].replace("-", "_"))
         run(f"{line} --target {target}")
         assert spark.table(target).count() == expected, line
+    run("reclassify --rules {data}/series_type_rules_revised.parquet --target {schema}.stream_series")
+    assert "previous_type" in capsys.readouterr().out
 
 
 def test_cleaning_up_removes_only_what_the_run_made(spark, tmp_path, monkeypatch):

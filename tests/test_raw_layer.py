@@ -37,6 +37,15 @@ def test_a_load_keeps_repeats_counts_drops_and_replaces_the_table(spark, tmp_pat
     }
 
 
+def test_files_that_spark_would_skip_are_named_in_an_error(spark, workspace, tmp_path):
+    unreadable = [".c.jsonl", "2026-01-01T10:00.jsonl", "_b.jsonl", "_old/d.jsonl"]
+    for name in [*unreadable, "a.jsonl", "_day=1/e.jsonl", "_notes.txt"]:
+        land((tmp_path / name).parent, (tmp_path / name).name, payload())
+    with pytest.raises(ValueError) as error:
+        raw_layer.load_raw_table(spark, str(tmp_path), workspace.table("instances"))
+    assert str(error.value).endswith(str(unreadable))
+
+
 def test_an_unknown_payload_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="Unknown payload format"):
         raw_layer.load_raw_table(spark, str(tmp_path), "unused", "xml")

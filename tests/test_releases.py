@@ -5,9 +5,11 @@ import datetime as dt
 import pytest
 
 from radlake.fields import named
-from radlake.operators import dose_reports, privacy, tags
+from radlake.functions.payload import Field
+from radlake.operators import dose_reports, multiframe, privacy, private_tags, tags
 from radlake.operators.cohorts import CohortCriteria, select_cohort
 from radlake.plans import exports
+from radlake.plans.series_table import build_series_table
 from radlake.queries.index import duckdb_statements
 from radlake.queries.raw.dose import dose_registry_submission
 from tests.builders import content_item, dose_report, instance, raw_table, series_row, series_table
@@ -48,7 +50,7 @@ def test_a_cohort_is_delivered_with_its_summary(spark, workspace):
 def test_an_export_never_holds_direct_identifiers(spark, workspace, allow_free_text):
     row = instance(patient_id="P1", protocol_name="note", study_date="20240517", patient_age="091Y")
     request = ["study_date", "patient_id", "protocol_name"]
-    table, withheld = exports.export_deidentified(
+    table, withheld, _ = exports.export_deidentified(
         spark, raw_table(spark, row), request, workspace.table("export"), allow_free_text
     )
     assert withheld == (["patient_id"] if allow_free_text else ["patient_id", "protocol_name"])
@@ -60,6 +62,52 @@ def test_exploration_refuses_to_list_an_identifier(spark):
         tags.cross_tab(raw_table(spark), named("patient_id"), {}, limit=5)
 
 
+@pytest.mark.parametrize(
+    "field",
+    [Field("a", "00101002 > 00100020"), Field("b", "00181041", fallback="00100020"), Field("c", " 00100020")],
+    ids=["nested", "fallback", "padded"],
+)
+def test_no_path_leads_to_an_identifier(spark, field):
+    with pytest.raises(ValueError, match="direct identifiers"):
+        build_series_table(spark, raw_table(spark), extra_fields=[field])
+    with pytest.raises(ValueError, match="direct identifiers"):
+        tags.cross_tab(raw_table(spark), [field], {}, limit=5)
+
+
+@pytest.mark.parametrize(
+    "ask",
+    [
+        lambda raw: private_tags.slot_lookup(raw, "GE", "any", group="0010", element="20", slots=["00"]),
+        lambda raw: tags.cross_tab(raw, named("modality"), {"00100020": "P1"}, limit=5),
+        lambda raw: multiframe.shared_parameters(raw, {"number": "00100020"}),
+    ],
+)
+def test_slots_conditions_and_groups_cannot_reach_an_identifier(spark, ask):
+    with pytest.raises(ValueError, match="direct identifiers"):
+        ask(raw_table(spark))
+
+
+def test_both_exports_report_their_small_cells_and_keep_their_rows(spark, workspace, caplog):
+    ages = ["050Y"] * 5 + ["051Y"] * 2
+    series = series_table(spark, *(series_row(str(n), patient_age=age) for n, age in enumerate(ages)))
+    raw = raw_table(spark, *(instance(series=str(n), patient_age=age) for n, age in enumerate(ages)))
+    cohort = exports.export_cohort(spark, series, CohortCriteria(), workspace.table("cohort"))
+    export = exports.export_deidentified(spark, raw, ["patient_age", "study_date"], workspace.table("export"))
+    for stored, _, small_cells in (cohort, export):
+        assert stored.count() == 7
+        assert_rows(small_cells, [("051Y", 2)], "patient_age", "cell_size")
+    assert caplog.text.count("2 series lie in 1 cells of fewer than 5") == 2
+
+
+def test_a_checked_release_drops_the_body_part_before_it_withholds(spark, workspace):
+    people = [*[("F", "HEAD")] * 3, *[("F", None)] * 4, ("F", "KNEE"), ("F", "KNEE"), ("F", "HAND"), ("M", "HEAD")]
+    rows = (series_row(str(n), patient_sex=sex, body_part_examined=part) for n, (sex, part) in enumerate(people))
+    release = exports.release_cohort(spark, series_table(spark, *rows), CohortCriteria(), workspace.table("out"), k=3)
+    assert release.counts == {"whole": 7, "without_body_part": 3, "withheld": 1}
+    expected = [("HEAD", False, 3)] * 3 + [(None, False, 4)] * 4 + [(None, True, 3)] * 3
+    assert_rows(spark.table(workspace.table("out")), expected, "body_part_examined", "body_part_dropped", "cell_size")
+
+
 def test_the_ladder_releases_each_row_at_the_finest_safe_grain(spark):
     days = {(5, 13): 3, (5, 14): 2, (5, 19): 1, (5, 20): 2, (5, 31): 1, (4, 1): 2, (6, 30): 1, (7, 1): 2}
     dates = [dt.date(2024, *day) for day, count in days.items() for _ in range(count)]

@@ -108,7 +108,9 @@ def test_changed_rules_rewrite_only_the_series_they_affect(spark, workspace, rul
     name = workspace.table("live")
     LiveSeriesTable(spark, name, rules).seed(raw_table(spark, instance(**THICK_CT), instance("i2", "s2")))
     series = LiveSeriesTable(spark, name, rules.where("series_type != 'scout'"))
-    series.reclassify()
+    history = ("previous_type", "series_type", "is_changed")
+    assert_rows(series.reclassify(), [("scout", "volumetric", True), ("other", "other", False)], *history)
+    assert_rows(series.reclassify(), [("volumetric", "volumetric", False), ("other", "other", False)], *history)
     assert_rows(series.table.read(), [("volumetric", 1), ("other", 0)], "series_type", BATCH)
 
 

@@ -4,12 +4,11 @@ import datetime as dt
 
 import pytest
 
-from radlake import frames
 from radlake.functions.exclusions import has_label
 from radlake.functions.normalize import body_region
 from radlake.functions.numbers import percent
 from radlake.functions.periods import months_before
-from radlake.operators import parameters, spellings, utilization, vendors, volume
+from radlake.operators import dose_levels, parameters, spellings, utilization, vendors, volume
 from radlake.operators.parameters import Criterion
 from radlake.operators.rules import RuleSet, explain_classification
 from radlake.queries.index import duckdb_statements
@@ -126,8 +125,8 @@ def test_empty_settings_tables_match_nothing(spark, rules):
     assert_rows(vendors.configured_groups(series, config), [("t1", "s1", "A", None, "A")])
 
 
-def test_the_largest_rules_table_still_compiles(spark):
-    many = spark.range(frames.SETTINGS_ROW_LIMIT).selectExpr(
+def test_a_rules_table_of_any_size_classifies(spark):
+    many = spark.range(5_000).selectExpr(
         "id AS rule_id",
         "'modality' AS signal_source",
         "'in' AS match_operator",
@@ -135,12 +134,39 @@ def test_the_largest_rules_table_still_compiles(spark):
         "string(id) AS series_type",
         "int(-id) AS priority",
     )
-    last = frames.SETTINGS_ROW_LIMIT - 1
+    last = 4_999
     classified = explain_classification(series_table(spark, series_row("s1")).repartition(1), RuleSet(many))
     assert_rows(classified, [(str(last), last, last + 1)], "series_type", "rule_id", "matched_rules")
 
 
-def test_an_oversized_settings_table_is_refused_not_cut(rules, monkeypatch):
-    monkeypatch.setattr(frames, "SETTINGS_ROW_LIMIT", 3)
-    with pytest.raises(ValueError, match="over 3 rows"):
-        RuleSet(rules)
+def test_a_pattern_table_of_any_size_groups_manufacturers(spark):
+    rows = [{"manufacturer_pattern": f"%maker {n}%", "manufacturer_group": str(n)} for n in range(1_100)]
+    config = vendors.VendorConfig(table(spark, "manufacturer_config", rows))
+    series = series_table(spark, series_row("s1", manufacturer="Maker 1099")).repartition(1)
+    assert_rows(vendors.configured_groups(series, config), [("1099",)], "manufacturer_normalized")
+
+
+def test_ages_without_a_unit_are_counted_apart_from_unknown_ones(spark):
+    ages = ["050Y", "61", " 7 ", "010M", "045y", None]
+    assert_rows(
+        spellings.age_units(series_table(spark, *(series_row(str(age), patient_age=age) for age in ages))),
+        [("Y", True, 1), ("none", True, 2), ("M", False, 1), ("unknown", False, 2)],
+    )
+
+
+def test_a_child_is_rated_once_by_the_strictest_level_that_applies(spark):
+    columns = ("level_id", "region", "min_age_days", "max_age_days", "drl_mgy")
+    bands = [(1, "HEAD", None, None, 40.0), (2, "HEAD", 0, 365, 25.0), (3, "HEAD", 0, 365, 25.0)]
+    bands += [(4, "chest", 0, 999, 1.0)]
+    levels = table(spark, "dose_reference_levels", [dict(zip(columns, band)) for band in bands])
+    scans = [("011M", "brain", 25.0), ("364D", "head", 30.0), ("001Y", "head", 30.0), ("002Y", "chest", 9.0)]
+    scans += [("018Y", "head", 99.0), ("5", "head", 99.0)]
+    rows = (series_row(age, patient_age=age, body_part_examined=part, ctdi_vol=dose) for age, part, dose in scans)
+    assert_rows(
+        dose_levels.pediatric_compliance(series_table(spark, *rows), levels).drop("station_name", "age_band"),
+        [
+            ("HEAD", 2, 25.0, 2, 27.5, 1, 50.0),
+            ("HEAD", 1, 40.0, 1, 30.0, 0, 0.0),
+            ("CHEST", None, None, 1, 9.0, None, None),
+        ],
+    )

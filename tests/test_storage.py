@@ -7,7 +7,7 @@ import pytest
 
 from radlake import frames
 from radlake.sources import scratch, upserts
-from radlake.sources.tables import ensure_schema, read_table, replace_table
+from radlake.sources.tables import ensure_schema, read_table, replace_table, unused_versions
 from radlake.sources.upserts import UpsertTable
 from tests.support import assert_rows, executed_plan, stopped_before_commit
 
@@ -68,12 +68,47 @@ def test_folding_batches_keeps_rows_and_tokens(spark, workspace, monkeypatch):
     assert UpsertTable(spark, table.name, ["key"]).has_applied("step-1")
 
 
-def test_keys_beyond_the_broadcast_limit_are_still_all_found(spark, monkeypatch):
-    monkeypatch.setattr(frames, "BROADCAST_ROW_LIMIT", 1)
-    rows = pairs(spark, ("a", 1), ("b", 2), (None, 3))
-    found = frames.having_keys(rows, pairs(spark, ("a", 0), (None, 0)), ["key"])
-    assert "broadcast" not in found._jdf.queryExecution().analyzed().toString()
-    assert_rows(found, [("a", 1), (None, 3)])
+def test_opening_a_table_reads_one_marker_however_many_there_are(spark, workspace):
+    table = UpsertTable(spark, workspace.table("pairs"), ["key"])
+    for position in range(3):
+        table.upsert(pairs(spark, ("a", position)), "feed", position)
+    table.compact()
+    for marker in sorted(Path(table.folder.removeprefix("file:"), "commits").glob("*/*/[0-9]*"))[:-1]:
+        marker.unlink()
+    reopened = UpsertTable(spark, table.name, ["key"])
+    assert reopened.progress == {"feed": 2}
+    assert_rows(reopened.read(), [("a", 2, 3)])
+
+
+def test_only_what_is_small_in_bytes_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTE_LIMIT", 1_000)
+    for key, expected in (("short", True), ("long" * 250, False)):
+        marked = frames.broadcast_if_small(pairs(spark, (key, 1), (None, 2)))
+        assert ("broadcast" in marked._jdf.queryExecution().analyzed().toString()) == expected
+
+
+def test_keys_that_cannot_be_broadcast_are_all_found_and_little_else_is_shuffled(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = pairs(session, ("a", 1), ("b", 2), (None, 3))
+    assert_rows(frames.having_keys(rows, pairs(session, ("a", 0), (None, 0)), ["key"]), [("a", 1), (None, 3)])
+    wanted = session.range(0, 1_000_000, 10).selectExpr("int(id) AS id")
+    assert 100_000 <= frames.narrowed_to(session.range(1_000_000), wanted, ["id"]).count() < 100_100
+
+
+def test_a_failed_replacement_leaves_the_old_rows_readable(spark, workspace):
+    name = workspace.table("numbers")
+    old = replace_table(spark.range(3), name)
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(spark.range(8).selectExpr("IF(id < 7, id, raise_error('stopped')) AS id"), name)
+    with stopped_before_commit():
+        replace_table(spark.range(8), name)
+    assert spark.table(name).count() == 3
+    spark.sql(f"DROP TABLE {name}")
+    assert read_table(spark, name).count() == 3
+
+    assert_rows(replace_table(old.selectExpr("string(max(id)) AS last"), name), [("2",)])
+    assert old.count() == 3 and len(unused_versions(spark, name)) == 3
 
 
 def test_a_stopped_replacement_leaves_no_half_written_table(spark, workspace):
@@ -90,7 +125,7 @@ def test_a_table_is_found_again_without_its_catalog_entry(spark, tmp_path):
     replace_table(spark.range(3), "relocated.numbers")
     spark.sql("DROP TABLE relocated.numbers")
     assert read_table(spark, "relocated.numbers").count() == 3
-    assert (tmp_path / "with space" / "numbers").is_dir()
+    assert (tmp_path / "with space" / "numbers-versions").is_dir()
     with pytest.raises(ValueError, match="takes no upserts"):
         UpsertTable(spark, "relocated.numbers", ["id"])
 

@@ -1,15 +1,19 @@
 """Streams that are fed in several batches, stopped and restarted must end like batch jobs."""
 
 import datetime as dt
+import shutil
 from pathlib import Path
+from types import SimpleNamespace
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 
 from radlake.fields import INSTANCE, PAYLOAD
 from radlake.plans.series_table import build_series_table
 from radlake.streaming.alerts import start_dose_alerts
-from radlake.streaming.ingest import recent_line_counts, start_raw_ingest
+from radlake.streaming.ingest import LINE_METRICS, await_ingest, start_raw_ingest
 from radlake.streaming.monitor import start_ingest_monitor
 from radlake.streaming.runner import StreamSettings
 from radlake.streaming.series import start_series_upsert
@@ -45,8 +49,7 @@ def test_ingest_takes_each_line_once_and_feeds_the_next_stream(spark, workspace,
 
     def run():
         query = start_raw_ingest(spark, str(folder), settings, raw)
-        query.awaitTermination()
-        return recent_line_counts(query)
+        return await_ingest(spark, query, str(folder))
 
     # The broken line is made up for the test.
     land(folder, "a b+%20é.jsonl", payload(), payload(), "{broken")
@@ -63,6 +66,26 @@ def test_ingest_takes_each_line_once_and_feeds_the_next_stream(spark, workspace,
     assert spark.table(daily).groupBy().sum("instance_count").first()[0] == 3
 
 
+def test_more_batches_than_spark_keeps_reports_of_are_counted_in_full(spark, folder):
+    reports = [SimpleNamespace(batchId=n, observedMetrics={LINE_METRICS: Row(line_count=2)}) for n in range(150)]
+
+    def follow(*polls):
+        query = mock.Mock(**{"awaitTermination.side_effect": [False] * (len(polls) - 1) + [True]})
+        type(query).recentProgress = mock.PropertyMock(side_effect=polls)
+        return await_ingest(spark, query, str(folder))
+
+    assert follow(reports[:60], reports[20:120], reports[50:]) == {"line_count": 300}
+    with pytest.raises(RuntimeError, match="batch 10 "):
+        follow(reports[:10], reports[50:])
+
+
+def test_ingest_names_a_hidden_file_that_lands_while_it_runs(spark, workspace, settings, folder):
+    query = start_raw_ingest(spark, str(folder), settings, workspace.table("raw"))
+    land(folder, "_late.jsonl", payload())
+    with pytest.raises(ValueError, match="_late.jsonl"):
+        await_ingest(spark, query, str(folder))
+
+
 def test_streamed_series_equal_a_batch_build(spark, workspace, settings, folder, rules, tmp_path):
     target = workspace.table("series")
 
@@ -73,6 +96,7 @@ def test_streamed_series_equal_a_batch_build(spark, workspace, settings, folder,
     run()
     assert_rows(spark.table(target), [("scout",), ("other",)], "series_type")
     forget_last_batch(settings)
+    shutil.copytree(settings.checkpoint, tmp_path / "old copy")
     deliver(folder, "late", *(instance(f"i{n}", day=9, kvp=n) for n in range(6)), instance(text="{}"))
     with stopped_before_commit():
         run()
@@ -82,7 +106,18 @@ def test_streamed_series_equal_a_batch_build(spark, workspace, settings, folder,
     built = build_series_table(spark, str(folder), rules=rules, target=workspace.table("full"))
     assert_same_rows(spark.table(target), built.table)
     with pytest.raises(Exception, match="ahead of the checkpoint"):
-        run(StreamSettings(str(tmp_path / "lost")))
+        run(StreamSettings(str(tmp_path / "old copy")))
+
+
+def test_a_table_refuses_a_second_checkpoint(spark, workspace, settings, folder, rules, tmp_path):
+    target = workspace.table("series")
+    deliver(folder, "first", instance("i1"))
+    start_series_upsert(spark, str(folder), settings, rules, target).awaitTermination()
+    deliver(folder, "second", instance("i2"))
+    with pytest.raises(Exception, match="fed from another checkpoint"):
+        start_series_upsert(spark, str(folder), StreamSettings(str(tmp_path / "new")), rules, target).awaitTermination()
+    start_series_upsert(spark, str(folder), settings, rules, target).awaitTermination()
+    assert_rows(spark.table(target), [(2,)], "instance_count")
 
 
 def test_the_monitor_counts_late_rows_once(spark, workspace, settings, folder):
