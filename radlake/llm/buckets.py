@@ -69,7 +69,8 @@ class Buckets:
         """
         widths = self._widths()
         for width, narrower in zip(widths, widths[1:]):
-            lanes = blocks.withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(width)))
+            # By the sending task, so that a task which runs again fills the same lanes.
+            lanes = blocks.withColumn("lane", F.spark_partition_id() % width)
             blocks = lanes.groupBy("bucket", "lane").applyInArrow(_dealing_again(narrower), BLOCKS)
         if blank is not None:
             blocks = blocks.union(blocks.sparkSession.range(self.count).select("id", F.lit(None)))

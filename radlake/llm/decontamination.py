@@ -112,7 +112,8 @@ def _item_windows(benchmark: DataFrame, rules: Matching) -> DataFrame:
     windows = corpus.map_batches(texts, functools.partial(_windows, rules, sizes, None), _WINDOWS)
     pattern = F.transform("slots", lambda value: F.array_position("slots", value))
     grouped = windows.withColumn("pattern", pattern).groupBy("template", "size", "pattern")
-    chosen = grouped.agg(F.min(F.struct("key", "position", "slots")).alias("first")).select("template", "size", "first.*")
+    chosen = grouped.agg(F.min(F.struct("key", "position", "slots")).alias("first"))
+    chosen = chosen.select("template", "size", "first.*")
     return corpus.store(chosen.toDF("template", "size", "item_id", "item_position", "item_slots"), "item-windows")
 
 

@@ -22,9 +22,9 @@ _SLOT_ENTRIES = 4
 
 @dataclass(frozen=True)
 class HashArrays:
-    """The files ``<prefix>-<bucket>.arrow``, whose rows have ``width`` counts."""
+    """The files ``<folder>/<bucket>.arrow``, whose rows have ``width`` counts."""
 
-    prefix: str
+    folder: str
     buckets: Buckets
     width: int
     tail_type: str = "uint32"
@@ -82,7 +82,7 @@ class HashArrays:
         return (within_bucket * np.uint64(slot_count) >> np.uint64(32)).view(np.int64)
 
     def _path(self, bucket: int) -> str:
-        return f"{self.prefix}-{bucket:06d}.arrow"
+        return f"{self.folder}/{bucket:06d}.arrow"
 
 
 @functools.lru_cache(maxsize=16_384)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import dataclasses
 import functools
 import json
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,10 +44,12 @@ _SCORES = "n_tokens long, n_known long, base_score double, score double"
 class LanguageModel:
     """Where a model's arrays lie, and the few numbers that go with them.
 
+    ``tag`` tells its arrays from those of any other model that a worker has mapped.
     ``discounts[n - 1]`` is taken from n-grams with a count of one, two, and three or more.
     """
 
     folder: str
+    tag: str
     order: int
     bucket_count: int
     train_tokens: int = 0
@@ -60,7 +63,10 @@ class LanguageModel:
         folder = files.absolute(spark, folder)
         saved = json.loads(spark.read.text(f"{folder}/model.json").first().value)
         nested = {"discounts": tuple(map(tuple, saved["discounts"])), "empty_context": tuple(saved["empty_context"])}
-        return cls(**{**saved, **nested, "folder": folder})
+        model = cls(**{**saved, **nested, "folder": folder})
+        for table in (model.vocabulary, *map(model.ngrams, range(1, model.order + 1))):
+            shared_files.make_mappable(spark, table.folder)
+        return model
 
     @property
     def buckets(self) -> Buckets:
@@ -70,7 +76,7 @@ class LanguageModel:
     @property
     def vocabulary(self) -> HashArrays:
         """From a word's hash to its id and its count."""
-        return HashArrays(f"{self.folder}/words", self.buckets, 2, "uint64")
+        return HashArrays(f"{self.folder}/words-{self.tag}", self.buckets, 2, "uint64")
 
     def ngrams(self, n: int) -> HashArrays:
         """From an n-gram's hash to its count and, below the top order, its figures as a context.
@@ -78,7 +84,7 @@ class LanguageModel:
         Below the top order the count is that of the distinct words before the n-gram. A context's
         figures are the sum of its followers' counts, and how many have a count of one, two and more.
         """
-        return HashArrays(f"{self.folder}/{n}-grams", self.buckets, 1 if n == self.order else 5)
+        return HashArrays(f"{self.folder}/{n}-grams-{self.tag}", self.buckets, 1 if n == self.order else 5)
 
 
 def train(
@@ -94,15 +100,19 @@ def train(
         raise ValueError("The order must be 1 or more")
     spark, texts = documents.sparkSession, documents.select(F.col("text").cast("string"))
     folder = shared_files.claim_folder(spark, folder or scratch.new_folder(spark, "language-model"))
-    model = LanguageModel(folder, order, Buckets.holding(corpus.text_bytes(texts), bucket_bytes).count)
+    buckets = Buckets.holding(corpus.text_bytes(texts), bucket_bytes)
+    model = LanguageModel(folder, uuid.uuid4().hex[:12], order, buckets.count)
 
     with corpus.freeing_shuffles(spark):
         model = _with_vocabulary(model, texts)
+        shared_files.make_mappable(spark, model.vocabulary.folder)
         blocks = corpus.map_batches(texts, functools.partial(_count_ngrams, model), BLOCKS)
         for n in range(order, 0, -1):
             blank = [np.zeros(0, np.int64)] * (n + model.ngrams(n).width)
             blocks = model.buckets.apply(blocks, functools.partial(_store_ngrams, model, n), BLOCKS, blank)
         blocks.count()
+        for n in range(1, order + 1):
+            shared_files.make_mappable(spark, model.ngrams(n).folder)
         model = _with_discounts(model, spark)
     description = F.lit(json.dumps(dataclasses.asdict(model)))
     spark.range(1, numPartitions=1).select(description).write.text(f"{folder}/model.json")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from radlake.llm import (
 from radlake.sources import scratch
 from radlake.sources.dataset import load
 
+log = logging.getLogger(__name__)
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
@@ -113,5 +116,6 @@ def written_token_index(documents: DataFrame, tokenizer_dir: str | None = None)
     folder = scratch.new_folder(spark, "token-files")
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     token_files.write_tokens(documents, folder, tokenizer_file, END_OF_DOCUMENT)
+    log.info("The token files are in %s", folder)
     written = token_files.read_tokens(spark, folder)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

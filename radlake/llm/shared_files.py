@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import mmap
-import shutil
-import tempfile
+import re
 import uuid
 from collections.abc import Iterable
-from urllib.parse import urlparse
+from urllib.parse import quote, urlparse
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from radlake.sources import files
@@ -30,30 +29,35 @@ def write(uri: str, parts: Iterable[bytes | memoryview]) -> None:
     A task that runs again writes the same bytes to the same name.
     """
     system, path = _locate(uri)
-    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
+    system.create_dir(folder := path.rpartition("/")[0])
+    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft, compression=None) as stream:
         for part in parts:
             stream.write(part)
     system.move(draft, path)
 
 
-def memory_map(uri: str) -> pa.Buffer:
-    """Map a file into memory, so that the workers of a machine share its pages.
+def make_mappable(spark: SparkSession, folder: str) -> None:
+    """Let tasks call ``memory_map`` on the files of a finished folder, whose own name must be unique.
 
-    Storage that is not mounted cannot be mapped. Such a file is fetched into a nameless
-    cache file, which goes when the mapping does; the shared copy stays the only record.
+    Mounted storage is mapped in place. From any other, Spark brings each executor a copy.
     """
-    system, path = _locate(uri)
-    if isinstance(system, fs.LocalFileSystem):
-        with pa.memory_map(path) as mapped:
-            return mapped.read_buffer()
-    with system.open_input_stream(path, compression=None) as source, tempfile.TemporaryFile(dir=".") as cache:
-        shutil.copyfileobj(source, cache)
-        cache.flush()
-        return pa.py_buffer(mmap.mmap(cache.fileno(), 0, access=mmap.ACCESS_READ))
+    if not _is_mounted(folder):
+        spark.sparkContext.addFile(folder, recursive=True)
+
+
+def memory_map(uri: str) -> pa.Buffer:
+    """Map a file into memory, so that the workers of a machine share its pages."""
+    path = _locate(uri)[1] if _is_mounted(uri) else SparkFiles.get("/".join(uri.split("/")[-2:]))
+    with pa.memory_map(path) as mapped:
+        return mapped.read_buffer()
+
+
+def _is_mounted(uri: str) -> bool:
+    return urlparse(uri).scheme == "file"
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    if urlparse(uri).scheme == "file":
+    if _is_mounted(uri):
         return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@"))

@@ -58,10 +58,8 @@ def write_tokens(
         tokenizer = spark.sparkContext.broadcast(file.read())
     folder = shared_files.claim_folder(spark, folder)
 
-    # The row number only spreads rows that are equal in all else, so their order does not matter.
-    keyed = corpus.ids_and_texts(documents).withColumns(
-        {"tie": F.xxhash64("text"), "spread": F.monotonically_increasing_id()}
-    )
+    # The last key only spreads rows that are equal in all else, so their order does not matter.
+    keyed = corpus.ids_and_texts(documents).withColumns({"tie": F.xxhash64("text"), "spread": F.spark_partition_id()})
     ordered = keyed.sort("doc_id", "tie", "spread").select("doc_id", "text", F.spark_partition_id().alias("part"))
     tokenize = functools.partial(_tokenize, tokenizer, end_id, frame_bytes)
     blocks = corpus.store(corpus.map_batches(ordered, tokenize, _BLOCKS), "tokens", large_rows=True)

@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyarrow import fs
 
 from radlake.llm import arrays, components, corpus, shared_files, suffixes, varints
 from radlake.llm.buckets import BLOCKS, Buckets
@@ -68,7 +67,8 @@ def test_every_record_reaches_its_bucket_once_in_one_shuffle_or_several(spark, f
 
     def receive(bucket, records):
         assert (buckets.of(records[0]) == bucket).all()
-        return pa.record_batch({"id": records[1] >> 54, "content": records[2].cast(pa.binary()), "peers": [len(records[0])] * len(records[0])})
+        ids, content = records[1] >> 54, records[2].cast(pa.binary())
+        return pa.record_batch({"id": ids, "content": content, "peers": [len(ids)] * len(ids)})
 
     blocks = corpus.map_batches(spark.range(-500, 500, numPartitions=2), deal, BLOCKS)
     homes = buckets.of(arrays.mix(np.arange(-500, 500))).tolist()
@@ -91,11 +91,15 @@ def test_rows_that_share_an_id_are_settled_by_their_text(spark):
     assert_rows(unique, [(1, "b"), (2, None), (None, "x"), (None, "x")], "doc_id", "text")
 
 
-def test_a_file_on_storage_that_is_not_mounted_is_fetched_and_mapped(tmp_path, monkeypatch):
-    remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
-    remote.create_dir("store")
-    monkeypatch.setattr(shared_files, "_locate", lambda uri: (remote, uri))
-    monkeypatch.chdir(tmp_path)
-    shared_files.write("store/part", [b"ab", b"c"])
-    assert shared_files.memory_map("store/part").to_pybytes() == b"abc"
-    assert sorted(path.name for path in tmp_path.rglob("*")) == ["part", "store"]
+def test_a_task_that_is_lost_or_repeated_leaves_one_whole_file(tmp_path):
+    def lost_midway():
+        yield b"half"
+        raise InterruptedError
+
+    uri = f"file:{tmp_path}/part"
+    with pytest.raises(InterruptedError):
+        shared_files.write(uri, lost_midway())
+    assert list(tmp_path.glob("[!.]*")) == []
+    for _ in range(2):
+        shared_files.write(uri, [b"ab", b"c"])
+    assert shared_files.memory_map(uri).to_pybytes() == b"abc"

@@ -58,14 +58,16 @@ def test_odd_trees_are_formatted_without_python(spark):
     ]
     formatted = chat.format_trees(frame(spark, rows))
     greeting = "<s>[ROLE]user[/ROLE]Hi</s>[ROLE]assistant[/ROLE]Hello 🙂</s>"
-    assert_rows(formatted, [(1, 3, 1, 2.0, greeting, [{"start": 48, "end": 55}]), (2, 5, 1, None, "<s>[ROLE][/ROLE]</s>", [])])
+    orphan = (2, 5, 1, None, "<s>[ROLE][/ROLE]</s>", [])
+    assert_rows(formatted, [(1, 3, 1, 2.0, greeting, [{"start": 48, "end": 55}]), orphan])
     assert not any(word in executed_plan(formatted) for word in ("Python", "Pandas", "Arrow"))
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|bos|>", "<|start|>", "<|sep|>", "<|end|>", ())])
 def test_forged_turns_read_back_unchanged(spark, template):
     chance = random.Random(1)
-    pieces = ["</s>", "<s>", "[ROLE]", "[/ROLE]", "[INST]", "<|end|>", "<|start|>", "&", "&#60;", "#38;", "<", "[", "/s>", "\n", "🙂"]
+    pieces = ["</s>", "<s>", "[ROLE]", "[/ROLE]", "[INST]", "<|end|>", "<|start|>"]
+    pieces += ["&", "&#60;", "#38;", "<", "[", "/s>", "\n", "🙂"]
     texts = ["", "long " * 100_000, *("".join(chance.choices(pieces, k=6)) for _ in range(200))]
     rows = [(n, turn, role, text) for n, text in enumerate(texts) for turn, role in enumerate([text[:20], "assistant"])]
     formatted = chat.format_trees(chat.as_chains(frame(spark, rows, TURNS)), template=template)
@@ -76,7 +78,7 @@ def test_forged_turns_read_back_unchanged(spark, template):
 
 
 def test_ties_repeats_and_null_turns_have_a_fixed_order(spark):
-    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a"), (1, -1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), *[(1, 5, "user", "a")] * 2, (1, -1, None, None)]
     expected = [(1, None, None), (2, 1, "a"), (3, 2, "a"), (4, 3, "b"), (5, 4, "last")]
     assert_rows(chat.as_chains(frame(spark, rows, TURNS)), expected, "message_id", "parent_id", "text")
 

@@ -10,7 +10,7 @@ from radlake.llm import language_model, queries
 from radlake.llm.language_model import LanguageModel
 from radlake.sources.dataset import load
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, numbered, prose, words_in
-from tests.support import assert_rows, data_dir
+from tests.support import assert_rows, assert_same_rows, data_dir
 
 BEGIN, END = 0, 1
 
@@ -18,7 +18,8 @@ BEGIN, END = 0, 1
 class PlainModel:
     def __init__(self, texts, order):
         self.order, self.tokens = order, Counter(token for text in texts for token in self.split(text))
-        counts, self.followers, self.discounts = Counter(g for t in texts for g in self.ngrams(t)), defaultdict(dict), {}
+        counts = Counter(ngram for text in texts for ngram in self.ngrams(text))
+        self.followers, self.discounts = defaultdict(dict), {}
         for n in range(order, 0, -1):
             for ngram, count in counts.items():
                 self.followers[ngram[:-1]][ngram[-1]] = count
@@ -76,6 +77,13 @@ def test_a_model_of_no_documents_knows_no_token(spark):
     assert language_model.score(documents(spark, []), model).isEmpty()
 
 
+def test_a_model_scores_alike_from_storage_that_only_spark_can_read(spark, tmp_path):
+    table = documents(spark, numbered(prose(seed, 100) for seed in range(5)))
+    mounted = language_model.train(table, str(tmp_path), order=2)
+    remote = LanguageModel.load(spark, f"viewfs://remote/local{tmp_path}")
+    assert_same_rows(language_model.score(table, remote), language_model.score(table, mounted))
+
+
 def test_a_folder_with_files_is_not_overwritten(spark, tmp_path):
     (tmp_path / "precious").touch()
     with pytest.raises(FileExistsError):

@@ -75,6 +75,7 @@ def test_the_query_meets_the_targets_in_the_true_languages(spark):
     folder = data_dir("sf0.01")
     plan = queries.mixing_rates(spark, folder).join(load(spark, folder, "documents"), "doc_id")
     tokens = dict(plan.groupBy("lang").agg(F.sum(F.col("rate") * F.col("n_tokens"))).collect())
-    assert {lang: n / sum(tokens.values()) for lang, n in tokens.items()} == pytest.approx(queries.TARGET_WEIGHTS, abs=0.01)
+    shares = {lang: count / sum(tokens.values()) for lang, count in tokens.items()}
+    assert shares == pytest.approx(queries.TARGET_WEIGHTS, abs=0.01)
     unlabelled = plan.join(load(spark, folder, "labels"), "doc_id", "left_anti")
     assert unlabelled.selectExpr("avg(int(domain = lang))").first()[0] > 0.95

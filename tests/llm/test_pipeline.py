@@ -22,7 +22,8 @@ def test_the_files_hold_no_junk_copies_or_leaks_and_have_the_target_mix(spark):
     assert not any(item.text in text for item in items for text in texts)
     assert kept.join(load(spark, folder, "labels"), "doc_id").agg(F.avg("quality")).first()[0] > 0.98
     words = dict(kept.groupBy("lang").agg(F.sum(F.size(F.split("text", r"\s+")))).collect())
-    assert {lang: n / sum(words.values()) for lang, n in words.items()} == pytest.approx(queries.TARGET_WEIGHTS, abs=0.04)
+    shares = {lang: count / sum(words.values()) for lang, count in words.items()}
+    assert shares == pytest.approx(queries.TARGET_WEIGHTS, abs=0.04)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])

@@ -48,7 +48,8 @@ def test_odd_rows_get_a_verdict_and_keep_their_columns(spark):
 def test_no_documents_give_an_undecided_classifier(spark):
     classifier = quality_classifier.train(documents(spark, []))
     assert quality_classifier.classify(documents(spark, []), classifier).collect() == []
-    assert_rows(quality_classifier.classify(documents(spark, [(1, "a"), (2, None)]), classifier), [(1, 0.5, True), (2, 0.0, False)])
+    verdicts = quality_classifier.classify(documents(spark, [(1, "a"), (2, None)]), classifier)
+    assert_rows(verdicts, [(1, 0.5, True), (2, 0.0, False)])
 
 
 def test_the_sample_keeps_both_bounds_however_the_rows_are_partitioned(spark):

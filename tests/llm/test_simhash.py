@@ -75,8 +75,8 @@ def test_groups_are_exact_when_crowded_blocks_are_split_again(spark, monkeypatch
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 3_000), prose(2, 50)
-    rows = [(5, text), (6, text.upper()), (7, f"{text} more"), (8, other), (8, other), (None, text), (9, None), (10, " ")]
-    table = documents(spark, rows)
+    rows = [(5, text), (6, text.upper()), (7, f"{text} more"), (8, other), (8, other)]
+    table = documents(spark, [*rows, (None, text), (9, None), (10, " ")])
     kept = simhash.drop_near_duplicates(table)
     assert kept.columns == table.columns
     assert_rows(kept, [(5, text), (8, other), (None, text), (9, None)], "doc_id", "text")
