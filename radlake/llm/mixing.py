@@ -101,7 +101,8 @@ def fit_rates(
     The targets share ``total_tokens`` out by ``weights``. By default that is the size of the corpus,
     or less if a domain would run out at ``max_rate``. The descent starts from one rate for all and
     ends when a step moves no total by more than ``tolerance`` of all tokens. Targets that cannot be
-    met get the closest totals, which ``Rates.expected`` shows.
+    met get the closest totals, which ``Rates.expected`` shows. A domain that is no document's
+    likeliest is absent, and its target is not pursued at the cost of the others.
 
     Residuals are weighted by the inverse of the domains' overlap, the sum of ``t * p * p'``. That
     makes a step of length one both safe and, where no rate meets a bound, exact.
@@ -115,11 +116,14 @@ def fit_rates(
         sums = [F.sum(rows["by"][i] * posteriors[d]) for i in range(len(factors)) for d in range(len(shares))]
         return np.array([total or 0.0 for total in rows.agg(*sums).first()]).reshape(len(factors), -1)
 
-    overlap = totals([posteriors[d] for d in range(len(shares))])
-    available, inverse = overlap.sum(axis=0), np.linalg.pinv(overlap, rcond=1e-10)
+    of_domain = [posteriors[d] for d in range(len(shares))]
+    is_likeliest = [(posterior == F.array_max(posteriors)).cast("double") for posterior in of_domain]
+    overlap, led = np.split(totals([*of_domain, *is_likeliest]), 2)
+    available, present = overlap.sum(axis=0), led.diagonal() > 0
+    inverse = np.linalg.pinv(overlap * np.outer(present, present), rcond=1e-10)
     if total_tokens is None:
-        present = (shares > 0) & (available > 0)
-        total_tokens = (max_rate * available[present] / shares[present]).min(initial=available.sum())
+        wanted = present & (shares > 0)
+        total_tokens = (max_rate * available[wanted] / shares[wanted]).min(initial=available.sum())
     start, targets = float(min(max_rate, total_tokens / max(available.sum(), 1))), shares * total_tokens
     rates = Rates(start, float(max_rate), tuple(targets.tolist()), tuple((start * available).tolist()))
     for _ in range(max_steps):

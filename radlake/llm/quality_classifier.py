@@ -116,7 +116,8 @@ def train(
     described = corpus.per_text(spark, describe, f"pattern long, {FEATURES}").alias("described")
     sample = bounded_sample(texts, sample_rows, sample_bytes).select("draw", described)
     sample = sample.select("draw", "described.*").toArrow().sort_by("draw")
-    good = label_model.posteriors(votes_in(sample))
+    # A text to which nobody objects is good. Else a corpus without junk would be split by mere abstentions.
+    good = np.where((votes_in(sample) == BAD).any(axis=1), label_model.posteriors(votes_in(sample)), 1.0)
     scorer = LinearModel.fit(Features.from_arrow(sample), np.column_stack([1 - good, good]))
     return QualityClassifier(label_model, scorer)
 

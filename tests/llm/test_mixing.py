@@ -42,6 +42,13 @@ def test_rates_keep_their_bounds_and_meet_the_targets(soft):
     assert rates @ shares == pytest.approx(100_000 * WEIGHTS, rel=1e-3)
 
 
+def test_an_absent_domain_does_not_starve_the_others(spark):
+    posteriors = [[0.99, 0.009, 0.001]] * 3 + [[0.008, 0.99, 0.002]]
+    rows = spark.createDataFrame(pa.table({"n_tokens": [100] * 4, "posteriors": posteriors}))
+    fitted = mixing.fit_rates(rows, [1, 1, 1], max_rate=1.0)
+    assert fitted.expected[:2] == pytest.approx([100, 100], rel=0.02)
+
+
 def test_targets_out_of_reach_show_in_the_expected_totals(soft):
     rows, shares = soft
     fitted = mixing.fit_rates(rows, shares.sum(axis=0), total_tokens=10 * shares.sum(), max_rate=1.0)

@@ -45,6 +45,11 @@ def test_odd_rows_get_a_verdict_and_keep_their_columns(spark):
     assert scores[:3] == [0, 0, 0] and all(0 < score <= 1 for score in scores[3:]) and scores[-1] > 0.5
 
 
+def test_a_corpus_without_junk_loses_nothing(spark):
+    table = documents(spark, numbered(prose(seed, 8 if seed % 3 else 200) for seed in range(300)))
+    assert quality_classifier.keep_good(table, quality_classifier.train(table)).count() == 300
+
+
 def test_no_documents_give_an_undecided_classifier(spark):
     classifier = quality_classifier.train(documents(spark, []))
     assert quality_classifier.classify(documents(spark, []), classifier).collect() == []
