@@ -93,8 +93,8 @@ def replace_table(rows: DataFrame, name: str) -> DataFrame:
     stopped write leaves the old table as it was, and running readers keep their files.
     """
     spark = rows.sparkSession
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType in ("VIEW", "TEMPORARY"):
-        raise ValueError(f"{name} is a view and cannot be replaced by a table")
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is a view or a managed table; drop it first if it is to be replaced")
     parent, names = _versions(spark, name)
     number = max((int(version) for version in names if version.isdecimal()), default=0) + 1
     folder = f"{parent}/{number:08d}"

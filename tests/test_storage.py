@@ -111,6 +111,13 @@ def test_a_failed_replacement_leaves_the_old_rows_readable(spark, workspace):
     assert old.count() == 3 and len(unused_versions(spark, name)) == 3
 
 
+def test_a_table_whose_files_spark_would_delete_is_not_replaced(spark, workspace):
+    spark.range(3).write.saveAsTable(name := workspace.table("managed"))
+    with pytest.raises(ValueError, match="managed table"):
+        replace_table(spark.range(8), name)
+    assert spark.table(name).count() == 3
+
+
 def test_a_stopped_replacement_leaves_no_half_written_table(spark, workspace):
     name = workspace.table("numbers")
     with pytest.raises(Exception, match="stopped"):
