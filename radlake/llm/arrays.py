@@ -32,6 +32,16 @@ def hash_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
     return functools.reduce(extend_hashes, columns, np.zeros(len(columns[0]), np.uint64))
 
 
+def pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Two numbers below 2 ** 31 as one, which sorts by the first and then by the second."""
+    return first.astype(np.int64, copy=False) << 32 | second
+
+
+def unpair(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two numbers that ``pair`` was given."""
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 def run_heads(*columns: np.ndarray) -> np.ndarray:
     """True for each row that differs from the row before it."""
     heads = np.zeros(len(columns[0]), bool)

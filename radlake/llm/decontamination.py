@@ -77,15 +77,20 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _leaks(documents: DataFrame, benchmark: DataFrame, rules: Matching) -> DataFrame:
+def _matches(documents: DataFrame, benchmark: DataFrame, rules: Matching) -> DataFrame:
+    """Each window of a document with the item windows that have its template."""
     items = _item_windows(benchmark, rules)
     sizes = dict(items.groupBy("size").count().collect())
     words = min(_MAX_FILTER_WORDS, 1 << (_FILTER_WORDS_PER_WINDOW * sum(sizes.values())).bit_length())
     wanted = documents.sparkSession.sparkContext.broadcast(_bloom_filter(items, words))
     texts = documents.select(_row_key().alias("key"), F.col("text").cast("string"))
     windows = corpus.map_batches(texts, functools.partial(_windows, rules, sorted(sizes), wanted), _WINDOWS)
+    return windows.join(items.hint("shuffle_hash"), ["template", "size"])
+
 
-    matches = windows.join(items.hint("shuffle_hash"), ["template", "size"])
+def _leaks(documents: DataFrame, benchmark: DataFrame, rules: Matching) -> DataFrame:
+    """For each row key, the alignments that pass the check of their slots. One has no more windows than its item."""
+    matches = _matches(documents, benchmark, rules)
     match = F.struct("position", F.arrays_zip("slots", "item_slots").alias("pairs"))
     shift = F.col("position") - F.col("item_position")
     alignments = matches.groupBy("key", "item_id", shift).agg(F.collect_set(match).alias("windows"))
@@ -164,7 +169,8 @@ def _windows(
     placeholders = arrays.hash_rows([np.arange(_PRONOUN + 1)])
     for rows, texts in document_batches(batches, 2 * BATCH_BYTES):
         values, types, offsets = _canonical(texts)
-        for is_placeholder in (np.zeros(len(types), bool), types != _WORD):
+        literally, as_template = np.zeros(len(types), bool), types != _WORD
+        for is_placeholder in (literally, as_template):
             hasher = arrays.SpanHasher(np.where(is_placeholder, placeholders[types], values))
             for size in (size for size in sizes if size <= len(values)):
                 templates = hasher.of(slice(0, -size), slice(size, None)).view(np.int64)

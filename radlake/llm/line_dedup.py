@@ -129,7 +129,13 @@ def _variants(doc_ids: np.ndarray, texts: pa.Array, max_edits: int, min_words: i
 def _line_ranks(doc_ids: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One number for each line that sorts in corpus order, and the ids that its upper half stands for."""
     ids = np.sort(pc.unique(doc_ids).to_numpy())
-    return pc.index_in(doc_ids, pa.array(ids)).to_numpy().astype(np.int64) << 32 | lines, ids
+    return arrays.pair(pc.index_in(doc_ids, pa.array(ids)).to_numpy(), lines), ids
+
+
+def _lines_at(ranks: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The documents and lines behind the results of ``_line_ranks``."""
+    places, lines = arrays.unpair(ranks)
+    return ids[places], lines
 
 
 def _least_by(keys: np.ndarray, values: Sequence[np.ndarray]) -> list[np.ndarray]:
@@ -159,7 +165,7 @@ def _with_copies_salted(records: Records) -> Iterator[Records]:
     later = later[np.unique(ranks[later], return_index=True)[1]]
     salted = np.tile(arrays.hash_rows([doc_ids[later], lines[later]]), 2)
     members = np.concatenate([ranks[later], firsts[later]])
-    yield [salted, ids[members >> 32], members & 0xFFFFFFFF, *[np.zeros_like(members)] * len(gaps)]
+    yield [salted, *_lines_at(members, ids), *[np.zeros_like(members)] * len(gaps)]
 
 
 def _join_variants(records: Records, max_edits: int) -> Records:
@@ -183,7 +189,7 @@ def _join_variants(records: Records, max_edits: int) -> Records:
     linked = np.flatnonzero(partners < ranks)
     linked = linked[np.argsort(ranks[linked])]
     ranks, partners = take([ranks, partners], linked[arrays.run_heads(ranks[linked])])
-    return [ids[ranks >> 32], ranks & 0xFFFFFFFF, ids[partners >> 32], partners & 0xFFFFFFFF]
+    return [*_lines_at(ranks, ids), *_lines_at(partners, ids)]
 
 
 def _verified(links: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:

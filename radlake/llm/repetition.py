@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from radlake.llm import corpus, suffixes
+from radlake.llm import arrays, corpus, suffixes
 from radlake.llm.words import Words, matching
 
 _WINDOW_WORDS = 3
@@ -105,5 +105,5 @@ def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     lines = pc.split_pattern(texts, "\n")
     encoded, owners = lines.flatten().dictionary_encode(), pc.list_parent_indices(lines).to_numpy()
     numbers = encoded.indices.to_numpy()
-    keys = np.sort((owners << 32 | numbers)[matching(encoded.dictionary, r"[^\x20\x09-\x0D]")[numbers]])
-    return np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 32, minlength=len(texts))
+    keys = np.sort(arrays.pair(owners, numbers)[matching(encoded.dictionary, r"[^\x20\x09-\x0D]")[numbers]])
+    return np.bincount(arrays.unpair(keys[~arrays.run_heads(keys)])[0], minlength=len(texts))

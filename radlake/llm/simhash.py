@@ -26,6 +26,9 @@ from radlake.llm.words import utf8_bytes
 _SEED = 42
 _SHINGLES_AT_ONCE = 200_000
 
+# A block value is split again once its fingerprints would fill this many cells.
+_MAX_OVERFILL = 16
+
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id`` and the 64-bit ``fingerprint`` of each row.
@@ -80,17 +83,23 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     return corpus.without_keys(documents, F.col("doc_id"), groups.where("doc_id != component_id").select("doc_id"))
 
 
-def _fingerprint_texts(shingle_words: int, texts: pa.Array) -> list[np.ndarray]:
-    spaced = pc.binary_join(pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts))), " ")
-    data, offsets = utf8_bytes(pc.binary_join_element_wise(spaced, "", " "))
+def _shingles(texts: pa.Array, shingle_words: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts with one space after each word, where each shingle starts and ends, and how many each text has."""
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
+    data, offsets = utf8_bytes(pc.binary_join_element_wise(pc.binary_join(words, " "), "", " "))
     word_starts = np.append(0, np.flatnonzero(data == ord(" ")) + 1)
     first_words = np.searchsorted(word_starts, offsets)
-    word_counts = np.diff(first_words)
-    shingles = np.where(np.diff(offsets) > 1, np.maximum(word_counts - shingle_words + 1, 1), 0)
-    owners, firsts = arrays.owners_of(shingles), arrays.ranges(first_words[:-1], shingles)
-    starts, ends = word_starts[firsts], word_starts[firsts + np.minimum(word_counts, shingle_words)[owners]] - 1
+    word_counts = np.where(np.diff(offsets) > 1, np.diff(first_words), 0)
+    widths = np.clip(word_counts, 1, shingle_words)
+    counts = word_counts - widths + 1
+    firsts = arrays.ranges(first_words[:-1], counts)
+    return data.tobytes(), word_starts[firsts], word_starts[firsts + np.repeat(widths, counts)] - 1, counts
+
 
-    raw, digest, votes = data.tobytes(), xxhash.xxh64_intdigest, np.zeros((len(texts), 64), np.int64)
+def _fingerprint_texts(shingle_words: int, texts: pa.Array) -> list[np.ndarray]:
+    raw, starts, ends, shingles = _shingles(texts, shingle_words)
+    owners, digest = arrays.owners_of(shingles), xxhash.xxh64_intdigest
+    votes = np.zeros((len(texts), 64), np.int64)
     for begin in range(0, len(starts), _SHINGLES_AT_ONCE):
         some = slice(begin, begin + _SHINGLES_AT_ONCE)
         hashes = [digest(raw[a:b], _SEED) for a, b in zip(starts[some].tolist(), ends[some].tolist())]
@@ -109,15 +118,22 @@ def _add_votes(votes: np.ndarray, owners: np.ndarray, hashes: np.ndarray) -> Non
 
 
 def _cells(nodes: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
-    """Copies of ``nodes`` with a ``cell``, such that every two that link share one."""
+    """Copies of ``nodes`` with a ``cell``, such that every two that link share one.
+
+    A copy's key is a ``mask`` and its fingerprint's ``bits`` under that mask. Each pass places the
+    copies whose key is rare enough, and gives the others wider masks. This ends, because few
+    distinct fingerprints can agree on nearly all bits.
+    """
     cell_count = max(8, math.ceil((max_distance + 1) * nodes.count() / cell_size))
     crowded, masks, placed = nodes.withColumn("mask", F.lit(0).cast("long")), [0], []
     while masks:
-        finer = F.create_map(*(F.lit(part) for mask in masks for part in (np.int64(mask), _split(mask, max_distance))))
-        keyed = crowded.withColumn("mask", F.explode(finer[F.col("mask")]))
+        wider = F.map_from_arrays(F.lit(np.array(masks)), F.array([F.lit(_split(m, max_distance)) for m in masks]))
+        keyed = crowded.withColumn("mask", F.explode(wider[F.col("mask")]))
         keyed = keyed.withColumn("bits", F.expr("fingerprint & mask"))
-        hot = corpus.store(keyed.groupBy("mask", "bits").count().where(F.col("count") > 16 * cell_size), "hot-blocks")
-        if masks := [] if hot.isEmpty() else [row.mask for row in hot.select("mask").distinct().collect()]:
+        sizes = keyed.groupBy("mask", "bits").count()
+        hot = corpus.store(sizes.where(F.col("count") > _MAX_OVERFILL * cell_size), "hot-blocks")
+        masks = [] if hot.isEmpty() else [row.mask for row in hot.select("mask").distinct().collect()]
+        if masks:
             marked = corpus.store(keyed.join(hot, ["mask", "bits"], "left"), "blocks")
             keyed = marked.where(F.col("count").isNull())
             crowded = marked.where(F.col("count").isNotNull()).select("fingerprint", "node", "mask")

@@ -52,6 +52,9 @@ class _Pieces(NamedTuple):
     windows: np.ndarray
     anchor: np.ndarray
 
+    def take(self, numbers: np.ndarray) -> _Pieces:
+        return _Pieces(*take(self, numbers))
+
 
 def remove_repeats(documents: DataFrame, length: int = 100, bucket_pieces: int = 40_000) -> DataFrame:
     """Cut out every byte that lies in a string of ``length`` bytes which also starts earlier.
@@ -99,8 +102,7 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> _Pieces:
     first, anchor = np.concatenate(firsts), np.concatenate(anchors)
     row = np.searchsorted(offsets, first, "right") - 1
     windows = np.minimum(np.append(first[1:], len(data)), window_ends[row]) - first
-    inside = np.flatnonzero(windows > 0)
-    return _Pieces(*take([row, first - offsets[row], windows, arrays.mix(anchor)], inside))
+    return _Pieces(row, first - offsets[row], windows, arrays.mix(anchor)).take(np.flatnonzero(windows > 0))
 
 
 def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +138,7 @@ def _repeated_anchors(texts: DataFrame, length: int, hot_count: int) -> DataFram
             heads, counts = arrays.run_heads(anchors), np.zeros(len(anchors), np.int64)
             counts[heads] = np.diff(np.flatnonzero(heads), append=len(heads))
             # One record carries the batch's count. The others are known repeats and may go anywhere.
-            routes = np.where(heads, anchors, arrays.hash_rows([doc_ids, starts >> 16]))
+            routes = np.where(heads, anchors, _any_route(doc_ids, starts))
             yield buckets.deal(routes, [anchors, counts, doc_ids, starts])
 
     def count_in_corpus(_: int, records: Records) -> pa.RecordBatch:
@@ -154,21 +156,35 @@ def _repeated_anchors(texts: DataFrame, length: int, hot_count: int) -> DataFram
 
 
 def _send_pieces(buckets: Buckets, hot: Broadcast, length: int, batches: corpus.Batches) -> corpus.Batches:
+    """Deal out the pieces that each row lists in ``starts``, as document, start, size and bytes."""
     for rows, data, offsets in _named_batches(batches):
         pieces, raw = _pieces(data, offsets, length), data.tobytes()
-        wanted = offsets[pc.list_parent_indices(rows["starts"]).to_numpy()] + rows["starts"].flatten().to_numpy()
-        row, start, windows, anchor = take(pieces, np.searchsorted(offsets[pieces.row] + pieces.start, np.sort(wanted)))
-        is_hot = np.isin((anchor % _HOT_SLOTS).astype(np.int32), hot.value)
-        parts = np.where(is_hot, windows, 1)
-        for some in arrays.slices_of(parts, _PIECES_AT_ONCE):
-            piece, starts = some.start + arrays.owners_of(parts[some]), arrays.ranges(start[some], parts[some])
-            sizes, begins = np.where(is_hot[piece], 1, windows[piece]) + length - 1, offsets[row[piece]] + starts
+        listed = offsets[pc.list_parent_indices(rows["starts"]).to_numpy()] + rows["starts"].flatten().to_numpy()
+        pieces = pieces.take(np.searchsorted(offsets[pieces.row] + pieces.start, np.sort(listed)))
+        for some, is_hot in _with_hot_pieces_split(pieces, hot.value):
+            doc_ids, sizes = rows["doc_id"].to_numpy()[some.row], some.windows + length - 1
+            begins = offsets[some.row] + some.start
             content = pa.array([raw[a:b] for a, b in zip(begins.tolist(), (begins + sizes).tolist())], pa.binary())
-            doc_ids, routes, first = rows["doc_id"].to_numpy()[row[piece]], anchor[piece], _first_copies(content)
-            routes[is_hot[piece] & first] = hash_strings(content.filter(is_hot[piece] & first))
+            routes, first = some.anchor, _first_copies(content)
+            routes[is_hot & first] = hash_strings(content.filter(is_hot & first))
             # A later copy of a whole piece is a known repeat, so it goes without its bytes, to any bucket.
-            routes = np.where(first, routes, arrays.hash_rows([doc_ids, starts >> 16]))
-            yield buckets.deal(routes, [doc_ids, starts, sizes, pc.if_else(first, content, b"")])
+            routes = np.where(first, routes, _any_route(doc_ids, some.start))
+            yield buckets.deal(routes, [doc_ids, some.start, sizes, pc.if_else(first, content, b"")])
+
+
+def _with_hot_pieces_split(pieces: _Pieces, hot_slots: np.ndarray) -> Iterator[tuple[_Pieces, np.ndarray]]:
+    """The pieces in batches, with each window of a hot anchor as a piece of its own, and which those are."""
+    is_hot = np.isin((pieces.anchor % _HOT_SLOTS).astype(np.int32), hot_slots)
+    parts = np.where(is_hot, pieces.windows, 1)
+    for some in arrays.slices_of(parts, _PIECES_AT_ONCE):
+        source = some.start + arrays.owners_of(parts[some])
+        starts, windows = arrays.ranges(pieces.start[some], parts[some]), pieces.windows[source] // parts[source]
+        yield pieces.take(source)._replace(start=starts, windows=windows), is_hot[source]
+
+
+def _any_route(doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes that spread records evenly, even those of one long document, and keep neighbours together."""
+    return arrays.hash_rows([doc_ids, starts >> 16])
 
 
 def _first_copies(content: pa.Array) -> np.ndarray:
@@ -190,9 +206,15 @@ def _find_repeats(length: int, _: int, records: Records) -> pa.RecordBatch:
     pieces = np.concatenate([copies, originals[holder]])
     begins = starts[pieces] + np.concatenate([np.zeros_like(copies), first - offsets[holder]])
     ends = begins + np.concatenate([sizes[copies], last - first + length - 1])
-    owners, lanes = np.unique(doc_ids[pieces], return_inverse=True)
-    begins, ends = arrays.merge_spans((lanes << 32) + begins, (lanes << 32) + ends)
-    return pa.record_batch({"doc_id": owners[begins >> 32], "span": begins << 32 | ends & 0xFFFFFFFF})
+    owners, owner = np.unique(doc_ids[pieces], return_inverse=True)
+    owner, begins, ends = _merged_by_text(owner, begins, ends)
+    return pa.record_batch({"doc_id": owners[owner], "span": arrays.pair(begins, ends)})
+
+
+def _merged_by_text(row: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The maximal runs that spans cover in each of some texts: row, start and end, in that order."""
+    begins, ends = arrays.merge_spans(arrays.pair(row, begins), arrays.pair(row, ends))
+    return *arrays.unpair(begins), arrays.unpair(ends)[1]
 
 
 def _repeated_windows(data: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
@@ -210,11 +232,11 @@ def _repeated_windows(data: np.ndarray, windows: np.ndarray, length: int) -> np.
 
 
 def _cut_spans(batches: corpus.Batches) -> corpus.Batches:
+    """Merge the ``spans`` that the buckets found for each text, and keep the bytes between them."""
     for rows, texts in document_batches(batches):
         data, offsets = utf8_bytes(texts)
-        lanes, spans = pc.list_parent_indices(rows["spans"]).to_numpy() << 32, rows["spans"].flatten().to_numpy()
-        begins, ends = arrays.merge_spans(lanes + (spans >> 32), lanes + (spans & 0xFFFFFFFF))
-        row, begins, ends = begins >> 32, begins & 0xFFFFFFFF, ends & 0xFFFFFFFF
+        row = pc.list_parent_indices(rows["spans"]).to_numpy()
+        row, begins, ends = _merged_by_text(row, *arrays.unpair(rows["spans"].flatten().to_numpy()))
 
         edges = np.column_stack([offsets[row] + begins, offsets[row] + ends]).ravel()
         stays = np.repeat(np.arange(len(edges) + 1) % 2 == 0, np.diff(edges, prepend=0, append=len(data)))

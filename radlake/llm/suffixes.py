@@ -22,7 +22,7 @@ def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ranks = ranks.copy()
         ranks[order[tied]] = np.maximum.accumulate(np.where(heads, tied, 0))
         tied, was_head, known = tied[still], heads[still], 1 << len(levels)
-        keys = ranks[order[tied]].astype(np.int64) << 32 | ranks[order[tied] + known]
+        keys = arrays.pair(ranks[order[tied]], ranks[order[tied] + known])
         by_key = np.argsort(keys)
         order[tied], heads = order[tied[by_key]], arrays.run_heads(keys[by_key])
 

@@ -130,7 +130,7 @@ def _tokenize(tokenizer: Broadcast, end_id: int, frame_bytes: int, batches: corp
                 "tokens": [len(ids)],
                 "doc_ids": _one_list(rows["doc_id"]),
                 "lengths": _one_list(lengths + 1),
-                "ids": [zstandard.compress(ids.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)],
+                "ids": [_compressed(ids)],
                 "seen": _one_list(seen),
             }
         )
@@ -141,13 +141,23 @@ def _one_list(values: pa.Array | np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
+def _compressed(ids: np.ndarray) -> bytes:
+    """Ids as they wait for their ranks, byte position by byte position."""
+    return zstandard.compress(ids.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _decompressed(content: pa.Buffer) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(4, -1)
+    return np.stack(planes, axis=1).view("<u4").ravel()
+
+
 def _write_frames(folder: str, plan: Broadcast, batches: corpus.Batches) -> corpus.Batches:
+    """Write each row of ``_tokenize`` as a file, now that the ranks and the partitions' starts are known."""
     id_of_rank, part_starts = plan.value
     rank_of_id = np.zeros(id_of_rank.max(initial=0) + 1, np.uint32)
     rank_of_id[id_of_rank] = np.arange(len(id_of_rank))
     for block in (block for batch in batches for block in batch.to_struct_array()):
-        planes = np.frombuffer(zstandard.decompress(block["ids"].as_buffer()), np.uint8).reshape(4, -1)
-        control, data = varints.encode(rank_of_id.take(np.stack(planes, axis=1).view("<u4").ravel()))
+        control, data = varints.encode(rank_of_id.take(_decompressed(block["ids"].as_buffer())))
         doc_ids, start = block["doc_ids"].values, part_starts[block["part"].as_py()] + block["before"].as_py()
         columns = [doc_ids.fill_null(0), block["lengths"].values, doc_ids.is_valid()]
         body = b"".join([*(column.to_numpy(zero_copy_only=False) for column in columns), control, data])
