@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, VariantType
 
 from radlake.functions import json_text
-from radlake.functions.sql import bound, identifier, literal
+from radlake.functions.sql import bound, identifier, is_in, literal
 from radlake.functions.values import READERS
 
 DECODED = "_tags"
@@ -86,6 +86,12 @@ def _typed(field: Field, tags: str, path: TagPath) -> str:
     return elements if field.kind == "list" else READERS[field.kind](f"get({elements}, {field.element:d})")
 
 
+def filled_tags(vrs: Sequence[str] | None = None) -> str:
+    """The entries of the map ``DECODED`` that have a first element, and one of ``vrs`` if any are given."""
+    has_vr = "true" if vrs is None else is_in("tag.vr", vrs)
+    return f"map_filter({DECODED}, (key, tag) -> get(tag.Value, 0) IS NOT NULL AND {has_vr})"
+
+
 def _tag_types(paths: Iterable[TagPath]) -> dict[str, str]:
     """For each outermost tag of ``paths``, the narrowest type that holds what they reach."""
     inner_paths = defaultdict(list)
@@ -144,15 +150,17 @@ class Payload:
         doubtful = json_text.may_be_respelled(self._column, texts)
         return json_text.parse(self._column, _struct_type(types), depth, doubtful)
 
-    def all_tags(self, spelled: Sequence[Field] | None = None) -> str:
-        """A map from every top-level key to its vr, elements as text and bulk address.
-
-        Numbers keep their spelling. It is faster to ask that only for the fields ``spelled``.
-        """
-        if spelled is None:
-            return self._decode(_ALL_TAGS, json_text.has_fragile_number(self._column))
-        texts = [_elements_at(json_text.PARSED, path) for field in spelled for path in field.paths]
-        return self._decode(_ALL_TAGS, json_text.may_be_respelled(self._column, texts))
+    def all_tags(self) -> str:
+        """A map from every top-level key to its vr, elements as text and bulk address."""
+        return self._decode(_ALL_TAGS, json_text.has_fragile_number(self._column))
+
+    def fields_and_keys(self, fields: Sequence[Field], vrs: Sequence[str] | None = None) -> str:
+        """A struct of some top-level ``fields`` and the ``keys`` of the ``filled_tags``."""
+        shape = f"map<string, struct<{'' if vrs is None else 'vr: string, '}Value: array<string>>>"
+        texts = [_elements_at(json_text.PARSED, path) for field in fields for path in field.paths]
+        values = [f"{self.read(field)} AS {identifier(field.name)}" for field in fields]
+        summary = f"struct({', '.join(values)}, map_keys({filled_tags(vrs)}) AS keys)"
+        return bound(DECODED, self._decode(shape, json_text.may_be_respelled(self._column, texts)), summary)
 
     def tag_texts(self) -> str:
         """A map from every top-level key to a map of its parts, with a ``Value`` list as JSON text.

@@ -12,10 +12,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from radlake.fields import INSTANCE, PAYLOAD, SERIES_KEY, SERIES_KEY_FIELDS, named
+from radlake.fields import INSTANCE, PAYLOAD, SERIES, SERIES_KEY, SERIES_KEY_FIELDS, STUDY, named
 from radlake.frames import all_of, evaluate_once, join_on
 from radlake.functions.numbers import percent
-from radlake.functions.payload import DECODED, Field, Payload
+from radlake.functions.payload import DECODED, Field, Payload, filled_tags
 from radlake.functions.sql import identifier, is_in, literal, qualified
 from radlake.functions.values import READERS
 from radlake.operators.dictionary import PREFERRED_ENTRY, tag_id_of, with_keywords
@@ -30,25 +30,18 @@ UNKNOWN_TAG_NAME = "(unknown — possibly private/vendor tag)"
 CODED_AND_NUMERIC_VRS = ("CS", "DS", "IS", "US", "FD", "FL")
 
 
-def _filled_tags(vrs: Sequence[str] | None = None) -> str:
-    """The entries of ``DECODED`` that have a first element, and one of ``vrs`` if any are given."""
-    has_vr = "true" if vrs is None else is_in("tag.vr", vrs)
-    return f"map_filter({DECODED}, (key, tag) -> get(tag.Value, 0) IS NOT NULL AND {has_vr})"
-
-
 def _series_values_sql(raw: str, payload: Payload, vrs: Sequence[str] | None = None) -> str:
     """A query for the ``pick`` of each series and filled tag: instance id, value and vr.
 
     Among instances with the same filled keys, only the smallest id can give a value. Each task
     therefore keeps just those of its rows, usually one per series, before any tag becomes a row.
     """
-    study, series = (payload.read(field) for field in SERIES_KEY_FIELDS)
     return f"""
         WITH instances AS (
-            SELECT {study} AS study_uid, {series} AS series_uid, {INSTANCE}, {identifier(payload.name)},
-                   xxhash64(map_keys({_filled_tags(vrs)})) AS filled_keys, spark_partition_id() AS task
+            SELECT summary.{STUDY} AS study_uid, summary.{SERIES} AS series_uid, {INSTANCE},
+                   {identifier(payload.name)}, xxhash64(summary.keys) AS filled_keys, spark_partition_id() AS task
             FROM {raw}
-            LATERAL VIEW explode(array({payload.all_tags(spelled=SERIES_KEY_FIELDS)})) AS {DECODED}
+            LATERAL VIEW explode(array({payload.fields_and_keys(SERIES_KEY_FIELDS, vrs)})) AS summary
         ), ranked AS (
             SELECT *, rank() OVER (
                 PARTITION BY filled_keys, series_uid, study_uid, task ORDER BY {INSTANCE}
@@ -59,7 +52,7 @@ def _series_values_sql(raw: str, payload: Payload, vrs: Sequence[str] | None = N
                min(struct({INSTANCE}, get(tag.Value, 0) AS value, tag.vr)) AS pick
         FROM (SELECT * FROM ranked WHERE place = 1)
         LATERAL VIEW explode(array({payload.all_tags()})) AS {DECODED}
-        LATERAL VIEW explode({_filled_tags(vrs)}) AS key, tag
+        LATERAL VIEW explode({filled_tags(vrs)}) AS key, tag
         GROUP BY ALL
     """
 
@@ -86,9 +79,9 @@ def long_view_sql(raw_table: str, payload: Payload, lookup_table: str) -> str:
 
 
 def _key_sets(raw: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
-    """Each row's series ids and ``fields``, and its filled ``keys`` as one list."""
-    fields = [*SERIES_KEY_FIELDS, *fields]
-    return with_all_tags(raw, fields, spelled=fields).withColumn("keys", F.expr(f"map_keys({_filled_tags()})"))
+    """Each row's instance id, series ids and ``fields``, and its filled ``keys`` as one list."""
+    summary = Payload.of(raw, PAYLOAD).fields_and_keys([*SERIES_KEY_FIELDS, *fields])
+    return raw.selectExpr(INSTANCE, f"inline(array({summary}))")
 
 
 def tag_inventory(raw: DataFrame, lookup: DataFrame) -> DataFrame:
