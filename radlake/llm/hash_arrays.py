@@ -32,16 +32,19 @@ class HashArrays:
     def write(self, bucket: int, hashes: np.ndarray, counts: list[np.ndarray]) -> None:
         """Store one bucket: its distinct hashes in ascending order, and their columns of counts."""
         slot_count = len(hashes) // _SLOT_ENTRIES + 1
-        starts = arrays.offsets_of(np.bincount(self._slots(hashes, slot_count), minlength=slot_count))
+        sizes = np.bincount(self._slots(hashes, slot_count), minlength=slot_count)
+        # A slot starts close to where it would if all were equally full; the difference needs few bytes.
+        drifts = arrays.offsets_of(sizes - _SLOT_ENTRIES)
         encoded = pa.array(arrays.hash_rows(counts)).dictionary_encode()
         numbers = encoded.indices.to_numpy()
         examples = np.zeros(len(encoded.dictionary), np.int64)
         examples[numbers] = np.arange(len(numbers))
+        rows = np.column_stack([column[examples] for column in counts]).ravel()
         parts = {
-            "starts": starts.astype(np.uint32),
+            "drifts": drifts.astype(np.min_scalar_type(-np.abs(drifts).max() - 1)),
             "tails": hashes.astype(self.tail_type),
             "numbers": numbers.astype(np.min_scalar_type(len(examples))),
-            "rows": np.column_stack([column[examples] for column in counts]).ravel(),
+            "rows": rows.astype(np.min_scalar_type(-rows.max(initial=0) - 1)),
         }
         batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(v)], v) for name, v in parts.items()})
         sink = pa.BufferOutputStream()
@@ -53,8 +56,8 @@ class HashArrays:
         """Some rows of counts, and for each hash the number of its row: all zeros if it is not stored."""
         tables, row_of, known = [np.zeros((1, self.width), np.int64)], np.zeros(len(hashes), np.int64), 1
         for bucket, asked in grouped(self.buckets.of(hashes)):
-            starts, tails, numbers, rows = _mapped(self._path(bucket))
-            found, entries = self._search(hashes[asked], starts, tails)
+            drifts, tails, numbers, rows = _mapped(self._path(bucket))
+            found, entries = self._search(hashes[asked], drifts, tails)
             rows, numbers = rows.reshape(-1, self.width), numbers[entries].astype(np.int64)
             if len(rows) > len(numbers):
                 rows, numbers = rows[numbers], np.arange(len(numbers))
@@ -66,13 +69,13 @@ class HashArrays:
     def histogram(self, bucket: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct rows of counts in a bucket, and how many entries have each."""
         _, _, numbers, rows = _mapped(self._path(bucket))
-        return rows.reshape(-1, self.width), np.bincount(numbers)
+        return rows.reshape(-1, self.width).astype(np.int64), np.bincount(numbers)
 
-    def _search(self, hashes: np.ndarray, starts: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _search(self, hashes: np.ndarray, drifts: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which hashes are stored, and as which entries."""
-        slots = self._slots(hashes, len(starts) - 1)
-        first = starts[slots].astype(np.int64)
-        sizes = starts[slots + 1] - first
+        slots = self._slots(hashes, len(drifts) - 1)
+        first = slots * _SLOT_ENTRIES + drifts[slots]
+        sizes = (slots + 1) * _SLOT_ENTRIES + drifts[slots + 1] - first
         entries, askers = arrays.ranges(first, sizes), arrays.owners_of(sizes)
         hits = np.flatnonzero(tails[entries] == hashes.astype(self.tail_type)[askers])
         return askers[hits], entries[hits]

@@ -200,10 +200,11 @@ def _added_up(hashes: np.ndarray, order: np.ndarray, ngrams: Records, counts: Re
 
 
 def _dealt(model: LanguageModel, ngrams: Records, counts: Records) -> pa.RecordBatch:
-    """Partial counts on their way to their buckets, in order of their first word to compress well."""
-    hashes = arrays.hash_rows(ngrams)
-    bits = np.uint64(int(ngrams[0].max(initial=1)).bit_length())
-    order = np.argsort(ngrams[0].view(np.uint64) << np.uint64(64) - bits | hashes >> bits)
+    """Partial counts on their way to their buckets, roughly sorted by their words to compress well."""
+    hashes = key = arrays.hash_rows(ngrams)
+    for ids, bits in reversed(list(zip(ngrams, (28, 14)))):
+        key = np.minimum(ids, (1 << bits) - 1).view(np.uint64) << np.uint64(64 - bits) | key >> np.uint64(bits)
+    order = np.argsort(key)
     hashes, ngrams, counts = _added_up(hashes, order, ngrams, counts)
     return model.buckets.deal(hashes, [*ngrams, *counts])
 
@@ -217,10 +218,9 @@ def _store_ngrams(model: LanguageModel, n: int, bucket: int, records: Records) -
         return model.buckets.deal(hashes[:0], [])
     *ngrams, count = take([*ngrams, counts[0]], np.flatnonzero(counts[0]))
     zeros = np.zeros_like(count)
-    shorter = [np.concatenate(pair) for pair in zip(ngrams[1:], ngrams[:-1])]
-    as_suffix = [zeros + 1, zeros, zeros, zeros, zeros]
-    as_context = [zeros, count, count == 1, count == 2, count > 2]
-    return _dealt(model, shorter, [np.concatenate(pair) for pair in zip(as_suffix, as_context)])
+    as_suffix = _dealt(model, ngrams[1:], [zeros + 1, zeros, zeros, zeros, zeros])
+    as_context = _dealt(model, ngrams[:-1], [zeros, count, count == 1, count == 2, count > 2])
+    return pa.concat_batches([as_suffix, as_context])
 
 
 def _with_discounts(model: LanguageModel, spark: SparkSession) -> LanguageModel:
