@@ -23,7 +23,10 @@ from radlake.llm.words import utf8_bytes
 # Columns of equal length: 64-bit integers in NumPy, or byte strings in Arrow.
 Records = Sequence[np.ndarray | pa.Array]
 
-BLOCKS = "bucket long, block binary"
+BLOCKS = "bucket int, block binary"
+
+# Each bucket gets a task of its own, up to as many tasks as one Spark stage handles well.
+_MAX_TASKS = 200_000
 
 # Per column: its kind, whether it holds differences, its bytes per value, and its base value.
 _COLUMN = struct.Struct("<c?BQ")
@@ -73,12 +76,13 @@ class Buckets:
             lanes = blocks.withColumn("lane", F.spark_partition_id() % width)
             blocks = lanes.groupBy("bucket", "lane").applyInArrow(_dealing_again(narrower), BLOCKS)
         if blank is not None:
-            blocks = blocks.union(blocks.sparkSession.range(self.count).select("id", F.lit(None)))
+            blocks = blocks.union(blocks.sparkSession.range(self.count).selectExpr("int(id)", "NULL"))
 
         def whole_bucket(rows):
             return pa.table(function(rows["bucket"][0].as_py(), _records(rows)[1:] or blank))
 
-        return blocks.groupBy("bucket").applyInArrow(whole_bucket, schema)
+        spread = blocks.repartitionById(min(self.count, _MAX_TASKS), F.col("bucket"))
+        return spread.groupBy("bucket").applyInArrow(whole_bucket, schema)
 
     def _widths(self) -> list[int]:
         """How many buckets travel together in each shuffle; the last number is 1."""
@@ -108,7 +112,7 @@ def _blocks(records: Records, width: int) -> pa.RecordBatch:
     groups, compressor = grouped(records[0] // width), zstandard.ZstdCompressor(level=1)
     blocks = [_pack(take(records, rows), compressor) for _, rows in groups]
     labels = [label for label, _ in groups]
-    return pa.record_batch({"bucket": pa.array(labels, pa.int64()), "block": pa.array(blocks, pa.binary())})
+    return pa.record_batch({"bucket": pa.array(labels, pa.int32()), "block": pa.array(blocks, pa.binary())})
 
 
 def _records(rows: pa.Table) -> list:
