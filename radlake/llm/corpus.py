@@ -28,7 +28,11 @@ _LARGE_ROW_OPTIONS = {"parquet.page.size.row.check.min": 1, "parquet.block.size"
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` alone, so that no other column can clash with an operator's own."""
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = documents.select("doc_id", "text")
+    # A needless cast would keep Spark from seeing that two joins can share one shuffle of the texts.
+    if rows.dtypes == [("doc_id", "bigint"), ("text", "string")]:
+        return rows
+    return rows.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
 def one_per_id(documents: DataFrame) -> DataFrame:

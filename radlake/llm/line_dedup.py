@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from radlake.frames import evaluate_once
 from radlake.llm import arrays, corpus
 from radlake.llm.buckets import BLOCKS, Buckets, Records, take
-from radlake.llm.words import BATCH_BYTES, Words, document_batches, hash_strings
+from radlake.llm.words import Words, document_batches, hash_strings
 
-_VARIANTS_AT_ONCE = 1_200_000
+_VARIANTS_AT_ONCE = 600_000
 _BYTES_PER_WORD = 6
 
 _LINK_COLUMNS = ["doc_id", "line", "earlier_id", "earlier_line"]
@@ -85,7 +85,7 @@ def _candidates(texts: DataFrame, max_edits: int, min_words: int, buckets: Bucke
     """For each line whose variants meet those of an earlier line, one such line."""
 
     def emit(batches: corpus.Batches) -> corpus.Batches:
-        for rows, batch in document_batches(batches, 2 * BATCH_BYTES):
+        for rows, batch in document_batches(batches):
             for records in _variants(rows["doc_id"].to_numpy(), batch, max_edits, min_words):
                 for part in _with_copies_salted(records):
                     yield buckets.deal(part[0], part)
