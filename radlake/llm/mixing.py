@@ -69,23 +69,31 @@ class Rates:
 
 
 def train_classifier(
-    labelled: DataFrame, domains: Sequence[str], sample_rows: int = 5_000, sample_bytes: int = 32 << 20
+    documents: DataFrame,
+    labelled: DataFrame,
+    domains: Sequence[str],
+    sample_rows: int = 5_000,
+    sample_bytes: int = 32 << 20,
 ) -> DomainClassifier:
-    """Learn ``domain`` from ``text``, on ``sample_rows`` distinct rows at most and ending early at ``sample_bytes``.
+    """Learn from the documents to which the table ``labelled`` (``doc_id``, ``domain``) gives a domain.
 
-    Rows whose domain is null or not among ``domains`` are ignored. Without any rows, every
-    document belongs to all domains alike.
+    The fit takes a sample of ``sample_rows`` distinct labels, which ends early at ``sample_bytes`` of
+    whole texts. Labels with a null id, or a domain that is null or not among ``domains``, are ignored.
+    Without any labels, every document belongs to all domains alike.
     """
 
     def describe(texts: pa.Array) -> list[pa.Array]:
         return _word_features(texts)[1].to_arrow()
 
-    usable = labelled.select("text", F.col("domain").cast("string")).where(F.col("domain").isin(*domains))
-    described = corpus.per_text(labelled.sparkSession, describe, FEATURES).alias("described")
+    labels = labelled.select("doc_id", F.col("domain").cast("string")).dropna().where(F.col("domain").isin(*domains))
+    drawn = labels.distinct().orderBy(F.xxhash64("doc_id", "domain")).limit(sample_rows)
+    usable = corpus.ids_and_texts(documents).join(F.broadcast(drawn), "doc_id").select("text", "domain")
+    usable = corpus.store(usable, "labelled")
+    described = corpus.per_text(documents.sparkSession, describe, FEATURES).alias("described")
     sample = bounded_sample(usable, sample_rows, sample_bytes).select("draw", "domain", described)
     sample = sample.select("draw", "domain", "described.*").toArrow().sort_by("draw")
-    labels = np.eye(len(domains))[pc.index_in(sample["domain"], pa.array(domains)).to_numpy()]
-    return DomainClassifier(tuple(domains), LinearModel.fit(Features.from_arrow(sample), labels))
+    certain = np.eye(len(domains))[pc.index_in(sample["domain"], pa.array(domains)).to_numpy()]
+    return DomainClassifier(tuple(domains), LinearModel.fit(Features.from_arrow(sample), certain))
 
 
 def fit_rates(

@@ -8,7 +8,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radlake.frames import broadcast_if_small
 from radlake.llm import (
     decontamination,
     language_model,
@@ -51,9 +50,10 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_classifier(spark: SparkSession, data_dir: str) -> mixing.DomainClassifier:
     """A classifier trained on the documents that the table ``labels`` covers, their language being the domain."""
-    covered = broadcast_if_small(load(spark, data_dir, "labels").select("doc_id"))
-    labelled = load(spark, data_dir, "documents").join(covered, "doc_id", "left_semi")
-    return mixing.train_classifier(labelled.select("text", F.col("lang").alias("domain")), list(TARGET_WEIGHTS))
+    documents = load(spark, data_dir, "documents")
+    languages = documents.select("doc_id", F.col("lang").alias("domain"))
+    labelled = languages.join(load(spark, data_dir, "labels"), "doc_id", "left_semi")
+    return mixing.train_classifier(documents, labelled, list(TARGET_WEIGHTS))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,8 +56,9 @@ def test_targets_out_of_reach_show_in_the_expected_totals(soft):
 
 
 def test_odd_rows_are_planned_and_resampled_alike(spark):
-    examples = {"text": ["cat dog", "red blue", None, "cat", "x"], "domain": ["pets", "colours", "pets", None, "other"]}
-    classifier = mixing.train_classifier(spark.createDataFrame(pa.table(examples)), ["pets", "colours"])
+    examples = documents(spark, numbered(["cat dog", "red blue", None, "cat", "x"]))
+    labels = {"doc_id": [0, 0, 1, 2, 3, 4, None], "domain": ["pets", "pets", "colours", "pets", None, "other", "pets"]}
+    classifier = mixing.train_classifier(examples, spark.createDataFrame(pa.table(labels)), ["pets", "colours"])
     texts = [*ODD_TEXTS, *["dog cat " * 500] * 60, *["blue red " * 500] * 20, "dog " * 100_000]
     table = documents(spark, [*numbered(texts), (None, "red"), (8, texts[8])])
     plan, rates = mixing.plan_mix(table, classifier, {"pets": 1, "colours": 1})
@@ -71,7 +72,7 @@ def test_odd_rows_are_planned_and_resampled_alike(spark):
 
 def test_no_documents_and_no_labels_give_no_rows(spark):
     empty = documents(spark, [])
-    classifier = mixing.train_classifier(empty.withColumn("domain", F.lit("a")), ["a", "b"])
+    classifier = mixing.train_classifier(empty, empty.withColumn("domain", F.lit("a")), ["a", "b"])
     plan, rates = mixing.plan_mix(empty, classifier, {"a": 1})
     assert plan.collect() == mixing.resample(empty, classifier, rates).collect() == []
     with pytest.raises(ValueError, match="unknown"):
