@@ -88,7 +88,7 @@ class LanguageModel:
 
 
 def train(
-    documents: DataFrame, folder: str | None = None, order: int = 3, bucket_bytes: int = 6 << 20
+    documents: DataFrame, folder: str | None = None, order: int = 3, bucket_bytes: int = 8 << 20
 ) -> LanguageModel:
     """Count a model over every ``text`` and write it to ``folder``, by default a scratch folder.
 
@@ -186,7 +186,7 @@ class _Sequence:
 
 
 def _count_ngrams(model: LanguageModel, batches: corpus.Batches) -> corpus.Batches:
-    for _, texts in document_batches(batches):
+    for _, texts in document_batches(batches, 2 * BATCH_BYTES):
         sequence = _Sequence.of(model, texts)
         ngrams = [sequence.ids[sequence.places - back] for back in reversed(range(model.order))]
         yield _dealt(model, ngrams, [np.ones(len(sequence.places), np.int64)])
