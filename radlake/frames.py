@@ -19,6 +19,9 @@ _ROW_BYTES, _VALUE_BYTES = 32, 16
 # A key filter has 2 ** 21 words at most, or some 64 MB when broadcast, however many keys it holds.
 _FILTER_WORD_BITS = 21
 
+# So many keys are salted at most, which bounds their broadcast. Any other holds under 0.01% of the rows.
+_SALTED_KEYS = 10_000
+
 
 def require_columns(table: DataFrame, columns: Iterable[str]) -> None:
     """Fail with a clear message unless ``table`` has all of ``columns``."""
@@ -57,6 +60,33 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(others), F.expr(equal), how).drop(*others.values())
 
 
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    part_rows: int = 100_000,
+) -> DataFrame:
+    """``join_on`` for ``rows`` of which a great many may share a key, while ``lookup`` has few for each.
+
+    The keys are counted first, so ``rows`` are read twice. A key with over ``part_rows`` rows is split
+    into parts of about that size by the columns ``spread_by``, and each part gets its own copy of the
+    key's rows in ``lookup``. No other row is copied.
+    """
+    key = F.xxhash64(*(F.col(identifier(name)).try_cast(rows.schema[name].dataType) for name in keys))
+    sizes = rows.groupBy(key.alias("_hot")).agg(F.ceil(F.count("*") / part_rows).alias("_parts"))
+    hot = F.broadcast(sizes.where("_parts > 1").orderBy(F.desc("_parts"), "_hot").limit(_SALTED_KEYS))
+    parts = F.coalesce("_parts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key == F.col("_hot"), "left").withColumn("_salt", salt).drop("_hot", "_parts")
+
+    spread = salted(rows, F.pmod(F.xxhash64(*map(identifier, spread_by)), parts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return join_on(spread, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure rows of numbers and texts, and mark them for broadcast if within ``BROADCAST_BYTE_LIMIT``."""
     texts = (F.zeroifnull(F.octet_length(identifier(name))) for name, kind in rows.dtypes if kind == "string")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radlake.fields import SERIES_KEY
-from radlake.frames import any_of, broadcast_if_small, join_on, require_columns
+from radlake.frames import any_of, broadcast_if_small, join_salted, require_columns
 from radlake.functions.exclusions import DERIVED_LABELS, SCOUT_LABELS, free_of, scout_free
 from radlake.functions.numbers import TOLERANCE, Threshold, compare
 from radlake.functions.periods import period_start
@@ -167,7 +167,7 @@ def high_outliers(
         "row_count AS group_size",
     )
     return (
-        join_on(measured, materialize(fences, "fences"), peers)
+        join_salted(measured, materialize(fences, "fences"), peers, SERIES_KEY)
         .where(F.col(parameter) - F.col("upper_fence") > TOLERANCE)
         .select(*SERIES_KEY, "station_name", parameter, "upper_fence", "group_size")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radlake.fields import INSTANCE, PAYLOAD, SERIES_KEY
-from radlake.frames import join_on
+from radlake.frames import join_salted
 from radlake.functions.payload import Field, Payload
 from radlake.functions.trees import nested_paths
 from radlake.operators.extract import mentioning, with_fields
@@ -63,7 +63,7 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     while True:
         onward = pending.unionByName(finished).toDF("root", "next_root", "next_hops", "next_ended")
         advanced = materialize(
-            pending.join(onward, "root", "left").selectExpr(
+            join_salted(pending, onward, ["root"], ["node"], "left").selectExpr(
                 "node",
                 "coalesce(next_root, root) AS root",
                 "hops + coalesce(next_hops, 0) AS hops",
@@ -86,7 +86,7 @@ def reference_roots(raw: DataFrame) -> DataFrame:
     links = current_fields(raw, [parent], F.isnotnull("parent"), mentioning=[REFERENCED_IMAGES])
     known = raw.selectExpr(f"{INSTANCE} AS root", "true AS is_known").distinct()
     chains = follow_to_roots(links.selectExpr(f"{INSTANCE} AS node", "parent"))
-    return join_on(chains, known, ["root"], "left").select(
+    return join_salted(chains, known, ["root"], ["node"], "left").select(
         F.col("node").alias(INSTANCE),
         F.when(F.isnull("root"), "cycle")
         .when(F.col("is_known"), "rooted")
