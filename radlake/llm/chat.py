@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from radlake.frames import join_on
+from radlake.frames import join_on, join_salted
 from radlake.llm import corpus
 
 _MESSAGE = ["tree_id", "message_id"]
@@ -158,10 +158,11 @@ def as_chains(turns: DataFrame) -> DataFrame:
 def _climb(nodes: DataFrame) -> list[DataFrame]:
     """For k = 0, 1, ...: each message, the one 2 ** k ``above`` it, and the totals of the stretch between.
 
-    In the last table every stretch has reached its root, unless it runs in a cycle.
+    In the last table every stretch has reached its root, unless it runs in a cycle. The joins are
+    salted, because one message may have most of the others below it.
     """
     present = nodes.select("tree_id", F.col("message_id").alias("parent_id"), F.col("message_id").alias("above"))
-    first = join_on(nodes, present, ["tree_id", "parent_id"], "left").selectExpr(
+    first = join_salted(nodes, present, ["tree_id", "parent_id"], ["message_id"], "left").selectExpr(
         *_MESSAGE, "above", "1L AS length", "coalesce(score, 0D) AS total", "bigint(score IS NOT NULL) AS scored"
     )
     levels, sums, open_before = [corpus.store(first, "climb")], ("length", "total", "scored"), None
@@ -170,7 +171,8 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
         upper = levels[-1].select(
             "tree_id", F.col("message_id").alias("above"), F.struct("above", *sums).alias("upper")
         )
-        longer = join_on(levels[-1].where(F.col("above").isNotNull()), upper, ["tree_id", "above"]).select(
+        climbing = levels[-1].where(F.col("above").isNotNull())
+        longer = join_salted(climbing, upper, ["tree_id", "above"], ["message_id"]).select(
             *_MESSAGE, "upper.above", *((F.col(name) + F.col(f"upper.{name}")).alias(name) for name in sums)
         )
         levels.append(corpus.store(longer.union(levels[-1].where(F.col("above").isNull())), "climb"))

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from radlake.frames import join_salted
 from radlake.llm import corpus
 
 
@@ -15,8 +16,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """From links of a ``node`` to a smaller ``parent``, each node with the smallest of its component.
 
     That smallest node itself has no row. The number of passes grows with the logarithm of a
-    component's size. Each is stored, and takes minima by partial aggregates, so a hub's
-    neighbours are never gathered.
+    component's size. Each is stored, takes minima by partial aggregates and salts its joins, so a
+    hub's neighbours are never gathered.
     """
     links = corpus.store(links.select("node", "parent").distinct(), "links")
     while not _are_stars(links):
@@ -48,14 +49,13 @@ def _least_parents(links: DataFrame, key: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest neighbour."""
-    # Stored, so that the join has two plain sides and Spark can split a hub's rows over tasks.
-    least = corpus.store(_least_parents(links, "parent"), "least-parents")
-    return links.join(least, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
+    joined = join_salted(links, _least_parents(links, "parent"), ["parent"], ["node"], "left")
+    return joined.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of them."""
     links = corpus.store(links.distinct(), "links")
-    joined = links.join(corpus.store(_least_parents(links, "node"), "least-parents"), "node")
+    joined = join_salted(links, _least_parents(links, "node"), ["node"], ["parent"])
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     return joined.select(moved.alias("node"), F.col("least").alias("parent")).distinct()

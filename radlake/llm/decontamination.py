@@ -7,6 +7,7 @@ name, the document must repeat one too. Texts are also read literally, so a copy
 a change of case hides its names.
 
 A Bloom filter of the benchmark's windows runs first, so the join sees little but true matches.
+The join is salted, because a single item may have leaked into a large part of the corpus.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from radlake.frames import join_salted
 from radlake.llm import arrays, corpus, word_lists
 from radlake.llm.words import BATCH_BYTES, Words, document_batches, hash_strings, matching
 
@@ -85,7 +87,7 @@ def _matches(documents: DataFrame, benchmark: DataFrame, rules: Matching) -> Dat
     wanted = documents.sparkSession.sparkContext.broadcast(_bloom_filter(items, words))
     texts = documents.select(_row_key().alias("key"), F.col("text").cast("string"))
     windows = corpus.map_batches(texts, functools.partial(_windows, rules, sorted(sizes), wanted), _WINDOWS)
-    return windows.join(items.hint("shuffle_hash"), ["template", "size"])
+    return join_salted(corpus.store(windows, "windows"), items, ["template", "size"], ["key", "position"])
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, rules: Matching) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from radlake.frames import evaluate_once
+from radlake.frames import evaluate_once, join_salted
 from radlake.llm import arrays, corpus
 from radlake.llm.buckets import BLOCKS, Buckets, Records, take
 from radlake.llm.words import Words, document_batches, hash_strings
@@ -207,8 +207,9 @@ def _verified(links: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
             close = [own is None or within_edits(own.split(), other.split(), max_edits) for own, other in pairs]
             yield batch.select(["doc_id", "line"]).filter(pa.array(close, pa.bool_()))
 
-    pairs = links.join(contents("doc_id", "line", "own"), _LINK_COLUMNS[:2])
-    pairs = pairs.join(contents("earlier_id", "earlier_line", "other"), _LINK_COLUMNS[2:])
+    # One line may be the earlier one of most links.
+    pairs = join_salted(links, contents("earlier_id", "earlier_line", "other"), _LINK_COLUMNS[2:], _LINK_COLUMNS[:2])
+    pairs = pairs.join(contents("doc_id", "line", "own"), _LINK_COLUMNS[:2])
     # Most pairs are equal byte for byte, and their lines need not go to Python.
     unequal = [F.when(pairs["own"] != pairs["other"], pairs[n].cast("binary")).alias(n) for n in ("own", "other")]
     return corpus.map_batches(pairs.select("doc_id", "line", *unequal), keep_close, "doc_id long, line long")

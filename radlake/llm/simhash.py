@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from radlake.frames import join_salted
 from radlake.llm import arrays, components, corpus
 from radlake.llm.gray_index import GrayIndex
 from radlake.llm.words import utf8_bytes
@@ -70,7 +71,7 @@ def find_groups(
     labelled = nodes.join(components.smallest_reachable(links), "node", "left")
     labels = corpus.store(labelled.select("fingerprint", F.coalesce("parent", "node").alias("label")), "labels")
     component = F.when(F.col("doc_id").isNotNull(), F.col("label")).alias("component_id")
-    return prints.join(labels, "fingerprint", "left").select("doc_id", "fingerprint", component)
+    return join_salted(prints, labels, ["fingerprint"], ["doc_id"], "left").select("doc_id", "fingerprint", component)
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
