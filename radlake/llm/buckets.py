@@ -57,7 +57,11 @@ class Buckets:
 
     def deal(self, hashes: np.ndarray, records: Records) -> pa.RecordBatch:
         """``BLOCKS`` rows that carry each record to the bucket of its hash."""
-        return _blocks([self.of(hashes), *records], self._widths()[0])
+        return self.send(self.of(hashes), records)
+
+    def send(self, buckets: np.ndarray, records: Records) -> pa.RecordBatch:
+        """``BLOCKS`` rows that carry each record to the given bucket. Those for one bucket keep their order."""
+        return _blocks([buckets, *records], self._widths()[0])
 
     def apply(
         self,
@@ -70,11 +74,7 @@ class Buckets:
 
         With ``blank``, the other buckets get a call too, with that as their records.
         """
-        widths = self._widths()
-        for width, narrower in zip(widths, widths[1:]):
-            # By the sending task, so that a task which runs again fills the same lanes.
-            lanes = blocks.withColumn("lane", F.spark_partition_id() % width)
-            blocks = lanes.groupBy("bucket", "lane").applyInArrow(_dealing_again(narrower), BLOCKS)
+        blocks = self._forwarded(blocks)
         if blank is not None:
             blocks = blocks.union(blocks.sparkSession.range(self.count).selectExpr("int(id)", "NULL"))
 
@@ -84,6 +84,27 @@ class Buckets:
         spread = blocks.repartitionById(min(self.count, _MAX_TASKS), F.col("bucket"))
         return spread.groupBy("bucket").applyInArrow(whole_bucket, schema)
 
+    def apply_beside(
+        self, rows: DataFrame, blocks: DataFrame, function: Callable[[pa.Table, Records], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        """Call ``function(rows, records)`` once for each ``bucket`` of ``rows``; no other may have records."""
+
+        def whole_bucket(own, dealt):
+            return pa.table(function(own, _records(dealt)[1:]))
+
+        tasks = min(self.count, _MAX_TASKS)
+        left, right = (side.repartition(tasks, "bucket").groupBy("bucket") for side in (rows, self._forwarded(blocks)))
+        return left.cogroup(right).applyInArrow(whole_bucket, schema)
+
+    def _forwarded(self, blocks: DataFrame) -> DataFrame:
+        """The blocks after all shuffles but the last, when each holds the records of one bucket."""
+        widths = self._widths()
+        for width, narrower in zip(widths, widths[1:]):
+            # By the sending task, so that a task which runs again fills the same lanes.
+            lanes = blocks.withColumn("lane", F.spark_partition_id() % width)
+            blocks = lanes.groupBy("bucket", "lane").applyInArrow(_dealing_again(narrower), BLOCKS)
+        return blocks
+
     def _widths(self) -> list[int]:
         """How many buckets travel together in each shuffle; the last number is 1."""
         widths = [1]

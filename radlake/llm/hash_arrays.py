@@ -9,6 +9,7 @@ the number of its row (Pauls and Klein, 2011). That makes some six bytes for eac
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -66,9 +67,17 @@ class HashArrays:
             known += len(rows)
         return np.concatenate(tables), row_of
 
+    def rows_in(self, bucket: int, hashes: np.ndarray) -> np.ndarray:
+        """The counts of hashes that all belong to one bucket: zeros for those that are not stored."""
+        drifts, tails, numbers, rows = _arrays_in(shared_files.read(self._path(bucket)))
+        found, entries = self._search(hashes, drifts, tails)
+        counts = np.zeros((len(hashes), self.width), np.int64)
+        counts[found] = rows.reshape(-1, self.width)[numbers[entries]]
+        return counts
+
     def histogram(self, bucket: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct rows of counts in a bucket, and how many entries have each."""
-        _, _, numbers, rows = _mapped(self._path(bucket))
+        _, _, numbers, rows = _arrays_in(shared_files.read(self._path(bucket)))
         return rows.reshape(-1, self.width).astype(np.int64), np.bincount(numbers)
 
     def _search(self, hashes: np.ndarray, drifts: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +97,15 @@ class HashArrays:
         return f"{self.folder}/{bucket:06d}.arrow"
 
 
+# ``HashArrays.find``, or a function that gives the same results without opening all files.
+Find = Callable[[HashArrays, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+
 @functools.lru_cache(maxsize=16_384)
 def _mapped(path: str) -> list[np.ndarray]:
-    batch = pa.ipc.open_file(shared_files.memory_map(path)).get_batch(0)
+    return _arrays_in(shared_files.memory_map(path))
+
+
+def _arrays_in(content: pa.Buffer) -> list[np.ndarray]:
+    batch = pa.ipc.open_file(content).get_batch(0)
     return [column.values.to_numpy() for column in batch.columns]

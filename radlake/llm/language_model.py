@@ -4,6 +4,10 @@ Spark counts the words, then the longest n-grams, and derives each lower order f
 above. Every count is a sum keyed by the hash of a whole n-gram and added up before it is
 shuffled, so no frequent word or context gathers in one task. Nothing is pruned. The task that
 holds a bucket writes it as a sorted hash array, and scoring maps those files into memory.
+
+The arrays grow with the corpus, so they are measured before use. While a machine can hold them,
+every worker maps them all. Beyond that, each task maps one bucket and the look-ups are shuffled
+to it (``routing``). The results are the same.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ import dataclasses
 import functools
 import json
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,10 +27,14 @@ from pyspark.sql import functions as F
 
 from radlake.llm import arrays, corpus, shared_files
 from radlake.llm.buckets import BLOCKS, Buckets, Records, take
-from radlake.llm.hash_arrays import HashArrays
+from radlake.llm.hash_arrays import Find, HashArrays
+from radlake.llm.routing import RoutedTexts
 from radlake.llm.words import BATCH_BYTES, Words, document_batches, hash_strings
 from radlake.sources import files, scratch
 
+# The arrays that every worker maps take no more than this of a machine's page cache.
+MAX_MAPPED_BYTES = 32 << 30
+
 # Id 0 stands for every word that training did not see.
 _BEGIN, _FIRST_WORD = 1, 2
 
@@ -63,10 +72,7 @@ class LanguageModel:
         folder = files.absolute(spark, folder)
         saved = json.loads(spark.read.text(f"{folder}/model.json").first().value)
         nested = {"discounts": tuple(map(tuple, saved["discounts"])), "empty_context": tuple(saved["empty_context"])}
-        model = cls(**{**saved, **nested, "folder": folder})
-        for table in (model.vocabulary, *map(model.ngrams, range(1, model.order + 1))):
-            shared_files.make_mappable(spark, table.folder)
-        return model
+        return cls(**{**saved, **nested, "folder": folder})
 
     @property
     def buckets(self) -> Buckets:
@@ -88,13 +94,18 @@ class LanguageModel:
 
 
 def train(
-    documents: DataFrame, folder: str | None = None, order: int = 3, bucket_bytes: int = 8 << 20
+    documents: DataFrame,
+    folder: str | None = None,
+    order: int = 3,
+    bucket_bytes: int = 8 << 20,
+    max_mapped_bytes: int = MAX_MAPPED_BYTES,
 ) -> LanguageModel:
     """Count a model over every ``text`` and write it to ``folder``, by default a scratch folder.
 
     Tokens are the words of a text, with A-Z lower-cased, and then one end token. A null text is
     empty, repeated rows count each time, and other columns are ignored. A model of no documents
     knows no token. ``bucket_bytes`` is the amount of text whose n-grams one task holds at a time.
+    Words are looked up by a shuffle if the vocabulary takes over ``max_mapped_bytes``.
     """
     if order < 1:
         raise ValueError("The order must be 1 or more")
@@ -105,30 +116,36 @@ def train(
 
     with corpus.freeing_shuffles(spark):
         model = _with_vocabulary(model, texts)
-        shared_files.make_mappable(spark, model.vocabulary.folder)
-        blocks = corpus.map_batches(texts, functools.partial(_count_ngrams, model), BLOCKS)
+        blocks = _longest_ngrams(model, texts, max_mapped_bytes)
         for n in range(order, 0, -1):
             blank = [np.zeros(0, np.int64)] * (n + model.ngrams(n).width)
             blocks = model.buckets.apply(blocks, functools.partial(_store_ngrams, model, n), BLOCKS, blank)
         blocks.count()
-        for n in range(1, order + 1):
-            shared_files.make_mappable(spark, model.ngrams(n).folder)
         model = _with_discounts(model, spark)
     description = F.lit(json.dumps(dataclasses.asdict(model)))
     spark.range(1, numPartitions=1).select(description).write.text(f"{folder}/model.json")
     return model
 
 
-def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def score(documents: DataFrame, model: LanguageModel, max_mapped_bytes: int = MAX_MAPPED_BYTES) -> DataFrame:
     """One row for each input row: ``doc_id`` and how probable its whole text is.
 
     ``n_tokens`` includes the end token, and ``n_known`` counts the tokens seen in training.
     ``score`` is the model's log10 probability and ``perplexity`` its inverse per token.
     ``base_score`` is that of a unigram model which adds 0.1 to every count. A null text scores
     as an empty one. Null and repeated ids pass through, and other columns are left out.
+    Nothing is shuffled unless the model takes over ``max_mapped_bytes``.
     """
-    scores = corpus.per_text(documents.sparkSession, functools.partial(_score_texts, model), _SCORES)
-    scored = documents.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
+    spark, texts = documents.sparkSession, corpus.ids_and_texts(documents)
+    ngrams = [model.ngrams(n) for n in range(1, model.order + 1)]
+    if shared_files.share_if_small(spark, [table.folder for table in (model.vocabulary, *ngrams)], max_mapped_bytes):
+        scores = corpus.per_text(spark, lambda batch: _score_texts(model, batch, HashArrays.find).columns, _SCORES)
+        scored = texts.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
+    else:
+        routed = _with_words_looked_up(model, texts).ask(
+            ngrams, lambda batch, find: list(_Sequence.of(model, batch, find).ngram_hashes(model.order))
+        )
+        scored = routed.map(functools.partial(_score_rows, model), f"doc_id long, {_SCORES}")
     return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
 
@@ -164,6 +181,11 @@ def _store_words(model: LanguageModel, bucket: int, records: Records) -> pa.Reco
     return pa.record_batch({"words": [len(counts)], "tokens": [int(counts.sum())]})
 
 
+def _with_words_looked_up(model: LanguageModel, texts: DataFrame) -> RoutedTexts:
+    routed = RoutedTexts.of(texts, max(model.vocabulary.width, model.ngrams(1).width), BATCH_BYTES)
+    return routed.ask([model.vocabulary], lambda batch, _: [_tokens(batch)[1]])
+
+
 @dataclass(frozen=True)
 class _Sequence:
     """The token ids of some texts, each text led by ``order - 1`` begin marks."""
@@ -174,9 +196,9 @@ class _Sequence:
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, model: LanguageModel, texts: pa.Array) -> _Sequence:
+    def of(cls, model: LanguageModel, texts: pa.Array, find: Find) -> _Sequence:
         words, hashes = _tokens(texts)
-        rows, row_of = model.vocabulary.find(hashes)
+        rows, row_of = find(model.vocabulary, hashes)
         known_ids, known_counts = rows[row_of].T
         tokens, lengths = np.insert(words.ids, words.offsets[1:], len(hashes) - 1), words.counts + 1
         places = np.arange(len(tokens)) + (arrays.owners_of(lengths) + 1) * (model.order - 1)
@@ -184,12 +206,28 @@ class _Sequence:
         ids[places] = known_ids[tokens]
         return cls(ids, places, known_counts[tokens], lengths)
 
+    def ngram_hashes(self, order: int) -> Iterator[np.ndarray]:
+        """For n from 1 to ``order``, the hash of the n-gram that ends at each id."""
+        hashes = np.zeros(len(self.ids), np.uint64)
+        for _ in range(order):
+            hashes = arrays.extend_hashes(np.roll(hashes, 1), self.ids)
+            yield hashes
+
 
-def _count_ngrams(model: LanguageModel, batches: corpus.Batches) -> corpus.Batches:
-    for _, texts in document_batches(batches, 2 * BATCH_BYTES):
-        sequence = _Sequence.of(model, texts)
+def _longest_ngrams(model: LanguageModel, texts: DataFrame, max_mapped_bytes: int) -> DataFrame:
+    """The partial counts of the n-grams of the top order, on their way to their buckets."""
+
+    def count(batch: pa.Array, find: Find) -> pa.RecordBatch:
+        sequence = _Sequence.of(model, batch, find)
         ngrams = [sequence.ids[sequence.places - back] for back in reversed(range(model.order))]
-        yield _dealt(model, ngrams, [np.ones(len(sequence.places), np.int64)])
+        return _dealt(model, ngrams, [np.ones(len(sequence.places), np.int64)])
+
+    def count_in_place(batches: corpus.Batches) -> corpus.Batches:
+        return (count(batch, HashArrays.find) for _, batch in document_batches(batches, 2 * BATCH_BYTES))
+
+    if shared_files.share_if_small(texts.sparkSession, [model.vocabulary.folder], max_mapped_bytes):
+        return corpus.map_batches(texts, count_in_place, BLOCKS)
+    return _with_words_looked_up(model, texts).map(lambda _, batch, find: count(batch, find), BLOCKS)
 
 
 def _added_up(hashes: np.ndarray, order: np.ndarray, ngrams: Records, counts: Records) -> tuple:
@@ -252,15 +290,17 @@ def _discounts(*having: int) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else _DEFAULT_DISCOUNTS
 
 
-def _score_texts(model: LanguageModel, texts: pa.Array) -> list[np.ndarray]:
-    sequence = _Sequence.of(model, texts)
+def _score_rows(model: LanguageModel, rows: pa.Table, texts: pa.Array, find: Find) -> pa.RecordBatch:
+    return _score_texts(model, texts, find).add_column(0, "doc_id", rows["doc_id"].combine_chunks())
+
+
+def _score_texts(model: LanguageModel, texts: pa.Array, find: Find) -> pa.RecordBatch:
+    sequence = _Sequence.of(model, texts, find)
     places, outcomes = sequence.places, model.vocabulary_size + 1
     probability = np.full(len(places), 1 / outcomes)
     contexts, context_of = np.array([model.empty_context]), np.zeros(len(places), np.int64)
-    hashes = np.zeros(len(sequence.ids), np.uint64)
-    for n, discounts in enumerate(model.discounts, 1):
-        hashes = arrays.extend_hashes(np.roll(hashes, 1), sequence.ids)
-        rows, row_of = model.ngrams(n).find(hashes)
+    for n, (discounts, hashes) in enumerate(zip(model.discounts, sequence.ngram_hashes(model.order)), 1):
+        rows, row_of = find(model.ngrams(n), hashes)
         discounted = rows[:, 0] - np.array([0, *discounts])[np.minimum(rows[:, 0], 3)]
         totals = np.maximum(contexts[:, 0], 1)
         # A context that training never saw passes the lower order on unchanged.
@@ -270,5 +310,10 @@ def _score_texts(model: LanguageModel, texts: pa.Array) -> list[np.ndarray]:
     pseudo = _BASELINE_PSEUDO_COUNT
     baseline = (sequence.train_counts + pseudo) / (model.train_tokens + pseudo * outcomes)
     starts = arrays.offsets_of(sequence.lengths)[:-1]
-    per_token = [(sequence.train_counts > 0).astype(np.int64), np.log10(baseline), np.log10(probability)]
-    return [sequence.lengths, *(np.add.reduceat(values, starts) for values in per_token)]
+    per_token = {
+        "n_known": (sequence.train_counts > 0).astype(np.int64),
+        "base_score": np.log10(baseline),
+        "score": np.log10(probability),
+    }
+    sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
+    return pa.record_batch({"n_tokens": sequence.lengths, **sums})

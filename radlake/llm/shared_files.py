@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from urllib.parse import quote, urlparse
 
 import pyarrow as pa
@@ -37,13 +37,28 @@ def write(uri: str, parts: Iterable[bytes | memoryview]) -> None:
     system.move(draft, path)
 
 
-def make_mappable(spark: SparkSession, folder: str) -> None:
-    """Let tasks call ``memory_map`` on the files of a finished folder, whose own name must be unique.
+def read(uri: str) -> pa.Buffer:
+    """A file that only this task needs: mapped from mounted storage, and fetched from any other."""
+    if _is_mounted(uri):
+        return memory_map(uri)
+    system, path = _locate(uri)
+    with system.open_input_file(path) as file:
+        return file.read_buffer()
+
+
+def share_if_small(spark: SparkSession, folders: Sequence[str], max_bytes: int) -> bool:
+    """Whether finished folders hold ``max_bytes`` at most. If so, any task may ``memory_map`` their files.
 
-    Mounted storage is mapped in place. From any other, Spark brings each executor a copy.
+    Mounted storage is mapped in place. From any other, Spark brings each executor a copy, for
+    which a folder's own name must be unique.
     """
-    if not _is_mounted(folder):
-        spark.sparkContext.addFile(folder, recursive=True)
+    located = (files.locate(spark, folder) for folder in folders)
+    if sum(system.getContentSummary(path).getLength() for system, path in located) > max_bytes:
+        return False
+    for folder in folders:
+        if not _is_mounted(folder):
+            spark.sparkContext.addFile(folder, recursive=True)
+    return True
 
 
 def memory_map(uri: str) -> pa.Buffer:

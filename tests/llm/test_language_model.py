@@ -14,6 +14,8 @@ from tests.support import assert_rows, assert_same_rows, data_dir
 
 BEGIN, END = 0, 1
 
+MAPPED_AND_ROUTED = pytest.mark.parametrize("limit", [language_model.MAX_MAPPED_BYTES, 0], ids=["mapped", "routed"])
+
 
 class PlainModel:
     def __init__(self, texts, order):
@@ -60,21 +62,23 @@ def test_the_plain_model_is_a_probability_distribution():
         assert sum(model.probability((*context, token)) for token in [*model.tokens, "unseen"]) == pytest.approx(1)
 
 
+@MAPPED_AND_ROUTED
 @pytest.mark.parametrize("order", [1, 4])
-def test_scores_equal_the_plain_model_on_odd_rows(spark, tmp_path, order):
+def test_scores_equal_the_plain_model_on_odd_rows(spark, tmp_path, order, limit):
     training = [*numbered([*ODD_TEXTS, *(prose(seed, 200, 60) for seed in range(20))]), (None, "one"), (3, "one")]
     scored = [*training, (90, prose(90, 400, 90)), (91, "of the " * 100_000)]
-    trained = language_model.train(documents(spark, training), str(tmp_path / "a model"), order, bucket_bytes=1_000)
+    trained = language_model.train(documents(spark, training), str(tmp_path / "a model"), order, 1_000, limit)
     assert LanguageModel.load(spark, str(tmp_path / "a model")) == trained
     plain = PlainModel([text for _, text in training], order)
-    result = language_model.score(documents(spark, scored), trained).drop("perplexity")
+    result = language_model.score(documents(spark, scored), trained, limit).drop("perplexity")
     assert_rows(result, [(doc_id, *plain.row(text)) for doc_id, text in scored])
 
 
-def test_a_model_of_no_documents_knows_no_token(spark):
-    model = language_model.train(documents(spark, []))
-    assert_rows(language_model.score(documents(spark, [(1, "a b")]), model), [(1, 3, 0, 0.0, 0.0, 1.0)])
-    assert language_model.score(documents(spark, []), model).isEmpty()
+@MAPPED_AND_ROUTED
+def test_a_model_of_no_documents_knows_no_token(spark, limit):
+    model = language_model.train(documents(spark, []), max_mapped_bytes=limit)
+    assert_rows(language_model.score(documents(spark, [(1, "a b")]), model, limit), [(1, 3, 0, 0.0, 0.0, 1.0)])
+    assert language_model.score(documents(spark, []), model, limit).isEmpty()
 
 
 def test_a_model_scores_alike_from_storage_that_only_spark_can_read(spark, tmp_path):
