@@ -42,6 +42,28 @@ def unpair(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit keys in ascending order, and the position that each had; ties keep their order.
+
+    Sorting values is several times faster than ``argsort``, so each position rides in the lowest
+    bits of its key. That leaves the keys nearly sorted, which a merge sort then finishes cheaply.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = keys & ~low
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= low
+    order = packed.view(np.int64)
+    nearly = keys.take(order)
+    mending = np.argsort(nearly, kind="stable")
+    return nearly.take(mending), order.take(mending)
+
+
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """Counts in the smallest signed type that holds them, so that more of them fit into a cache or file."""
+    return counts.astype(np.min_scalar_type(-int(counts.max(initial=0)) - 1), copy=False)
+
+
 def run_heads(*columns: np.ndarray) -> np.ndarray:
     """True for each row that differs from the row before it."""
     heads = np.zeros(len(columns[0]), bool)
@@ -61,7 +83,7 @@ def in_long_run(heads: np.ndarray) -> np.ndarray:
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive pieces starts, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=offsets[1:])
+    np.cumsum(lengths, dtype=np.int64, out=offsets[1:])
     return offsets
 
 

@@ -45,7 +45,7 @@ class HashArrays:
             "drifts": drifts.astype(np.min_scalar_type(-np.abs(drifts).max() - 1)),
             "tails": hashes.astype(self.tail_type),
             "numbers": numbers.astype(np.min_scalar_type(len(examples))),
-            "rows": rows.astype(np.min_scalar_type(-rows.max(initial=0) - 1)),
+            "rows": arrays.narrowed(rows),
         }
         batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(v)], v) for name, v in parts.items()})
         sink = pa.BufferOutputStream()
@@ -58,10 +58,10 @@ class HashArrays:
         tables, row_of, known = [np.zeros((1, self.width), np.int64)], np.zeros(len(hashes), np.int64), 1
         for bucket, asked in grouped(self.buckets.of(hashes)):
             drifts, tails, numbers, rows = _mapped(self._path(bucket))
-            found, entries = self._search(hashes[asked], drifts, tails)
-            rows, numbers = rows.reshape(-1, self.width), numbers[entries].astype(np.int64)
+            found, entries = self._search(hashes.take(asked), drifts, tails)
+            rows, numbers = rows.reshape(-1, self.width), numbers.take(entries).astype(np.int64)
             if len(rows) > len(numbers):
-                rows, numbers = rows[numbers], np.arange(len(numbers))
+                rows, numbers = rows.take(numbers, axis=0), np.arange(len(numbers))
             row_of[asked[found]] = known + numbers
             tables.append(rows)
             known += len(rows)
@@ -83,11 +83,13 @@ class HashArrays:
     def _search(self, hashes: np.ndarray, drifts: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which hashes are stored, and as which entries."""
         slots = self._slots(hashes, len(drifts) - 1)
-        first = slots * _SLOT_ENTRIES + drifts[slots]
-        sizes = (slots + 1) * _SLOT_ENTRIES + drifts[slots + 1] - first
-        entries, askers = arrays.ranges(first, sizes), arrays.owners_of(sizes)
-        hits = np.flatnonzero(tails[entries] == hashes.astype(self.tail_type)[askers])
-        return askers[hits], entries[hits]
+        first = slots * _SLOT_ENTRIES + drifts.take(slots)
+        sizes = (slots + 1) * _SLOT_ENTRIES + drifts[1:].take(slots) - first
+        askers = arrays.owners_of(sizes)
+        entries = (first - arrays.offsets_of(sizes)[:-1]).take(askers)
+        entries += np.arange(len(entries))
+        hits = np.flatnonzero(tails.take(entries) == hashes.astype(self.tail_type).take(askers))
+        return askers.take(hits), entries.take(hits)
 
     def _slots(self, hashes: np.ndarray, slot_count: int) -> np.ndarray:
         within_bucket = hashes * np.uint64(self.buckets.count) >> np.uint64(32)

@@ -188,9 +188,14 @@ def _with_words_looked_up(model: LanguageModel, texts: DataFrame) -> RoutedTexts
 
 @dataclass(frozen=True)
 class _Sequence:
-    """The token ids of some texts, each text led by ``order - 1`` begin marks."""
+    """The token ids of some texts, each text led by ``order - 1`` begin marks.
+
+    ``word_ids`` has one id for each distinct token, and ``words`` says which of them each of ``ids`` is.
+    """
 
     ids: np.ndarray
+    word_ids: np.ndarray
+    words: np.ndarray
     places: np.ndarray
     train_counts: np.ndarray
     lengths: np.ndarray
@@ -199,17 +204,19 @@ class _Sequence:
     def of(cls, model: LanguageModel, texts: pa.Array, find: Find) -> _Sequence:
         words, hashes = _tokens(texts)
         rows, row_of = find(model.vocabulary, hashes)
-        known_ids, known_counts = rows[row_of].T
+        known_ids, known_counts = rows.take(row_of, axis=0).T
         tokens, lengths = np.insert(words.ids, words.offsets[1:], len(hashes) - 1), words.counts + 1
         places = np.arange(len(tokens)) + (arrays.owners_of(lengths) + 1) * (model.order - 1)
-        ids = np.full(places[-1] + 1, _BEGIN)
-        ids[places] = known_ids[tokens]
-        return cls(ids, places, known_counts[tokens], lengths)
+        word_ids, marked = np.append(known_ids, _BEGIN), np.full(places[-1] + 1, len(known_ids))
+        marked[places] = tokens
+        return cls(word_ids.take(marked), word_ids, marked, places, known_counts.take(tokens), lengths)
 
     def ngram_hashes(self, order: int) -> Iterator[np.ndarray]:
-        """For n from 1 to ``order``, the hash of the n-gram that ends at each id."""
-        hashes = np.zeros(len(self.ids), np.uint64)
-        for _ in range(order):
+        """The hashes of ``word_ids``; then, for n from 2 to ``order``, those of the n-grams that end at each id."""
+        unigrams = arrays.hash_rows([self.word_ids])
+        yield unigrams
+        hashes = unigrams.take(self.words)
+        for _ in range(1, order):
             hashes = arrays.extend_hashes(np.roll(hashes, 1), self.ids)
             yield hashes
 
@@ -231,26 +238,33 @@ def _longest_ngrams(model: LanguageModel, texts: DataFrame, max_mapped_bytes: in
 
 
 def _added_up(hashes: np.ndarray, order: np.ndarray, ngrams: Records, counts: Records) -> tuple:
-    """Each distinct n-gram with its hash and summed counts; ``order`` brings equal ones together."""
-    starts = np.flatnonzero(arrays.run_heads(hashes[order]))
-    firsts = order[starts]
-    return hashes[firsts], take(ngrams, firsts), [arrays.run_sums(c[order], starts) for c in counts]
+    """Each distinct n-gram with its hash and summed counts.
+
+    ``order`` brings equal n-grams together, and ``hashes`` are in that order already.
+    """
+    starts = np.flatnonzero(arrays.run_heads(hashes))
+    sums = [
+        arrays.run_sums(column.take(order), starts) if column.any() else np.zeros(len(starts), np.int64)
+        for column in map(arrays.narrowed, counts)
+    ]
+    return hashes.take(starts), take(ngrams, order.take(starts)), sums
 
 
 def _dealt(model: LanguageModel, ngrams: Records, counts: Records) -> pa.RecordBatch:
     """Partial counts on their way to their buckets, roughly sorted by their words to compress well."""
     hashes = key = arrays.hash_rows(ngrams)
-    for ids, bits in reversed(list(zip(ngrams, (28, 14)))):
+    first_bits = min(28, int(ngrams[0].max(initial=1)).bit_length())
+    for ids, bits in reversed(list(zip(ngrams, (first_bits, 14)))):
         key = np.minimum(ids, (1 << bits) - 1).view(np.uint64) << np.uint64(64 - bits) | key >> np.uint64(bits)
-    order = np.argsort(key)
-    hashes, ngrams, counts = _added_up(hashes, order, ngrams, counts)
+    _, order = arrays.sort_with_order(key)
+    hashes, ngrams, counts = _added_up(hashes.take(order), order, ngrams, counts)
     return model.buckets.deal(hashes, [*ngrams, *counts])
 
 
 def _store_ngrams(model: LanguageModel, n: int, bucket: int, records: Records) -> pa.RecordBatch:
     """Store a bucket of n-grams, and deal out what they add to the order below."""
-    hashes = arrays.hash_rows(records[:n])
-    hashes, ngrams, counts = _added_up(hashes, np.argsort(hashes), records[:n], records[n:])
+    hashes, order = arrays.sort_with_order(arrays.hash_rows(records[:n]))
+    hashes, ngrams, counts = _added_up(hashes, order, records[:n], records[n:])
     model.ngrams(n).write(bucket, hashes, counts)
     if n == 1:
         return model.buckets.deal(hashes[:0], [])
@@ -301,12 +315,15 @@ def _score_texts(model: LanguageModel, texts: pa.Array, find: Find) -> pa.Record
     contexts, context_of = np.array([model.empty_context]), np.zeros(len(places), np.int64)
     for n, (discounts, hashes) in enumerate(zip(model.discounts, sequence.ngram_hashes(model.order)), 1):
         rows, row_of = find(model.ngrams(n), hashes)
+        if n == 1:
+            row_of = row_of.take(sequence.words)
         discounted = rows[:, 0] - np.array([0, *discounts])[np.minimum(rows[:, 0], 3)]
         totals = np.maximum(contexts[:, 0], 1)
         # A context that training never saw passes the lower order on unchanged.
         passed_on = np.where(contexts[:, 0] > 0, (contexts[:, 1:] * discounts).sum(axis=1) / totals, 1)
-        probability = discounted[row_of[places]] / totals[context_of] + passed_on[context_of] * probability
-        contexts, context_of = rows[:, 1:], row_of[places - 1]
+        own = discounted.take(row_of.take(places)) / totals.take(context_of)
+        probability = own + passed_on.take(context_of) * probability
+        contexts, context_of = rows[:, 1:], row_of.take(places - 1)
     pseudo = _BASELINE_PSEUDO_COUNT
     baseline = (sequence.train_counts + pseudo) / (model.train_tokens + pseudo * outcomes)
     starts = arrays.offsets_of(sequence.lengths)[:-1]

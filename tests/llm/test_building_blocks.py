@@ -22,6 +22,20 @@ def common_prefix(left, right):
     return len(os.path.commonprefix([left, right]))
 
 
+@examples
+@given(st.lists(st.integers(0, 20) | st.integers(2**64 - 20, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_keys_are_sorted_stably_even_if_they_differ_in_their_lowest_bits_only(keys):
+    ordered, order = arrays.sort_with_order(np.array(keys, np.uint64))
+    assert ordered.tolist() == sorted(keys)
+    assert order.tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+
+
+@pytest.mark.parametrize("count", [0, 127, 128, 2**15, 2**31, 2**60])
+def test_narrowed_counts_keep_their_values_and_add_up_without_overflow(count):
+    narrow = arrays.narrowed(np.full(4, count))
+    assert arrays.run_sums(narrow, np.array([0, 1])).tolist() == [count, 3 * count]
+
+
 def test_words_are_split_at_ascii_white_space_only():
     [(_, texts)] = text_batches(pa.array(ODD_TEXTS))
     words = Words.of(texts)
