@@ -2,6 +2,7 @@
 
 Messages have a ``tree_id``, a ``message_id``, a ``parent_id``, a ``role``, a ``text`` and a ``score``.
 Each self-join doubles how far up a message can see, so a thread of depth d takes log2(d) joins.
+A message takes part only until it has seen its root, and one with very many below it is salted.
 Paths are ranked by their totals first, and only the chosen ones are then spelled out.
 """
 
@@ -14,10 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from radlake.frames import join_on
+from radlake.frames import join_on, join_salted
 from radlake.llm import corpus
 
 _MESSAGE = ["tree_id", "message_id"]
+_ABOVE = ["tree_id", "above"]
 _PATH = ["tree_id", "leaf_id", "branch_rank", "branch_score"]
 
 
@@ -90,10 +92,10 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     )
     unique = messages.where(F.col("message_id").isNotNull()).groupBy(*_MESSAGE).agg(F.max(content).alias("content"))
     nodes = corpus.store(unique.select(*_MESSAGE, "content.*"), "messages")
-    *jumps, totals = _climb(nodes)
+    jumps, totals = _climb(nodes)
 
     parents = nodes.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
-    leaves = join_on(totals.where(F.col("above").isNull()), parents, _MESSAGE, "left_anti")
+    leaves = join_on(totals, parents, _MESSAGE, "left_anti")
     leaves = leaves.withColumns({"leaf_id": F.col("message_id"), "branch_score": F.try_divide("total", "scored")})
     ranking = Window.partitionBy("tree_id").orderBy(F.desc("branch_score"), F.desc("length"), "leaf_id")
     chosen = leaves.withColumn("branch_rank", F.row_number().over(ranking)).where(F.col("branch_rank") <= per_tree)
@@ -101,7 +103,7 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     found = [corpus.store(chosen.select(*_PATH, "message_id", (F.col("length") - 1).alias("turn")), "paths")]
     for level, jump in enumerate(jumps):
         deep = functools.reduce(DataFrame.union, found).where(F.col("turn") >= 2**level)
-        reached = join_on(deep, jump.where(F.col("above").isNotNull()).select(*_MESSAGE, "above"), _MESSAGE)
+        reached = join_on(deep, jump.select(*_MESSAGE, "above"), _MESSAGE)
         reached = reached.select(*_PATH, F.col("above").alias("message_id"), (F.col("turn") - 2**level).alias("turn"))
         found.append(corpus.store(reached, "paths"))
     return join_on(functools.reduce(DataFrame.union, found), nodes.select(*_MESSAGE, "role", "text"), _MESSAGE)
@@ -155,24 +157,33 @@ def as_chains(turns: DataFrame) -> DataFrame:
     )
 
 
-def _climb(nodes: DataFrame) -> list[DataFrame]:
-    """For k = 0, 1, ...: each message, the one 2 ** k ``above`` it, and the totals of the stretch between.
+def _climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """The jumps up the trees, and for each message that has a root, the totals of the way there.
 
-    In the last table every stretch has reached its root, unless it runs in a cycle.
+    Table k of the jumps holds the messages that have one 2 ** k ``above`` them.
     """
     present = nodes.select("tree_id", F.col("message_id").alias("parent_id"), F.col("message_id").alias("above"))
-    first = join_on(nodes, present, ["tree_id", "parent_id"], "left").selectExpr(
+    first = join_salted(nodes, present, ["tree_id", "parent_id"], ["message_id"], "left").selectExpr(
         *_MESSAGE, "above", "1L AS length", "coalesce(score, 0D) AS total", "bigint(score IS NOT NULL) AS scored"
     )
-    levels, sums, open_before = [corpus.store(first, "climb")], ("length", "total", "scored"), None
+    climbing, rooted = _climbing_and_rooted(first)
+    jumps, sums, open_before = [], ("length", "total", "scored"), None
     # While a message can still reach a root, each pass brings at least one there.
-    while (still_open := levels[-1].where(F.col("above").isNotNull()).count()) not in (0, open_before):
-        upper = levels[-1].select(
+    while (still_open := climbing.count()) not in (0, open_before):
+        jumps.append(climbing)
+        upper = climbing.union(rooted).select(
             "tree_id", F.col("message_id").alias("above"), F.struct("above", *sums).alias("upper")
         )
-        longer = join_on(levels[-1].where(F.col("above").isNotNull()), upper, ["tree_id", "above"]).select(
+        needed = join_on(upper, climbing.select(*_ABOVE).distinct(), _ABOVE, "left_semi")
+        longer = join_salted(climbing, needed, _ABOVE, ["message_id"]).select(
             *_MESSAGE, "upper.above", *((F.col(name) + F.col(f"upper.{name}")).alias(name) for name in sums)
         )
-        levels.append(corpus.store(longer.union(levels[-1].where(F.col("above").isNull())), "climb"))
-        open_before = still_open
-    return levels
+        climbing, arrived = _climbing_and_rooted(longer)
+        rooted, open_before = rooted.union(arrived), still_open
+    return jumps, rooted
+
+
+def _climbing_and_rooted(stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store a pass, and part the messages that still have one ``above`` them from those that reached a root."""
+    stored = corpus.store(stretches, "climb")
+    return stored.where(F.col("above").isNotNull()), stored.where(F.col("above").isNull())

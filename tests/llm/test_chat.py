@@ -44,6 +44,20 @@ def test_the_best_paths_equal_walking_up_from_every_leaf(spark):
     assert_rows(paths, expected, "tree_id", "leaf_id", "branch_rank", "turn", "message_id")
 
 
+def test_a_message_with_enough_replies_to_be_salted_loses_none_of_them(spark):
+    messages = spark.range(120_000).selectExpr(
+        "1L AS tree_id",
+        "id AS message_id",
+        "nullif(least(id - 1, 2), -1) AS parent_id",
+        "'user' AS role",
+        "'' AS text",
+        "if(id > 2, double(id), NULL) AS score",
+    )
+    leaves = chat.best_paths(messages, per_tree=120_000).where("turn = 3")
+    ranked_by_score = F.bool_and(F.expr("branch_rank = 120000 - message_id AND branch_score = message_id"))
+    assert tuple(leaves.agg(F.count("*"), ranked_by_score).first()) == (119_997, True)
+
+
 def test_odd_trees_are_formatted_without_python(spark):
     rows = [
         (1, 1, None, "user", "Hi", None),
