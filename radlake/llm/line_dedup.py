@@ -38,7 +38,8 @@ def remove_repeated_lines(
     """Drop each line that an earlier line equals after ``max_edits`` words are added, dropped or replaced.
 
     Lines end at line feeds. Earlier means a smaller ``doc_id``, or higher up in the same document,
-    and lines are judged on the input. Lines of fewer than ``min_words`` words take no part and stay.
+    and lines are judged on the input. Edits are allowed between lines of ``min_words`` words or more;
+    a shorter line goes only if an earlier one has the very same words. Lines without words stay.
     Each document gives ``doc_id``, ``removed_lines`` (their numbers, from 0) and the remaining ``text``.
 
     A null text stays null and an empty one empty. Of rows that share an id, the one with the greatest
@@ -51,7 +52,8 @@ def remove_repeated_lines(
     texts = corpus.one_per_id(corpus.ids_and_texts(documents))
     named = texts.where(F.col("doc_id").isNotNull())
     links = _candidates(named, max_edits, min_words, Buckets.holding(_variant_count(named, max_edits), bucket_variants))
-    removed = _verified(links, named, max_edits).groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
+    repeats = _verified(links, named, max_edits, min_words)
+    removed = repeats.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
     rows = named.join(removed, "doc_id", "left").unionByName(texts.where(F.col("doc_id").isNull()), True)
     rows = rows.withColumn("parts", F.when(F.col("lines").isNotNull(), F.split("text", "\n")))
     remaining = "transform(array_except(sequence(0L, size(parts) - 1), lines), line -> parts[int(line)])"
@@ -125,6 +127,11 @@ def _variants(doc_ids: np.ndarray, texts: pa.Array, max_edits: int, min_words: i
     long_lines = np.flatnonzero(words.counts >= min_words)
     yield from extend(long_lines, words.offsets[long_lines], np.zeros(len(long_lines), np.uint64), [])
 
+    # A short line's key includes its length, which keeps it from meeting what a deletion leaves of a long line.
+    short = np.flatnonzero((words.counts > 0) & (words.counts < min_words))
+    whole = arrays.extend_hashes(hasher.of(words.offsets[short], words.offsets[short + 1]), words.counts[short])
+    yield [whole, owners[short], numbers[short], *[np.zeros_like(short)] * max_edits]
+
 
 def _line_ranks(doc_ids: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One number for each line that sorts in corpus order, and the ids that its upper half stands for."""
@@ -192,7 +199,7 @@ def _join_variants(records: Records, max_edits: int) -> Records:
     return [*_lines_at(ranks, ids), *_lines_at(partners, ids)]
 
 
-def _verified(links: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+def _verified(links: DataFrame, texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     """``doc_id`` and ``line`` of the links whose two lines really are within the edit bound."""
 
     def contents(id_column: str, line_column: str, name: str) -> DataFrame:
@@ -201,10 +208,13 @@ def _verified(links: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
         found = rows.selectExpr("doc_id", "inline(transform(lines, line -> struct(line, parts[int(line)])))")
         return found.toDF(id_column, line_column, name)
 
+    def is_close(own: list[bytes], other: list[bytes]) -> bool:
+        return within_edits(own, other, max_edits if min(len(own), len(other)) >= min_words else 0)
+
     def keep_close(batches: corpus.Batches) -> corpus.Batches:
         for batch in batches:
             pairs = zip(batch["own"].to_pylist(), batch["other"].to_pylist())
-            close = [own is None or within_edits(own.split(), other.split(), max_edits) for own, other in pairs]
+            close = [own is None or is_close(own.split(), other.split()) for own, other in pairs]
             yield batch.select(["doc_id", "line"]).filter(pa.array(close, pa.bool_()))
 
     # One line may be the earlier one of most links.

@@ -85,7 +85,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines of five words or more that are within one word of an earlier line."""
+    """Each document without the lines that repeat an earlier one; from five words on, one word may differ."""
     return line_dedup.remove_repeated_lines(load(spark, data_dir, "documents"), max_edits=1, min_words=5)
 
 

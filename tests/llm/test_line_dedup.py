@@ -21,7 +21,7 @@ def edit_distance(left, right):
 
 
 def brute_force(rows, max_edits, min_words):
-    earlier = []
+    earlier, short = [], set()
     for doc_id, text in sorted(rows):
         lines, removed = (text or "").split("\n"), []
         for number, words in enumerate(map(words_in, lines)):
@@ -30,6 +30,10 @@ def brute_force(rows, max_edits, min_words):
                 if any(len(own - s) <= max_edits and edit_distance(words, w) <= max_edits for w, s in earlier):
                     removed.append(number)
                 earlier.append((words, own))
+            elif words:
+                if tuple(words) in short:
+                    removed.append(number)
+                short.add(tuple(words))
         yield doc_id, removed, text and "\n".join(line for n, line in enumerate(lines) if n not in removed)
 
 
@@ -39,10 +43,26 @@ def test_removal_equals_brute_force(spark, max_edits, alphabet):
     lines = [" ".join(chance.choices(alphabet, k=chance.randrange(9))) for _ in range(600)]
     rows = numbered([*ODD_TEXTS, *("\n".join(lines[start::60]) for start in range(60))], first=-20)
     expected = list(brute_force(rows, max_edits, 4))
-    assert 50 < sum(len(removed) for _, removed, _ in expected) < 300
+    lengths = [len(words_in(dict(rows)[doc_id].split("\n")[n])) for doc_id, removed, _ in expected for n in removed]
+    assert 50 < sum(length >= 4 for length in lengths) < 300
+    assert 50 < sum(length < 4 for length in lengths) < 300
     assert_rows(line_dedup.remove_repeated_lines(documents(spark, rows), max_edits, 4), expected)
 
 
+def test_short_lines_go_only_as_exact_repeats_and_blank_lines_stay(spark):
+    rows = [
+        (1, "Home\n\nBack to top\nHome\na b c d e\nv w x y\n "),
+        (2, " Back  to top\n\nBack to start\nAbout\na b c d\nv w x y z\n "),
+        (3, "a b c d\nHome"),
+    ]
+    expected = [
+        (1, [3], "Home\n\nBack to top\na b c d e\nv w x y\n "),
+        (2, [0], "\nBack to start\nAbout\na b c d\nv w x y z\n "),
+        (3, [0, 1], ""),
+    ]
+    assert_rows(line_dedup.remove_repeated_lines(documents(spark, rows)), expected)
+
+
 def test_a_template_that_every_document_has_and_a_very_long_line(spark):
     long_line = prose(1, 100_000)
     rows = numbered([*(f"page {n} of the manual\nown {n}" for n in range(2_000)), long_line, f"new {long_line}\n"])
@@ -57,10 +77,11 @@ def test_odd_ids(spark):
     assert_rows(result, [(1, [], line), (None, [], line), (2, [0], "")])
 
 
-def test_a_hash_collision_removes_no_line(spark, monkeypatch):
+@pytest.mark.parametrize("lines", [("a b c d e", "a c b d e"), ("a b", "a c"), ("a b c d", "a b c d e")])
+def test_a_hash_collision_removes_no_line(spark, monkeypatch, lines):
     false_link = spark.createDataFrame(pa.table({"doc_id": [2], "line": [0], "earlier_id": [1], "earlier_line": [0]}))
     monkeypatch.setattr(line_dedup, "_candidates", lambda *_: false_link)
-    rows = [(1, "a b c d e"), (2, "a c b d e")]
+    rows = numbered(lines, first=1)
     assert_rows(line_dedup.remove_repeated_lines(documents(spark, rows)), rows, "doc_id", "text")
 
 
