@@ -13,6 +13,7 @@ The join is salted, because a single item may have leaked into a large part of t
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -32,7 +33,7 @@ _WORD, _NUMBER, _UNIT, _NAME, _PRONOUN = range(5)
 # The filter has 256 bits for each window, up to 64 MB. Beyond that it only lets more windows through.
 _FILTER_WORDS_PER_WINDOW, _MAX_FILTER_WORDS = 4, 1 << 23
 
-_WINDOWS = "key long, position long, size long, template long, slots array<long>"
+_WINDOWS = "key long, position long, size long, template long, head long, slots array<long>"
 
 
 @dataclass(frozen=True)
@@ -40,9 +41,12 @@ class Matching:
     """When a document holds an item.
 
     They must share ``window`` words in a row, or the whole of a shorter item. A window needs
-    ``min_fixed`` words that are no placeholders, so shorter items match nothing. An alignment's
-    consistency is the number of distinct slot values on its poorer side, divided by the number of
-    distinct pairs of values; it is 1 if the replacement is one to one.
+    ``min_fixed`` *fixed* words, which are no placeholders, and is widened until it has them. An item
+    with fewer must match as a whole, and one with none literally, or it would be in any row of
+    numbers. Items of fewer than ``min_fixed`` words in all match nothing.
+
+    An alignment's consistency is the number of distinct slot values on its poorer side, divided by
+    the number of distinct pairs of values; it is 1 if the replacement is one to one.
     """
 
     window: int = 8
@@ -87,7 +91,8 @@ def _matches(documents: DataFrame, benchmark: DataFrame, rules: Matching) -> Dat
     wanted = documents.sparkSession.sparkContext.broadcast(_bloom_filter(items, words))
     texts = documents.select(_row_key().alias("key"), F.col("text").cast("string"))
     windows = corpus.map_batches(texts, functools.partial(_windows, rules, sorted(sizes), wanted), _WINDOWS)
-    return join_salted(corpus.store(windows, "windows"), items, ["template", "size"], ["key", "position"])
+    windows = corpus.store(windows.drop("head"), "windows")
+    return join_salted(windows, items.drop("head"), ["template", "size"], ["key", "position"])
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, rules: Matching) -> DataFrame:
@@ -115,18 +120,17 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: Matching) -> DataF
 def _item_windows(benchmark: DataFrame, rules: Matching) -> DataFrame:
     """One window for each template and pattern of repeated slots, so that like items multiply no match."""
     texts = benchmark.select(F.col("item_id").cast("long").alias("key"), F.col("text").cast("string"))
-    sizes = range(min(rules.min_fixed, rules.window), rules.window + 1)
-    windows = corpus.map_batches(texts, functools.partial(_windows, rules, sizes, None), _WINDOWS)
+    windows = corpus.map_batches(texts, functools.partial(_windows, rules, (), None), _WINDOWS)
     pattern = F.transform("slots", lambda value: F.array_position("slots", value))
     grouped = windows.withColumn("pattern", pattern).groupBy("template", "size", "pattern")
-    chosen = grouped.agg(F.min(F.struct("key", "position", "slots")).alias("first"))
-    chosen = chosen.select("template", "size", "first.*")
-    return corpus.store(chosen.toDF("template", "size", "item_id", "item_position", "item_slots"), "item-windows")
+    chosen = grouped.agg(F.min(F.struct("key", "position", "slots", "head")).alias("first"))
+    names = {"key": "item_id", "position": "item_position", "slots": "item_slots"}
+    return corpus.store(chosen.select("template", "size", "first.*").withColumnsRenamed(names), "item-windows")
 
 
 def _bloom_filter(items: DataFrame, words: int) -> np.ndarray:
-    """Each template sets two bits of one 64-bit word."""
-    places = items.selectExpr(
+    """Each template, and the head of each widened one, sets two bits of one 64-bit word."""
+    places = items.selectExpr("explode(array(template, head)) AS template").selectExpr(
         f"shiftrightunsigned(template, 40) & {words - 1} AS word",
         "shiftleft(1L, int(shiftrightunsigned(template, 34) & 63)) "
         "| shiftleft(1L, int(shiftrightunsigned(template, 28) & 63)) AS bits",
@@ -164,33 +168,73 @@ def _canonical(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hash_strings(folded)[ids], types[ids], arrays.offsets_of(words.sum_by_text(counted))
 
 
+def _item_spans(rules: Matching, is_fixed: np.ndarray) -> list[tuple[int, int]]:
+    """Where each window of one item starts and ends."""
+    length, fixed = len(is_fixed), np.flatnonzero(is_fixed).tolist()
+    if length < rules.min_fixed or not fixed:
+        return []
+    if length <= rules.window or len(fixed) < rules.min_fixed:
+        return [(0, length)]
+    fixed_before = arrays.offsets_of(is_fixed)
+    plain = np.flatnonzero(fixed_before[rules.window :] - fixed_before[: -rules.window] >= rules.min_fixed)
+    tight = [(first, last + 1) for first, last in zip(fixed, fixed[rules.min_fixed - 1 :])]
+    # These two bring the slots before the first fixed word and after the last into the check.
+    outer = [(0, tight[0][1]), (tight[-1][0], length)]
+    widened = [(start, end) for start, end in sorted({*tight, *outer}) if end - start > rules.window]
+    return [(start, start + rules.window) for start in plain.tolist()] + widened
+
+
+def _wanted_spans(
+    rules: Matching, sizes: Sequence[int], bloom_filter: np.ndarray, hasher: arrays.SpanHasher, length: int
+) -> np.ndarray:
+    """Start and end of the spans that pass the filter. A widened one is tried only where its head passes."""
+    heads, spans = {}, [np.zeros((0, 2), np.int64)]
+    for size in (size for size in sizes if size <= length):
+        head = min(size, rules.window)
+        if head not in heads:
+            heads[head] = _may_hold(bloom_filter, hasher.of(slice(0, -head), slice(head, None)).view(np.int64))
+        starts = heads[head][heads[head] + size <= length]
+        starts = starts[_may_hold(bloom_filter, hasher.of(starts, starts + size).view(np.int64))]
+        spans.append(np.column_stack([starts, starts + size]))
+    return np.concatenate(spans)
+
+
 def _windows(
     rules: Matching, sizes: Sequence[int], wanted: Broadcast | None, batches: corpus.Batches
 ) -> corpus.Batches:
-    """The windows of documents that pass the filter ``wanted``; without one, the windows of items."""
+    """The windows of documents that have one of ``sizes`` and pass the filter ``wanted``; without one, those of items.
+
+    A window's ``head`` is the hash of its first ``rules.window`` words.
+    """
     placeholders = arrays.hash_rows([np.arange(_PRONOUN + 1)])
     for rows, texts in document_batches(batches, 2 * BATCH_BYTES):
         values, types, offsets = _canonical(texts)
         literally, as_template = np.zeros(len(types), bool), types != _WORD
         for is_placeholder in (literally, as_template):
             hasher = arrays.SpanHasher(np.where(is_placeholder, placeholders[types], values))
-            for size in (size for size in sizes if size <= len(values)):
-                templates = hasher.of(slice(0, -size), slice(size, None)).view(np.int64)
-                starts = _may_hold(wanted.value, templates) if wanted else np.arange(len(templates))
-                row, members = np.searchsorted(offsets, starts, "right") - 1, starts[:, None] + np.arange(size)
-                usable = (starts + size <= offsets[row + 1]) & ((~is_placeholder[members]).sum(1) >= rules.min_fixed)
-                if not wanted:
-                    usable &= np.minimum(np.diff(offsets)[row], rules.window) == size
-                starts, row, members = starts[usable], row[usable], members[usable]
-                # Pronouns follow the names and may merge or part freely, so they are no slots.
-                is_slot = is_placeholder[members] & (types[members] != _PRONOUN)
-                slot_values = values[members[is_slot]].view(np.int64)
-                yield pa.record_batch(
-                    {
-                        "key": rows["key"].take(row),
-                        "position": starts - offsets[row],
-                        "size": np.full(len(row), size),
-                        "template": templates[starts],
-                        "slots": pa.ListArray.from_arrays(arrays.offsets_of(is_slot.sum(1)), slot_values),
-                    }
-                )
+            if wanted:
+                spans = _wanted_spans(rules, sizes, wanted.value, hasher, len(values))
+            else:
+                spans = [
+                    (first + start, first + end)
+                    for first, last in itertools.pairwise(offsets.tolist())
+                    for start, end in _item_spans(rules, ~is_placeholder[first:last])
+                ]
+            starts, ends = np.asarray(spans, np.int64).reshape(-1, 2).T
+            row, fixed_before = np.searchsorted(offsets, starts, "right") - 1, arrays.offsets_of(~is_placeholder)
+            usable = (ends <= offsets[row + 1]) & (fixed_before[ends] > fixed_before[starts])
+            starts, ends, row = starts[usable], ends[usable], row[usable]
+            members = arrays.ranges(starts, ends - starts)
+            # Pronouns follow the names and may merge or part freely, so they are no slots.
+            is_slot = is_placeholder[members] & (types[members] != _PRONOUN)
+            slot_offsets = arrays.offsets_of(is_slot)[arrays.offsets_of(ends - starts)]
+            yield pa.record_batch(
+                {
+                    "key": rows["key"].take(row),
+                    "position": starts - offsets[row],
+                    "size": ends - starts,
+                    "template": hasher.of(starts, ends).view(np.int64),
+                    "head": hasher.of(starts, np.minimum(ends, starts + rules.window)).view(np.int64),
+                    "slots": pa.ListArray.from_arrays(slot_offsets, values[members[is_slot]].view(np.int64)),
+                }
+            )

@@ -39,6 +39,42 @@ def test_copies_and_consistent_rewrites_are_found_and_the_rest_is_left(spark):
     assert_rows(decontamination.find_leaks(documents(spark, rows), items).drop("matched_windows"), expected)
 
 
+def test_rewrites_of_questions_with_few_fixed_words_are_found(spark):
+    race = "{} ran {} {} in {} {} and {} ran {} {} in {} {}. Who ran faster?"
+    item = race.format("Tom", 5, "miles", 40, "minutes", "Ann", 3, "miles", 30, "minutes")
+    sums = "add {} {} {} to {} {} {} then take {} {} from"
+    questions = [
+        item,
+        "What is 12 times 7?",
+        "What follows 1 2 3 4 5 6 7 8 9?",
+        f"please work through this without any help: {sums.format(*range(8))} it",
+        "2 3 5 7 11",
+    ]
+    rewritten = race.format("Chen", 8, "km", 2, "hours", "Dara", 6, "km", 1, "hours")
+    found = [
+        (f"{prose(1, 50)} {rewritten} {prose(2, 50)}", [1], True),
+        (item.replace("Tom", "Emil"), [1], True),
+        (item, [1], False),
+        ("Quiz: what is 9 times 4? Go!", [2], True),
+        ("What follows 9 8 7 6 5 4 3 2 1?", [3], True),
+        (sums.format(*range(10, 18)), [4], True),
+        ("primes: 2, 3, 5, 7, 11", [5], False),
+    ]
+    clean = [
+        race.format("Chen", 1, "km", 1, "km", "Chen", 1, "km", 1, "km"),
+        "Chen ran 8 km in 2 hours and Dara ran home.",
+        *["What is 9 plus 4?", "What is 9 times", "4?", "What follows 9 8 7 6 5 4?", "10 20 30 40 50"],
+    ]
+    rows = [*numbered(text for text, _, _ in found), *numbered(clean, 20)]
+    expected = [
+        *((doc_id, True, item_ids, changed) for doc_id, (_, item_ids, changed) in numbered(found)),
+        *((doc_id, False, [], False) for doc_id, _ in numbered(clean, 20)),
+    ]
+    table, items = documents(spark, rows), benchmark(spark, numbered(questions, 1))
+    assert_rows(decontamination.find_leaks(table, items).drop("matched_windows"), expected)
+    assert_rows(decontamination.drop_contaminated(table, items), numbered(clean, 20), "doc_id", "text")
+
+
 def test_each_row_is_judged_by_its_own_text_and_keeps_its_columns(spark):
     clean = [(1, "fine"), (1, "fine"), (None, "fine"), (2, None)]
     table = documents(spark, [*clean, (1, ITEM), (None, ITEM), (3, ITEM), (3, ITEM)])
