@@ -7,7 +7,8 @@ name, the document must repeat one too. Texts are also read literally, so a copy
 a change of case hides its names.
 
 A Bloom filter of the benchmark's windows runs first, so the join sees little but true matches.
-The join is salted, because a single item may have leaked into a large part of the corpus.
+The join is salted, because a single item may have leaked into a large part of the corpus. Items
+with the same text are aligned once, and a membership table then gives all their ids.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from radlake.frames import join_salted
+from radlake.frames import broadcast_if_small, join_salted
 from radlake.llm import arrays, corpus, word_lists
 from radlake.llm.words import BATCH_BYTES, Words, document_batches, hash_strings, matching
 
@@ -58,8 +59,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: Matching = Mat
     """One row for each input row, with the items of ``benchmark`` (``item_id``, ``text``) that it holds.
 
     The columns are ``doc_id``, ``contaminated``, ``item_ids``, ``matched_windows`` (of the best
-    alignment) and ``reparameterised`` (whether any slot has a new value). Case and the punctuation
-    around words do not count. Of items that share a window, the smallest id is named.
+    alignment) and ``reparameterised`` (whether a slot of any of these items has a new value). Case and
+    the punctuation around words do not count. Each item is judged by itself, however others overlap it.
 
     Null and empty texts match nothing, on either side. Null and repeated ids pass through, each
     row being judged by its own text. Other columns are left out.
@@ -83,6 +84,10 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _item_key() -> Column:
+    return F.xxhash64(F.col("text").cast("string"))
+
+
 def _matches(documents: DataFrame, benchmark: DataFrame, rules: Matching) -> DataFrame:
     """Each window of a document with the item windows that have its template."""
     items = _item_windows(benchmark, rules)
@@ -100,32 +105,33 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: Matching) -> DataF
     matches = _matches(documents, benchmark, rules)
     match = F.struct("position", F.arrays_zip("slots", "item_slots").alias("pairs"))
     shift = F.col("position") - F.col("item_position")
-    alignments = matches.groupBy("key", "item_id", shift).agg(F.collect_set(match).alias("windows"))
+    alignments = matches.groupBy("key", "item_key", shift).agg(F.collect_set(match).alias("windows"))
     alignments = alignments.withColumn("pairs", F.array_distinct(F.flatten("windows.pairs")))
     values = F.least(*(F.size(F.array_distinct(f"pairs.{side}")) for side in ("slots", "item_slots")))
     consistent = values >= rules.min_consistency * F.size("pairs")
     has_literal_window = F.exists("windows.pairs", lambda pairs: F.size(pairs) == 0)
     changed = F.exists("pairs", lambda pair: pair["slots"] != pair["item_slots"])
+    matched = F.size(F.array_distinct("windows.position"))
+    members = benchmark.select(_item_key().alias("item_key"), F.col("item_id").cast("long")).distinct()
     return (
         alignments.where(consistent | has_literal_window)
+        .select("key", "item_key", matched.alias("matched"), changed.alias("changed"))
+        .join(broadcast_if_small(members), "item_key")
         .groupBy("key")
         .agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            F.max(F.size(F.array_distinct("windows.position"))).alias("matched_windows"),
-            F.max(changed).alias("reparameterised"),
+            F.max("matched").alias("matched_windows"),
+            F.max("changed").alias("reparameterised"),
         )
     )
 
 
 def _item_windows(benchmark: DataFrame, rules: Matching) -> DataFrame:
-    """One window for each template and pattern of repeated slots, so that like items multiply no match."""
-    texts = benchmark.select(F.col("item_id").cast("long").alias("key"), F.col("text").cast("string"))
+    """Every window of each distinct text of the benchmark."""
+    texts = benchmark.select(_item_key().alias("key"), F.col("text").cast("string"))
     windows = corpus.map_batches(texts, functools.partial(_windows, rules, (), None), _WINDOWS)
-    pattern = F.transform("slots", lambda value: F.array_position("slots", value))
-    grouped = windows.withColumn("pattern", pattern).groupBy("template", "size", "pattern")
-    chosen = grouped.agg(F.min(F.struct("key", "position", "slots", "head")).alias("first"))
-    names = {"key": "item_id", "position": "item_position", "slots": "item_slots"}
-    return corpus.store(chosen.select("template", "size", "first.*").withColumnsRenamed(names), "item-windows")
+    names = {"key": "item_key", "position": "item_position", "slots": "item_slots"}
+    return corpus.store(windows.distinct().withColumnsRenamed(names), "item-windows")
 
 
 def _bloom_filter(items: DataFrame, words: int) -> np.ndarray:

@@ -32,8 +32,8 @@ def test_copies_and_consistent_rewrites_are_found_and_the_rest_is_left(spark):
     ]
     rows = [*numbered(copies), (10, rewritten), (11, f"Quiz: {SHORT_ITEM} Go!"), *numbered(clean, 20)]
     expected = [
-        *((doc_id, True, [1], False) for doc_id in range(len(copies))),
-        *[(10, True, [1], True), (11, True, [2], False)],
+        *((doc_id, True, [1, 9], False) for doc_id in range(len(copies))),
+        *[(10, True, [1, 9], True), (11, True, [2], False)],
         *((doc_id, False, [], False) for doc_id, _ in numbered(clean, 20)),
     ]
     assert_rows(decontamination.find_leaks(documents(spark, rows), items).drop("matched_windows"), expected)
@@ -75,6 +75,25 @@ def test_rewrites_of_questions_with_few_fixed_words_are_found(spark):
     assert_rows(decontamination.drop_contaminated(table, items), numbered(clean, 20), "doc_id", "text")
 
 
+def test_overlapping_items_are_all_named_and_aligned_in_full(spark):
+    def passage(start, end):
+        return " ".join(f"word{number}" for number in range(start, end))
+
+    items = benchmark(spark, numbered([passage(0, 12), passage(2, 11), passage(0, 30), passage(0, 12)], 1))
+    rows = numbered([passage(0, 30), passage(2, 11), passage(4, 12), passage(15, 30)])
+    expected = [(0, [1, 2, 3, 4], 23), (1, [1, 2, 3, 4], 2), (2, [1, 3, 4], 1), (3, [3], 8)]
+    leaks = decontamination.find_leaks(documents(spark, rows), items)
+    assert_rows(leaks, expected, "doc_id", "item_ids", "matched_windows")
+
+
+def test_items_with_one_template_have_their_slots_checked_apart_even_under_one_id(spark):
+    sibling = QUESTION.format("Emil", 4, "yards", "Femi", "Femi", 9, "yards", "Emil", "Emil")
+    unlike = QUESTION.format("Gita", 1, "feet", "Gita", "Gita", 1, "feet", "Gita", "Gita")
+    rewritten = QUESTION.format("Chen", 12, "km", "Dara", "Dara", 7, "km", "Chen", "Chen")
+    items = benchmark(spark, [(1, ITEM), (1, sibling), (2, sibling), (3, unlike)])
+    assert_rows(decontamination.find_leaks(documents(spark, [(0, rewritten)]), items), [([1, 2],)], "item_ids")
+
+
 def test_each_row_is_judged_by_its_own_text_and_keeps_its_columns(spark):
     clean = [(1, "fine"), (1, "fine"), (None, "fine"), (2, None)]
     table = documents(spark, [*clean, (1, ITEM), (None, ITEM), (3, ITEM), (3, ITEM)])
