@@ -6,9 +6,10 @@ corpus. Tasks therefore send each bucket its records as one compressed block of
 
 from __future__ import annotations
 
+import itertools
 import math
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,9 @@ BLOCKS = "bucket int, block binary"
 # Each bucket gets a task of its own, up to as many tasks as one Spark stage handles well.
 _MAX_TASKS = 200_000
 
+# Records on their way to a bucket are gathered up to about this size, and then sent on.
+_GATHERED_BYTES = 16 << 20
+
 # Per column: its kind, whether it holds differences, its bytes per value, and its base value.
 _COLUMN = struct.Struct("<c?BQ")
 _SHAPE = struct.Struct("<IB")
@@ -101,8 +105,8 @@ class Buckets:
         widths = self._widths()
         for width, narrower in zip(widths, widths[1:]):
             # By the sending task, so that a task which runs again fills the same lanes.
-            lanes = blocks.withColumn("lane", F.spark_partition_id() % width)
-            blocks = lanes.groupBy("bucket", "lane").applyInArrow(_dealing_again(narrower), BLOCKS)
+            lanes = blocks.withColumn("lane", F.spark_partition_id() % width).repartition("bucket", "lane")
+            blocks = lanes.drop("lane").sortWithinPartitions("bucket").mapInArrow(_dealing_again(narrower), BLOCKS)
         return blocks
 
     def _widths(self) -> list[int]:
@@ -125,8 +129,34 @@ def grouped(labels: np.ndarray) -> list[tuple[int, np.ndarray]]:
     return list(zip(labels[order[starts]].tolist(), np.split(order, starts[1:])))
 
 
-def _dealing_again(width: int) -> Callable[[pa.Table], pa.Table]:
-    return lambda rows: pa.table(_blocks(_records(rows), width))
+def gathered(parts: Iterable[Records]) -> Iterator[Records]:
+    """Whole parts joined into batches of ``_GATHERED_BYTES`` at most; a larger part is passed on at once."""
+    waiting, size = [], 0
+    for part in parts:
+        own = sum(column.nbytes for column in part)
+        if own > _GATHERED_BYTES:
+            yield part
+            continue
+        if size + own > _GATHERED_BYTES:
+            full, waiting, size = _joined(waiting), [], 0
+            yield full
+        waiting.append(part)
+        size += own
+    if waiting:
+        yield _joined(waiting)
+
+
+def _dealing_again(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut sorted blocks into narrower ones, a few at a time: a lane holds all that whole tasks have sent."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decompressor = zstandard.ZstdDecompressor()
+        rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["block"]))
+        for _, run in itertools.groupby(rows, lambda row: row[0]):
+            for records in gathered(_unpack(block.as_py(), decompressor) for _, block in run):
+                yield _blocks(records, width)
+
+    return deal
 
 
 def _blocks(records: Records, width: int) -> pa.RecordBatch:
@@ -138,8 +168,11 @@ def _blocks(records: Records, width: int) -> pa.RecordBatch:
 
 def _records(rows: pa.Table) -> list:
     decompressor = zstandard.ZstdDecompressor()
-    columns = zip(*(_unpack(block.as_py(), decompressor) for block in rows["block"].drop_null()))
-    return [np.concatenate(c) if isinstance(c[0], np.ndarray) else pa.concat_arrays(c) for c in columns]
+    return _joined(_unpack(block.as_py(), decompressor) for block in rows["block"].drop_null())
+
+
+def _joined(parts: Iterable[Records]) -> list:
+    return [np.concatenate(c) if isinstance(c[0], np.ndarray) else pa.concat_arrays(c) for c in zip(*parts)]
 
 
 def _pack(records: Records, compressor: zstandard.ZstdCompressor) -> bytes:

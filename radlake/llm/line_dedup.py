@@ -10,6 +10,7 @@ verified on the lines themselves, so a hash collision cannot remove a line.
 
 from __future__ import annotations
 
+import dataclasses
 import functools
 import itertools
 import math
@@ -23,12 +24,15 @@ from pyspark.sql import functions as F
 
 from radlake.frames import evaluate_once, join_salted
 from radlake.llm import arrays, corpus
-from radlake.llm.buckets import BLOCKS, Buckets, Records, take
+from radlake.llm.buckets import BLOCKS, Buckets, Records, gathered, take
 from radlake.llm.words import Words, document_batches, hash_strings
 
 _VARIANTS_AT_ONCE = 600_000
 _BYTES_PER_WORD = 6
 
+# The variants outweigh the corpus, so small blocks take less disk than a second shuffle would.
+_VARIANT_FAN_OUT = 2048
+
 _LINK_COLUMNS = ["doc_id", "line", "earlier_id", "earlier_line"]
 
 
@@ -85,12 +89,16 @@ def _variant_count(texts: DataFrame, max_edits: int) -> int:
 
 def _candidates(texts: DataFrame, max_edits: int, min_words: int, buckets: Buckets) -> DataFrame:
     """For each line whose variants meet those of an earlier line, one such line."""
+    wide = dataclasses.replace(buckets, fan_out=_VARIANT_FAN_OUT)
 
-    def emit(batches: corpus.Batches) -> corpus.Batches:
+    def variants(batches: corpus.Batches) -> Iterator[Records]:
         for rows, batch in document_batches(batches):
             for records in _variants(rows["doc_id"].to_numpy(), batch, max_edits, min_words):
-                for part in _with_copies_salted(records):
-                    yield buckets.deal(part[0], part)
+                yield from _with_copies_salted(records)
+
+    def emit(batches: corpus.Batches) -> corpus.Batches:
+        for records in gathered(variants(batches)):
+            yield wide.deal(records[0], records)
 
     def join(_: int, records: Records) -> pa.RecordBatch:
         links = _join_variants(records, max_edits)
@@ -100,7 +108,7 @@ def _candidates(texts: DataFrame, max_edits: int, min_words: int, buckets: Bucke
         _, firsts = np.unique(arrays.hash_rows(links[:2]), return_index=True)
         return pa.record_batch(take(links, np.sort(firsts)), _LINK_COLUMNS)
 
-    links = buckets.apply(corpus.map_batches(texts, emit, BLOCKS), join, BLOCKS)
+    links = wide.apply(corpus.map_batches(texts, emit, BLOCKS), join, BLOCKS)
     schema = ", ".join(f"{name} long" for name in _LINK_COLUMNS)
     return corpus.store(buckets.apply(links, one_per_line, schema), "line-links")
 

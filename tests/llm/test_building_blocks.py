@@ -90,6 +90,20 @@ def test_every_record_reaches_its_bucket_once_in_one_shuffle_or_several(spark, f
     assert_rows(buckets.apply(blocks, receive, "id long, content binary, peers long"), expected)
 
 
+def test_what_one_task_sends_is_forwarded_in_pieces(spark):
+    buckets, sent = Buckets(4, fan_out=2), 12_000_000
+
+    def deal(_):
+        for hashes in map(arrays.mix, np.split(np.arange(sent), 60)):
+            yield buckets.deal(hashes, [hashes])
+
+    blocks = corpus.map_batches(spark.range(1, numPartitions=1), deal, BLOCKS)
+    largest, total = buckets._forwarded(blocks).selectExpr("max(length(block))", "sum(length(block))").first()
+    assert total > 7 * sent and largest < total / 12
+    counts = buckets.apply(blocks, lambda _, records: pa.record_batch({"n": [len(records[0])]}), "n long")
+    assert_rows(counts.selectExpr("count(*)", "sum(n)"), [(4, sent)])
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     chain = np.random.default_rng(0).permutation(40).tolist()
     pairs = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(100, 400))]

@@ -92,3 +92,10 @@ def test_no_documents_give_no_rows(spark):
 def test_the_query_equals_brute_force(spark):
     rows = load(spark, data_dir("sf0.001"), "documents").select("doc_id", "text").collect()
     assert_rows(queries.deduplicated_lines(spark, data_dir("sf0.001")), brute_force(rows, 1, 5))
+
+
+def test_variants_that_take_several_shuffles_give_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_VARIANT_FAN_OUT", 2)
+    chance = random.Random(5)
+    rows = numbered(["\n".join(" ".join(chance.choices("abcd", k=6)) for _ in range(8)) for _ in range(30)])
+    assert_rows(line_dedup.remove_repeated_lines(documents(spark, rows)), brute_force(rows, 1, 5))
