@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from radlake.fields import ID_FIELDS, INSTANCE, PAYLOAD, SERIES, STUDY, named
 from radlake.frames import evaluate_once
+from radlake.functions import first_elements
 from radlake.functions.payload import Payload
 from radlake.functions.sql import first_match, identifier, is_in, literal
 from radlake.operators.extract import with_fields, with_tag_count
@@ -122,17 +123,21 @@ def _approx_distinct(text: str) -> Column:
 
 def approx_tag_cardinality(raw: DataFrame) -> DataFrame:
     """Per tag, the number of string and number values and an estimate of the distinct ones."""
+    payload = Payload.of(raw, PAYLOAD)
     # The first element's text. Only a list with escapes needs the JSON parser for that.
     first = r"""CASE
-        WHEN NOT startswith(elements, '["') THEN btrim(substring_index(elements, ',', 1), '[]')
-        WHEN contains(elements, '\\') THEN get_json_object(elements, '$[0]')
-        ELSE substring_index(substring_index(elements, '"', 2), '"', -1)
+        WHEN NOT startswith(tag.value.Value, '["') THEN btrim(substring_index(tag.value.Value, ',', 1), '[]')
+        WHEN contains(tag.value.Value, '\\') THEN get_json_object(tag.value.Value, '$[0]')
+        ELSE substring_index(substring_index(tag.value.Value, '"', 2), '"', -1)
     END"""
+    scalars = rf"""transform(
+        filter(map_entries({payload.tag_texts()}), tag -> tag.value.Value RLIKE r'^\[["\d-]'),
+        tag -> struct(tag.key AS key, string(NULL) AS vr, {first} AS value)
+    )"""
     return (
-        _typed_tags(raw)
-        .where("value_kind IN ('string', 'number')")
-        .groupBy(F.upper("tag_key").alias("tag_id"))
-        .agg(F.count("*").alias("value_count"), _approx_distinct(first).alias("approx_distinct"))
+        first_elements.tally(raw, payload, first_elements.scalars, scalars)
+        .groupBy(F.upper("key").alias("tag_id"))
+        .agg(F.sum("occurrences").alias("value_count"), _approx_distinct("value").alias("approx_distinct"))
     )
 
 
