@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from radlake.fields import INGESTED, INSTANCE, SERIES_KEY, named
-from radlake.operators.extract import with_fields
 from radlake.plans import raw_layer
 from radlake.sources.dataset import load, raw_instances
 from radlake.sources.tables import Workspace
@@ -28,7 +27,7 @@ def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_layer.seed_merged_table(spark, raw_instances(spark, data_dir), target)
     merge = raw_layer.merge_landing(load(spark, data_dir, "landing_lines"), target)
     return (
-        with_fields(merge.table, named("protocol_name"))
+        raw_layer.read_merged(spark, named("protocol_name"), target)
         .select(INSTANCE, *SERIES_KEY, INGESTED, "protocol_name")
         .join(merge.origins, INSTANCE, "left")
         .fillna({"origin": "existing"})

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -72,6 +72,17 @@ class UpsertTable:
         """The rows that are current now, with the hidden columns and the ``BATCH`` that wrote each."""
         return self.spark.sql(self._current_sql(self._live_batches()))
 
+    def read_as(self, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows with the columns that ``describe`` adds to each.
+
+        It is applied before the batches are reconciled, so wide columns that only it needs are never shuffled.
+        """
+        batches = self._live_batches()
+        stored = self.spark.table(self._batch_table).where(is_in(BATCH, batches))
+        later = stored.where(is_in(BATCH, batches[1:])).groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
+        current = describe(stored).alias("stored").join(later.alias("later"), F.expr(self._is_replaced), "left_anti")
+        return current.drop(*self.hidden)
+
     def lookup(self, wanted: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """The current rows for the keys in ``wanted``, without reconciling or shuffling the rest.
 
@@ -148,15 +159,19 @@ class UpsertTable:
         if len(batches) == 1:
             return stored
         keys = [identifier(key) for key in self.keys]
-        same_key = " AND ".join(f"stored.{key} <=> later.{key}" for key in keys)
         return f"""
             SELECT * FROM ({stored}) AS stored
             LEFT ANTI JOIN (
                 SELECT {", ".join(keys)}, max({BATCH}) AS {BATCH}
                 FROM {self._batch_table} WHERE {is_in(BATCH, batches[1:])} GROUP BY ALL
-            ) AS later ON {same_key} AND stored.{BATCH} < later.{BATCH}
+            ) AS later ON {self._is_replaced}
         """
 
+    @property
+    def _is_replaced(self) -> str:
+        same_key = " AND ".join(f"stored.{key} <=> later.{key}" for key in map(identifier, self.keys))
+        return f"{same_key} AND stored.{BATCH} < later.{BATCH}"
+
 
 def _last_file(spark: SparkSession, path: str) -> str | None:
     """The file whose path sorts last in a tree of folders, leaving out hidden ones."""
