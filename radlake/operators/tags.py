@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from radlake.fields import INSTANCE, PAYLOAD, SERIES, SERIES_KEY, SERIES_KEY_FIELDS, STUDY, named
-from radlake.frames import all_of, evaluate_once, join_on
+from radlake.frames import all_of, evaluate_once, join_on, key_filter_sql
 from radlake.functions.numbers import percent
 from radlake.functions.payload import DECODED, Field, Payload, filled_tags
 from radlake.functions.sql import identifier, is_in, literal, qualified
@@ -29,31 +29,47 @@ UNKNOWN_TAG_NAME = "(unknown — possibly private/vendor tag)"
 # Value representations of codes and numbers, whose values are safe to list.
 CODED_AND_NUMERIC_VRS = ("CS", "DS", "IS", "US", "FD", "FL")
 
+# A series' tags go to this many tasks at most: few enough for its ids to compress, and a large one is still shared.
+_TAG_LANES = 8
+
 
 def _series_values_sql(raw: str, payload: Payload, vrs: Sequence[str] | None = None) -> str:
     """A query for the ``pick`` of each series and filled tag: instance id, value and vr.
 
-    Among instances with the same filled keys, only the smallest id can give a value. Each task
-    therefore keeps just those of its rows, usually one per series, before any tag becomes a row.
+    Among a series' instances with the same filled keys, only the smallest id can give a value. One
+    scan finds those ids, usually one per series. A second takes their rows through a Bloom filter;
+    a stray row changes no minimum. No payload is sorted or shuffled, and the tags are grouped only
+    after their shuffle, so that no task holds what a well compressed file unpacks to.
     """
+    word, bits = key_filter_sql([INSTANCE])
     return f"""
         WITH instances AS (
             SELECT summary.{STUDY} AS study_uid, summary.{SERIES} AS series_uid, {INSTANCE},
-                   {identifier(payload.name)}, xxhash64(summary.keys) AS filled_keys, spark_partition_id() AS task
+                   xxhash64(summary.keys) AS filled_keys
             FROM {raw}
             LATERAL VIEW explode(array({payload.fields_and_keys(SERIES_KEY_FIELDS, vrs)})) AS summary
         ), ranked AS (
-            SELECT *, rank() OVER (
-                PARTITION BY filled_keys, series_uid, study_uid, task ORDER BY {INSTANCE}
+            SELECT {INSTANCE}, row_number() OVER (
+                PARTITION BY filled_keys, series_uid, study_uid ORDER BY {INSTANCE}
             ) AS place
             FROM instances
+        ), words AS (
+            SELECT {word} AS _word, bit_or({bits}) AS _bits FROM ranked WHERE place = 1 GROUP BY ALL
+        ), givers AS (
+            SELECT /*+ BROADCAST(words) */ {INSTANCE}, {identifier(payload.name)}
+            FROM {raw} LEFT SEMI JOIN words ON {word} = _word AND (_bits & {bits}) = {bits}
+        ), decoded AS (
+            SELECT {INSTANCE}, {DECODED}, {", ".join(f"{payload.read(f)} AS {f.name}" for f in SERIES_KEY_FIELDS)}
+            FROM givers LATERAL VIEW explode(array({payload.all_tags()})) AS {DECODED}
+        ), offers AS (
+            SELECT {STUDY} AS study_uid, {SERIES} AS series_uid, upper(key) AS tag_id,
+                   {INSTANCE}, get(tag.Value, 0) AS value, tag.vr
+            FROM decoded LATERAL VIEW explode({filled_tags(vrs)}) AS key, tag
+        ), dealt AS (
+            SELECT *, pmod(hash(tag_id), {_TAG_LANES}) AS lane FROM offers DISTRIBUTE BY series_uid, study_uid, lane
         )
-        SELECT study_uid, series_uid, upper(key) AS tag_id,
-               min(struct({INSTANCE}, get(tag.Value, 0) AS value, tag.vr)) AS pick
-        FROM (SELECT * FROM ranked WHERE place = 1)
-        LATERAL VIEW explode(array({payload.all_tags()})) AS {DECODED}
-        LATERAL VIEW explode({filled_tags(vrs)}) AS key, tag
-        GROUP BY ALL
+        SELECT study_uid, series_uid, tag_id, min(struct({INSTANCE}, value, vr)) AS pick
+        FROM dealt GROUP BY tag_id, series_uid, study_uid, lane
     """
 
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from radlake.fields import PAYLOAD
 from radlake.frames import join_on
 from radlake.operators.versions import current_rows
 from radlake.queries.index import all_queries
@@ -56,7 +57,22 @@ def test_only_the_instances_that_can_give_a_value_are_decoded_again_and_exploded
     after, before = re.split("WindowGroupLimit .* 1, Partial", plan_of(name))
     assert (parses_in(before), parses_in(after)) == (1, 1)
     assert "explode(map_filter" in after and "explode(map_filter" not in before
-    assert len(re.findall(r"FileScan .*raw_instances", before + after)) == 1
+    assert len(re.findall(r"FileScan .*raw_instances", before + after)) == 2
+
+
+def payload_holders(result) -> list[str]:
+    """The sorts and shuffles of a plan that payloads pass through."""
+    found, pending = [], [result._jdf.queryExecution().executedPlan().initialPlan()]
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+        if re.search("Sort|Exchange", node.nodeName()) and PAYLOAD in node.schema().fieldNames():
+            found.append(node.nodeName())
+    return found
+
+
+def test_the_long_view_sorts_and_shuffles_no_payload(spark):
+    assert payload_holders(QUERIES["tag_long_view"](spark, data_dir("sf0.001"))) == []
 
 
 @pytest.mark.parametrize("name", ["tag_inventory", "tags_ct_not_mr"])
