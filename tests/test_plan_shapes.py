@@ -75,6 +75,10 @@ def test_the_long_view_sorts_and_shuffles_no_payload(spark):
     assert payload_holders(QUERIES["tag_long_view"](spark, data_dir("sf0.001"))) == []
 
 
+def test_top_values_sort_and_shuffle_no_payload(spark):
+    assert payload_holders(QUERIES["tag_top_values"](spark, data_dir("sf0.001"))) == []
+
+
 @pytest.mark.parametrize("name", ["tag_inventory", "tags_ct_not_mr"])
 def test_keys_are_reduced_to_series_before_they_are_exploded_or_joined(plan_of, name):
     below_the_explosion = plan_of(name).partition("explode(keys")[2].partition("FileScan")[0]
