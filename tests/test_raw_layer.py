@@ -1,6 +1,7 @@
 """Loading, auditing, merging and migrating. The broken lines are made up for the tests."""
 
 import json
+from unittest import mock
 
 import pytest
 
@@ -91,6 +92,15 @@ def test_migration_sets_only_the_unparsable_copy_aside_and_the_result_takes_merg
     assert_rows(with_fields(table, named("modality")), [("i1", "MR"), ("i2", None)], INSTANCE, "modality")
 
 
+def test_migration_parses_again_only_the_instances_that_lost_a_row(spark, workspace):
+    broken = [instance("0", text="{"), instance(None, text="[]"), instance(None, text="[]")]
+    raw = raw_table(spark, *broken, *(instance(str(n)) for n in range(200)))
+    with mock.patch.object(raw_layer, "evaluate_once", wraps=raw_layer.evaluate_once) as parsing:
+        raw_layer.migrate_to_variant(spark, raw, workspace.table("variant"), workspace.table("rejected"))
+    assert [call.args[0].count() for call in parsing.call_args_list] == [203, 4]
+    assert_rows(spark.table(workspace.table("rejected")), rows_of(raw_table(spark, *broken)))
+
+
 def test_the_attribute_list_is_read_under_each_of_its_spellings(spark, workspace, tmp_path):
     entries = [
         {"tag": "(0008,0060)", "keyword": "A", "name": "a", "valueRepresentation": "CS", "retired": "N"},
