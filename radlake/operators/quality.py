@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from radlake.fields import INSTANCE, SERIES, SERIES_KEY, STUDY, UNTRIMMED_ID_FIELDS, named
+from radlake.fields import INSTANCE, PAYLOAD, SERIES, SERIES_KEY, STUDY, UNTRIMMED_ID_FIELDS, named
+from radlake.functions import first_elements
 from radlake.functions.exclusions import has_label
-from radlake.functions.sql import first_match, is_in
+from radlake.functions.payload import DECODED, Payload, filled_tags
+from radlake.functions.sql import bound, first_match, is_in
 from radlake.functions.values import KIND_OF_VR, READERS
-from radlake.operators.extract import tag_rows, with_fields, with_tag_count
+from radlake.operators.extract import with_fields, with_tag_count
 from radlake.operators.series import series_instances
 
 # Each warn-only expectation and the field that it expects to be constant within a series.
@@ -113,12 +115,15 @@ def validate_tag_types(raw: DataFrame, strict: bool = False) -> DataFrame:
     )
     failure = "raise_error(concat('Unreadable ', vr, ' value in tag ', tag_id))"
     invalid = f"IF({unreadable}, {failure if strict else 'value'}, string(NULL))"
+    payload = Payload.of(raw, PAYLOAD)
+    element = "struct(tag.key AS key, tag.value.vr AS vr, tag.value.Value[0] AS value)"
+    typed = bound(DECODED, payload.all_tags(), f"transform(map_entries({filled_tags(KIND_OF_VR)}), tag -> {element})")
     return (
-        tag_rows(raw)
-        .where(f"value IS NOT NULL AND {is_in('vr', KIND_OF_VR)}")
+        first_elements.tally(raw, payload, first_elements.of_vrs(KIND_OF_VR), typed)
+        .withColumn("tag_id", F.upper("key"))
         .groupBy("tag_id", "vr", F.expr(invalid).alias("invalid"))
         # Counted first, because a minimum of text would have Spark sort all values.
-        .count()
+        .agg(F.sum("occurrences").alias("count"))
         .groupBy("tag_id", "vr")
         .agg(
             F.sum("count").alias("checked_values"),
