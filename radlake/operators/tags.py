@@ -7,6 +7,7 @@ as untrimmed text. Scouts count.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -32,16 +33,35 @@ CODED_AND_NUMERIC_VRS = ("CS", "DS", "IS", "US", "FD", "FL")
 # A series' tags go to this many tasks at most: few enough for its ids to compress, and a large one is still shared.
 _TAG_LANES = 8
 
+# There is a task to sort tags for every so many raw rows, however large the table is.
+_ROWS_PER_TASK = 250_000
 
-def _series_values_sql(raw: str, payload: Payload, vrs: Sequence[str] | None = None) -> str:
+# The most tasks that a scan can feed without holding its output in memory. They leave a view's table room to grow.
+_LEAST_TASKS = 200
+
+
+def sort_tasks(raw: DataFrame) -> int | None:
+    """Count the rows, and say how many tasks should sort their tags; None if one could hold them all.
+
+    Spark by itself stops at the session's shuffle partitions, and merges them by their compressed
+    size, which is a small part of what the tags take in a sort.
+    """
+    needed = math.ceil(raw.count() / _ROWS_PER_TASK)
+    configured = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(needed, configured, _LEAST_TASKS) if needed > 1 else None
+
+
+def _series_values_sql(raw: str, payload: Payload, tasks: int | None, vrs: Sequence[str] | None = None) -> str:
     """A query for the ``pick`` of each series and filled tag: instance id, value and vr.
 
     Among a series' instances with the same filled keys, only the smallest id can give a value. One
     scan finds those ids, usually one per series. A second takes their rows through a Bloom filter;
     a stray row changes no minimum. No payload is sorted or shuffled, and the tags are grouped only
-    after their shuffle, so that no task holds what a well compressed file unpacks to.
+    after their shuffle, so that no task holds what a well compressed file unpacks to. That shuffle
+    goes to ``tasks`` tasks, or with None to as many as Spark chooses.
     """
     word, bits = key_filter_sql([INSTANCE])
+    width = "" if tasks is None else f"{tasks:d}, "
     return f"""
         WITH instances AS (
             SELECT summary.{STUDY} AS study_uid, summary.{SERIES} AS series_uid, {INSTANCE},
@@ -66,22 +86,23 @@ def _series_values_sql(raw: str, payload: Payload, vrs: Sequence[str] | None = N
                    {INSTANCE}, get(tag.Value, 0) AS value, tag.vr
             FROM decoded LATERAL VIEW explode({filled_tags(vrs)}) AS key, tag
         ), dealt AS (
-            SELECT *, pmod(hash(tag_id), {_TAG_LANES}) AS lane FROM offers DISTRIBUTE BY series_uid, study_uid, lane
+            SELECT /*+ REPARTITION({width}series_uid, study_uid, lane) */ *, pmod(hash(tag_id), {_TAG_LANES}) AS lane
+            FROM offers
         )
         SELECT study_uid, series_uid, tag_id, min(struct({INSTANCE}, value, vr)) AS pick
         FROM dealt GROUP BY tag_id, series_uid, study_uid, lane
     """
 
 
-def long_view_sql(raw_table: str, payload: Payload, lookup_table: str) -> str:
+def long_view_sql(raw_table: str, payload: Payload, lookup_table: str, tasks: int | None = None) -> str:
     """The query behind the long view: one row per series and tag, with keyword, name and value.
 
     It is SQL text so that it can be stored as a view. Direct identifiers keep
-    their row but not their value.
+    their row but not their value. ``tasks`` is what ``sort_tasks`` says of the raw table.
     """
     return f"""
         WITH picks AS (
-            {_series_values_sql(qualified(raw_table), payload)}
+            {_series_values_sql(qualified(raw_table), payload, tasks)}
         ), entries AS (
             SELECT tag_id, {PREFERRED_ENTRY} AS entry FROM {qualified(lookup_table)} GROUP BY ALL
         )
@@ -148,7 +169,8 @@ def top_values(
     raw: DataFrame, limit: int = 20, vrs: Sequence[str] = CODED_AND_NUMERIC_VRS
 ) -> DataFrame:
     """For each tag of the given vrs, its most common values and how many it takes in all."""
-    query = _series_values_sql("raw", Payload.of(raw, PAYLOAD), vrs).replace("{", "{{").replace("}", "}}")
+    picks = _series_values_sql("raw", Payload.of(raw, PAYLOAD), sort_tasks(raw), vrs)
+    query = picks.replace("{", "{{").replace("}", "}}")
     counts = (
         raw.sparkSession.sql(f"WITH raw AS (SELECT * FROM {{rows}}) SELECT * FROM ({query})", rows=raw)
         .groupBy("tag_id", F.col("pick.value").alias("raw_value"))
@@ -157,7 +179,8 @@ def top_values(
     # Spark applies a rank limit before the shuffle too, so no task sees all values of a tag.
     order = Window.partitionBy("tag_id").orderBy(F.desc("series_count"), "raw_value")
     ranked = counts.withColumn("value_rank", F.row_number().over(order))
-    sizes = counts.groupBy("tag_id").agg(F.count("*").alias("distinct_values"))
+    # Using the same columns as the ranks lets both share one shuffle of the counts, and so one sort of the tags.
+    sizes = counts.groupBy("tag_id").agg(F.count_if(F.col("series_count") > 0).alias("distinct_values"))
     return join_on(ranked.where(F.col("value_rank") <= limit), sizes, ["tag_id"]).select(
         "tag_id", "value_rank", "raw_value", "series_count", "distinct_values"
     )

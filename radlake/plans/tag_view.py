@@ -13,7 +13,7 @@ from radlake.frames import require_columns
 from radlake.functions.payload import Payload
 from radlake.functions.sql import qualified
 from radlake.operators.dictionary import keyword_lookup
-from radlake.operators.tags import long_view_sql
+from radlake.operators.tags import long_view_sql, sort_tasks
 from radlake.plans import defaults
 from radlake.sources.landing import read_attribute_list
 from radlake.sources.scratch import temporary
@@ -48,9 +48,12 @@ def publish_tag_view(
     view: str = defaults.TAG_VIEW,
     payload_column: str = PAYLOAD,
 ) -> DataFrame:
-    """Create or replace the long tag view. It stores nothing, so it follows the raw table."""
+    """Create or replace the long tag view. It stores nothing, so it follows the raw table.
+
+    Its number of tasks suits the table as it is now; publish it again once that has grown severalfold.
+    """
     raw = read_table(spark, raw_table)
-    query = long_view_sql(raw_table, Payload.of(raw, payload_column), lookup_table)
+    query = long_view_sql(raw_table, Payload.of(raw, payload_column), lookup_table, sort_tasks(raw))
     require_columns(raw, [INSTANCE])
     require_columns(read_table(spark, lookup_table), ["tag_id", "tag_keyword", "tag_name"])
     ensure_schema(spark, schema_of(spark, view))
