@@ -27,9 +27,8 @@ def bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_layer.seed_merged_table(spark, raw_instances(spark, data_dir), target)
     merge = raw_layer.merge_landing(load(spark, data_dir, "landing_lines"), target)
     return (
-        raw_layer.read_merged(spark, named("protocol_name"), target)
-        .select(INSTANCE, *SERIES_KEY, INGESTED, "protocol_name")
-        .join(merge.origins, INSTANCE, "left")
+        raw_layer.read_merged(spark, named("protocol_name"), target, notes=merge.origins)
+        .select(INSTANCE, *SERIES_KEY, INGESTED, "protocol_name", "origin")
         .fillna({"origin": "existing"})
     )
 

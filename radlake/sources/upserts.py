@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from radlake.frames import having_keys
+from radlake.frames import having_keys, join_on, narrowed_to
 from radlake.functions.sql import identifier, is_in, literal, qualified
 from radlake.sources import files
 from radlake.sources.tables import clustered, current_version, table_folder
@@ -72,27 +72,36 @@ class UpsertTable:
         """The rows that are current now, with the hidden columns and the ``BATCH`` that wrote each."""
         return self.spark.sql(self._current_sql(self._live_batches()))
 
-    def read_as(self, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def read_as(self, describe: Callable[[DataFrame], DataFrame], notes: DataFrame | None = None) -> DataFrame:
         """The current rows with the columns that ``describe`` adds to each.
 
         It is applied before the batches are reconciled, so wide columns that only it needs are never shuffled.
+        ``notes`` may give further columns for some keys, one row for each. The reconciling join adds them too.
         """
         batches = self._live_batches()
         stored = self.spark.table(self._batch_table).where(is_in(BATCH, batches))
-        later = stored.where(is_in(BATCH, batches[1:])).groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
-        current = describe(stored).alias("stored").join(later.alias("later"), F.expr(self._is_replaced), "left_anti")
+        rows, later = describe(stored), stored.where(is_in(BATCH, batches[1:])).select(*self.keys, BATCH)
+        if notes is None:
+            later = later.groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
+            current = rows.alias("stored").join(later.alias("later"), F.expr(self._is_replaced), "left_anti")
+        else:
+            noted = (F.max(identifier(name)).alias(name) for name in notes.columns if name not in self.keys)
+            both = later.unionByName(notes, allowMissingColumns=True)
+            by_key = both.groupBy(*self.keys).agg(F.max(BATCH).alias("_last"), *noted)
+            current = join_on(rows, by_key, self.keys, "left").where(f"_last IS NULL OR _last = {BATCH}").drop("_last")
         return current.drop(*self.hidden)
 
-    def lookup(self, wanted: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    def lookup(self, wanted: DataFrame, columns: Sequence[str] | None = None, *, exact: bool = True) -> DataFrame:
         """The current rows for the keys in ``wanted``, without reconciling or shuffling the rest.
 
-        Give ``columns`` to read just those and the keys.
+        Give ``columns`` to read just those and the keys. A caller that joins the result to ``wanted``
+        needs no ``exact`` one: the current rows of a few other keys may come along, which spares a scan and a join.
         """
         stored = self.spark.table(self._batch_table).where(is_in(BATCH, self._live_batches()))
         if columns is not None:
             stored = stored.select(*self.keys, *columns, BATCH)
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
-        versions = having_keys(stored, wanted, self.keys)
+        versions = having_keys(stored, wanted, self.keys) if exact else narrowed_to(stored, wanted, self.keys)
         return versions.withColumn("_place", place).where("_place = 1").drop("_place", BATCH)
 
     def upsert(self, rows: DataFrame, source: str = "rows", position: int | str = 0) -> int:

@@ -3,12 +3,31 @@
 import re
 from unittest import mock
 
-from radlake.fields import INSTANCE, PAYLOAD, named
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from radlake.fields import INGESTED, INSTANCE, PAYLOAD, SERIES, named
 from radlake.operators import versions
 from radlake.plans import raw_layer
+from radlake.queries.raw.loading import bronze_upsert
 from radlake.session import overridden
+from radlake.sources.upserts import UpsertTable
 from tests.builders import instance, line, lines_table, payload, raw_table
-from tests.support import assert_rows, assert_same_rows, executed_plan
+from tests.support import assert_rows, assert_same_rows, data_dir, executed_plan
+
+
+@pytest.fixture
+def written_plans(spark):
+    """The plan of each write, in a session where nothing is small enough to broadcast."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans.append(executed_plan(writer._df))
+        write(writer, path)
+
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with mock.patch.object(DataFrameWriter, "parquet", record):
+            yield plans
 
 
 def test_seeding_ranks_only_the_instances_with_several_rows(spark, workspace):
@@ -33,3 +52,64 @@ def test_fields_are_read_before_the_batches_are_joined(spark, workspace):
         above, shuffled = re.match(r"(?s)(.*?)Exchange[^\n]*\n([^\n]*)", executed_plan(rows)).groups()
         assert "LeftAnti" in above and PAYLOAD not in above and "Project" in shuffled
         assert_rows(rows, [("a", "CT"), ("a", "MR")], INSTANCE, "modality")
+
+
+def test_a_merge_of_newer_lines_takes_six_scans_and_shuffles_payloads_once(spark, workspace, written_plans):
+    target = workspace.table("current")
+    raw_layer.seed_merged_table(spark, raw_table(spark, instance("a")), target)
+    lines_table(spark, line(payload("a")), line(payload("b"))).write.parquet(landed := f"{workspace.location}/lines")
+    written_plans.clear()
+    with mock.patch.object(type(spark.range(0)), "count") as counting:
+        raw_layer.merge_landing(spark.read.parquet(landed), target)
+    counting.assert_not_called()
+    assert [plan.count("FileScan") for plan in written_plans] == [1, 3, 2]
+    assert "Exchange" not in written_plans[-1].partition("SortMergeJoin")[0]
+
+
+def test_one_join_reconciles_the_batches_and_adds_the_origins(spark):
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = executed_plan(bronze_upsert(spark, data_dir("sf0.001")))
+    assert plan.count("Join") == 1
+
+
+def test_notes_are_added_to_the_current_row_of_their_key(spark, workspace):
+    table = UpsertTable(spark, workspace.table("pairs"), ["key"])
+    notes = spark.createDataFrame([("a", "x"), (None, "y"), ("unknown", "z")], "key string, note string")
+    for value, keys in enumerate((["a", "b", "", None], ["b", None], ["b", "c"])):
+        table.upsert(spark.createDataFrame([(key, value) for key in keys], "key string, value int"))
+    expected = [("a", 0, "x"), ("", 0, None), (None, 1, "y"), ("b", 2, None), ("c", 2, None)]
+    assert_rows(table.read_as(lambda stored: stored, notes), expected)
+
+
+@pytest.mark.parametrize("filter_is_full", [False, True])
+def test_late_tied_repeated_and_timeless_lines_merge_as_by_one_ranking(spark, workspace, monkeypatch, filter_is_full):
+    if filter_is_full:
+        monkeypatch.setattr("radlake.frames.key_filter_sql", lambda keys: (f"xxhash64({keys[0]}) & 0", "1L"))
+    target = workspace.table("current")
+    stored = [instance(sop, day=2) for sop in (None, "", "kept", "kept", "late", "wins", "loses", "no arrival time")]
+    raw_layer.seed_merged_table(spark, raw_table(spark, *stored, {**instance("no time"), INGESTED: None}), target)
+    lines = lines_table(
+        spark,
+        line(payload("late", "s2"), day=1),
+        line(payload("loses", "s0")),
+        *(line(payload(sop, "s2")) for sop in ("", "wins", "no time", "new", "new", None)),
+        {**line(payload("no arrival time", "s2")), "landed_at": None},
+        line(None),
+    )
+    resent = ("", "late", "wins", "loses", "no arrival time", "no time")
+    assert_rows(raw_layer.merge_landing(lines, target).origins, [("new", "new"), *((sop, "resent") for sop in resent)])
+
+    expected = [(sop, "s1") for sop in (None, "kept", "late", "loses", "no arrival time")]
+    expected += [(sop, "s2") for sop in ("", "wins", "no time", "new")]
+    assert_rows(raw_layer.read_merged(spark, named("modality"), target), expected, INSTANCE, SERIES)
+    for again in (lines, lines_table(spark, line("{}")), lines_table(spark)):
+        raw_layer.merge_landing(again, target)
+        assert_rows(raw_layer.read_merged(spark, named("modality"), target), expected, INSTANCE, SERIES)
+
+
+def test_a_merge_needs_no_stored_rows(spark, workspace):
+    raw_layer.seed_merged_table(spark, raw_table(spark), workspace.table("empty"))
+    for name in ("empty", "missing"):
+        merge = raw_layer.merge_landing(lines_table(spark, line(payload()), line(payload())), workspace.table(name))
+        assert_rows(merge.origins, [("i1", "new")])
+        assert_rows(merge.table, [("i1",)], INSTANCE)
