payload_schema_report: cut regular payloads into tags unparsed

Symptom: The report took about 1,500 CPU seconds a GB, though it asks only how each tag is encoded.
Evidence: On 600,000 rows, the scan stage used nearly all of 87 JVM seconds. It searched every payload twice, then had the JSON parser build a map for every tag and write its values out again.
Fix: One pattern validates a payload and cuts it into tags, compact or spaced and with the vr first or last. Any other text, and VARIANT, goes through the parser as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2763 -> 1602 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 289 -> 121 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 13562 -> 7099 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 2.95 GB, longest task 599 -> 310 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2704 -> 1823 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 211 -> 138 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -20,11 +20,11 @@ _TOKEN = _STRING + r'|[\[\]{},:]|[^\s"\[\]{},:]++'
 
 # A number that would be respelled: minus zero, one with an exponent or trailing zeros,
 # or one that is very small, very long or very large.
-_FRAGILE = r"-0(?!\.)|-?(?:[\d.]++[eE]|\d++\.(?:\d+0\b|000|\d{9})|\d{8,}\.)"
+FRAGILE = r"-0(?!\.)|-?(?:[\d.]++[eE]|\d++\.(?:\d+0\b|000|\d{9})|\d{8,}\.)"
 # Such a number in a Value list, after any strings and other numbers. A list of one string is skipped at once.
 _FRAGILE_NUMBER = (
     r'"Value"(?!:\["[^"\\]*+"\])'
-    rf'(?:[^"\]\d-]++|(?!"Value"\s*:){_STRING}|(?!{_FRAGILE})[-\d][\d.]*+)*+[-\d]'
+    rf'(?:[^"\]\d-]++|(?!"Value"\s*:){_STRING}|(?!{FRAGILE})[-\d][\d.]*+)*+[-\d]'
 )
 # What such a number, or an object or list around it, looks like after parsing.
 _RESPELLED = r"(?m)^(?:-?\d++\.\d++(?:E|$)|0$|[\[{])"

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from radlake.fields import ID_FIELDS, INSTANCE, PAYLOAD, SERIES, STUDY, named
 from radlake.frames import evaluate_once
-from radlake.functions import first_elements
+from radlake.functions import first_elements, regular_tags
 from radlake.functions.payload import Payload
-from radlake.functions.sql import first_match, identifier, is_in, literal
+from radlake.functions.sql import bound, first_match, identifier, is_in, literal
 from radlake.operators.extract import with_fields, with_tag_count
 from radlake.sources.scratch import materialize
 
@@ -86,6 +86,22 @@ def find_payload_column(table: DataFrame, table_name: str = "the table") -> str:
     return choose_payload_column(profile_payload_columns({table_name: table}), table_name, table)
 
 
+def _tag_parts(raw: DataFrame) -> DataFrame:
+    """``tag_key``, ``vr``, ``is_bulk`` and ``json`` of every top-level key. Only text that cannot be cut is parsed."""
+    payload = Payload.of(raw, PAYLOAD)
+    pieces = "CAST(NULL AS array<string>)" if payload.is_variant else regular_tags.cut(payload.text())
+    either = bound("pieces", pieces, f"struct(pieces, IF(pieces IS NULL, {payload.tag_texts()}, NULL) AS parsed)")
+    parsed = {"tag_key": "tag_key", "vr": "tag.vr", "is_bulk": "tag.BulkDataURI IS NOT NULL", "json": "tag.Value"}
+    cut = regular_tags.parts("piece")
+    return (
+        evaluate_once(raw, "tags", either)
+        .selectExpr("tags.pieces", "explode_outer(tags.parsed) AS (tag_key, tag)")
+        .selectExpr("tag_key", "tag", "explode_outer(pieces) AS piece")
+        .where("piece IS NOT NULL OR tag_key IS NOT NULL")
+        .selectExpr(*(f"IF(piece IS NULL, {parsed[name]}, {cut[name]}) AS {name}" for name in parsed))
+    )
+
+
 def _typed_tags(raw: DataFrame) -> DataFrame:
     """One row per top-level key as written, with its ``elements`` as JSON and the first one's kind."""
     kind = first_match(
@@ -99,8 +115,7 @@ def _typed_tags(raw: DataFrame) -> DataFrame:
         otherwise="'number'",
     )
     return (
-        raw.selectExpr(f"explode({Payload.of(raw, PAYLOAD).tag_texts()}) AS (tag_key, tag)")
-        .selectExpr("tag_key", "tag.vr", "tag.BulkDataURI IS NOT NULL AS is_bulk", "tag.Value AS json")
+        _tag_parts(raw)
         .withColumn("elements", F.expr("IF(startswith(json, '[') AND json != '[]', json, NULL)"))
         .withColumn("value_kind", F.expr(kind))
     )
